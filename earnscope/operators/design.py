@@ -205,6 +205,7 @@ def with_feature_vector(df: DataFrame, design: Design, output: str = "features")
     for name, part in zip(names, design.inputs):
         categories = {"ml_attr": {"type": "nominal", "num_vals": len(part.terms) + 1}}
         metadata = categories if isinstance(part, Factor) and part.terms else {}
-        elements.append(F.expr(part.sql).alias(name, metadata=metadata))
+        # The assembler reads such marks from double columns only.
+        elements.append(F.expr(f"double({part.sql})").alias(name, metadata=metadata))
     assembler = VectorAssembler(inputCols=names, outputCol=output)
     return assembler.transform(df.select("*", *elements)).drop(*names)

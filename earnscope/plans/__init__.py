@@ -8,11 +8,28 @@ the session's shared one; the functions in :mod:`earnscope.jobs` let a caller ch
 they return, and the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 def duckdb_sql(name: str) -> str:
     """The DuckDB statement of the named query, over views named like the tables."""
     folder = resources.files(__name__) / "sql"
     shared, query = ((folder / f"{file}.sql").read_text("utf-8") for file in ("study_rows", name))
     return f"{shared}SELECT * FROM (\n{query})"
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, under its function's name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(listed.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return found
