@@ -29,6 +29,16 @@ def literal(value: str | float | Iterable) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def pick(numbers: Iterable[float | None], index: str) -> str:
+    """The number at ``index``, from 0.
+
+    The numbers travel as one text that Catalyst folds into an array; as hundreds of separate
+    literals, a model's coefficients would take longer to plan than to apply.
+    """
+    text = ",".join("" if number is None else repr(float(number)) for number in numbers)
+    return f"get(try_cast(split('{text}', ',') AS array<double>), {index})"
+
+
 def group_flag(value: str, levels: Sequence[str], *, null_is_zero: bool = False) -> str:
     """1 if the label is exactly one of ``levels``, else 0."""
     flag = f"int({value} IN ({', '.join(literal(level) for level in levels)}))"

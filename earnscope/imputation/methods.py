@@ -1,12 +1,12 @@
 """Ways to draw fills for one column from the rows where it is observed.
 
 An imputer is set up with a :class:`Task` and then draws for all imputations at once. Recipients
-carry ``imp``, from 1, and get ``drawn`` along with what explains the draw. Within a chain of
-imputations some donors have filled predictors that differ by ``imp``; they are passed as ``own``.
-The donors that all imputations share never change, so their moments are computed only once.
+carry ``imp``, from 1, and get ``drawn``, a number or the code of a level, along with what explains
+the draw. Within a chain of imputations some donors have filled predictors that differ by ``imp``;
+they are passed as ``own``. The donors that all imputations share never change, so their moments
+are computed only once.
 """
 
-import functools
 import itertools
 import math
 import zlib
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import bootstrap_count, normal, random_index, ticket, uniform
-from earnscope.functions.terms import literal, quoted
+from earnscope.functions.terms import pick, quoted
 from earnscope.imputation.donors import draw_donors, draw_values
 from earnscope.models.linear import Formula, LeastSquares, LinearModel, fit_least_squares, linear_sql
 from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood
@@ -32,7 +32,6 @@ from earnscope.models.trees import limit_categories
 from earnscope.operators.clean import with_terms
 from earnscope.operators.design import Design, Factor, Number, with_feature_vector
 from earnscope.operators.moments import Moments, group_moments, table_moments, total
-from earnscope.runtime import in_parallel
 
 BY_IMP = "imp - 1"
 
@@ -111,10 +110,8 @@ class _DonorImputer(Imputer):
     ) -> DataFrame:
         match = draw_donors if self.name_donors else draw_values
         waiting = wishes.withColumn("chance", uniform("luck", "donor"))
-        target, value = self.task.target, "donor_value"
-        if isinstance(target, Factor):
-            value = f"string(get({literal(target.levels)}, int(donor_value) - 1))"
-        return with_terms(match(waiting, offers, pools, nearest, n_rows), {"drawn": value})
+        drawn = match(waiting, offers, pools, nearest, n_rows)
+        return drawn.withColumnRenamed("donor_value", "drawn")
 
 
 class MeanMatching(_DonorImputer):
@@ -150,15 +147,37 @@ class Leaves:
 
 
 class TreeMatching(_DonorImputer):
-    """Copy a random donor from the recipient's ``leaf`` of a decision tree."""
+    """Copy a random donor from the recipient's ``leaf`` of a decision tree.
+
+    One tree per draw serves all imputations. It is grown on every donor; one whose predictors
+    are partly filled enters with the fills of a random imputation.
+    """
 
     TREES = 1
     MAX_DEPTH = 8
     MIN_DONORS_PER_LEAF = 5
     BINS = 64
 
-    def grow(self, donors: DataFrame, imp: int = 0) -> Leaves:
-        """Fit the trees to some donors."""
+    leaves: Leaves
+
+    def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
+        task, stride = self.task, 2**self.MAX_DEPTH
+        if own is not None:
+            own = own.where(f"{BY_IMP} = {random_index(task.imps, task.key, self._occasion)}")
+        donors = with_own(task.donors, own)
+        self.leaves = self._grow(donors)
+        wishes = self.leaves.of(recipients).selectExpr(
+            "* EXCEPT (leaves)",
+            "1 AS pool",
+            "int(pmod(luck, size(leaves))) + 1 AS tree",
+            "bigint(leaves[tree - 1]) AS leaf",
+            f"double((tree - 1) * {stride} + leaf) AS score",
+        )
+        seats = self.leaves.of(donors).selectExpr("*", "posexplode(leaves) AS (_tree, _leaf)")
+        offers = self._offer(seats, "1", f"_tree * {stride} + _leaf")
+        return self._copy(wishes, offers, [1], 1, task.n_rows * self.TREES)
+
+    def _grow(self, donors: DataFrame) -> Leaves:
         task = self.task
         # MLlib needs at least as many rows as categories, so count that far.
         n_donors = donors.limit(self.BINS).count()
@@ -179,39 +198,11 @@ class TreeMatching(_DonorImputer):
             labelCol="_label",
             predictionCol="",
             leafCol="leaves",
-            seed=self._seed(imp),
+            seed=self._seed(0),
         )
         labelled = with_terms(donors, {"_label": f"double({task.target.sql})"})
         return Leaves(inputs, estimator.fit(with_feature_vector(labelled, inputs)))
 
-    @cached_property
-    def shared_leaves(self) -> Leaves:
-        """The trees of the shared donors alone."""
-        return self.grow(self.task.donors)
-
-    def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
-        task, stride = self.task, 2**self.MAX_DEPTH
-
-        def sides(pool: int) -> tuple[DataFrame, DataFrame]:
-            if own is None:
-                donors, waiting, leaves = task.donors, recipients, self.shared_leaves
-            else:
-                donors = with_own(task.donors, own.where(F.col("imp") == pool))
-                waiting, leaves = recipients.where(F.col("imp") == pool), self.grow(donors, pool)
-            wishes = (
-                leaves.of(waiting)
-                .selectExpr("*", "int(pmod(luck, size(leaves))) + 1 AS tree", f"{pool} AS pool")
-                .selectExpr("*", "bigint(leaves[tree - 1]) AS leaf")
-                .selectExpr("*", f"double((tree - 1) * {stride} + leaf) AS score")
-            )
-            seats = leaves.of(donors).selectExpr("*", "posexplode(leaves) AS (_tree, _leaf)")
-            return wishes.drop("leaves"), self._offer(seats, str(pool), f"_tree * {stride} + _leaf")
-
-        pools = [1] if own is None else self.imps
-        found = in_parallel(recipients.sparkSession, sides, pools)
-        wishes, offers = (functools.reduce(DataFrame.union, side) for side in zip(*found))
-        return self._copy(wishes, offers, pools, 1, task.n_rows * len(pools) * self.TREES)
-
 
 class ForestMatching(TreeMatching):
     """Copy a random donor from the recipient's leaf in a random ``tree`` of a forest."""
@@ -306,23 +297,28 @@ class MultinomialDraw(Imputer):
         self._shared: Expansion | None = None
         self._points: dict[int, np.ndarray] = {}
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether the draws so far found donors to learn from."""
+        return self._logit is not None
+
     def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
-        if self._logit is None:
+        if not self.is_fitted:
             self._fit_first(own)
-        if self._logit is None:
-            unknown = {"probabilities": "CAST(NULL AS array<double>)", "drawn": "string(NULL)"}
+        if not self.is_fitted:
+            unknown = {"probabilities": "CAST(NULL AS array<double>)", "drawn": "int(NULL)"}
             return with_terms(recipients, unknown)
         if own is not None:
             self._refit(own)
-        levels, points = self.task.target.levels, [self._points[imp] for imp in self.imps]
+        points = [self._points[imp] for imp in self.imps]
         rows = self._logit.with_probabilities(recipients, points, BY_IMP, "probabilities")
-        *others, last = sorted(self._logit.codes - 1)
-        bounds = itertools.accumulate((f"probabilities[{i}]" for i in others), "{} + {}".format)
-        cases = " ".join(
-            f"WHEN chance < {bound} THEN {literal(levels[i])}" for i, bound in zip(others, bounds)
+        *others, last = sorted(self._logit.codes)
+        shares = (f"probabilities[{code - 1}]" for code in others)
+        bounds = itertools.accumulate(shares, "{} + {}".format)
+        cases = " ".join(f"WHEN chance < {bound} THEN {code}" for code, bound in zip(others, bounds))
+        return rows.withColumn("chance", uniform("luck", "level")).selectExpr(
+            "*", f"CASE {cases} WHEN true THEN {last} END AS drawn"
         )
-        drawn = f"CASE {cases} WHEN true THEN {literal(levels[last])} END"
-        return with_terms(rows.withColumn("chance", uniform("luck", "level")), {"drawn": drawn})
 
     def _fit_first(self, own: DataFrame | None) -> None:
         """Fit the first imputation in full, and keep the shared donors' expansion there."""
@@ -365,5 +361,4 @@ def with_own(shared: DataFrame, own: DataFrame | None) -> DataFrame:
 
 
 def _by_imp(figures: list[float | None]) -> Column:
-    items = ", ".join("double(NULL)" if figure is None else literal(figure) for figure in figures)
-    return F.expr(f"get(array({items}), {BY_IMP})")
+    return F.expr(pick(figures, BY_IMP))

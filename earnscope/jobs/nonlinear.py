@@ -7,14 +7,15 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnscope.functions.randomness import random_index
 from earnscope.functions.terms import literal
-from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive
+from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive, tune_additive
 from earnscope.models.trees import Ensemble, TrainingCells, training_cells
 from earnscope.models.tuning import Learner, Predictor, Search, Settings, draw_settings, search
 from earnscope.operators.design import Design
 from earnscope.operators.levels import frequent_levels
 from earnscope.operators.metrics import regression_metrics
-from earnscope.operators.moments import group_moments, table_moments, total
+from earnscope.operators.moments import group_moments, total
 from earnscope.operators.profile import stack_tables
 from earnscope.operators.smooths import learn_smooths, learn_tensors
 from earnscope.operators.splits import TRAIN, VALIDATION, Lottery, draw_parts, stratified_split
@@ -73,12 +74,13 @@ def additive_design(rows: DataFrame) -> AdditiveDesign:
     return AdditiveDesign(MODEL_TERMS, (*smooths.values(), *tensors.values()))
 
 
-def fit_additive_model(table: DataFrame, gamma: float = settings.ADDITIVE_GAMMA) -> AdditiveFit:
-    """The additive model of log income on all usable rows."""
+def fit_additive_model(table: DataFrame) -> AdditiveFit:
+    """The additive model of log income on all usable rows, its gamma cross-validated."""
     rows = usable(table)
     design = additive_design(rows)
-    moments = table_moments(rows, Design.of(design.basis, OUTCOMES[LOG_INCOME]))
-    return fit_additive(moments, design, LOG_INCOME, gamma)
+    fold = random_index(settings.CV_FOLDS, KEY, MODEL_SEED, "fold")
+    folds = group_moments(rows, Design.of(design.basis, OUTCOMES[LOG_INCOME]), fold)
+    return tune_additive(folds, design, LOG_INCOME, settings.ADDITIVE_RANGES["gamma"])
 
 
 def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BUDGETS) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnscope.functions.terms import literal, quoted
+from earnscope.functions.terms import literal, pick, quoted
 from earnscope.operators.design import Design, Input
 from earnscope.operators.features import Standardized
 from earnscope.operators.metrics import regression_metrics
@@ -79,7 +79,7 @@ def linear_sql(design: Design, models: Sequence[LinearModel], choice: str = "0")
         for part in design.inputs
         if any(term in model.coefficients for model in models for term in part.terms)
     ]
-    return " + ".join([f"get({literal([m.intercept for m in models])}, {choice})", *effects])
+    return " + ".join([pick((model.intercept for model in models), choice), *effects])
 
 
 def predict_each(df: DataFrame, design: Design, models: Mapping[str, LinearModel]) -> DataFrame:

@@ -49,9 +49,10 @@ def select_numeric(df: DataFrame) -> DataFrame:
 
 def with_terms(df: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL text, in one projection."""
-    columns = {name: quoted(name) for name in df.columns}
-    columns.update({name: f"{sql} AS {quoted(name)}" for name, sql in terms.items()})
-    return df.selectExpr(*columns.values())
+    columns = {name: f"{sql} AS {quoted(name)}" for name, sql in terms.items()}
+    if columns.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *columns.values())
+    return df.selectExpr(*({name: quoted(name) for name in df.columns} | columns).values())
 
 
 def cast_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -6,7 +6,7 @@ as a dozen indicators, and a linear model scores it with one array lookup inside
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnscope.functions.columns import indicator_name
-from earnscope.functions.terms import level_code, literal, quoted
+from earnscope.functions.terms import level_code, literal, pick, quoted
 
 
 class Input(Protocol):
@@ -55,13 +55,21 @@ class Number:
     def matrix(self, values: Sequence[np.ndarray]) -> np.ndarray:
         return values[0][:, None]
 
+    def read_from(self, sql: str) -> "Number":
+        """The same term, taken from where its value has been stored."""
+        return replace(self, expression=sql)
+
+    def decode(self, value: str) -> str:
+        """The column's value for a value of :attr:`sql`."""
+        return value
+
     def term_sql(self) -> dict[str, str]:
         """The term as a column."""
         return {self.name: self.sql}
 
     def effect_sql(self, weights: list[list[float]], choice: str) -> str:
         """The term times its weight in the row of ``weights`` that ``choice`` picks."""
-        return f"get({literal([row[0] for row in weights])}, {choice}) * {self.sql}"
+        return f"{pick((row[0] for row in weights), choice)} * {self.sql}"
 
 
 @dataclass(frozen=True)
@@ -90,6 +98,14 @@ class Factor:
     def matrix(self, values: Sequence[np.ndarray]) -> np.ndarray:
         return (np.arange(1, len(self.terms) + 1)[:, None] == values[0]).T
 
+    def read_from(self, sql: str) -> "Factor":
+        """The same indicators, taken from where their code has been stored."""
+        return replace(self, sql=f"int({sql})")
+
+    def decode(self, value: str) -> str:
+        """The level that a code stands for."""
+        return f"string(get({literal(self.levels)}, int({value}) - 1))"
+
     def crossed(self, other: "Factor") -> "Factor":
         """The products of each of these indicators with each of ``other``'s."""
         width = len(other.terms)
@@ -107,7 +123,8 @@ class Factor:
 
     def effect_sql(self, weights: list[list[float]], choice: str) -> str:
         """The weight of the row's indicator, in the row of ``weights`` that ``choice`` picks."""
-        return f"get(get({literal([[0.0, *row] for row in weights])}, {choice}), {self.sql})"
+        by_code = (weight for row in weights for weight in (0.0, *row))
+        return pick(by_code, f"({choice}) * {len(self.terms) + 1} + {self.sql}")
 
 
 def product_name(first: str, second: str) -> str:
@@ -162,25 +179,9 @@ class Design:
         """Every term as an input of its own, for models that weigh or split inputs singly."""
         return Design(tuple(Number(term, sql) for term, sql in self.term_sql().items()))
 
-    def with_nulls_as_zero(self) -> "Design":
-        """The design with null numbers read as 0, so that a column without values has no effect."""
-        return Design(
-            tuple(
-                Number(part.name, f"coalesce({part.sql}, 0D)") if isinstance(part, Number) else part
-                for part in self.inputs
-            )
-        )
-
     def over_sources(self) -> "Design":
         """The same numbers and factors, read from the output of :func:`select_sources`."""
-        return Design(
-            tuple(
-                Factor(part.name, f"_{i}", part.terms, part.levels)
-                if isinstance(part, Factor)
-                else Number(part.name, f"_{i}")
-                for i, part in enumerate(self.inputs)
-            )
-        )
+        return Design(tuple(part.read_from(f"_{i}") for i, part in enumerate(self.inputs)))
 
     def term_sql(self) -> dict[str, str]:
         """Every term of a design of numbers and factors as a column."""

@@ -63,7 +63,6 @@ SVM_FOLDS = 10
 
 SMOOTHED_ANSWERS, SMOOTH_KNOTS = ("age", "prestg10"), 9
 TENSOR_PAIRS, TENSOR_KNOTS = (("age", "prestg10"), ("age", "childs")), 5
-ADDITIVE_GAMMA = 1.5
 ADDITIVE_RANGES = {"gamma": steps(1, 3, 0.5)}
 
 
