@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 from earnscope.functions.randomness import bootstrap_count, normal, random_index, ticket, uniform
 from earnscope.functions.terms import pick, quoted
 from earnscope.imputation.donors import draw_donors, draw_values
-from earnscope.models.linear import Formula, LeastSquares, LinearModel, fit_least_squares, linear_sql
+from earnscope.models.linear import (
+    Formula,
+    LeastSquares,
+    LinearModel,
+    fit_least_squares,
+    linear_sql,
+)
 from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood
 from earnscope.models.penalised import Grid, largest_useful_penalty, tune_penalty
 from earnscope.models.trees import limit_categories
@@ -77,7 +83,9 @@ class Imputer(ABC):
         return f"{self.task.seed}/{self.task.target.name}/{self._draws}"
 
     def _with_luck(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"xxhash64({ticket(self.task.key, self._occasion)}, imp) AS luck")
+        return rows.selectExpr(
+            "*", f"xxhash64({ticket(self.task.key, self._occasion)}, imp) AS luck"
+        )
 
     def _seed(self, imp: int) -> int:
         return zlib.crc32(f"{self._occasion}/{imp}".encode())
@@ -102,7 +110,10 @@ class _DonorImputer(Imputer):
     def _offer(self, donors: DataFrame, pool: str, score: str) -> DataFrame:
         value, key = self.task.target.sql, quoted(self.task.key)
         return donors.selectExpr(
-            f"{pool} AS pool", f"{score} AS score", f"double({value}) AS value", f"{key} AS donor_id"
+            f"{pool} AS pool",
+            f"{score} AS score",
+            f"double({value}) AS value",
+            f"{key} AS donor_id",
         )
 
     def _copy(
@@ -257,10 +268,14 @@ class BootstrapLasso(Imputer):
         copies = F.explode(F.array_repeat(F.lit(0), bootstrap_count("luck", "resample")))
         # Copies of a row share its fold, so no row is tested against itself.
         fold = random_index(self.FOLDS, "luck", "fold")
-        found = group_moments(donors.select("*", copies), self.design, f"imp * {self.FOLDS} + {fold}")
+        found = group_moments(
+            donors.select("*", copies), self.design, f"imp * {self.FOLDS} + {fold}"
+        )
         models, penalties, sigmas = zip(
             *(
-                self._fit({group: one for group, one in found.items() if group // self.FOLDS == imp})
+                self._fit(
+                    {group: one for group, one in found.items() if group // self.FOLDS == imp}
+                )
                 for imp in self.imps
             )
         )
@@ -315,7 +330,9 @@ class MultinomialDraw(Imputer):
         *others, last = sorted(self._logit.codes)
         shares = (f"probabilities[{code - 1}]" for code in others)
         bounds = itertools.accumulate(shares, "{} + {}".format)
-        cases = " ".join(f"WHEN chance < {bound} THEN {code}" for code, bound in zip(others, bounds))
+        cases = " ".join(
+            f"WHEN chance < {bound} THEN {code}" for code, bound in zip(others, bounds)
+        )
         return rows.withColumn("chance", uniform("luck", "level")).selectExpr(
             "*", f"CASE {cases} WHEN true THEN {last} END AS drawn"
         )

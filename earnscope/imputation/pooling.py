@@ -50,7 +50,9 @@ def pool_vote(guesses: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
         .groupBy(key, "field")
         .agg(F.sum("votes").alias("n_draws"), F.min(ballot).alias("winner"))
         .selectExpr(
-            quoted(key), "field", "n_draws", "winner.text_value AS pooled", "-winner.against AS n_votes"
+            quoted(
+                key
+            ), "field", "n_draws", "winner.text_value AS pooled", "-winner.against AS n_votes"
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earnscope.functions.randomness import random_index
 from earnscope.functions.terms import literal
 from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive, tune_additive
-from earnscope.models.trees import Ensemble, TrainingCells, training_cells
+from earnscope.models.trees import Ensemble, TrainingCells
 from earnscope.models.tuning import Learner, Predictor, Search, Settings, draw_settings, search
 from earnscope.operators.design import Design
 from earnscope.operators.levels import frequent_levels
@@ -19,7 +19,7 @@ from earnscope.operators.moments import group_moments, total
 from earnscope.operators.profile import stack_tables
 from earnscope.operators.smooths import learn_smooths, learn_tensors
 from earnscope.operators.splits import TRAIN, VALIDATION, Lottery, draw_parts, stratified_split
-from earnscope.runtime import cached, in_parallel, local_table, together
+from earnscope.runtime import cached, in_parallel, local_table, together, use_all_cores
 from earnscope.sources.output import Output
 from earnscope.study import settings
 from earnscope.study.codebook import FILLED_NUMBERS, INCOME, KEY, LABEL_ANSWERS, usable
@@ -27,8 +27,8 @@ from earnscope.study.settings import MODEL_SEED, TREE_MODELS
 from earnscope.study.terms import LOG_INCOME, MODEL_TERMS, OUTCOMES, PRODUCT_TERMS
 
 ADDITIVE = "additive_model"
-# No setting has more value bins, and so more categories, than this.
-MAX_CATEGORIES = 95
+# Every category needs a value bin, and no setting has fewer bins than this.
+MAX_CATEGORIES = 20
 # The exponential of a log prediction beyond this would be 0 or infinite.
 LOG_LIMIT = 700.0
 
@@ -41,11 +41,12 @@ def in_money(predictions: DataFrame, model: str) -> DataFrame:
     return predictions.withColumn("prediction", F.exp(bounded))
 
 
-def tree_inputs(rows: DataFrame) -> Design:
-    """The 32 inputs of the ensembles, with each label answer as one unordered category."""
+def tree_training(rows: DataFrame, fold: str = "0") -> TrainingCells:
+    """The rows under the ensembles' 32 inputs, each label answer being one unordered category."""
     levels = frequent_levels(rows, LABEL_ANSWERS, MAX_CATEGORIES - 1)
     labels = Design.of_columns(LABEL_ANSWERS, levels)
-    return Design.of(*FILLED_NUMBERS, PRODUCT_TERMS.as_numbers(), labels)
+    inputs = Design.of(*FILLED_NUMBERS, PRODUCT_TERMS.as_numbers(), labels)
+    return TrainingCells.merge(rows, inputs, Design.of(*OUTCOMES.values()), KEY, MODEL_SEED, fold)
 
 
 def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dict[str, Ensemble]:
@@ -57,10 +58,11 @@ def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dic
         for setting, value in asdict(TREE_MODELS[name].default).items()
         if value is not None
     ]
-    output.report("settings", local_table(spark, used, "model string, setting string, value double"))
-    rows = usable(table)
-    with training_cells(rows, tree_inputs(rows), [*OUTCOMES.values()], KEY, MODEL_SEED) as cells:
-        fits = in_parallel(spark, lambda name: cells.fit(TREE_MODELS[name].default, _outcome(name)), names)
+    output.report(
+        "settings", local_table(spark, used, "model string, setting string, value double")
+    )
+    cells = tree_training(usable(table))
+    fits = in_parallel(spark, lambda one: cells.fit(TREE_MODELS[one].default, _outcome(one)), names)
     return dict(zip(names, fits))
 
 
@@ -85,7 +87,7 @@ def fit_additive_model(table: DataFrame) -> AdditiveFit:
 
 def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BUDGETS) -> DataFrame:
     """Search each model in ``budgets`` on 70% of a survey or feature table; one row per trial."""
-    with cached(usable(table)) as rows:
+    with cached(use_all_cores(usable(table))) as rows:
         split = stratified_split(rows, INCOME, KEY, MODEL_SEED, settings.TRAIN_SHARE)
         searches = run_searches(split, budgets)
     errors = regression_metrics(validation_predictions(split, searches), INCOME, ["model"])
@@ -100,18 +102,17 @@ def run_searches(split: DataFrame, budgets: Mapping[str, int]) -> dict[str, Sear
     """Random searches over three equal folds of the train rows, which all trials share."""
     lottery = {"fold": Lottery.folds(settings.CV_FOLDS)}
     train = draw_parts(split.where(f"subset = {literal(TRAIN)}"), lottery, KEY, MODEL_SEED)
-    outcomes = [*OUTCOMES.values()]
-    with training_cells(train, tree_inputs(train), outcomes, KEY, MODEL_SEED, "fold") as cells:
-
-        def run(name: str) -> Search:
-            if name == ADDITIVE:
-                learner, ranges = _additive_learner(train), settings.ADDITIVE_RANGES
-            else:
-                learner, ranges = functools.partial(_fit_trees, cells, name), TREE_MODELS[name].ranges
-            candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
-            return search(learner, candidates, train, OUTCOMES[_outcome(name)].sql, sorted(cells.sizes))
-
-        return dict(zip(budgets, in_parallel(split.sparkSession, run, budgets)))
+    cells = tree_training(train, "fold")
+
+    def run(name: str) -> Search:
+        if name == ADDITIVE:
+            learner, ranges = _additive_learner(train), settings.ADDITIVE_RANGES
+        else:
+            learner, ranges = functools.partial(_fit_trees, cells, name), TREE_MODELS[name].ranges
+        candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
+        return search(learner, candidates, train, OUTCOMES[_outcome(name)].sql, sorted(cells.sizes))
+
+    return dict(zip(budgets, in_parallel(split.sparkSession, run, budgets)))
 
 
 def validation_predictions(split: DataFrame, searches: Mapping[str, Search]) -> DataFrame:

@@ -28,7 +28,7 @@ class Descent:
         self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
 
     def report(self, value: float, gradient: np.ndarray) -> bool:
-        """Take the function's value and gradient at ``trial``; say whether the point moved there."""
+        """Take the value and gradient at ``trial``; say whether the point moved there."""
         step = self.trial - self.point
         slope = step @ self._gradient
         if not value <= self.value + _SUFFICIENT_DECREASE * slope:

@@ -5,12 +5,13 @@ of them into its columns of the matrix. A label thus travels and is cached as on
 as a dozen indicators, and a linear model scores it with one array lookup inside the JVM.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,7 +153,9 @@ class Design:
     @classmethod
     def of_columns(cls, columns: Iterable[str], levels: Mapping[str, Sequence[str]]) -> "Design":
         """Factors for the columns that have ``levels``, and numbers for the others."""
-        return cls.of(*(Factor.of(name, levels[name]) if name in levels else name for name in columns))
+        return cls.of(
+            *(Factor.of(name, levels[name]) if name in levels else name for name in columns)
+        )
 
     @property
     def terms(self) -> tuple[str, ...]:
@@ -199,14 +202,17 @@ def design_columns(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFr
     return df.selectExpr(*map(quoted, keep), *terms)
 
 
-def with_feature_vector(df: DataFrame, design: Design, output: str = "features") -> DataFrame:
-    """Add an MLlib vector with one element per input; factors are marked as categories."""
-    names = [f"_input_{i}" for i in range(len(design.inputs))]
-    elements = []
-    for name, part in zip(names, design.inputs):
-        categories = {"ml_attr": {"type": "nominal", "num_vals": len(part.terms) + 1}}
-        metadata = categories if isinstance(part, Factor) and part.terms else {}
-        # The assembler reads such marks from double columns only.
-        elements.append(F.expr(f"double({part.sql})").alias(name, metadata=metadata))
-    assembler = VectorAssembler(inputCols=names, outputCol=output)
-    return assembler.transform(df.select("*", *elements)).drop(*names)
+def with_feature_vector(df: DataFrame, design: Design) -> DataFrame:
+    """Add ``features``, an MLlib vector with one element per input; factors are categories.
+
+    ``VectorAssembler`` would make it sparse, which trees read several times more slowly.
+    """
+    attributes = defaultdict(list)
+    for index, part in enumerate(design.inputs):
+        if isinstance(part, Factor) and part.terms:
+            attributes["nominal"].append({"idx": index, "num_vals": len(part.terms) + 1})
+        else:
+            attributes["numeric"].append({"idx": index})
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(design.inputs)}}
+    values = F.expr(f"CAST(array({', '.join(design.sources)}) AS array<double>)")
+    return df.select("*", array_to_vector(values).alias("features", metadata=metadata))

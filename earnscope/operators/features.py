@@ -78,7 +78,9 @@ class Interactions:
             .selectExpr(f"explode(array({set_products})) AS product", "count")
             .dropna()
         )
-        never = local_table(df.sparkSession, [(name, 0) for name in self.names()], occurrences.schema)
+        never = local_table(
+            df.sparkSession, [(name, 0) for name in self.names()], occurrences.schema
+        )
         return occurrences.union(never).groupBy("product").agg(F.sum("count").alias("n_rows"))
 
     def occurring(self, df: DataFrame) -> list[str]:
@@ -90,7 +92,9 @@ class Interactions:
         return {f"_code_{i}": factor.sql for i, factor in enumerate(self.factors)}
 
     def _pairs(self) -> list[Factor]:
-        coded = [Factor(one.name, code, one.terms) for one, code in zip(self.factors, self._codes())]
+        coded = [
+            Factor(one.name, code, one.terms) for one, code in zip(self.factors, self._codes())
+        ]
         return [first.crossed(second) for first, second in itertools.combinations(coded, 2)]
 
 

@@ -46,7 +46,9 @@ def gaps_from_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count(gap).alias("n_cells"),
         F.try_divide(F.sum(weight * gap), F.sum(weight)).alias("adjusted_gap"),
     )
-    return totals.select(*by, "n_group", "n_others", "n_cells", gap.alias("raw_gap"), "adjusted_gap")
+    return totals.select(
+        *by, "n_group", "n_others", "n_cells", gap.alias("raw_gap"), "adjusted_gap"
+    )
 
 
 def percentiles_by_group(df: DataFrame, outcome: str, groups: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,7 @@ from earnscope.functions.terms import bin_number, level_code, literal, quoted
 from earnscope.operators.clean import numeric_columns
 from earnscope.operators.levels import frequent_levels
 from earnscope.operators.quantiles import column_quantiles
-from earnscope.runtime import local_table, together
+from earnscope.runtime import local_table, together, use_all_cores
 from earnscope.workspace import checkpoint
 
 MAX_LABEL_LEAVES = 1_024
@@ -34,21 +34,25 @@ def predictive_power_scores(
     numbers = numeric_columns(df.select(*columns))
     labels = [column for column in columns if column not in numbers]
     leaves = _leaves(df, numbers, labels, bins)
-    entries = ", ".join(f"{literal(column)}, {leaf}" for column, leaf in leaves.items())
-    rows = df.selectExpr(
-        f"struct({', '.join(map(quoted, columns))}) AS answers",
+    # Features and targets go by their index in `columns` until the end, which keeps keys small.
+    answers = [f"{quoted(column)} AS answer_{i}" for i, column in enumerate(columns)]
+    rows = use_all_cores(df).selectExpr(
+        *answers,
         f"{random_index(folds, key, seed, 'fold')} AS fold",
-        f"stack({len(leaves)}, {entries}) AS (feature, leaf)",
-    )
-    errors = local_table(
-        spark, [], "feature string, target string, baseline_error double, model_error double"
+        f"posexplode(array({', '.join(leaves[column] for column in columns)})) AS (feature, leaf)",
     )
+    errors = local_table(spark, [], "feature int, target int, baseline double, model double")
     if numbers:
-        errors = errors.union(_numeric_errors(rows, numbers))
+        errors = errors.union(_numeric_errors(rows, list(map(columns.index, numbers))))
     if labels:
-        errors = errors.union(_label_errors(rows, labels, folds))
-    gain = 1 - F.try_divide("model_error", "baseline_error")
-    return errors.withColumn("score", F.greatest(gain, F.lit(0.0)))
+        errors = errors.union(_label_errors(rows, list(map(columns.index, labels)), folds))
+    return errors.where("feature != target").selectExpr(
+        f"get({literal(columns)}, feature) AS feature",
+        f"get({literal(columns)}, target) AS target",
+        "baseline AS baseline_error",
+        "model AS model_error",
+        "greatest(1 - try_divide(model, baseline), 0) AS score",
+    )
 
 
 def _leaves(
@@ -67,42 +71,34 @@ def _leaves(
     return leaves
 
 
-def _by_target(rows: DataFrame, targets: Sequence[str], data_type: str) -> DataFrame:
-    entries = ", ".join(
-        f"{literal(target)}, CAST(answers.{quoted(target)} AS {data_type})" for target in targets
-    )
-    stacked = f"stack({len(targets)}, {entries}) AS (target, value)"
-    return rows.selectExpr("feature", "leaf", "fold", stacked).where("feature != target")
-
-
-def _numeric_errors(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
-    values = _by_target(rows, targets, "double")
-    cell = ["feature", "target", "leaf", "fold"]
-    leaf, tree = Window.partitionBy(*cell[:3]), Window.partitionBy(*cell[:2])
-    total, n = F.col("total"), F.col("n")
-    overall = F.sum(total).over(tree) / F.sum(n).over(tree)
-    in_leaf, in_tree = (
-        F.try_divide(F.sum(total).over(part) - total, F.sum(n).over(part) - n)
-        for part in (leaf, tree)
-    )
-    fits = (
-        values.groupBy(*cell)
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
-        .select(*cell, overall.alias("baseline"), F.coalesce(in_leaf, in_tree, overall).alias("fit"))
-    )
-    # The fits are bounded by pairs x leaves x folds, whatever the number of rows.
-    return (
-        values.join(F.broadcast(fits), cell)
-        .groupBy("feature", "target")
-        .agg(F.expr("avg(abs(value - baseline))"), F.expr("avg(abs(value - fit))"))
-    )
-
-
-def _label_errors(rows: DataFrame, targets: Sequence[str], folds: int) -> DataFrame:
+def _numeric_errors(rows: DataFrame, targets: Sequence[int]) -> DataFrame:
+    cell = ["feature", "leaf", "fold"]
+    leaf, tree = Window.partitionBy("feature", "leaf"), Window.partitionBy("feature")
+    sums, predictions, errors = [F.count("*").alias("n")], [], []
+    for i in targets:
+        total, n = F.col(f"total_{i}"), F.col("n")
+        overall = F.sum(total).over(tree) / F.sum(n).over(tree)
+        other_folds = (
+            F.try_divide(F.sum(total).over(part) - total, F.sum(n).over(part) - n)
+            for part in (leaf, tree)
+        )
+        sums.append(F.expr(f"sum(double(answer_{i})) AS total_{i}"))
+        predictions += [
+            overall.alias(f"mean_{i}"), F.coalesce(*other_folds, overall).alias(f"fit_{i}")
+        ]
+        errors.append(f"{i}, avg(abs(answer_{i} - mean_{i})), avg(abs(answer_{i} - fit_{i}))")
+    # The fits are bounded by features x leaves x folds, whatever the number of rows.
+    fits = F.broadcast(rows.groupBy(*cell).agg(*sums).select(*cell, *predictions))
+    per_target = F.expr(f"stack({len(targets)}, {', '.join(errors)})")
+    return rows.join(fits, cell).groupBy("feature").agg(per_target)
+
+
+def _label_errors(rows: DataFrame, targets: Sequence[int], folds: int) -> DataFrame:
     pair = ["feature", "target"]
+    labels = ", ".join(f"{i}, answer_{i}" for i in targets)
     per_fold = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(folds)))
     counts = checkpoint(
-        _by_target(rows, targets, "string")
+        rows.selectExpr("*", f"stack({len(targets)}, {labels}) AS (target, value)")
         .groupBy(*pair, "leaf", "value")
         .agg(F.count("*").alias("n"), per_fold.alias("per_fold"))
     )

@@ -155,7 +155,9 @@ def describe(df: DataFrame, by: str, always: Sequence[str] = ()) -> DataFrame:
     found.update(group_quantiles(stack_numbers(df, values, [by]), [by, "field"], FIVE_NUMBERS))
     rows = []
     for (group, name), one in found.items():
-        figures = {"n_missing": float(one.n_missing), **(_six_numbers(one) if name in numbers else {})}
+        figures = {
+            "n_missing": float(one.n_missing), **(_six_numbers(one) if name in numbers else {})
+        }
         rows.extend((group, name, *figure) for figure in figures.items())
     schema = f"{quoted(by)} string, field string, statistic string, figure double"
     result = local_table(df.sparkSession, rows, schema)

@@ -38,7 +38,9 @@ def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model term's rank correlation with income, to within 0.01 and without a shuffle."""
     rows = usable(training_survey(spark, data_dir))
     moments = correlation.approx_rank_moments(rows, Design.of(INCOME, MODEL_TERMS))
-    table = correlation.correlation_table(spark, moments, [(term, INCOME) for term in MODEL_TERMS.terms])
+    table = correlation.correlation_table(
+        spark, moments, [(term, INCOME) for term in MODEL_TERMS.terms]
+    )
     return table.selectExpr("field_a AS term", "n_rows", "correlation AS rho")
 
 
@@ -91,7 +93,9 @@ def predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _product_model(survey: DataFrame) -> LeastSquares:
     effects = ("prestg10", "age", "childs")
-    products = (Number(":".join(pair), product(*pair)) for pair in itertools.combinations(effects, 2))
+    products = (
+        Number(":".join(pair), product(*pair)) for pair in itertools.combinations(effects, 2)
+    )
     design = Design.of(*effects, *products)
     moments = table_moments(usable(survey), Design.of(design, INCOME))
     return fit_least_squares(moments, Formula(INCOME, design.terms))

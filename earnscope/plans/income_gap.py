@@ -71,7 +71,9 @@ def gap_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Women's and men's exact income percentiles, and their ratio, across the distribution."""
     groups = {"income_all": F.lit(True), "income_women": is_woman(), "income_men": is_man()}
     percentiles = percentiles_by_group(cleaned(training_survey(spark, data_dir)), INCOME, groups)
-    return percentiles.selectExpr("*", "if(income_men > 0, income_women / income_men, NULL) AS ratio")
+    return percentiles.selectExpr(
+        "*", "if(income_men > 0, income_women / income_men, NULL) AS ratio"
+    )
 
 
 def _cells(survey: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from earnscope.sources.output import Output
 from earnscope.sources.tables import table_path, training_survey
 from earnscope.streaming.feed import read_feed
-from earnscope.streaming.jobs import IncomeGapTracker, IncomeScorer, MissingRateMonitor, SurveyUpsert
+from earnscope.streaming.jobs import (
+    IncomeGapTracker,
+    IncomeScorer,
+    MissingRateMonitor,
+    SurveyUpsert,
+)
 
 
 def stream_upsert_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training survey after all new and corrected interviews have been applied to it."""
-    job = SurveyUpsert(training_survey(spark, data_dir), Output.fresh(spark, "stream_upsert_survey"))
+    job = SurveyUpsert(
+        training_survey(spark, data_dir), Output.fresh(spark, "stream_upsert_survey")
+    )
     return job.catch_up(_feed(spark, data_dir))
 
 

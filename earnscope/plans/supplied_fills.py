@@ -24,7 +24,9 @@ SUPPLIED_IMPS = 6
 def complete_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six copies of the cleaned survey, each completed with one set of guesses."""
     rows, guesses = _rows_and_guesses(spark, data_dir)
-    return pooling.complete_imputations(rows, guesses, KEY, FILLED_NUMBERS, FILLED_LABELS, SUPPLIED_IMPS)
+    return pooling.complete_imputations(
+        rows, guesses, KEY, FILLED_NUMBERS, FILLED_LABELS, SUPPLIED_IMPS
+    )
 
 
 def pool_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +76,6 @@ def _rows_and_guesses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, guesses = _rows_and_guesses(spark, data_dir)
-    return diagnostics.observed_and_filled(rows, guesses, KEY, FILLED_NUMBERS, SUPPLIED_IMPS, [INCOME])
+    return diagnostics.observed_and_filled(
+        rows, guesses, KEY, FILLED_NUMBERS, SUPPLIED_IMPS, [INCOME]
+    )

@@ -26,6 +26,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "earnscope",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Over TCP, every task waits some 40 ms for its Python worker's acknowledgement.
+        "spark.python.unix.domain.socket.enabled": "true",
         # Chained imputation checkpoints after every step; let Spark drop the superseded ones.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
@@ -49,11 +51,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def task_count(n_rows: int) -> int:
-    """Tasks for a pass over ``n_rows``: few for small tables, of bounded size for large ones."""
-    return max(
-        1, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK)
-    )
+def task_count(n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Tasks for a pass over ``n_rows``: few for small tables, of bounded size for large ones.
+
+    ``min_rows`` is the least that is worth a task; the cheaper a row is, the higher.
+    """
+    return math.ceil(max(1, math.sqrt(n_rows / min_rows), n_rows / MAX_ROWS_PER_TASK))
+
+
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Split a scan of few files further, ahead of costly work. A large table is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:

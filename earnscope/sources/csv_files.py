@@ -10,10 +10,14 @@ from earnscope.functions.csv_text import MISSING_TEXT
 from earnscope.functions.terms import quoted
 from earnscope.operators.clean import nan_to_null, with_terms
 
+_NAMELESS_FIRST_COLUMN = "_c0"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this and the line separator make the parser swallow NUL characters.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "nullValue": MISSING_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,37 +26,33 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one file with a header per task."""
-    nan_to_null(df).write.mode(mode).options(**_DIALECT, lineSep="\n").csv(path)
-
-
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first file. Spark calls a nameless first column ``_c0``."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+    nan_to_null(df).write.mode(mode).options(**_DIALECT).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, **options: str | bool | None
 ) -> DataFrame:
     """Read files with a declared schema. Empty text, and text that does not fit its type, is null.
 
-    Files whose values may hold line breaks are read by one task each; for very large files that
-    have none, pass ``multi_line=False`` so that Spark can split them.
+    Because values may hold line breaks, each file is read by one task. For very large files that
+    have none, pass ``multiLine=False`` so that Spark can split them.
     """
-    table = spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line).csv(path)
+    table = spark.read.csv(path, schema, **{**_DIALECT, "multiLine": True, **options})
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     return with_terms(table, {name: f"nullif({quoted(name)}, '')" for name in texts})
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, declared: StructType, multi_line: bool = True
+    spark: SparkSession, path: str, declared: StructType, **options: str | bool | None
 ) -> DataFrame:
     """Read the columns that the header names, typed as declared and otherwise as text.
 
-    A nameless first column holds row numbers and takes the name of the first declared one.
+    Lines may end in any way. A nameless first column holds row numbers and takes the name of the
+    first declared one.
     """
+    options = {"lineSep": None, **options}
     schema = StructType()
-    for name in csv_header(spark, path):
-        if name == "_c0":
-            name = declared.names[0]
+    for found in spark.read.csv(path, **{**_DIALECT, **options}).columns:
+        name = declared.names[0] if found == _NAMELESS_FIRST_COLUMN else found
         schema.add(name, declared[name].dataType if name in declared.names else StringType())
-    return read_csv(spark, path, schema, multi_line)
+    return read_csv(spark, path, schema, **options)

@@ -61,7 +61,8 @@ class MissingRateMonitor(FeedJob):
         self._table = KeyedTable(
             output.spark,
             output.path("missing_rates"),
-            "edit_date date, field string, n_messages bigint, n_missing bigint, missing_share double",
+            "edit_date date, field string, n_messages bigint, n_missing bigint,"
+            " missing_share double",
             ["edit_date", "field"],
         )
 
@@ -135,11 +136,17 @@ class IncomeGapTracker(FeedJob):
             cached(_latest_messages(batch)) as arrivals,
             cached(self._interviews.read(batch_id, keys=arrivals)) as known,
         ):
-            winners = self._interviews.upsert(_latest_messages(known.unionByName(arrivals)), batch_id)
-            signed = winners.withColumn("times", F.lit(1)).union(known.withColumn("times", F.lit(-1)))
+            winners = self._interviews.upsert(
+                _latest_messages(known.unionByName(arrivals)), batch_id
+            )
+            signed = winners.withColumn("times", F.lit(1)).union(
+                known.withColumn("times", F.lit(-1))
+            )
             # Decimals add exactly, so a message that is taken back leaves no rounding behind.
             log_income = F.log(INCOME).cast("decimal(18, 15)")
-            change = cell_totals(comparable(signed, self.CELL), self.CELL, is_woman(), log_income, F.col("times"))
+            change = cell_totals(
+                comparable(signed, self.CELL), self.CELL, is_woman(), log_income, F.col("times")
+            )
             totals = (
                 self._cells.read(batch_id, keys=change)
                 .unionByName(change)

@@ -52,7 +52,7 @@ class KeyedTable:
         return self._scan(CHANGES, [batch_id]).drop(_BATCH)
 
     def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` some batch; with ``keys``, only the matching ones."""
+        """The current rows, or those ``before`` some batch; with ``keys``, only theirs."""
         key, order = list(self.key), [*self.version, _BATCH]
         snapshots = [number for number in self._written(SNAPSHOT) if number <= before][-1:]
         since = max(snapshots, default=0)

@@ -34,7 +34,9 @@ def steps(first: float, last: float, step: float) -> tuple[float, ...]:
 
 
 IMPUTATION = ChainedImputation(
-    methods=dict.fromkeys(FILLED_NUMBERS, MeanMatching) | dict.fromkeys(FILLED_LABELS, MultinomialDraw),
+    methods=dict.fromkeys(FILLED_NUMBERS, MeanMatching) | dict.fromkeys(
+        FILLED_LABELS, MultinomialDraw
+    ),
     predictors=from_all_others(FILLED_ANSWERS, MODEL_ANSWERS),
     levels=LEVELS,
     key=KEY,
@@ -108,7 +110,12 @@ TREE_MODELS = {
     "boosted_trees": TreeModel(
         INCOME,
         BoostingSettings(
-            iterations=35, learning_rate=0.05, max_depth=5, min_rows_per_leaf=40, bins=25, input_share=0.4
+            iterations=35,
+            learning_rate=0.05,
+            max_depth=5,
+            min_rows_per_leaf=40,
+            bins=25,
+            input_share=0.4,
         ),
         {
             "iterations": range(35, 46),
@@ -123,7 +130,12 @@ TREE_MODELS = {
     "boosted_trees_log": TreeModel(
         LOG_INCOME,
         BoostingSettings(
-            iterations=35, learning_rate=0.2, max_depth=5, min_rows_per_leaf=50, bins=25, input_share=0.5
+            iterations=35,
+            learning_rate=0.2,
+            max_depth=5,
+            min_rows_per_leaf=50,
+            bins=25,
+            input_share=0.5,
         ),
         {
             "iterations": range(35, 81),

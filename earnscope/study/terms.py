@@ -90,7 +90,9 @@ NUMERIC_PRODUCTS = Design.of(
 PRODUCT_TERMS = Design.of(NUMERIC_PRODUCTS, OCCUPATION.crossed(PRESTIGE_BAND))
 MODEL_TERMS = Design.of(PLAIN_TERMS, PRODUCT_TERMS)
 MAIN_EFFECTS = Design.of(
-    *FILLED_NUMBERS, *map(_levels_but, MAIN_EFFECT_BASELINES, MAIN_EFFECT_BASELINES.values()), FEMALE
+    *FILLED_NUMBERS, *map(
+        _levels_but, MAIN_EFFECT_BASELINES, MAIN_EFFECT_BASELINES.values()
+    ), FEMALE
 )
 OUTCOMES = {INCOME: Number(INCOME), LOG_INCOME: Number(LOG_INCOME, DERIVED[LOG_INCOME])}
 # Every term and outcome of the linear models, so that one scan fits them all.
@@ -105,6 +107,8 @@ ALL_TERMS = Design.of(
 _BANDS_AND_GENDER = (AGE_BAND, CHILDREN_BAND, PRESTIGE_BAND, FEMALE)
 # The 303 indicator products of the feature table, and the 415 that include education.
 TABLE_PRODUCTS = Interactions((OCCUPATION, WORK_STATUS, MARITAL_STATUS, *_BANDS_AND_GENDER))
-ALL_PRODUCTS = Interactions((OCCUPATION, WORK_STATUS, EDUCATION, MARITAL_STATUS, *_BANDS_AND_GENDER))
+ALL_PRODUCTS = Interactions(
+    (OCCUPATION, WORK_STATUS, EDUCATION, MARITAL_STATUS, *_BANDS_AND_GENDER)
+)
 # Only products among these factors are candidates for the models.
 MODELLED_FACTORS = (OCCUPATION.name, EDUCATION.name, PRESTIGE_BAND.name)

@@ -22,7 +22,9 @@ def single_gap(data_dir, answer):
     """Donors, recipients, and the terms that explain the answer."""
     rows = cleaned_rows(data_dir).dropna(subset=[name for name in PREDICTORS if name != answer])
     terms = model_terms(rows).iloc[:, :29].filter(regex=f"^(?!{answer})")
-    return rows[rows[answer].notna()], rows[rows[answer].isna()], pd.concat([rows.realrinc, terms], axis=1)
+    return rows[rows[answer].notna()], rows[rows[answer].isna()], pd.concat(
+        [rows.realrinc, terms], axis=1
+    )
 
 
 def assert_valid_chains(found, rows, chains):
@@ -61,7 +63,11 @@ def test_multinomial_probabilities_agree_with_mllib(spark, data_dir):
     logit = LogisticRegression(family="multinomial", maxIter=150, tol=1e-9)
     model = logit.fit(spark.createDataFrame(examples, ["label", "features"]).coalesce(1))
     found = by_id(imputing.impute_multinomial(spark, data_dir))
-    odds = np.exp(terms.loc[found.index] @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray())
+    odds = np.exp(
+        terms.loc[
+            found.index
+        ] @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray()
+    )
     chances = found.filter(regex="^p_")
     assert len(found) == 6 * len(recipients)
     assert_allclose(chances, odds.div(odds.sum(axis=1), axis=0), atol=0.005)
@@ -72,7 +78,9 @@ def test_multinomial_probabilities_agree_with_mllib(spark, data_dir):
 def test_normal_and_lasso_draws_scatter_around_the_regression(spark, sample_dir):
     donors, recipients, terms = single_gap(sample_dir, "childs")
     fit = Regression(terms.loc[donors.index], donors.childs)
-    normal, lasso = (by_id(one(spark, sample_dir)) for one in (imputing.impute_normal, imputing.impute_lasso))
+    normal, lasso = (
+        by_id(one(spark, sample_dir)) for one in (imputing.impute_normal, imputing.impute_lasso)
+    )
     assert_allclose(normal.predicted, fit.predict(terms)[normal.index], rtol=1e-7)
     assert_allclose(normal.sigma, fit.sigma)
     assert_allclose(lasso.sigma, fit.sigma, rtol=0.15)
@@ -92,7 +100,9 @@ def test_tree_donors_share_the_recipients_leaf(spark, data_dir):
     assert len(fills) == 5 * len(recipients) and own.leaf.value_counts().min() >= 5
     columns = ["leaf", "prestg10"]
     assert (fills[columns].to_numpy() == own.loc[fills.donor_id, columns].to_numpy()).all()
-    by_leaf, by_group = (own.prestg10.groupby(one).transform("mean") for one in (own.leaf, donors.occrecode))
+    by_leaf, by_group = (
+        own.prestg10.groupby(one).transform("mean") for one in (own.leaf, donors.occrecode)
+    )
     assert by_leaf.var() >= 0.9 * by_group.var()
 
 
@@ -106,12 +116,18 @@ def test_forest_fills_keep_relations(spark, odd_dir):
 
 
 def test_chains_fill_every_gap_with_observed_values(spark, sample_dir):
-    assert_valid_chains(by_id(imputing.impute_chained(spark, sample_dir)), cleaned_rows(sample_dir), 6)
+    assert_valid_chains(
+        by_id(imputing.impute_chained(spark, sample_dir)), cleaned_rows(sample_dir), 6
+    )
 
 
 def test_chains_need_no_income_when_it_is_left_out(spark, odd_dir, tmp_path):
-    training_survey(spark, odd_dir).drop("realrinc").write.parquet(str(tmp_path / "survey_train.parquet"))
-    assert_valid_chains(by_id(imputing.impute_without_outcome(spark, str(tmp_path))), table(odd_dir), 5)
+    training_survey(spark, odd_dir).drop("realrinc").write.parquet(
+        str(tmp_path / "survey_train.parquet")
+    )
+    assert_valid_chains(
+        by_id(imputing.impute_without_outcome(spark, str(tmp_path))), table(odd_dir), 5
+    )
 
 
 SMALL_PLAN = ChainedImputation(
@@ -140,19 +156,25 @@ def test_chains_do_not_depend_on_the_layout(spark):
     found = sorted(SMALL_PLAN.run(sizes(spark)).collect())
     assert found == sorted(SMALL_PLAN.run(sizes(spark).repartition(5)).collect())
     assert len(found) == 1_200 and all(row.unknown is None for row in found)
-    assert np.mean([(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]) > 0.97
+    assert np.mean(
+        [(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]
+    ) > 0.97
 
 
 def test_trees_fill_numbers_and_labels_from_another_table_alone(spark):
     plan = replace(SMALL_PLAN, methods={"size": ForestMatching, "kind": TreeMatching}, sweeps=1)
     found = plan.run(sizes(spark, offset=10), learn_from=sizes(spark)).collect()
     assert {row.size % 100 for row in found if row.id % 7 == 0} == set(range(5))
-    assert np.mean([(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]) > 0.9
+    assert np.mean(
+        [(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]
+    ) > 0.9
 
 
 def test_only_methods_without_donors_leave_the_observed_range(spark, odd_dir):
     rows = table(odd_dir).loc[lambda all_rows: np.isfinite(all_rows.realrinc)]
-    found = compare_methods(training_survey(spark, odd_dir), dict.fromkeys(METHODS, 1), chains=2).toPandas()
+    found = compare_methods(
+        training_survey(spark, odd_dir), dict.fromkeys(METHODS, 1), chains=2
+    ).toPandas()
     assert len(found) == 5 * 3 * 2
     assert found.n_filled.tolist() == [rows[field].isna().sum() for field in found.field]
     assert_allclose(found.observed_mean, [rows[field].mean() for field in found.field])
