@@ -12,7 +12,6 @@ import math
 import zlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Model
@@ -69,6 +68,9 @@ class Imputer(ABC):
         self.design = Design.of(task.predictors, task.target)
         self._draws = 0
 
+    def prepare(self, own: DataFrame | None = None) -> None:
+        """Scan the shared donors now rather than at the first draw, if the method needs to."""
+
     def draw(self, recipients: DataFrame, own: DataFrame | None = None) -> DataFrame:
         """Add ``drawn``, which is null where nothing could be fitted. Every call draws anew."""
         self._draws += 1
@@ -90,14 +92,20 @@ class Imputer(ABC):
     def _seed(self, imp: int) -> int:
         return zlib.crc32(f"{self._occasion}/{imp}".encode())
 
-    @cached_property
-    def _shared_moments(self) -> Moments:
-        return table_moments(self.task.donors, self.design)
+
+class _RegressionImputer(Imputer):
+    """Fits least squares per imputation, from the shared donors' moments plus its own."""
+
+    _shared: Moments | None = None
+
+    def prepare(self, own: DataFrame | None = None) -> None:
+        if self._shared is None:
+            self._shared = table_moments(self.task.donors, self.design)
 
     def _moments(self, own: DataFrame | None) -> list[Moments]:
+        self.prepare()
         extra = {} if own is None else group_moments(own, self.design, "imp")
-        shared = self._shared_moments
-        return [shared + extra[imp] if imp in extra else shared for imp in self.imps]
+        return [self._shared + extra[imp] if imp in extra else self._shared for imp in self.imps]
 
 
 class _DonorImputer(Imputer):
@@ -125,7 +133,7 @@ class _DonorImputer(Imputer):
         return drawn.withColumnRenamed("donor_value", "drawn")
 
 
-class MeanMatching(_DonorImputer):
+class MeanMatching(_DonorImputer, _RegressionImputer):
     """Predictive mean matching: copy one of the five donors with the nearest ``predicted``."""
 
     NEIGHBOURS = 5
@@ -221,7 +229,7 @@ class ForestMatching(TreeMatching):
     TREES = 10
 
 
-class BayesianNormal(Imputer):
+class BayesianNormal(_RegressionImputer):
     """A prediction under coefficients drawn from their posterior, plus normal noise.
 
     Fills are neither rounded nor clipped, so they can leave the valid range.
@@ -318,8 +326,7 @@ class MultinomialDraw(Imputer):
         return self._logit is not None
 
     def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
-        if not self.is_fitted:
-            self._fit_first(own)
+        self.prepare(own)
         if not self.is_fitted:
             unknown = {"probabilities": "CAST(NULL AS array<double>)", "drawn": "int(NULL)"}
             return with_terms(recipients, unknown)
@@ -337,8 +344,10 @@ class MultinomialDraw(Imputer):
             "*", f"CASE {cases} WHEN true THEN {last} END AS drawn"
         )
 
-    def _fit_first(self, own: DataFrame | None) -> None:
+    def prepare(self, own: DataFrame | None = None) -> None:
         """Fit the first imputation in full, and keep the shared donors' expansion there."""
+        if self.is_fitted:
+            return
         task = self.task
         first = None if own is None else own.where("imp = 1")
         rows = with_own(task.donors.withColumn("imp", F.lit(0)), first)
