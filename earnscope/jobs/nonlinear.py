@@ -37,7 +37,8 @@ def in_money(predictions: DataFrame, model: str) -> DataFrame:
     """The model's ``prediction`` on the scale of incomes, without a bias correction."""
     if _outcome(model) == INCOME:
         return predictions
-    bounded = F.greatest(F.lit(-LOG_LIMIT), F.least("prediction", F.lit(LOG_LIMIT)))
+    value = F.col("prediction")
+    bounded = F.signum(value) * F.least(F.abs(value), F.lit(LOG_LIMIT))
     return predictions.withColumn("prediction", F.exp(bounded))
 
 
