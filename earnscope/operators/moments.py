@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from earnscope.operators.design import Input, select_sources
 from earnscope.operators.summaries import collect_summaries, map_summaries, rows_by_group
 
+# Beyond this many terms, one group's moments run to megabytes.
+WIDE = 256
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -90,7 +93,8 @@ def table_moments(df: DataFrame, design: Input) -> Moments:
 
 def group_moments(df: DataFrame, design: Input, by: str) -> dict[int, Moments]:
     """The moments per value of ``by``, an SQL whole number that takes few values."""
-    return collect_summaries(select_sources(df, design, by), functools.partial(_by_group, design))
+    summarise = functools.partial(_by_group, design)
+    return collect_summaries(select_sources(df, design, by), summarise, len(design.terms) > WIDE)
 
 
 def map_group_moments(

@@ -18,7 +18,8 @@ from earnscope.operators.quantiles import column_quantiles
 from earnscope.runtime import local_table, together, use_all_cores
 from earnscope.workspace import checkpoint
 
-MAX_LABEL_LEAVES = 1_024
+# Rarer labels share one leaf.
+MAX_LABEL_LEAVES = 1_000
 
 
 def predictive_power_scores(

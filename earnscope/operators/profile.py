@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnscope.functions.columns import divide_half_even
-from earnscope.functions.terms import literal, quoted
+from earnscope.functions.terms import literal, null_count, quoted
 from earnscope.operators.clean import nan_to_null, numeric_columns
 from earnscope.operators.levels import count_labels
 from earnscope.operators.quantiles import (
@@ -102,12 +102,25 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different values per column; missing counts as one value."""
-    rows = ", ".join(
-        f"{literal(name)}, count(DISTINCT {quoted(name)}), count({quoted(name)}) < count(*)"
-        for name in columns
+    # Columns of one type share a slot, so the rows stay narrow and every value keeps its type.
+    types = dict(df.select(*columns).dtypes)
+    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(types.values()))}
+    cells = ", ".join(
+        f"{i}, " + ", ".join(quoted(name) if kind == types[name] else "NULL" for kind in slots)
+        for i, name in enumerate(columns)
+    )
+    found = (
+        nan_to_null(df)
+        .selectExpr(f"stack({len(columns)}, {cells}) AS (index, {', '.join(slots.values())})")
+        .distinct()
+        .selectExpr("index", "1L AS n", f"{null_count(slots.values())} = {len(slots)} AS missing")
+    )
+    no_values = [(i, 0, False) for i in range(len(columns))]
+    return (
+        found.union(local_table(df.sparkSession, no_values, found.schema))
+        .groupBy(F.expr(f"get({literal(columns)}, index) AS field"))
+        .agg(F.sum("n").alias("n_distinct"), F.bool_or("missing").alias("has_missing"))
     )
-    counts = nan_to_null(df).selectExpr(f"stack({len(columns)}, {rows}) AS (field, n, has_missing)")
-    return counts.selectExpr("field", "n + int(has_missing) AS n_distinct", "has_missing")
 
 
 def approx_distinct_counts(

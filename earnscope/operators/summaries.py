@@ -1,16 +1,17 @@
 """Aggregation of array-valued summaries, such as cross-product matrices and gradients.
 
 Spark SQL has no aggregate for matrices. Here every task folds its Arrow batches into one summary
-per group, and the summaries are added up in a tree, so that no task and no collect ever sees the
-results of more than ``FAN_IN`` tasks. They are always added in task order, which makes sums
-reproducible to the last bit.
+per group, and the summaries are added up in a tree, so that no collect ever sees the results of
+more than a few tasks. They are always added in task order, which makes sums reproducible to the
+last bit.
 """
 
 import functools
+import gc
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -23,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from earnscope.workspace import ship_package
 
-FAN_IN = 16
+# Partial results that one task adds up, one after the other, and that a collect takes per group.
+FAN_IN = 256
+MAX_COLLECTED = 16
 MAX_GROUPS_IN_MEMORY = 5_000
 
 # Takes the columns of a batch and yields (group, summary); summaries must support `+`.
@@ -49,10 +52,14 @@ def rows_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice]
         yield int(groups[rows[0]]), rows
 
 
-def collect_summaries(df: DataFrame, summarise: Summarise) -> dict[int, Any]:
-    """The summary of each group. Groups must be few by construction: folds, chains, models."""
+def collect_summaries(df: DataFrame, summarise: Summarise, large: bool = False) -> dict[int, Any]:
+    """The summary of each group. Groups must be few by construction: folds, chains, models.
+
+    ``large`` summaries, of megabytes, are added up completely before they are collected.
+    """
     totals: dict[int, Any] = {}
-    for group, _, summary in sorted(_partials(df, summarise).collect()):
+    partials = _partials(df, summarise, 1 if large else MAX_COLLECTED)
+    for group, _, summary in sorted(partials.collect()):
         _add(totals, group, pickle.loads(summary))
     return totals
 
@@ -64,55 +71,70 @@ def map_summaries(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def finish_group(partials: pa.Table) -> pa.Table:
-        row = finish(partials["group"][0].as_py(), _total(partials))
+        summaries = (summary for _, summary in _unpacked(partials.sort_by("task").to_batches()))
+        row = finish(partials["group"][0].as_py(), functools.reduce(operator.add, summaries))
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
 
-    return _partials(df, summarise).groupBy("group").applyInArrow(finish_group, schema)
+    partials = _partials(df, summarise, FAN_IN)
+    return partials.groupBy("group").applyInArrow(finish_group, schema)
+
 
+def _partials(df: DataFrame, summarise: Summarise, most: int) -> DataFrame:
+    """The summaries of each group, added up until those of at most ``most`` tasks remain."""
 
-def _partials(df: DataFrame, summarise: Summarise) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_modules_from_gc()
         task = TaskContext.get().partitionId()
-        totals: dict[int, Any] = {}
-        for batch in batches:
-            for group, summary in summarise(as_arrays(batch.columns)):
-                _add(totals, group, summary)
-            if len(totals) > MAX_GROUPS_IN_MEMORY:
-                yield _packed(totals, task)
-                totals = {}
-        if totals:
-            yield _packed(totals, task)
-
-    def merge(partials: pa.Table) -> pa.Table:
-        totals = {partials["group"][0].as_py(): _total(partials)}
-        return pa.table(_packed(totals, partials["task"][0].as_py()))
+        found = (one for batch in batches for one in summarise(as_arrays(batch.columns)))
+        return _accumulated(((group, task), summary) for group, summary in found)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _accumulated(_unpacked(batches))
 
     ship_package(df.sparkSession)
     partials = df.mapInArrow(fold, _PARTIALS)
     tasks = partials.rdd.getNumPartitions()
-    span = 1
-    while tasks > span * FAN_IN:
-        span *= FAN_IN
+    while tasks > most:
+        tasks = math.ceil(tasks / FAN_IN)
         partials = (
-            partials.withColumn("branch", F.floor(F.col("task") / span))
-            .repartition(math.ceil(tasks / span), "group", "branch")
-            .groupBy("group", "branch")
-            .applyInArrow(merge, _PARTIALS)
+            partials.withColumn("branch", F.floor(F.col("task") / FAN_IN))
+            .repartition(tasks, "group", "branch")
+            .sortWithinPartitions("group", "task")
+            .select("group", F.col("branch").alias("task"), "summary")
+            .mapInArrow(merge, _PARTIALS)
         )
     return partials
 
 
-def _add(totals: dict[int, Any], group: int, summary: Any) -> None:
-    totals[group] = totals[group] + summary if group in totals else summary
+def _accumulated(entries: Iterable[tuple[tuple[int, int], Any]]) -> Iterator[pa.RecordBatch]:
+    """Add up the summaries of equal (group, task), holding a bounded number at a time."""
+    totals: dict[tuple[int, int], Any] = {}
+    for key, summary in entries:
+        if key not in totals and len(totals) >= MAX_GROUPS_IN_MEMORY:
+            yield _packed(totals)
+            totals = {}
+        _add(totals, key, summary)
+    if totals:
+        yield _packed(totals)
+
 
+def _add(totals: dict, key: Hashable, summary: Any) -> None:
+    totals[key] = totals[key] + summary if key in totals else summary
 
-def _packed(totals: dict[int, Any], task: int) -> pa.RecordBatch:
+
+def _packed(totals: dict[tuple[int, int], Any]) -> pa.RecordBatch:
+    groups, tasks = zip(*totals)
     summaries = [pickle.dumps(summary) for summary in totals.values()]
-    return pa.record_batch(
-        {"group": list(totals), "task": [task] * len(totals), "summary": summaries}
-    )
+    return pa.record_batch({"group": groups, "task": tasks, "summary": summaries})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Any]]:
+    for batch in batches:
+        for group, task, summary in zip(*batch.columns):
+            yield (group.as_py(), task.as_py()), pickle.loads(summary.as_py())
 
 
-def _total(partials: pa.Table) -> Any:
-    summaries = partials.sort_by("task")["summary"]
-    return functools.reduce(operator.add, (pickle.loads(item.as_py()) for item in summaries))
+@functools.cache
+def _spare_modules_from_gc() -> None:
+    """PySpark collects garbage after every task, and walking all imports can outlast a scan."""
+    gc.freeze()

@@ -9,20 +9,34 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnscope.imputation.pooling import complete_imputations
+from earnscope.models.inference import pool_estimates
 from earnscope.models.linear import Formula, fit_least_squares
+from earnscope.operators.clean import all_present
 from earnscope.operators.design import Design
 from earnscope.operators.gaps import cell_totals, gaps_from_cells, percentiles_by_group
 from earnscope.operators.moments import Moments, group_moments, map_group_moments
 from earnscope.runtime import local_table
-from earnscope.sources.tables import training_survey
-from earnscope.study.codebook import INCOME, cleaned, comparable, is_man, is_woman, usable
+from earnscope.sources.tables import read_table, training_survey
+from earnscope.study.codebook import (
+    FILLED_ANSWERS,
+    FILLED_LABELS,
+    FILLED_NUMBERS,
+    INCOME,
+    KEY,
+    cleaned,
+    comparable,
+    is_man,
+    is_woman,
+    usable,
+)
+from earnscope.study.settings import LEAST_SQUARES, SUPPLIED_IMPS
 from earnscope.study.terms import ALL_TERMS, FEMALE, LOG_INCOME, MODEL_TERMS, OUTCOMES, PLAIN_TERMS
 
 
 def adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw gap and the gap under all of the models' controls, in money and in logs."""
-    groups = group_moments(usable(training_survey(spark, data_dir)), ALL_TERMS, FEMALE.sql)
-    others, women = (groups.get(code, Moments.empty(ALL_TERMS.terms)) for code in (0, 1))
+    others, women = _others_and_women(training_survey(spark, data_dir), ALL_TERMS)
     rows = []
     for scale, outcome in {"level": INCOME, "log": LOG_INCOME}.items():
         fit = fit_least_squares(women + others, Formula(outcome, MODEL_TERMS.terms))
@@ -38,6 +52,46 @@ def adjusted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the raw log gap goes with each answer, and how much none of them explains."""
+    design = Design.of(PLAIN_TERMS, OUTCOMES[LOG_INCOME])
+    others, women = _others_and_women(training_survey(spark, data_dir), design)
+    model = fit_least_squares(women + others, Formula(LOG_INCOME, PLAIN_TERMS.terms)).model
+    # A term's part is its coefficient times how far the groups differ in it (Oaxaca, 1973).
+    parts = {
+        "unexplained" if answer is FEMALE else answer.name: sum(
+            weight * (women.mean_of(term) - others.mean_of(term))
+            for term, weight in zip(answer.terms, model.weights(answer.terms))
+        )
+        for answer in PLAIN_TERMS.inputs
+        if women.n and others.n
+    }
+    raw_gap = sum(parts.values())
+    rows = [(name, part, part / raw_gap if raw_gap else None) for name, part in parts.items()]
+    return local_table(spark, rows, "component string, log_gap double, share double")
+
+
+def gap_across_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted log gap with supplied guesses filled in, and the uncertainty that adds."""
+    rows = cleaned(training_survey(spark, data_dir))
+    guesses = read_table(spark, data_dir, "fill_draws")
+    gaps = rows.where(~all_present(FILLED_ANSWERS))
+    filled = complete_imputations(gaps, guesses, KEY, FILLED_NUMBERS, FILLED_LABELS, SUPPLIED_IMPS)
+    complete = usable(rows).withColumn("imp", F.lit(0))
+    found = group_moments(complete.union(usable(filled, "imp")), ALL_TERMS, "imp")
+    shared, *own = (
+        found.get(imp, Moments.empty(ALL_TERMS.terms)) for imp in range(SUPPLIED_IMPS + 1)
+    )
+    fits = [fit_least_squares(shared + extra, LEAST_SQUARES["ols_log"]) for extra in own]
+    pooled = pool_estimates(fits, "female")
+    return local_table(
+        spark,
+        [(shared.n, min(fit.n for fit in fits), *pooled, _in_percent(pooled.estimate))],
+        "n_complete bigint, n_rows bigint, adjusted_gap double, std_error double,"
+        " variance_from_filling double, percent_gap double",
+    )
+
+
 def gap_within_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log gap between people of the same occupation group, education and work status."""
     cells = _cells(training_survey(spark, data_dir), ["occrecode", "educcat", "wrkstat"])
@@ -76,6 +130,11 @@ def gap_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _others_and_women(survey: DataFrame, design: Design) -> list[Moments]:
+    groups = group_moments(usable(survey), design, FEMALE.sql)
+    return [groups.get(code, Moments.empty(design.terms)) for code in (0, 1)]
+
+
 def _cells(survey: DataFrame, cell: Sequence[str]) -> DataFrame:
     return cell_totals(comparable(survey, cell), cell, is_woman(), F.log(INCOME))
 

@@ -16,10 +16,9 @@ from earnscope.study.codebook import (
     MODEL_ANSWERS,
     cleaned,
 )
+from earnscope.study.settings import SUPPLIED_IMPS
 from earnscope.workspace import checkpoint
 
-SUPPLIED_IMPS = 6
-
 
 def complete_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six copies of the cleaned survey, each completed with one set of guesses."""

@@ -30,6 +30,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.unix.domain.socket.enabled": "true",
         # Chained imputation checkpoints after every step; let Spark drop the superseded ones.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streams remember every message id, which belongs on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -24,6 +24,8 @@ IMPUTATION_SEED = 1
 MODEL_SEED = 123
 TRAIN_SHARE = 0.7
 CV_FOLDS = 3
+# The sets of guesses that the outside supplier delivers.
+SUPPLIED_IMPS = 6
 # Quartile bins for age and prestige, tercile bins for children.
 QUANTILE_BINS = {"age": 4, "prestg10": 4, "childs": 3}
 
