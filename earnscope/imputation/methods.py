@@ -85,9 +85,7 @@ class Imputer(ABC):
         return f"{self.task.seed}/{self.task.target.name}/{self._draws}"
 
     def _with_luck(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "*", f"xxhash64({ticket(self.task.key, self._occasion)}, imp) AS luck"
-        )
+        return with_terms(rows, {"luck": f"xxhash64({ticket(self.task.key, self._occasion)}, imp)"})
 
     def _seed(self, imp: int) -> int:
         return zlib.crc32(f"{self._occasion}/{imp}".encode())
@@ -140,6 +138,7 @@ class MeanMatching(_DonorImputer, _RegressionImputer):
 
     def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
         task = self.task
+        # Without donors of their own, all imputations share one fit and one pool.
         pools, pool = ([1], "1") if own is None else (self.imps, "imp")
         fits = [fit_least_squares(one, self.formula) for one in self._moments(own)[: len(pools)]]
         score = linear_sql(task.predictors, [fit.model for fit in fits], f"{pool} - 1")
@@ -185,6 +184,7 @@ class TreeMatching(_DonorImputer):
             own = own.where(f"{BY_IMP} = {random_index(task.imps, task.key, self._occasion)}")
         donors = with_own(task.donors, own)
         self.leaves = self._grow(donors)
+        # With the leaf as the score, the one nearest donor is a random one of the leaf.
         wishes = self.leaves.of(recipients).selectExpr(
             "* EXCEPT (leaves)",
             "1 AS pool",
@@ -199,7 +199,7 @@ class TreeMatching(_DonorImputer):
     def _grow(self, donors: DataFrame) -> Leaves:
         task = self.task
         # MLlib needs at least as many rows as categories, so count that far.
-        n_donors = donors.limit(self.BINS).count()
+        n_donors = len(donors.select(task.key).take(self.BINS))
         inputs = limit_categories(task.predictors, n_donors)
         if not n_donors:
             return Leaves(inputs, None)
@@ -276,26 +276,24 @@ class BootstrapLasso(Imputer):
         copies = F.explode(F.array_repeat(F.lit(0), bootstrap_count("luck", "resample")))
         # Copies of a row share its fold, so no row is tested against itself.
         fold = random_index(self.FOLDS, "luck", "fold")
-        found = group_moments(
-            donors.select("*", copies), self.design, f"imp * {self.FOLDS} + {fold}"
-        )
-        models, penalties, sigmas = zip(
-            *(
-                self._fit(
-                    {group: one for group, one in found.items() if group // self.FOLDS == imp}
-                )
-                for imp in self.imps
-            )
-        )
+        resamples = donors.select("*", copies)
+        found = group_moments(resamples, self.design, f"imp * {self.FOLDS} + {fold}")
+        models, penalties, sigmas = zip(*(self._fit(found, imp) for imp in self.imps))
+        predicted, sigma = F.expr(linear_sql(task.predictors, models, BY_IMP)), _by_imp(sigmas)
         return recipients.withColumns(
             {
                 "penalty": _by_imp(penalties),
-                "sigma": _by_imp(sigmas),
-                "predicted": F.expr(linear_sql(task.predictors, models, BY_IMP)),
+                "sigma": sigma,
+                "predicted": predicted,
+                "drawn": predicted + sigma * normal("luck", "noise"),
             }
-        ).withColumn("drawn", F.col("predicted") + F.col("sigma") * normal("luck", "noise"))
+        )
 
-    def _fit(self, folds: dict[int, Moments]) -> tuple[LinearModel, float | None, float | None]:
+    def _fit(
+        self, found: dict[int, Moments], imp: int
+    ) -> tuple[LinearModel, float | None, float | None]:
+        """The model, penalty and residual deviation of one imputation's resample."""
+        folds = {group: one for group, one in found.items() if group // self.FOLDS == imp}
         if not folds:
             return LinearModel(0.0, {}), None, None
         resample = total(folds.values())
@@ -311,8 +309,9 @@ class MultinomialDraw(Imputer):
     Donors whose label is not one of the target's levels take no part.
     """
 
-    # In log-likelihood. Within a chain the next sweep refines the fit, so one step is enough.
-    TOLERANCE, TOLERANCE_IN_CHAIN = 1e-3, 25.0
+    # The gain in log-likelihood below which a Newton step is the last: for a fit that stands
+    # alone, for the first of a chain, and for later ones, which start next to their optimum.
+    TOLERANCE, FIRST_TOLERANCE, REFIT_TOLERANCE = 1e-3, 2.0, 25.0
 
     def __init__(self, task: Task) -> None:
         super().__init__(task)
@@ -360,7 +359,7 @@ class MultinomialDraw(Imputer):
             self._shared = parts.get(0)
             return {1: total(parts.values())}
 
-        tolerance = self.TOLERANCE if own is None else self.TOLERANCE_IN_CHAIN
+        tolerance = self.TOLERANCE if own is None else self.FIRST_TOLERANCE
         point = maximise_likelihood(expand, {1: logit.start()}, tolerance)[1]
         self._points = dict.fromkeys(self.imps, point)
 
@@ -373,7 +372,7 @@ class MultinomialDraw(Imputer):
                 return parts
             return {imp: part + self._shared.moved_to(part.point) for imp, part in parts.items()}
 
-        self._points = maximise_likelihood(expand, self._points, self.TOLERANCE_IN_CHAIN)
+        self._points = maximise_likelihood(expand, self._points, self.REFIT_TOLERANCE)
 
 
 def per_imp(df: DataFrame, imps: int) -> DataFrame:

@@ -116,6 +116,7 @@ def _label_errors(rows: DataFrame, targets: Sequence[int], folds: int) -> DataFr
         .groupBy(*pair, "value")
         .agg(*(F.sum(name).cast("double").alias(name) for name in ("actual", "predicted", "hits")))
     )
+    # F1 is 2 * hits / (actual + predicted). The baseline predicts the commonest label for all rows.
     return confusion.groupBy(*pair).agg(
         F.expr("1 - 2 * max(actual) / (max(actual) + sum(actual)) * max(actual) / sum(actual)"),
         F.expr("1 - sum(2 * hits / (actual + predicted) * actual) / sum(actual)"),

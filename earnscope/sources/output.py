@@ -58,8 +58,8 @@ class Output:
         logger.info("Wrote %s", self.path(name))
 
     def report(self, name: str, df: DataFrame) -> None:
-        """Store figures that are meant for people, as CSV under ``reports``."""
-        self.write_csv(child("reports", name), df)
+        """Store figures that are meant for people, in few CSV files under ``reports``."""
+        self.write_csv(child("reports", name), df.hint("rebalance"))
 
     def save_models(self, name: str, models: Mapping[str, FittedModel]) -> None:
         """Store linear models as a table of coefficients."""

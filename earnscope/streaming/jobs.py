@@ -136,26 +136,23 @@ class IncomeGapTracker(FeedJob):
             cached(_latest_messages(batch)) as arrivals,
             cached(self._interviews.read(batch_id, keys=arrivals)) as known,
         ):
-            winners = self._interviews.upsert(
-                _latest_messages(known.unionByName(arrivals)), batch_id
-            )
-            signed = winners.withColumn("times", F.lit(1)).union(
-                known.withColumn("times", F.lit(-1))
-            )
-            # Decimals add exactly, so a message that is taken back leaves no rounding behind.
-            log_income = F.log(INCOME).cast("decimal(18, 15)")
-            change = cell_totals(
-                comparable(signed, self.CELL), self.CELL, is_woman(), log_income, F.col("times")
-            )
-            totals = (
-                self._cells.read(batch_id, keys=change)
-                .unionByName(change)
-                .groupBy(*self.CELL)
-                .agg(*(F.sum(name).alias(name) for name in CELL_TOTALS))
-            )
-            touched = self._cells.upsert(totals, batch_id)
+            latest = _latest_messages(known.unionByName(arrivals))
+            winners = self._interviews.upsert(latest, batch_id)
+            touched = self._cells.upsert(self._new_totals(winners, known, batch_id), batch_id)
         cells = self._cells.read(batch_id + 1).join(touched, "occrecode", "left_semi")
-        gaps = gaps_from_cells(cells, ["occrecode"])
-        self._gaps.upsert(
-            gaps.selectExpr("occrecode", "n_group AS n_women", "n_others", "adjusted_gap"), batch_id
+        gaps = gaps_from_cells(cells, ["occrecode"]).withColumnRenamed("n_group", "n_women")
+        self._gaps.upsert(gaps.drop("n_cells", "raw_gap"), batch_id)
+
+    def _new_totals(self, added: DataFrame, replaced: DataFrame, batch_id: int) -> DataFrame:
+        """The totals of the cells that some messages enter and others leave."""
+        signed = added.selectExpr("*", "1 AS times").union(replaced.selectExpr("*", "-1"))
+        # Decimals add exactly, so a message that is taken back leaves no rounding behind.
+        log_income = F.log(INCOME).cast("decimal(18, 15)")
+        rows = comparable(signed, self.CELL)
+        change = cell_totals(rows, self.CELL, is_woman(), log_income, F.col("times"))
+        return (
+            self._cells.read(batch_id, keys=change)
+            .unionByName(change)
+            .groupBy(*self.CELL)
+            .agg(*(F.sum(name).alias(name) for name in CELL_TOTALS))
         )

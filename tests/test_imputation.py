@@ -131,8 +131,8 @@ def test_chains_need_no_income_when_it_is_left_out(spark, odd_dir, tmp_path):
 
 
 SMALL_PLAN = ChainedImputation(
-    methods={"size": MeanMatching, "kind": MultinomialDraw, "unknown": MeanMatching},
-    predictors=from_all_others(["size", "kind", "unknown"], ["hint", "size", "kind", "unknown"]),
+    methods={"score": MeanMatching, "kind": MultinomialDraw, "unknown": MeanMatching},
+    predictors=from_all_others(["score", "kind", "unknown"], ["hint", "score", "kind", "unknown"]),
     levels={"kind": ["large", "never seen", "small"]},
     key="id",
     chains=2,
@@ -141,32 +141,32 @@ SMALL_PLAN = ChainedImputation(
 )
 
 
-def sizes(spark, offset=0):
-    """A table in which `hint` gives away `size` and `kind`, and no row is complete."""
+def scores(spark, offset=0):
+    """A table in which `hint` gives away `score` and `kind`, and no row is complete."""
     return spark.range(600).selectExpr(
         "id",
         "id % 2 + sin(id) / 9 AS hint",
-        f"if(id % 7 = 0, NULL, int(id % 2 * 100 + id % 5 + {offset})) AS size",
+        f"if(id % 7 = 0, NULL, int(id % 2 * 100 + id % 5 + {offset})) AS score",
         "if(id % 3 = 0, NULL, if(id % 2 = 1, 'large', 'small')) AS kind",
         "int(NULL) AS unknown",
     )
 
 
 def test_chains_do_not_depend_on_the_layout(spark):
-    found = sorted(SMALL_PLAN.run(sizes(spark)).collect())
-    assert found == sorted(SMALL_PLAN.run(sizes(spark).repartition(5)).collect())
+    found = sorted(SMALL_PLAN.run(scores(spark)).collect())
+    assert found == sorted(SMALL_PLAN.run(scores(spark).repartition(5)).collect())
     assert len(found) == 1_200 and all(row.unknown is None for row in found)
     assert np.mean(
-        [(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]
+        [(row.score >= 100) == (row.kind == "large") == row.id % 2 for row in found]
     ) > 0.97
 
 
 def test_trees_fill_numbers_and_labels_from_another_table_alone(spark):
-    plan = replace(SMALL_PLAN, methods={"size": ForestMatching, "kind": TreeMatching}, sweeps=1)
-    found = plan.run(sizes(spark, offset=10), learn_from=sizes(spark)).collect()
-    assert {row.size % 100 for row in found if row.id % 7 == 0} == set(range(5))
+    plan = replace(SMALL_PLAN, methods={"score": ForestMatching, "kind": TreeMatching}, sweeps=1)
+    found = plan.run(scores(spark, offset=10), learn_from=scores(spark)).collect()
+    assert {row.score % 100 for row in found if row.id % 7 == 0} == set(range(5))
     assert np.mean(
-        [(row.size >= 100) == (row.kind == "large") == row.id % 2 for row in found]
+        [(row.score >= 100) == (row.kind == "large") == row.id % 2 for row in found]
     ) > 0.9
 
 
