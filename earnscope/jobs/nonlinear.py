@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import random_index
-from earnscope.functions.terms import literal
 from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive, tune_additive
 from earnscope.models.trees import Ensemble, TrainingCells
 from earnscope.models.tuning import Learner, Predictor, Search, Settings, draw_settings, search
@@ -18,12 +17,12 @@ from earnscope.operators.metrics import regression_metrics
 from earnscope.operators.moments import group_moments, total
 from earnscope.operators.profile import stack_tables
 from earnscope.operators.smooths import learn_smooths, learn_tensors
-from earnscope.operators.splits import TRAIN, VALIDATION, Lottery, draw_parts, stratified_split
-from earnscope.runtime import cached, in_parallel, local_table, together, use_all_cores
+from earnscope.operators.splits import IS_TRAIN, IS_VALIDATION, Lottery
+from earnscope.runtime import cached, in_parallel, local_table, together
 from earnscope.sources.output import Output
 from earnscope.study import settings
 from earnscope.study.codebook import FILLED_NUMBERS, INCOME, KEY, LABEL_ANSWERS, usable
-from earnscope.study.settings import MODEL_SEED, TREE_MODELS
+from earnscope.study.settings import MODEL_SEED, TREE_MODELS, income_split
 from earnscope.study.terms import LOG_INCOME, MODEL_TERMS, OUTCOMES, PRODUCT_TERMS
 
 ADDITIVE = "additive_model"
@@ -88,10 +87,12 @@ def fit_additive_model(table: DataFrame) -> AdditiveFit:
 
 def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BUDGETS) -> DataFrame:
     """Search each model in ``budgets`` on 70% of a survey or feature table; one row per trial."""
-    with cached(use_all_cores(usable(table))) as rows:
-        split = stratified_split(rows, INCOME, KEY, MODEL_SEED, settings.TRAIN_SHARE)
-        searches = run_searches(split, budgets)
-    errors = regression_metrics(validation_predictions(split, searches), INCOME, ["model"])
+    rows = usable(table)
+    with income_split(rows) as split:
+        rows = split.two_ways(settings.TRAIN_SHARE).apply(rows)
+    searches = run_searches(rows.where(IS_TRAIN), budgets)
+    predictions = predict_with_winners(rows.where(IS_VALIDATION), searches)
+    errors = regression_metrics(predictions, INCOME, ["model"])
     of_best = errors.selectExpr("model", "true AS is_best", "rmse AS validation_rmse")
     trials = trial_table(table.sparkSession, searches)
     return trials.join(F.broadcast(of_best), ["model", "is_best"], "left").select(
@@ -99,26 +100,28 @@ def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BU
     )
 
 
-def run_searches(split: DataFrame, budgets: Mapping[str, int]) -> dict[str, Search]:
-    """Random searches over three equal folds of the train rows, which all trials share."""
-    lottery = {"fold": Lottery.folds(settings.CV_FOLDS)}
-    train = draw_parts(split.where(f"subset = {literal(TRAIN)}"), lottery, KEY, MODEL_SEED)
-    cells = tree_training(train, "fold")
+def run_searches(rows: DataFrame, budgets: Mapping[str, int]) -> dict[str, Search]:
+    """Random searches over three equal folds of the rows, which all trials share."""
+    with income_split(rows) as split:
+        split.deal(fold=Lottery.folds(settings.CV_FOLDS))
+    with cached(split.apply(rows)) as train:
+        cells = tree_training(train, "fold")
 
-    def run(name: str) -> Search:
-        if name == ADDITIVE:
-            learner, ranges = _additive_learner(train), settings.ADDITIVE_RANGES
-        else:
-            learner, ranges = functools.partial(_fit_trees, cells, name), TREE_MODELS[name].ranges
-        candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
-        return search(learner, candidates, train, OUTCOMES[_outcome(name)].sql, sorted(cells.sizes))
+        def run(name: str) -> Search:
+            if name == ADDITIVE:
+                learner, ranges = _additive_learner(train), settings.ADDITIVE_RANGES
+            else:
+                learner = functools.partial(_fit_trees, cells, name)
+                ranges = TREE_MODELS[name].ranges
+            candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
+            outcome = OUTCOMES[_outcome(name)].sql
+            return search(learner, candidates, train, outcome, sorted(cells.sizes))
 
-    return dict(zip(budgets, in_parallel(split.sparkSession, run, budgets)))
+        return dict(zip(budgets, in_parallel(rows.sparkSession, run, budgets)))
 
 
-def validation_predictions(split: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
-    """Rows (model, income, prediction) of each refitted winner on the validation subset."""
-    rows = split.where(F.col("subset") == VALIDATION)
+def predict_with_winners(rows: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+    """Rows (model, income, prediction in money) under each search's refitted best trial."""
     predictions = {
         name: in_money(found.predict(rows), name).select(INCOME, "prediction")
         for name, found in searches.items()

@@ -45,12 +45,11 @@ def rank_moments(df: DataFrame, design: Design, key: str) -> Moments:
 
     An indicator is a linear function of its own rank, so only numbers are ranked.
     """
-    values = select_sources(df, design, quoted(key))
-    *columns, key_column = values.columns
+    columns, stored = design.encoded()
     numbers = [name for name, part in zip(columns, design.inputs) if isinstance(part, Number)]
-    ranked = with_average_ranks(values, {name: f"{name}_rank" for name in numbers}, key_column)
-    in_place = with_terms(ranked, {name: f"{name}_rank" for name in numbers})
-    return table_moments(in_place, design.over_sources())
+    ranks = {name: f"{name}_rank" for name in numbers}
+    ranked = with_average_ranks(with_terms(df, columns).select(key, *columns), ranks, key)
+    return table_moments(with_terms(ranked, {name: quoted(ranks[name]) for name in ranks}), stored)
 
 
 def approx_rank_moments(df: DataFrame, design: Design, rank_error: float = 0.001) -> Moments:

@@ -182,9 +182,11 @@ class Design:
         """Every term as an input of its own, for models that weigh or split inputs singly."""
         return Design(tuple(Number(term, sql) for term, sql in self.term_sql().items()))
 
-    def over_sources(self) -> "Design":
-        """The same numbers and factors, read from the output of :func:`select_sources`."""
-        return Design(tuple(part.read_from(f"_{i}") for i, part in enumerate(self.inputs)))
+    def encoded(self) -> tuple[dict[str, str], "Design"]:
+        """Columns that hold each input's number or code, and the same design read from them."""
+        columns = {f"{part.name}_encoded": part.sql for part in self.inputs}
+        stored = (part.read_from(quoted(name)) for part, name in zip(self.inputs, columns))
+        return columns, Design(tuple(stored))
 
     def term_sql(self) -> dict[str, str]:
         """Every term of a design of numbers and factors as a column."""

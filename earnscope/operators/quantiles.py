@@ -123,7 +123,8 @@ def order_statistics(
     while spans:
         ranges = [(*one.group, one.coarse, one.low, one.high, i) for i, one in enumerate(spans)]
         open_ranges = F.broadcast(local_table(values.sparkSession, ranges, schema))
-        inside = values.join(open_ranges, [*by, "coarse"]).where(value.between(start, end))
+        unsettled = values.where(F.col(by[-1]).isin({one.group[-1] for one in spans}))
+        inside = unsettled.join(open_ranges, [*by, "coarse"]).where(value.between(start, end))
         fine = F.floor((value - start) / (end - start) * FINE_BUCKETS).alias("fine")
         histograms = _histograms(inside.groupBy("span", "coarse", fine).agg(*extent), ["span"])
         spans = [

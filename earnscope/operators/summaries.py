@@ -26,7 +26,7 @@ from earnscope.workspace import ship_package
 
 # Partial results that one task adds up, one after the other, and that a collect takes per group.
 FAN_IN = 256
-MAX_COLLECTED = 16
+MAX_COLLECTED = 64
 MAX_GROUPS_IN_MEMORY = 5_000
 
 # Takes the columns of a batch and yields (group, summary); summaries must support `+`.

@@ -2,38 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnscope.operators import splits
-from earnscope.operators.clean import with_terms
-from earnscope.runtime import cached
+from earnscope.operators.splits import Lottery
 from earnscope.sources.tables import training_survey
-from earnscope.study.codebook import INCOME, KEY, usable
-from earnscope.study.settings import MODEL_SEED, TRAIN_SHARE
+from earnscope.study.codebook import KEY, usable
+from earnscope.study.settings import TRAIN_SHARE, income_split
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 70/30 split with exact shares inside each income quartile."""
-    with cached(_incomes(spark, data_dir)) as rows:
-        return splits.stratified_split(rows, INCOME, KEY, MODEL_SEED, TRAIN_SHARE).drop(INCOME)
+    rows = usable(training_survey(spark, data_dir))
+    with income_split(rows) as split:
+        split.two_ways(TRAIN_SHARE)
+    return split.apply(rows).select(KEY, "stratum", "subset")
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 70/15/15 split, stratified by income at both stages."""
-    with cached(_incomes(spark, data_dir)) as rows:
-        split = splits.three_way_split(rows, INCOME, KEY, MODEL_SEED, TRAIN_SHARE)
-    return split.select(KEY, "stratum", "rest_stratum", "subset")
+    rows = usable(training_survey(spark, data_dir))
+    with income_split(rows) as split:
+        split.three_ways(TRAIN_SHARE)
+    return split.apply(rows).select(KEY, "stratum", "rest_stratum", "subset")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced folds: three and ten within income quartiles, and three regardless of income."""
-    lotteries = {
-        "fold3": splits.Lottery.folds(3, "stratum"),
-        "fold10": splits.Lottery.folds(10, "stratum"),
-        "plain_fold3": splits.Lottery.folds(3),
-    }
-    with cached(_incomes(spark, data_dir)) as rows:
-        strata = with_terms(rows, {"stratum": splits.quartile_stratum(rows, INCOME)})
-        return splits.draw_parts(strata, lotteries, KEY, MODEL_SEED).drop(INCOME)
-
-
-def _incomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(training_survey(spark, data_dir)).select(KEY, INCOME)
+    rows = usable(training_survey(spark, data_dir))
+    with income_split(rows) as split:
+        split.stratify().deal(
+            fold3=Lottery.folds(3, "stratum"),
+            fold10=Lottery.folds(10, "stratum"),
+            plain_fold3=Lottery.folds(3),
+        )
+    return split.apply(rows).select(KEY, "stratum", "fold3", "fold10", "plain_fold3")

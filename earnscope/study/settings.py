@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from earnscope.imputation.chained import ChainedImputation, from_all_others
 from earnscope.imputation.methods import MeanMatching, MultinomialDraw
 from earnscope.models.linear import Formula
 from earnscope.models.penalised import Grid
 from earnscope.models.trees import BoostingSettings, ForestSettings
+from earnscope.operators.splits import Split
 from earnscope.study.codebook import (
     FILLED_ANSWERS,
     FILLED_LABELS,
@@ -30,6 +33,11 @@ SUPPLIED_IMPS = 6
 QUANTILE_BINS = {"age": 4, "prestg10": 4, "childs": 3}
 
 
+def income_split(rows: DataFrame) -> Split:
+    """A split of the rows by income, under the seed that all models share."""
+    return Split(rows, INCOME, KEY, MODEL_SEED)
+
+
 def steps(first: float, last: float, step: float) -> tuple[float, ...]:
     """Evenly spaced decimals, both ends included."""
     return tuple(round(first + i * step, 10) for i in range(round((last - first) / step) + 1))

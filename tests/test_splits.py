@@ -43,7 +43,8 @@ def test_folds_are_balanced_and_unrelated(spark, data_dir):
 @pytest.mark.parametrize(("outcome", "n_train"), [("id", 72), ("1", 70)])
 def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark, outcome, n_train):
     def train_rows(df, seed):
-        return splits.stratified_split(df, "y", "id", seed).where("subset = 'train'").select("id")
+        with splits.Split(df, "y", "id", seed) as split:
+            return split.two_ways(0.7).apply(df).where(splits.IS_TRAIN).select("id")
 
     rows = spark.range(1, 101).selectExpr("id", f"{outcome} AS y")
     train = train_rows(rows, 123)
@@ -55,6 +56,7 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark, outcome, n_tra
 
 
 def test_strata_smaller_than_the_number_of_folds(spark):
-    lottery = {"fold": splits.Lottery.folds(10, "id div 3")}
-    folds = splits.draw_parts(spark.range(9), lottery, "id", seed=1)
+    rows = spark.range(9).selectExpr("id", "id div 3 AS y")
+    with splits.Split(rows, "y", "id", seed=1) as split:
+        folds = split.deal(fold=splits.Lottery.folds(10, "y")).apply(rows)
     assert sorted(row.fold for row in folds.collect()) == list(range(1, 10))
