@@ -19,19 +19,9 @@ _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++
 
 
 def split_record(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if its quoting is broken."""
+    """The line's values, missing ones being null; null itself if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
-
-
-def field_text(field: Column) -> Column:
-    """The field without its quotes; null if that leaves nothing or ``NA``."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""', MISSING_TEXT, f'"{MISSING_TEXT}"'), None)
-        .when(field.startswith('"'), inside)
-        .otherwise(field)
-    )
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, _field_text))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -42,3 +32,13 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < math.inf), value)
     return value
+
+
+def _field_text(field: Column) -> Column:
+    """The field without its quotes; null if that leaves nothing or ``NA``."""
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return (
+        F.when(field.isin("", '""', MISSING_TEXT, f'"{MISSING_TEXT}"'), None)
+        .when(field.startswith('"'), inside)
+        .otherwise(field)
+    )

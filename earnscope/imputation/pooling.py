@@ -17,11 +17,12 @@ from earnscope.operators.clean import with_terms
 def as_guesses(
     imputations: DataFrame, key: str, numbers: Sequence[str], labels: Sequence[str]
 ) -> DataFrame:
-    """The cells of filled rows (imp, key, one column per field) as guesses."""
+    """The filled cells of a chained imputation's rows as guesses."""
     cells = [f"{literal(name)}, {quoted(name)}, string(NULL)" for name in numbers]
     cells += [f"{literal(name)}, int(NULL), {quoted(name)}" for name in labels]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (field, num_value, text_value)"
-    return imputations.selectExpr(quoted(key), "imp", stacked)
+    all_cells = imputations.selectExpr(quoted(key), "imp", "gaps", stacked)
+    return all_cells.where("array_contains(gaps, field)").drop("gaps")
 
 
 def distinct_guesses(guesses: DataFrame, key: str, fields: Sequence[str], value: str) -> DataFrame:
