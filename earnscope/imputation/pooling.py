@@ -12,6 +12,7 @@ from earnscope.functions.columns import divide_half_even
 from earnscope.functions.terms import literal, quoted
 from earnscope.imputation.methods import per_imp
 from earnscope.operators.clean import with_terms
+from earnscope.operators.joins import bind_columns
 
 
 def as_guesses(
@@ -71,7 +72,7 @@ def merge_pooled(
     ]
     by_row = means.unionByName(votes, allowMissingColumns=True).groupBy(key).agg(*cells)
     fills = {name: f"_guess_{i}" for i, name in enumerate(values)}
-    return _filled(df.join(by_row, key, "left"), fills).select(*df.columns, "n_filled")
+    return _filled(bind_columns(df, by_row, key=key), fills).select(*df.columns, "n_filled")
 
 
 def complete_imputations(
@@ -94,7 +95,7 @@ def complete_imputations(
             for imp in range(1, imps + 1)
         )
         cells.append(F.expr(f"array({by_imp})").alias(f"_guesses_{i}"))
-    copies = per_imp(df.join(guesses.groupBy(key).agg(*cells), key, "left"), imps)
+    copies = per_imp(bind_columns(df, guesses.groupBy(key).agg(*cells), key=key), imps)
     fills = {name: f"get(_guesses_{i}, imp - 1)" for i, name in enumerate(values)}
     return _filled(copies, fills).select("imp", *df.columns, "n_filled")
 

@@ -109,13 +109,13 @@ def run_searches(rows: DataFrame, budgets: Mapping[str, int]) -> dict[str, Searc
 
         def run(name: str) -> Search:
             if name == ADDITIVE:
-                learner, ranges = _additive_learner(train), settings.ADDITIVE_RANGES
+                learner, ranges, at_once = _additive_learner(train), settings.ADDITIVE_RANGES, 1
             else:
                 learner = functools.partial(_fit_trees, cells, name)
-                ranges = TREE_MODELS[name].ranges
+                ranges, at_once = TREE_MODELS[name].ranges, TREE_MODELS[name].default.FITS_AT_ONCE
             candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
             outcome = OUTCOMES[_outcome(name)].sql
-            return search(learner, candidates, train, outcome, sorted(cells.sizes))
+            return search(learner, candidates, train, outcome, sorted(cells.sizes), at_once)
 
         return dict(zip(budgets, in_parallel(rows.sparkSession, run, budgets)))
 

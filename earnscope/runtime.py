@@ -79,10 +79,13 @@ def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 
 
 def in_parallel(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    function: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_PARALLEL_JOBS,
 ) -> list[Result]:
     """Apply ``function`` to every item, letting the Spark jobs it starts overlap."""
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         try:
             return [future.result() for future in futures]

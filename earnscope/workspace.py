@@ -35,10 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not _on_one_machine(spark):
                 raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder all executors share.")
-            folder = tempfile.mkdtemp(prefix="earnscope-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = _temporary_dir()
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
@@ -75,13 +74,25 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        file_system, path = _locate(spark, new_run_dir(spark, "package") + ".zip")
+        folder = _temporary_dir() if _on_one_machine(spark) else new_run_dir(spark, "package")
+        file_system, path = _locate(spark, child(folder, f"earnscope-{uuid.uuid4().hex[:12]}.zip"))
         with closing(file_system.create(path)) as stream:
             stream.write(content.getvalue())
         context.addPyFile(file_system.makeQualified(path).toUri().toString())
         _supplied_contexts.add(context)
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _temporary_dir() -> str:
+    """A new folder that lasts as long as this process."""
+    folder = tempfile.mkdtemp(prefix="earnscope-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The path's Hadoop file system, so that HDFS and object stores work like local folders."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
