@@ -7,8 +7,10 @@ they are passed as ``own``. The donors that all imputations share never change,
 are computed only once.
 """
 
+import functools
 import itertools
 import math
+import operator
 import zlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -357,7 +359,7 @@ class MultinomialDraw(Imputer):
         def expand(points: dict[int, np.ndarray]) -> dict[int, Expansion]:
             parts = logit.expand(rows, "imp", {0: points[1], 1: points[1]})
             self._shared = parts.get(0)
-            return {1: total(parts.values())}
+            return {1: functools.reduce(operator.add, parts.values())}
 
         tolerance = self.TOLERANCE if own is None else self.FIRST_TOLERANCE
         point = maximise_likelihood(expand, {1: logit.start()}, tolerance)[1]

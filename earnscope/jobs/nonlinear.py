@@ -46,7 +46,7 @@ def tree_training(rows: DataFrame, fold: str = "0") -> TrainingCells:
     levels = frequent_levels(rows, LABEL_ANSWERS, MAX_CATEGORIES - 1)
     labels = Design.of_columns(LABEL_ANSWERS, levels)
     inputs = Design.of(*FILLED_NUMBERS, PRODUCT_TERMS.as_numbers(), labels)
-    return TrainingCells.merge(rows, inputs, Design.of(*OUTCOMES.values()), KEY, MODEL_SEED, fold)
+    return TrainingCells.merge(rows, inputs, Design.of(*OUTCOMES.values()), MODEL_SEED, fold)
 
 
 def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dict[str, Ensemble]:
@@ -155,10 +155,11 @@ def _fit_trees(cells: TrainingCells, name: str, picks: Settings, fold: int | Non
 def _additive_learner(train: DataFrame) -> Learner:
     """One scan gives the moments of every fold; all trials and the refit follow from them."""
     design = additive_design(train)
-    folds = group_moments(train, Design.of(design.basis, OUTCOMES[LOG_INCOME]), "fold")
+    columns = Design.of(design.basis, OUTCOMES[LOG_INCOME])
+    folds = group_moments(train, columns, "fold")
 
     def learn(picks: Settings, held_out: int | None) -> Predictor:
-        moments = total(one for fold, one in folds.items() if fold != held_out)
+        moments = total((folds[fold] for fold in folds if fold != held_out), columns.terms)
         fit = fit_additive(moments, design, LOG_INCOME, **picks)
         return lambda rows: rows.withColumn("prediction", fit.prediction(rows.sparkSession))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earnscope.functions.terms import bin_number, literal, quoted
 from earnscope.operators.clean import with_terms
-from earnscope.operators.design import Design, Factor
+from earnscope.operators.design import Design, Factor, product_name
 from earnscope.operators.moments import Moments, table_moments
 from earnscope.operators.quantiles import column_quantiles
 from earnscope.runtime import local_table
@@ -45,14 +45,7 @@ class Interactions:
 
     def with_names(self, df: DataFrame, output: str = "products") -> DataFrame:
         """Add the sorted names of the products that each row sets."""
-        names = sorted(self.names())
-        places = {name: place for place, name in enumerate(names, 1)}
-        per_pair = ", ".join(
-            f"get({literal([0, *(places[term] for term in pair.terms)])}, {pair.sql})"
-            for pair in self._pairs()
-        )
-        in_order = f"sort_array(array_remove(array({per_pair}), 0))"
-        listed = f"transform({in_order}, place -> get({literal(names)}, place - 1))"
+        listed = f"sort_array({self._set_products()})"
         return with_terms(with_terms(df, self._codes()), {output: listed}).drop(*self._codes())
 
     def with_columns(self, df: DataFrame, products: Sequence[str]) -> DataFrame:
@@ -68,15 +61,11 @@ class Interactions:
 
     def support(self, df: DataFrame) -> DataFrame:
         """Rows (product, n_rows) for every product, also for those that never occur."""
-        set_products = ", ".join(
-            f"get({literal(pair.terms)}, {pair.sql} - 1)" for pair in self._pairs()
-        )
         occurrences = (
             with_terms(df, self._codes())
             .groupBy(*self._codes())
             .count()
-            .selectExpr(f"explode(array({set_products})) AS product", "count")
-            .dropna()
+            .selectExpr(f"explode({self._set_products()}) AS product", "count")
         )
         never = local_table(
             df.sparkSession, [(name, 0) for name in self.names()], occurrences.schema
@@ -91,6 +80,16 @@ class Interactions:
     def _codes(self) -> dict[str, str]:
         return {f"_code_{i}": factor.sql for i, factor in enumerate(self.factors)}
 
+    def _set_products(self) -> str:
+        """SQL for the names of a row's products: one table lookup per pair of factors."""
+        lookups = []
+        coded = zip(self.factors, self._codes())
+        for (first, row), (second, column) in itertools.combinations(coded, 2):
+            cells = itertools.product(["", *first.terms], ["", *second.terms])
+            names = [product_name(*cell) if all(cell) else "" for cell in cells]
+            lookups.append(f"{literal(names)}[{row} * {len(second.terms) + 1} + {column}]")
+        return f"array_remove(array({', '.join(lookups)}), '')"
+
     def _pairs(self) -> list[Factor]:
         coded = [
             Factor(one.name, code, one.terms) for one, code in zip(self.factors, self._codes())

@@ -5,7 +5,6 @@ fold are the sum of the other folds, and whole penalty grids are tuned without a
 """
 
 import functools
-import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -74,9 +73,9 @@ class Moments:
         return result
 
 
-def total(parts: Iterable[Moments]) -> Moments:
-    """The moments of all the parts' rows together."""
-    return functools.reduce(operator.add, parts)
+def total(parts: Iterable[Moments], terms: Sequence[str] = ()) -> Moments:
+    """The moments of all the parts' rows together. Name the ``terms`` if there may be no parts."""
+    return sum(parts, Moments.empty(terms))
 
 
 def leave_one_out(folds: Mapping[int, Moments]) -> dict[int, Moments]:

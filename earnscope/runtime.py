@@ -1,13 +1,15 @@
 """Sessions, caching, task sizing and side-by-side Spark jobs."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,9 @@ MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_PARALLEL_JOBS = 8
 
+_cache_lock = threading.Lock()
+_cache_users: Counter[int] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs; master, memory and folders come from ``spark-submit``."""
@@ -26,8 +31,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "earnscope",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Over TCP, every task waits some 40 ms for its Python worker's acknowledgement.
-        "spark.python.unix.domain.socket.enabled": "true",
         # Chained imputation checkpoints after every step; let Spark drop the superseded ones.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streams remember every message id, which belongs on disk rather than on the heap.
@@ -42,17 +45,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several passes read it.
 
-    Its lineage stays, so blocks lost with an executor are computed again. A table that the
-    caller has cached already is left as it is.
+    Its lineage stays, so blocks lost with an executor are computed again. Jobs that cache the same
+    table side by side share it until the last is done, and a cache of the caller's own is kept.
     """
-    level = df.storageLevel
-    if level.useMemory or level.useDisk:
-        yield df
-        return
+    plan = df.semanticHash()
+    with _cache_lock:
+        is_callers = not _cache_users[plan] and df.storageLevel != StorageLevel.NONE
+        if not is_callers:
+            if not _cache_users[plan]:
+                df.persist()
+            _cache_users[plan] += 1
     try:
-        yield df.persist()
+        yield df
     finally:
-        df.unpersist()
+        if not is_callers:
+            with _cache_lock:
+                _cache_users[plan] -= 1
+                if not _cache_users[plan]:
+                    del _cache_users[plan]
+                    df.unpersist()
 
 
 def task_count(n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
