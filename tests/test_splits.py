@@ -4,13 +4,7 @@ import pytest
 
 from earnscope.operators import splits
 from earnscope.plans import sampling
-from tests.support import by_id, quartile_strata, usable_rows
-
-
-def assert_balanced(folds, strata, count):
-    for _, part in folds.groupby(strata):
-        sizes = [(part == fold).sum() for fold in range(1, count + 1)]
-        assert sum(sizes) == len(part) and max(sizes) - min(sizes) <= 1
+from tests.support import assert_balanced, by_id, quartile_strata, usable_rows
 
 
 def test_each_quartile_gives_seven_tenths_to_training(spark, data_dir):
