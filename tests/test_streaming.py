@@ -87,9 +87,8 @@ def test_snapshots_keep_the_highest_version_and_earlier_states(spark, tmp_path):
     schema = "id int, version int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], batches_per_snapshot=2)
     table.start_from(local_table(spark, [(1, None, "base"), (2, None, "base")], schema))
-    for batch_id, row in enumerate(
-        [(1, 5, "new"), (3, 1, "added"), (1, 4, "late"), (3, 1, "again")]
-    ):
+    changes = [(1, 5, "new"), (3, 1, "added"), (1, 4, "late"), (3, 1, "again")]
+    for batch_id, row in enumerate(changes):
         table.upsert(local_table(spark, [row], schema), batch_id)
     assert len(list(Path(tmp_path, "snapshot").iterdir())) == 3
     assert sorted(table.read().collect()) == [(1, 5, "new"), (2, None, "base"), (3, 1, "again")]
