@@ -25,7 +25,7 @@ _OPTIONS = {
     "--data-dir": {"required": True, "help": "folder of the study's Parquet tables"},
     "--lines": {"required": True, "help": "delivered CSV text files"},
     "--survey": {"required": True, "help": "the raw survey"},
-    "--test": {"help": "a second raw survey, prepared like the first"},
+    "--test": {"required": True, "help": "a second raw survey, prepared like the first"},
     "--feed": {"required": True, "help": "folder in which messages arrive as Parquet files"},
     "--base": {"help": "the raw survey that `upsert` starts from and `score` learns from"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the surveys"},
@@ -43,7 +43,8 @@ class Commands:
         "load": ["--lines"],
         "export": ["--survey", "--format"],
         "snapshot": ["--survey", "--format"],
-        "prepare": ["--survey", "--test", "--format"],
+        "prepare": ["--survey", "--format"],
+        "prepare-test": ["--survey", "--test", "--format"],
         "prepare-quantiles": ["--survey", "--format"],
         "compare-imputations": ["--survey", "--format", "--full"],
         "baselines": ["--survey", "--format", "--prepared"],
@@ -77,10 +78,11 @@ class Commands:
 
     def prepare(self) -> None:
         """Clean, fill and encode the survey into a feature table."""
-        if self.args.test:
-            preparation.prepare_both_tables(self._survey(), self._survey("test"), self.output)
-        else:
-            preparation.prepare_training_table(self._survey(), self.output)
+        preparation.prepare_training_table(self._survey(), self.output)
+
+    def prepare_test(self) -> None:
+        """Prepare a second survey from the first, with the columns of its feature table."""
+        preparation.prepare_test_table(self._survey(), self._survey("test"), self.output)
 
     def prepare_quantiles(self) -> None:
         """Build the narrower feature table with quantile bins."""

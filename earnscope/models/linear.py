@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnscope.functions.terms import literal, pick, quoted
+from earnscope.operators.clean import with_terms
 from earnscope.operators.design import Design, Input
 from earnscope.operators.features import Standardized
 from earnscope.operators.metrics import regression_metrics
@@ -85,9 +86,11 @@ def linear_sql(design: Design, models: Sequence[LinearModel], choice: str = "0")
 def predict_each(df: DataFrame, design: Design, models: Mapping[str, LinearModel]) -> DataFrame:
     """Every row once per model, with ``model`` and its ``prediction``."""
     names = f"CAST({literal(list(models))} AS array<string>)"
-    value = f"double({linear_sql(design, list(models.values()), '_index')}) AS prediction"
-    named = df.selectExpr("*", f"posexplode({names}) AS (_index, model)")
-    return named.selectExpr("*", value).drop("_index")
+    # Encoding comes first, so that it is done once per row and not once per model.
+    codes, stored = design.encoded()
+    value = f"double({linear_sql(stored, list(models.values()), '_index')}) AS prediction"
+    named = with_terms(df, codes).selectExpr("*", f"posexplode({names}) AS (_index, model)")
+    return named.selectExpr("*", value).drop("_index", *codes)
 
 
 def basis_prediction(spark: SparkSession, basis: Input, model: LinearModel) -> Column:
@@ -204,6 +207,8 @@ def cross_validate(
     One scan fits every model on every fold's complement; a second finds the absolute errors.
     ``design`` must hold the formulas' terms and outcomes.
     """
+    codes, design = design.encoded()
+    df = with_terms(df, codes)
     trainings = leave_one_out(group_moments(df, design, quoted(fold)))
     folds = sorted(trainings)
     fits = [

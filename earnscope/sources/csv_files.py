@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from earnscope.functions.csv_text import MISSING_TEXT
 from earnscope.functions.terms import quoted
 from earnscope.operators.clean import nan_to_null, with_terms
+from earnscope.workspace import MARK_FINISHED
 
 _NAMELESS_FIRST_COLUMN = "_c0"
 _DIALECT = {
@@ -26,7 +27,7 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one file with a header per task."""
-    nan_to_null(df).write.mode(mode).options(**_DIALECT).csv(path)
+    nan_to_null(df).write.mode(mode).options(**_DIALECT, **MARK_FINISHED).csv(path)
 
 
 def read_csv(

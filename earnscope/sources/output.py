@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnscope.models.linear import FittedModel, LinearModel
 from earnscope.runtime import local_table
 from earnscope.sources.csv_files import write_csv
-from earnscope.workspace import child, finished_folders, new_run_dir
+from earnscope.workspace import MARK_FINISHED, child, finished_folders, new_run_dir
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ class Output:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table as Parquet and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").options(**MARK_FINISHED).parquet(self.path(name))
         logger.info("Wrote %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

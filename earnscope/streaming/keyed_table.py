@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnscope.runtime import local_table
-from earnscope.workspace import child, finished_folders
+from earnscope.workspace import MARK_FINISHED, child, finished_folders
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 _BATCH = "_batch"
@@ -74,7 +74,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int, batch_id: int) -> None:
         marked = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        marked.write.mode("overwrite").parquet(self._path(kind, number))
+        marked.write.mode("overwrite").options(**MARK_FINISHED).parquet(self._path(kind, number))
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, {_BATCH} bigint"

@@ -15,6 +15,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+# Write options that leave the mark which `finished_folders` looks for; some clusters turn it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _setup_lock = threading.RLock()
 _supplied_contexts = weakref.WeakSet()

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # Far from UTC, so that a date taken in local time would show.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # As on some clusters; jobs that rely on the marks have to ask for them.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
