@@ -20,6 +20,8 @@ MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _setup_lock = threading.RLock()
 _supplied_contexts = weakref.WeakSet()
+# The folders that this process has filled for intermediate tables; `release` removes no others.
+_own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def child(folder: str, *names: str) -> str:
@@ -50,10 +52,53 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return child(shared_dir(spark), "earnscope", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+class OwnFolder:
+    """A folder of a new, unique name below ``parent``, which its maker can delete again."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.name = f"{purpose}_{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def delete(self) -> None:
+        """Remove the folder with what was written into it."""
+        self._file_system.delete(self._location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` into the shared folder and cut its lineage."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _own_folders[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` into Parquet files in the shared folder and cut its lineage.
+
+    Unlike a checkpoint, the table has a known size and can be read column by column.
+    """
+    folder = new_run_dir(df.sparkSession, "scratch")
+    df.write.parquet(folder, compression="zstd")
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of checkpoints and scratch tables that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished writes now, not at its half-hourly sweep."""
+    spark._jvm.System.gc()
 
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
