@@ -1,0 +1,12 @@
+"""Makes small tables take the paths of large ones."""
+
+import pytest
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging small partitions, so that results must be put together."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
