@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from earnscope.functions.terms import quoted
 from earnscope.runtime import local_table
 from earnscope.workspace import checkpoint
 
@@ -57,26 +59,31 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], key: str)
     return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], key: str, n_bytes: int
+) -> DataFrame:
+    """Left-join a lookup table of ``n_bytes``: broadcast if that is small, and else with salts."""
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return salted_join(rows, lookup, on, key)
+
+
 def look_up_values(
     df: DataFrame, lookup: DataFrame, outputs: Mapping[str, str], key: str
 ) -> DataFrame:
     """Translate columns through a table of (field, value, figure), such as ranks or codes.
 
-    ``outputs`` maps each column to the name of the new one that holds its figure. A column's part
-    of the table is broadcast if it measures small, and joined with salts otherwise.
+    ``outputs`` maps each column to the name of the new one that holds its figure. The largest parts
+    of the table are joined first, so that figures which are broadcast pass through no shuffle.
     """
-    lookup = checkpoint(lookup)
+    lookup, columns = checkpoint(lookup), [*df.columns, *outputs.values()]
     value_type = lookup.schema["value"].dataType
     row_bytes = 32 + (F.octet_length("value") if isinstance(value_type, StringType) else F.lit(0))
-    sizes = dict(lookup.groupBy("field").agg(F.sum(row_bytes)).collect())
-    for column, output in outputs.items():
+    sizes = Counter(dict(lookup.groupBy("field").agg(F.sum(row_bytes)).collect()))
+    for column in sorted(outputs, key=lambda name: -sizes[name]):
         figures = lookup.where(F.col("field") == column).select(
-            F.col("value").alias("_value"), F.col("figure").alias(output)
+            F.col("value").alias("_value"), F.col("figure").alias(outputs[column])
         )
         df = df.withColumn("_value", F.col(column).cast(value_type))
-        if sizes.get(column, 0) <= BROADCAST_BYTES:
-            df = df.join(F.broadcast(figures), "_value", "left")
-        else:
-            df = salted_join(checkpoint(df), figures, ["_value"], key)
-        df = df.drop("_value")
-    return df
+        df = measured_join(df, figures, ["_value"], key, sizes[column]).drop("_value")
+    return df.select(*map(quoted, columns))

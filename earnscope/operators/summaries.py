@@ -7,7 +7,6 @@ last bit.
 """
 
 import functools
-import gc
 import math
 import operator
 import pickle
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earnscope.workspace import ship_package
+from earnscope.workspace import checkpoint, release, ship_package
 
 # Partial results that one task adds up, one after the other, and that a collect takes per group.
 FAN_IN = 256
@@ -61,6 +60,7 @@ def collect_summaries(df: DataFrame, summarise: Summarise, large: bool = False)
     partials = _partials(df, summarise, 1 if large else MAX_COLLECTED)
     for group, _, summary in sorted(partials.collect()):
         _add(totals, group, pickle.loads(summary))
+    release(partials)
     return totals
 
 
@@ -75,7 +75,7 @@ def map_summaries(
         row = finish(partials["group"][0].as_py(), functools.reduce(operator.add, summaries))
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
 
-    partials = _partials(df, summarise, FAN_IN)
+    partials = checkpoint(_partials(df, summarise, FAN_IN))
     return partials.groupBy("group").applyInArrow(finish_group, schema)
 
 
@@ -83,7 +83,6 @@ def _partials(df: DataFrame, summarise: Summarise, most: int) -> DataFrame:
     """The summaries of each group, added up until those of at most ``most`` tasks remain."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _spare_modules_from_gc()
         task = TaskContext.get().partitionId()
         found = (one for batch in batches for one in summarise(as_arrays(batch.columns)))
         return _accumulated(((group, task), summary) for group, summary in found)
@@ -93,7 +92,12 @@ def _partials(df: DataFrame, summarise: Summarise, most: int) -> DataFrame:
 
     ship_package(df.sparkSession)
     partials = df.mapInArrow(fold, _PARTIALS)
+    # Counting the tasks runs any shuffle in `df`. Collecting or checkpointing this very DataFrame
+    # reuses it, while a plan built on top of it would run it again.
     tasks = partials.rdd.getNumPartitions()
+    if tasks <= most:
+        return partials
+    partials = leaves = checkpoint(partials)
     while tasks > most:
         tasks = math.ceil(tasks / FAN_IN)
         partials = (
@@ -103,7 +107,9 @@ def _partials(df: DataFrame, summarise: Summarise, most: int) -> DataFrame:
             .select("group", F.col("branch").alias("task"), "summary")
             .mapInArrow(merge, _PARTIALS)
         )
-    return partials
+    merged = checkpoint(partials)
+    release(leaves)
+    return merged
 
 
 def _accumulated(entries: Iterable[tuple[tuple[int, int], Any]]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +138,3 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, in
     for batch in batches:
         for group, task, summary in zip(*batch.columns):
             yield (group.as_py(), task.as_py()), pickle.loads(summary.as_py())
-
-
-@functools.cache
-def _spare_modules_from_gc() -> None:
-    """PySpark collects garbage after every task, and walking all imports can outlast a scan."""
-    gc.freeze()

@@ -75,18 +75,23 @@ def task_count(n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Split a scan of few files further, ahead of costly work. A large table is left as it is."""
+    """Split a scan of few files further, ahead of costly work. A large table is left as it is.
+
+    So is a plan with a shuffle, which Spark sizes itself and counting its partitions would run.
+    """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
-def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+def spread(df: DataFrame, n_rows: int, *keys: str, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Lay rows out evenly by their unique ``keys``.
 
     The layout depends on the rows alone, not on files or cluster size, so floating-point sums
     and MLlib's seeded samples come out the same on every run.
     """
-    return df.repartition(task_count(n_rows), *keys).sortWithinPartitions(*keys)
+    return df.repartition(task_count(n_rows, min_rows), *keys).sortWithinPartitions(*keys)
 
 
 def in_parallel(

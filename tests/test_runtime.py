@@ -1,8 +1,11 @@
-"""Caching, task sizing and side-by-side jobs."""
+"""Caching, intermediate tables, task sizing and side-by-side jobs."""
+
+from pathlib import Path
 
 import pytest
 
 from earnscope.runtime import MAX_ROWS_PER_TASK, cached, in_parallel, task_count, use_all_cores
+from earnscope.workspace import checkpoint, release, scratch_table, shared_dir
 
 
 def is_cached(df):
@@ -40,3 +43,15 @@ def test_side_by_side_jobs_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda n: 1 / n, [1, 0])
+
+
+@pytest.mark.parametrize("store", [checkpoint, scratch_table])
+def test_releasing_deletes_intermediate_tables_and_nothing_else(spark, output, store):
+    def files():
+        return set(Path(shared_dir(spark)).rglob("part-*"))
+
+    before, result = files(), output.write("result", spark.range(5))
+    stored = store(result)
+    assert stored.count() == 5 and files() > before
+    release(stored, result)
+    assert files() == before and result.count() == 5
