@@ -1,26 +1,23 @@
 """Predictive power scores: how well each column alone predicts each other column.
 
-The model is a decision tree on one feature, grown until every frequent label, or every quantile
-bin of a number, has a leaf of its own. Such a tree is a GROUP BY, and its fit without one fold is
-the total less that fold, so all pairs and folds are cross-validated by a few aggregations.
+The model is a decision tree on one feature, grown until every label, or every quantile bin of a
+number, has a leaf of its own. Such a tree is a GROUP BY, and its fit without one fold is the total
+less that fold, so all pairs and folds are cross-validated by a few aggregations.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import random_index
-from earnscope.functions.terms import bin_number, level_code, literal, quoted
+from earnscope.functions.terms import bin_number, literal, quoted
 from earnscope.operators.clean import numeric_columns
-from earnscope.operators.levels import frequent_levels
+from earnscope.operators.joins import measured_join
 from earnscope.operators.quantiles import column_quantiles
-from earnscope.runtime import local_table, together, use_all_cores
+from earnscope.runtime import local_table, use_all_cores
 from earnscope.workspace import checkpoint
 
-# Rarer labels share one leaf.
-MAX_LABEL_LEAVES = 1_000
-
 
 def predictive_power_scores(
     df: DataFrame, columns: Sequence[str], key: str, seed: int, folds: int = 4, bins: int = 32
@@ -38,6 +35,7 @@ def predictive_power_scores(
     # Features and targets go by their index in `columns` until the end, which keeps keys small.
     answers = [f"{quoted(column)} AS answer_{i}" for i, column in enumerate(columns)]
     rows = use_all_cores(df).selectExpr(
+        f"{quoted(key)} AS key",
         *answers,
         f"{random_index(folds, key, seed, 'fold')} AS fold",
         f"posexplode(array({', '.join(leaves[column] for column in columns)})) AS (feature, leaf)",
@@ -61,37 +59,39 @@ def _leaves(
 ) -> Mapping[str, str]:
     """SQL for the leaf that a row reaches in each feature's tree."""
     cuts = [i / bins for i in range(1, bins)]
-    found, levels = together(
-        df.sparkSession,
-        lambda: column_quantiles(df, numbers, cuts) if numbers else {},
-        lambda: frequent_levels(df, labels, MAX_LABEL_LEAVES),
-    )
-    leaves = {column: level_code(quoted(column), levels[column]) for column in labels}
+    found = column_quantiles(df, numbers, cuts) if numbers else {}
+    leaves = {column: f"xxhash64({quoted(column)})" for column in labels}
     for column, one in found.items():
         leaves[column] = bin_number(quoted(column), {one.quantile(p) for p in cuts if one.n})
     return leaves
 
 
 def _numeric_errors(rows: DataFrame, targets: Sequence[int]) -> DataFrame:
-    cell = ["feature", "leaf", "fold"]
-    leaf, tree = Window.partitionBy("feature", "leaf"), Window.partitionBy("feature")
-    sums, predictions, errors = [F.count("*").alias("n")], [], []
+    cell, totals = ["feature", "leaf", "fold"], ["n", *(f"total_{i}" for i in targets)]
+    sums = (F.expr(f"sum(double(answer_{i})) AS total_{i}") for i in targets)
+    cells = checkpoint(rows.groupBy(*cell).agg(F.count("*").alias("n"), *sums))
+
+    def mean(i: int, over: WindowSpec, own_share: int) -> Column:
+        total, n = (F.sum(one).over(over) - own_share * F.col(one) for one in (f"total_{i}", "n"))
+        return F.try_divide(total, n)
+
+    # One row per feature and fold. It predicts for the leaves that the other folds lack.
+    tree, leaf = Window.partitionBy("feature"), Window.partitionBy("feature", "leaf")
+    roots = cells.groupBy("feature", "fold").agg(*(F.sum(name).alias(name) for name in totals))
+    roots = roots.select(
+        "feature",
+        "fold",
+        *(mean(i, tree, 0).alias(f"mean_{i}") for i in targets),
+        *(mean(i, tree, 1).alias(f"root_{i}") for i in targets),
+    )
+    predictions, errors = [], []
     for i in targets:
-        total, n = F.col(f"total_{i}"), F.col("n")
-        overall = F.sum(total).over(tree) / F.sum(n).over(tree)
-        other_folds = (
-            F.try_divide(F.sum(total).over(part) - total, F.sum(n).over(part) - n)
-            for part in (leaf, tree)
-        )
-        sums.append(F.expr(f"sum(double(answer_{i})) AS total_{i}"))
-        predictions += [
-            overall.alias(f"mean_{i}"), F.coalesce(*other_folds, overall).alias(f"fit_{i}")
-        ]
+        fit = F.coalesce(mean(i, leaf, 1), f"root_{i}", f"mean_{i}")
+        predictions += [f"mean_{i}", fit.alias(f"fit_{i}")]
         errors.append(f"{i}, avg(abs(answer_{i} - mean_{i})), avg(abs(answer_{i} - fit_{i}))")
-    # The fits are bounded by features x leaves x folds, whatever the number of rows.
-    fits = F.broadcast(rows.groupBy(*cell).agg(*sums).select(*cell, *predictions))
-    per_target = F.expr(f"stack({len(targets)}, {', '.join(errors)})")
-    return rows.join(fits, cell).groupBy("feature").agg(per_target)
+    fits = cells.join(F.broadcast(roots), ["feature", "fold"]).select(*cell, *predictions)
+    scored = measured_join(rows, fits, cell, "key", cells.count() * 16 * len(fits.columns))
+    return scored.groupBy("feature").agg(F.expr(f"stack({len(targets)}, {', '.join(errors)})"))
 
 
 def _label_errors(rows: DataFrame, targets: Sequence[int], folds: int) -> DataFrame:
