@@ -12,6 +12,10 @@ _MEMORY = 20
 _SUFFICIENT_DECREASE = 1e-4
 
 
+class ConvergenceError(RuntimeError):
+    """A solver ran out of steps; no result is better than an unfinished one taken for final."""
+
+
 class Descent:
     """Minimises a smooth convex function that is never negative.
 
