@@ -13,7 +13,9 @@ import math
 import operator
 import zlib
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model
@@ -33,12 +35,13 @@ from earnscope.models.linear import (
     fit_least_squares,
     linear_sql,
 )
-from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood
+from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood, with_probabilities
 from earnscope.models.penalised import Grid, largest_useful_penalty, tune_penalty
-from earnscope.models.trees import limit_categories
+from earnscope.models.tree_inputs import TreeInputs
 from earnscope.operators.clean import with_terms
-from earnscope.operators.design import Design, Factor, Number, with_feature_vector
+from earnscope.operators.design import Design, Factor, Number
 from earnscope.operators.moments import Moments, group_moments, table_moments, total
+from earnscope.runtime import in_parallel
 
 BY_IMP = "imp - 1"
 
@@ -48,16 +51,27 @@ class Task:
     """A column to fill from some predictors.
 
     ``donors`` are the observed rows that all imputations share, ``key`` identifies a row, and
-    ``n_rows`` is roughly how many donors and recipients one imputation has.
+    ``n_rows`` is roughly how many donors and recipients one imputation has; of these at most
+    ``n_recipients`` are recipients. Where a factor's levels are not all its labels, ``labels`` has
+    SQL that tells all of them apart.
     """
 
     target: Number | Factor
     predictors: Design
-    donors: DataFrame
+    donors: DataFrame | None
     key: str
     imps: int
     n_rows: int
     seed: int
+    n_recipients: float = math.inf
+    labels: Mapping[str, str] = field(default_factory=dict)
+
+
+class Learned(NamedTuple):
+    """Per imputation, a model for each level's code or, under 0, for a number; and any donors."""
+
+    models: list[dict[int, LinearModel]]
+    offers: DataFrame | None = None
 
 
 class Imputer(ABC):
@@ -93,6 +107,26 @@ class Imputer(ABC):
         return zlib.crc32(f"{self._occasion}/{imp}".encode())
 
 
+class StorableImputer(Imputer):
+    """Keeps learning and drawing apart, so that what it learned can be stored and used later."""
+
+    @abstractmethod
+    def learn(self, own: DataFrame | None = None) -> Learned:
+        """Fit every imputation."""
+
+    def draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
+        """Like :meth:`draw`, but without looking at the task's donors."""
+        self._draws += 1
+        return self._draw_from(learned, self._with_luck(recipients)).drop("luck")
+
+    def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
+        return self._draw_from(self.learn(own), recipients)
+
+    @abstractmethod
+    def _draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
+        """Draw from ``luck``, a random number for each recipient."""
+
+
 class _RegressionImputer(Imputer):
     """Fits least squares per imputation, from the shared donors' moments plus its own."""
 
@@ -129,48 +163,57 @@ class _DonorImputer(Imputer):
     ) -> DataFrame:
         match = draw_donors if self.name_donors else draw_values
         waiting = wishes.withColumn("chance", uniform("luck", "donor"))
-        drawn = match(waiting, offers, pools, nearest, n_rows)
+        n_wishes = self.task.n_recipients * self.task.imps
+        drawn = match(waiting, offers, pools, nearest, n_rows, n_wishes)
         return drawn.withColumnRenamed("donor_value", "drawn")
 
 
-class MeanMatching(_DonorImputer, _RegressionImputer):
+class MeanMatching(_DonorImputer, _RegressionImputer, StorableImputer):
     """Predictive mean matching: copy one of the five donors with the nearest ``predicted``."""
 
     NEIGHBOURS = 5
 
-    def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
+    def learn(self, own: DataFrame | None = None) -> Learned:
         task = self.task
         # Without donors of their own, all imputations share one fit and one pool.
-        pools, pool = ([1], "1") if own is None else (self.imps, "imp")
-        fits = [fit_least_squares(one, self.formula) for one in self._moments(own)[: len(pools)]]
-        score = linear_sql(task.predictors, [fit.model for fit in fits], f"{pool} - 1")
+        moments = self._moments(own)[: 1 if own is None else task.imps]
+        models = [{0: fit_least_squares(one, self.formula).model} for one in moments]
         donors = task.donors if own is None else with_own(per_imp(task.donors, task.imps), own)
-        wishes = with_terms(recipients, {"pool": pool, "score": score})
-        offers = self._offer(donors, pool, score)
-        drawn = self._copy(wishes, offers, pools, self.NEIGHBOURS, task.n_rows * len(pools))
+        return Learned(models, self._offer(donors, **self._pool_and_score(models)))
+
+    def _draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
+        pools = self.imps[: len(learned.models)]
+        wishes = with_terms(recipients, self._pool_and_score(learned.models))
+        n_rows = self.task.n_rows * len(pools)
+        drawn = self._copy(wishes, learned.offers, pools, self.NEIGHBOURS, n_rows)
         return drawn.withColumnRenamed("score", "predicted")
 
+    def _pool_and_score(self, models: list[dict[int, LinearModel]]) -> dict[str, str]:
+        pool = "imp" if len(models) > 1 else "1"
+        score = linear_sql(self.task.predictors, [one[0] for one in models], f"{pool} - 1")
+        return {"pool": pool, "score": score}
+
 
 @dataclass(frozen=True)
 class Leaves:
     """Fitted trees, reduced to what donor matching needs of them."""
 
-    inputs: Design
+    inputs: TreeInputs
     model: Model | None
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Add ``leaves``: the row's leaf in every tree."""
         if self.model is None:
             return rows.withColumn("leaves", F.array(F.lit(0.0)))
-        located = self.model.transform(with_feature_vector(rows, self.inputs)).drop("features")
+        located = self.model.transform(self.inputs.with_features(rows)).drop("features")
         return located.withColumn("leaves", vector_to_array("leaves"))
 
 
 class TreeMatching(_DonorImputer):
     """Copy a random donor from the recipient's ``leaf`` of a decision tree.
 
-    One tree per draw serves all imputations. It is grown on every donor; one whose predictors
-    are partly filled enters with the fills of a random imputation.
+    Imputations with donors of their own each grow their own tree, so that they stay independent.
+    Every label of the donors is a category.
     """
 
     TREES = 1
@@ -178,33 +221,44 @@ class TreeMatching(_DonorImputer):
     MIN_DONORS_PER_LEAF = 5
     BINS = 64
 
-    leaves: Leaves
+    # The trees of the last draw, by pool.
+    leaves: tuple[Leaves, ...]
 
     def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
-        task, stride = self.task, 2**self.MAX_DEPTH
-        if own is not None:
-            own = own.where(f"{BY_IMP} = {random_index(task.imps, task.key, self._occasion)}")
-        donors = with_own(task.donors, own)
-        self.leaves = self._grow(donors)
-        # With the leaf as the score, the one nearest donor is a random one of the leaf.
-        wishes = self.leaves.of(recipients).selectExpr(
+        def sides(pool: int) -> tuple[Leaves, DataFrame, DataFrame]:
+            if own is None:
+                return self._sides(recipients, self.task.donors, pool)
+            donors = with_own(self.task.donors, own.where(f"imp = {pool}"))
+            return self._sides(recipients.where(f"imp = {pool}"), donors, pool)
+
+        pools = [1] if own is None else self.imps
+        self.leaves, *parts = zip(*in_parallel(recipients.sparkSession, sides, pools))
+        wishes, offers = (functools.reduce(DataFrame.union, side) for side in parts)
+        return self._copy(wishes, offers, pools, 1, self.task.n_rows * self.TREES * len(pools))
+
+    def _sides(
+        self, recipients: DataFrame, donors: DataFrame, pool: int
+    ) -> tuple[Leaves, DataFrame, DataFrame]:
+        """With the leaf as the score, the one nearest donor is a random one of the leaf."""
+        leaves, stride = self._grow(donors, self._seed(pool)), 2**self.MAX_DEPTH
+        wishes = leaves.of(recipients).selectExpr(
             "* EXCEPT (leaves)",
-            "1 AS pool",
+            f"{pool} AS pool",
             "int(pmod(luck, size(leaves))) + 1 AS tree",
             "bigint(leaves[tree - 1]) AS leaf",
             f"double((tree - 1) * {stride} + leaf) AS score",
         )
-        seats = self.leaves.of(donors).selectExpr("*", "posexplode(leaves) AS (_tree, _leaf)")
-        offers = self._offer(seats, "1", f"_tree * {stride} + _leaf")
-        return self._copy(wishes, offers, [1], 1, task.n_rows * self.TREES)
+        seats = leaves.of(donors).selectExpr("*", "posexplode(leaves) AS (_tree, _leaf)")
+        return leaves, wishes, self._offer(seats, str(pool), f"_tree * {stride} + _leaf")
 
-    def _grow(self, donors: DataFrame) -> Leaves:
+    def _grow(self, donors: DataFrame, seed: int) -> Leaves:
         task = self.task
-        # MLlib needs at least as many rows as categories, so count that far.
-        n_donors = len(donors.select(task.key).take(self.BINS))
-        inputs = limit_categories(task.predictors, n_donors)
-        if not n_donors:
+        factors = (part for part in task.predictors.inputs if isinstance(part, Factor))
+        labels = {factor.name: task.labels.get(factor.name, factor.sql) for factor in factors}
+        inputs = TreeInputs(task.predictors.without(*labels), labels)
+        if donors.isEmpty():
             return Leaves(inputs, None)
+        inputs = inputs.learn(donors)
         if isinstance(task.target, Factor):
             estimator = RandomForestClassifier(probabilityCol="", rawPredictionCol="")
         else:
@@ -215,14 +269,14 @@ class TreeMatching(_DonorImputer):
             featureSubsetStrategy="0.5" if self.TREES > 1 else "all",
             maxDepth=self.MAX_DEPTH,
             minInstancesPerNode=self.MIN_DONORS_PER_LEAF,
-            maxBins=self.BINS,
+            maxBins=inputs.max_bins(self.BINS),
             labelCol="_label",
             predictionCol="",
             leafCol="leaves",
-            seed=self._seed(0),
+            seed=seed,
         )
         labelled = with_terms(donors, {"_label": f"double({task.target.sql})"})
-        return Leaves(inputs, estimator.fit(with_feature_vector(labelled, inputs)))
+        return Leaves(inputs, estimator.fit(inputs.with_features(labelled)))
 
 
 class ForestMatching(TreeMatching):
@@ -305,7 +359,7 @@ class BootstrapLasso(Imputer):
         return fit.model, fit.penalty, fit.model.rmse(resample, self.formula.outcome)
 
 
-class MultinomialDraw(Imputer):
+class MultinomialDraw(StorableImputer):
     """Draw a level with the ``probabilities`` that a multinomial logit gives the recipient.
 
     Donors whose label is not one of the target's levels take no part.
@@ -326,16 +380,21 @@ class MultinomialDraw(Imputer):
         """Whether the draws so far found donors to learn from."""
         return self._logit is not None
 
-    def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
+    def learn(self, own: DataFrame | None = None) -> Learned:
         self.prepare(own)
         if not self.is_fitted:
-            unknown = {"probabilities": "CAST(NULL AS array<double>)", "drawn": "int(NULL)"}
-            return with_terms(recipients, unknown)
+            return Learned([])
         if own is not None:
             self._refit(own)
-        points = [self._points[imp] for imp in self.imps]
-        rows = self._logit.with_probabilities(recipients, points, BY_IMP, "probabilities")
-        *others, last = sorted(self._logit.codes)
+        return Learned([self._logit.models(self._points[imp]) for imp in self.imps])
+
+    def _draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
+        if not learned.models:
+            unknown = {"probabilities": "CAST(NULL AS array<double>)", "drawn": "int(NULL)"}
+            return with_terms(recipients, unknown)
+        task = self.task
+        rows = with_probabilities(recipients, task.predictors, task.target, learned.models, BY_IMP)
+        *others, last = sorted(learned.models[0])
         shares = (f"probabilities[{code - 1}]" for code in others)
         bounds = itertools.accumulate(shares, "{} + {}".format)
         cases = " ".join(

@@ -51,11 +51,8 @@ def pool_vote(guesses: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
         .agg(F.count("text_value").alias("votes"))
         .groupBy(key, "field")
         .agg(F.sum("votes").alias("n_draws"), F.min(ballot).alias("winner"))
-        .selectExpr(
-            quoted(
-                key
-            ), "field", "n_draws", "winner.text_value AS pooled", "-winner.against AS n_votes"
-        )
+        .selectExpr("*", "winner.text_value AS pooled", "-winner.against AS n_votes")
+        .drop("winner")
     )
 
 

@@ -1,18 +1,29 @@
 """The forest, boosted and additive income models, singly and in a random search."""
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import random_index
+from earnscope.jobs.trial_archive import TrialArchive
 from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive, tune_additive
-from earnscope.models.trees import Ensemble, TrainingCells
-from earnscope.models.tuning import Learner, Predictor, Search, Settings, draw_settings, search
+from earnscope.models.tree_inputs import TreeInputs
+from earnscope.models.trees import Ensemble, TreeTraining
+from earnscope.models.tuning import (
+    Learner,
+    Predictor,
+    Search,
+    Settings,
+    Trial,
+    draw_settings,
+    refit_best,
+    run_trials,
+)
 from earnscope.operators.design import Design
-from earnscope.operators.levels import frequent_levels
 from earnscope.operators.metrics import regression_metrics
 from earnscope.operators.moments import group_moments, total
 from earnscope.operators.profile import stack_tables
@@ -21,13 +32,11 @@ from earnscope.operators.splits import IS_TRAIN, IS_VALIDATION, Lottery
 from earnscope.runtime import cached, in_parallel, local_table, together
 from earnscope.sources.output import Output
 from earnscope.study import settings
-from earnscope.study.codebook import FILLED_NUMBERS, INCOME, KEY, LABEL_ANSWERS, usable
+from earnscope.study.codebook import FILLED_NUMBERS, INCOME, KEY, LABEL_ANSWERS, PREDICTORS, usable
 from earnscope.study.settings import MODEL_SEED, TREE_MODELS, income_split
 from earnscope.study.terms import LOG_INCOME, MODEL_TERMS, OUTCOMES, PRODUCT_TERMS
 
 ADDITIVE = "additive_model"
-# Every category needs a value bin, and no setting has fewer bins than this.
-MAX_CATEGORIES = 20
 # The exponential of a log prediction beyond this would be 0 or infinite.
 LOG_LIMIT = 700.0
 
@@ -41,12 +50,12 @@ def in_money(predictions: DataFrame, model: str) -> DataFrame:
     return predictions.withColumn("prediction", F.exp(bounded))
 
 
-def tree_training(rows: DataFrame, fold: str = "0") -> TrainingCells:
+def tree_training(rows: DataFrame, fold: str = "0") -> TreeTraining:
     """The rows under the ensembles' 32 inputs, each label answer being one unordered category."""
-    levels = frequent_levels(rows, LABEL_ANSWERS, MAX_CATEGORIES - 1)
-    labels = Design.of_columns(LABEL_ANSWERS, levels)
-    inputs = Design.of(*FILLED_NUMBERS, PRODUCT_TERMS.as_numbers(), labels)
-    return TrainingCells.merge(rows, inputs, Design.of(*OUTCOMES.values()), MODEL_SEED, fold)
+    numbers = Design.of(*FILLED_NUMBERS, PRODUCT_TERMS.as_numbers())
+    inputs = TreeInputs(numbers, {answer: answer for answer in LABEL_ANSWERS})
+    outcomes = Design.of(*OUTCOMES.values())
+    return TreeTraining(rows, KEY, PREDICTORS, inputs, outcomes, MODEL_SEED, fold)
 
 
 def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dict[str, Ensemble]:
@@ -56,13 +65,12 @@ def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dic
         (name, setting, float(value))
         for name in names
         for setting, value in asdict(TREE_MODELS[name].default).items()
-        if value is not None
     ]
     output.report(
         "settings", local_table(spark, used, "model string, setting string, value double")
     )
-    cells = tree_training(usable(table))
-    fits = in_parallel(spark, lambda one: cells.fit(TREE_MODELS[one].default, _outcome(one)), names)
+    trees = tree_training(usable(table))
+    fits = in_parallel(spark, lambda one: trees.fit(TREE_MODELS[one].default, _outcome(one)), names)
     return dict(zip(names, fits))
 
 
@@ -85,12 +93,12 @@ def fit_additive_model(table: DataFrame) -> AdditiveFit:
     return tune_additive(folds, design, LOG_INCOME, settings.ADDITIVE_RANGES["gamma"])
 
 
-def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BUDGETS) -> DataFrame:
+def tune_models(
+    table: DataFrame, output: Output, budgets: Mapping[str, int] = settings.QUICK_BUDGETS
+) -> DataFrame:
     """Search each model in ``budgets`` on 70% of a survey or feature table; one row per trial."""
-    rows = usable(table)
-    with income_split(rows) as split:
-        rows = split.two_ways(settings.TRAIN_SHARE).apply(rows)
-    searches = run_searches(rows.where(IS_TRAIN), budgets)
+    rows = _with_subsets(table)
+    searches = run_searches(rows.where(IS_TRAIN), output, budgets)
     predictions = predict_with_winners(rows.where(IS_VALIDATION), searches)
     errors = regression_metrics(predictions, INCOME, ["model"])
     of_best = errors.selectExpr("model", "true AS is_best", "rmse AS validation_rmse")
@@ -100,24 +108,22 @@ def tune_models(table: DataFrame, budgets: Mapping[str, int] = settings.QUICK_BU
     )
 
 
-def run_searches(rows: DataFrame, budgets: Mapping[str, int]) -> dict[str, Search]:
-    """Random searches over three equal folds of the rows, which all trials share."""
-    with income_split(rows) as split:
-        split.deal(fold=Lottery.folds(settings.CV_FOLDS))
-    with cached(split.apply(rows)) as train:
-        cells = tree_training(train, "fold")
+def extend_archive(
+    table: DataFrame, output: Output, budgets: Mapping[str, int] = settings.QUICK_BUDGETS
+) -> DataFrame:
+    """Run the trials of :func:`tune_models` that ``output`` lacks; one row per trial and fold."""
+    with _tuner(_with_subsets(table).where(IS_TRAIN), output) as tuner:
+        in_parallel(output.spark, lambda name: tuner.trials(name, budgets[name]), budgets)
+    return tuner.archive.table()
 
-        def run(name: str) -> Search:
-            if name == ADDITIVE:
-                learner, ranges, at_once = _additive_learner(train), settings.ADDITIVE_RANGES, 1
-            else:
-                learner = functools.partial(_fit_trees, cells, name)
-                ranges, at_once = TREE_MODELS[name].ranges, TREE_MODELS[name].default.FITS_AT_ONCE
-            candidates = draw_settings(ranges, budgets[name], f"{MODEL_SEED}/{name}")
-            outcome = OUTCOMES[_outcome(name)].sql
-            return search(learner, candidates, train, outcome, sorted(cells.sizes), at_once)
 
-        return dict(zip(budgets, in_parallel(rows.sparkSession, run, budgets)))
+def run_searches(rows: DataFrame, output: Output, budgets: Mapping[str, int]) -> dict[str, Search]:
+    """Random searches over three equal folds of the rows, resumed from the trials in ``output``."""
+    with _tuner(rows, output) as tuner:
+        found = in_parallel(
+            output.spark, lambda name: refit_best(*tuner.trials(name, budgets[name])), budgets
+        )
+    return dict(zip(budgets, found))
 
 
 def predict_with_winners(rows: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
@@ -131,8 +137,9 @@ def predict_with_winners(rows: DataFrame, searches: Mapping[str, Search]) -> Dat
 
 def trial_table(spark: SparkSession, searches: Mapping[str, Search]) -> DataFrame:
     """Every trial's settings and cross-validated errors, on the scale that it was fitted on."""
+    errors = ("rmse", "mse", "mae")
     rows = [
-        (name, one.number, one.settings_json, one.rmse, one.mse, one.mae, one is found.best)
+        (name, one.number, one.settings_json, *map(one.mean, errors), one is found.best)
         for name, found in searches.items()
         for one in found.trials
     ]
@@ -144,12 +151,51 @@ def trial_table(spark: SparkSession, searches: Mapping[str, Search]) -> DataFram
     )
 
 
+class _Tuner:
+    """What all searches share: the folds of the training rows, and the archive."""
+
+    def __init__(self, train: DataFrame, output: Output) -> None:
+        self._train, self._trees = train, tree_training(train, "fold")
+        self.archive = TrialArchive(output, train, settings.SEARCH_RANGES, MODEL_SEED)
+
+    def trials(self, name: str, budget: int) -> tuple[Learner, list[Trial]]:
+        if name == ADDITIVE:
+            learner, at_once = _additive_learner(self._train), 1
+        else:
+            learner = functools.partial(_fit_trees, self._trees, name)
+            at_once = TREE_MODELS[name].default.FITS_AT_ONCE
+        return learner, run_trials(
+            learner,
+            draw_settings(settings.SEARCH_RANGES[name], budget, f"{MODEL_SEED}/{name}"),
+            self._train,
+            OUTCOMES[_outcome(name)].sql,
+            sorted(self._trees.sizes),
+            at_once,
+            self.archive.finished(name),
+            functools.partial(self.archive.keep, name),
+        )
+
+
+@contextmanager
+def _tuner(rows: DataFrame, output: Output) -> Iterator[_Tuner]:
+    with income_split(rows) as split:
+        split.deal(fold=Lottery.folds(settings.CV_FOLDS))
+    with cached(split.apply(rows)) as train:
+        yield _Tuner(train, output)
+
+
+def _with_subsets(table: DataFrame) -> DataFrame:
+    rows = usable(table)
+    with income_split(rows) as split:
+        return split.two_ways(settings.TRAIN_SHARE).apply(rows)
+
+
 def _outcome(model: str) -> str:
     return LOG_INCOME if model == ADDITIVE else TREE_MODELS[model].outcome
 
 
-def _fit_trees(cells: TrainingCells, name: str, picks: Settings, fold: int | None) -> Predictor:
-    return cells.fit(replace(TREE_MODELS[name].default, **picks), _outcome(name), fold).predict
+def _fit_trees(trees: TreeTraining, name: str, picks: Settings, fold: int | None) -> Predictor:
+    return trees.fit(replace(TREE_MODELS[name].default, **picks), _outcome(name), fold).predict
 
 
 def _additive_learner(train: DataFrame) -> Learner:

@@ -5,15 +5,12 @@ of them into its columns of the matrix. A label thus travels and is cached as on
 as a dozen indicators, and a linear model scores it with one array lookup inside the JVM.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earnscope.functions.columns import indicator_name
 from earnscope.functions.terms import level_code, literal, pick, quoted
@@ -202,19 +199,3 @@ def design_columns(df: DataFrame, design: Design, keep: Sequence[str]) -> DataFr
     """The design matrix as a table with one double column per term."""
     terms = (f"double({sql}) AS {quoted(term)}" for term, sql in design.term_sql().items())
     return df.selectExpr(*map(quoted, keep), *terms)
-
-
-def with_feature_vector(df: DataFrame, design: Design) -> DataFrame:
-    """Add ``features``, an MLlib vector with one element per input; factors are categories.
-
-    ``VectorAssembler`` would make it sparse, which trees read several times more slowly.
-    """
-    attributes = defaultdict(list)
-    for index, part in enumerate(design.inputs):
-        if isinstance(part, Factor) and part.terms:
-            attributes["nominal"].append({"idx": index, "num_vals": len(part.terms) + 1})
-        else:
-            attributes["numeric"].append({"idx": index})
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(design.inputs)}}
-    values = F.expr(f"CAST(array({', '.join(design.sources)}) AS array<double>)")
-    return df.select("*", array_to_vector(values).alias("features", metadata=metadata))

@@ -44,9 +44,10 @@ def steps(first: float, last: float, step: float) -> tuple[float, ...]:
 
 
 IMPUTATION = ChainedImputation(
-    methods=dict.fromkeys(FILLED_NUMBERS, MeanMatching) | dict.fromkeys(
-        FILLED_LABELS, MultinomialDraw
-    ),
+    methods={
+        **dict.fromkeys(FILLED_NUMBERS, MeanMatching),
+        **dict.fromkeys(FILLED_LABELS, MultinomialDraw),
+    },
     predictors=from_all_others(FILLED_ANSWERS, MODEL_ANSWERS),
     levels=LEVELS,
     key=KEY,
@@ -95,7 +96,6 @@ TREE_MODELS = {
         {
             "trees": range(60, 96),
             "max_depth": range(8, 13),
-            "max_leaves": range(20, 91),
             "min_rows_per_leaf": range(20, 41),
             "bins": range(20, 36),
             "row_share": steps(0.8, 0.9, 0.1),
@@ -110,7 +110,6 @@ TREE_MODELS = {
         {
             "trees": range(70, 126),
             "max_depth": range(7, 13),
-            "max_leaves": range(60, 121),
             "min_rows_per_leaf": range(20, 41),
             "bins": range(40, 96),
             "row_share": steps(0.6, 0.9, 0.1),
@@ -131,7 +130,6 @@ TREE_MODELS = {
             "iterations": range(35, 46),
             "learning_rate": steps(0.02, 0.05, 0.01),
             "max_depth": range(5, 11),
-            "max_leaves": range(6, 11),
             "min_rows_per_leaf": range(40, 61),
             "bins": range(25, 51),
             "input_share": steps(0.1, 0.4, 0.1),
@@ -151,13 +149,16 @@ TREE_MODELS = {
             "iterations": range(35, 81),
             "learning_rate": steps(0.01, 0.2, 0.01),
             "max_depth": range(5, 13),
-            "max_leaves": range(6, 61),
             "min_rows_per_leaf": range(25, 71),
             "bins": range(25, 61),
             "input_share": steps(0.5, 0.9, 0.1),
         },
     ),
 }
+SEARCH_RANGES = {
+    **{name: model.ranges for name, model in TREE_MODELS.items()},
+    "additive_model": ADDITIVE_RANGES,
+}
 
 # Trials per model: those of a full search, and the few that a routine run takes.
 FULL_BUDGETS = {

@@ -1,6 +1,7 @@
 """Each imputation method, and their chains."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,12 @@ from earnscope.imputation.methods import (
     TreeMatching,
     per_imp,
 )
-from earnscope.jobs.method_comparison import METHODS, compare_methods
-from earnscope.operators.design import Design, Factor
+from earnscope.operators.design import Design, Factor, Number
 from earnscope.plans import imputing
 from earnscope.sources.tables import training_survey
 from earnscope.study.codebook import FILLED_ANSWERS, LEVELS, PREDICTORS
-from earnscope.workspace import checkpoint
+from earnscope.workspace import checkpoint, shared_dir
+from tests.made_up_tables import survey, write_tables
 from tests.support import Regression, by_id, cleaned_rows, model_terms, rmse, table
 
 
@@ -116,6 +117,17 @@ def test_tree_donors_share_the_recipients_leaf(spark, data_dir):
     assert by_leaf.var() >= 0.9 * by_group.var()
 
 
+def test_the_tree_tells_a_hundred_occupations_apart(spark, tmp_path):
+    people = survey(3_000, seed=6)
+    for i, person in enumerate(people):
+        job = i % 100 if i < 2_000 else i % 50
+        prestige = 40 if job < 50 else 15 + job * 7 % 60
+        person.update(occrecode=f"job {job}", prestg10=prestige if i % 97 else None)
+    found = imputing.impute_tree(spark, write_tables(tmp_path, survey_train=people))
+    donors = by_id(found.where("imp = 0"))
+    assert donors.groupby("leaf").prestg10.transform("mean").var() >= 0.9 * donors.prestg10.var()
+
+
 def test_forest_fills_keep_relations(spark, odd_dir):
     donors, recipients, _ = single_gap(odd_dir, "age")
     found = by_id(imputing.impute_forest(spark, odd_dir))
@@ -126,9 +138,24 @@ def test_forest_fills_keep_relations(spark, odd_dir):
 
 
 def test_chains_fill_every_gap_with_observed_values(spark, sample_dir):
-    assert_valid_chains(
-        by_id(imputing.impute_chained(spark, sample_dir)), cleaned_rows(sample_dir), 6
-    )
+    found, rows = by_id(imputing.impute_chained(spark, sample_dir)), cleaned_rows(sample_dir)
+    assert_valid_chains(found, rows, 6)
+
+
+@pytest.mark.parametrize(
+    ("query", "answer"),
+    [(imputing.impute_chained, "maritalcat"), (imputing.impute_without_outcome, "wrkstat")],
+)
+def test_filled_ages_stay_within_five_years_of_their_group(spark, tmp_path, query, answer):
+    people = survey(3_000, seed=5)
+    for i, person in enumerate(people):
+        person["age"] = person["age"] + 20 * (person["wrkstat"] == "Retired") if i % 4 else None
+    data_dir = write_tables(tmp_path, survey_train=people)
+    found, rows = by_id(query(spark, data_dir)), table(data_dir)
+    fills = found.age.groupby(rows[answer][found.index].to_numpy())
+    observed = rows.age.groupby(rows[answer]).mean()
+    assert np.ptp(observed) > 15 and fills.size().min() >= 50 * found.imp.max()
+    assert_allclose(fills.mean(), observed, atol=5)
 
 
 def test_chains_need_no_income_when_it_is_left_out(spark, odd_dir, tmp_path):
@@ -171,6 +198,35 @@ def test_chains_do_not_depend_on_the_layout(spark):
     ) > 0.97
 
 
+def test_any_observed_value_can_start_a_chain_as_often_as_it_occurs(spark):
+    score = "CASE WHEN id < 1000 THEN id + 0.1D WHEN id < 2000 THEN -1 END AS score"
+    rows = spark.range(22_000).selectExpr("id", "0 AS hint", score)
+    plan = ChainedImputation({"score": MeanMatching}, {"score": ["hint"]}, {}, "id", 2, 0, seed=1)
+    starts = plan.run(rows).toArrow().to_pandas().score
+    assert len(starts) == 40_000 and set(starts) == {-1, *(i + 0.1 for i in range(1_000))}
+    assert (starts == -1).mean() == pytest.approx(0.5, abs=0.01)
+
+
+def test_more_sweeps_leave_no_more_checkpoints(spark):
+    def left_by(sweeps):
+        before = set(Path(shared_dir(spark)).glob("*/rdd-*"))
+        replace(SMALL_PLAN, sweeps=sweeps).run(scores(spark))
+        return len(set(Path(shared_dir(spark)).glob("*/rdd-*")) - before)
+
+    assert left_by(1) == left_by(3) > 0
+
+
+def test_one_chains_fills_leave_the_other_chains_trees_alone(spark):
+    rows = spark.range(900).selectExpr("id", "sin(id) AS x", "id % 50 + 100 * x AS y")
+    task = Task(Number("y"), Design.of("x"), rows.where("id < 300"), "id", 2, 900, seed=1)
+    own, recipients = (per_imp(rows.where(f"id div 300 = {part}"), 2) for part in (1, 2))
+    first, second = (
+        TreeMatching(task).draw(recipients, fills).orderBy("imp", "id").select("drawn").collect()
+        for fills in (own, own.withColumn("x", F.expr("if(imp = 1, -x, x)")))
+    )
+    assert first[:300] != second[:300] and first[300:] == second[300:]
+
+
 def test_chains_survive_the_loss_of_all_cached_blocks(spark, monkeypatch):
     def lose_cache_then_checkpoint(df):
         spark.catalog.clearCache()
@@ -213,13 +269,38 @@ def test_trees_fill_numbers_and_labels_from_another_table_alone(spark):
     ) > 0.9
 
 
-def test_only_methods_without_donors_leave_the_observed_range(spark, odd_dir):
-    rows = table(odd_dir).loc[lambda all_rows: np.isfinite(all_rows.realrinc)]
-    found = compare_methods(
-        training_survey(spark, odd_dir), dict.fromkeys(METHODS, 1), chains=2
-    ).toPandas()
-    assert len(found) == 5 * 3 * 2
+def test_only_methods_without_donors_leave_the_observed_range(spark, tmp_path):
+    data_dir = write_tables(tmp_path, survey_train=survey(3_600, seed=7, oddness=0.08))
+    rows = table(data_dir).loc[lambda all_rows: np.isfinite(all_rows.realrinc)]
+    found = imputing.compare_imputation_methods(spark, data_dir).toPandas()
+    assert len(found) == 5 * 3 * 5 and found.n_filled.min() >= 200
     assert found.n_filled.tolist() == [rows[field].isna().sum() for field in found.field]
     assert_allclose(found.observed_mean, [rows[field].mean() for field in found.field])
-    assert_allclose(found.filled_sd, [rows[field].std() for field in found.field], rtol=0.5)
+    assert_allclose(found.filled_sd, [rows[field].std() for field in found.field], rtol=0.4)
     assert set(found.method[found.n_outside > 0]) == {"normal", "lasso"}
+
+
+def test_hidden_answers_are_measured_and_change_no_fill(spark, tmp_path):
+    def hidden(person):
+        return FILLED_ANSWERS[person["row_id"] % 5]
+
+    people = survey(1_500, seed=8, oddness=0.02)
+    found = by_id(imputing.imputation_accuracy(spark, write_tables(tmp_path, survey_train=people)))
+    rows = cleaned_rows(tmp_path)
+    for place, field in enumerate(FILLED_ANSWERS):
+        cells, is_hidden = found[found.field == field], rows.index % 5 == place
+        actual, left = rows[field][is_hidden].dropna(), rows[field][~is_hidden].dropna()
+        if field in LEVELS:
+            errors = (cells.filled != actual).mean(), (left.mode()[0] != actual).mean()
+        else:
+            errors = rmse(cells.filled.astype(int), actual), rmse(left.mean(), actual)
+            actual = actual.astype(int).astype(str)
+        assert (cells.actual == actual).all()
+        assert_allclose(cells[["error", "baseline_error"]], [errors] * len(cells))
+        assert field != "age" or errors[0] < errors[1]
+
+    for person in people:
+        if hidden(person) == "age" and person["age"]:
+            person["age"] += 100
+    again = by_id(imputing.imputation_accuracy(spark, write_tables(tmp_path, survey_train=people)))
+    assert again.filled.equals(found.filled) and not again.actual.equals(found.actual)
