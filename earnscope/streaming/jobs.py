@@ -8,8 +8,8 @@ from earnscope.functions.columns import utc_date
 from earnscope.jobs.linear import MODELS, income_prediction, store_models
 from earnscope.operators.gaps import CELL_TOTALS, cell_totals, gaps_from_cells
 from earnscope.operators.profile import count_missing
-from earnscope.runtime import cached
 from earnscope.sources.output import Output
+from earnscope.streaming.corrections import signed_changes
 from earnscope.streaming.feed import MESSAGE_ORDER, FeedJob
 from earnscope.streaming.keyed_table import KeyedTable, latest_per_key
 from earnscope.study.codebook import (
@@ -21,15 +21,7 @@ from earnscope.study.codebook import (
     is_woman,
     raw_survey,
 )
-
-
-def _interview_table(output: Output, name: str) -> KeyedTable:
-    schema = f"{KEY} bigint, edited_at timestamp, message_id bigint, {ANSWER_SCHEMA}"
-    return KeyedTable(output.spark, output.path(name), schema, [KEY], MESSAGE_ORDER)
-
-
-def _latest_messages(batch: DataFrame) -> DataFrame:
-    return latest_per_key(batch.select(KEY, *MESSAGE_ORDER, *ANSWERS), [KEY], MESSAGE_ORDER)
+from earnscope.workspace import checkpoint, release
 
 
 class SurveyUpsert(FeedJob):
@@ -38,7 +30,9 @@ class SurveyUpsert(FeedJob):
     def __init__(self, survey: DataFrame, output: Output) -> None:
         super().__init__(output)
         self._survey = raw_survey(survey)
-        self._table = _interview_table(output, "current_survey")
+        schema = f"{KEY} bigint, edited_at timestamp, message_id bigint, {ANSWER_SCHEMA}"
+        folder = output.path("current_survey")
+        self._table = KeyedTable(output.spark, folder, schema, [KEY], MESSAGE_ORDER)
 
     def result(self) -> DataFrame:
         return self._table.read().select(KEY, "message_id", *ANSWERS)
@@ -50,7 +44,8 @@ class SurveyUpsert(FeedJob):
         return feed.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(_latest_messages(batch), batch_id)
+        messages = batch.select(KEY, *MESSAGE_ORDER, *ANSWERS)
+        self._table.upsert(latest_per_key(messages, [KEY], MESSAGE_ORDER), batch_id)
 
 
 class MissingRateMonitor(FeedJob):
@@ -103,14 +98,14 @@ class IncomeGapTracker(FeedJob):
     """Women's log-income gap per occupation group, given education and work status.
 
     A batch adds its winning messages to the totals of their cells and takes back the messages
-    that they replace. It reads only what earlier batches wrote, so a replay gives the same result.
+    that they replace, which Spark's keyed state remembers; no table of interviews is scanned. It
+    reads only the totals that earlier batches wrote, so a replay gives the same result.
     """
 
     CELL = ("occrecode", "educcat", "wrkstat")
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self._interviews = _interview_table(output, "gap_interviews")
         self._cells = KeyedTable(
             output.spark,
             output.path("gap_cells"),
@@ -129,30 +124,23 @@ class IncomeGapTracker(FeedJob):
         return self._gaps.read().where("n_women + n_others > 0")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(self._apply)
+        answers = [INCOME, "occ10", "gender", *self.CELL]
+        changes = signed_changes(feed, KEY, *map(F.col, MESSAGE_ORDER), answers)
+        return changes.writeStream.foreachBatch(self._apply)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(_latest_messages(batch)) as arrivals,
-            cached(self._interviews.read(batch_id, keys=arrivals)) as known,
-        ):
-            latest = _latest_messages(known.unionByName(arrivals))
-            winners = self._interviews.upsert(latest, batch_id)
-            touched = self._cells.upsert(self._new_totals(winners, known, batch_id), batch_id)
-        cells = self._cells.read(batch_id + 1).join(touched, "occrecode", "left_semi")
-        gaps = gaps_from_cells(cells, ["occrecode"]).withColumnRenamed("n_group", "n_women")
-        self._gaps.upsert(gaps.drop("n_cells", "raw_gap"), batch_id)
-
-    def _new_totals(self, added: DataFrame, replaced: DataFrame, batch_id: int) -> DataFrame:
-        """The totals of the cells that some messages enter and others leave."""
-        signed = added.selectExpr("*", "1 AS times").union(replaced.selectExpr("*", "-1"))
+    def _apply(self, signed: DataFrame, batch_id: int) -> None:
         # Decimals add exactly, so a message that is taken back leaves no rounding behind.
         log_income = F.log(INCOME).cast("decimal(18, 15)")
         rows = comparable(signed, self.CELL)
-        change = cell_totals(rows, self.CELL, is_woman(), log_income, F.col("times"))
-        return (
+        change = checkpoint(cell_totals(rows, self.CELL, is_woman(), log_income, F.col("times")))
+        totals = (
             self._cells.read(batch_id, keys=change)
             .unionByName(change)
             .groupBy(*self.CELL)
             .agg(*(F.sum(name).alias(name) for name in CELL_TOTALS))
         )
+        touched = self._cells.upsert(totals, batch_id)
+        release(change)
+        cells = self._cells.read(batch_id + 1).join(touched, "occrecode", "left_semi")
+        gaps = gaps_from_cells(cells, ["occrecode"]).withColumnRenamed("n_group", "n_women")
+        self._gaps.upsert(gaps.drop("n_cells", "raw_gap"), batch_id)

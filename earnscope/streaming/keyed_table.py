@@ -1,8 +1,8 @@
 """A Parquet table that micro-batches upsert into by key.
 
 Each batch writes only its own rows, to a folder named after it, and readers take the latest row
-per key. A batch therefore costs its own size and not the table's, and a batch that is replayed
-after a stop rewrites the same folder. Now and then all changes are folded into a new snapshot.
+per key. Writing thus costs a batch's size, while reading, even a few keys, scans the table. A batch
+that is replayed rewrites the same folder. Now and then all changes are folded into a new snapshot.
 Folders older than the second-newest snapshot are never read again and can be expired.
 """
 

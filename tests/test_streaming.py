@@ -61,10 +61,8 @@ def test_a_job_that_dies_after_writing_resumes_to_the_right_result(
         return JOBS[name](training_survey(spark, odd_dir), output)
 
     def write_then_die(table, rows, batch_id, upsert=KeyedTable.upsert):
-        stored = upsert(table, rows, batch_id)
-        if not table.folder.endswith("gap_interviews"):
-            raise RuntimeError("made-up failure")
-        return stored
+        upsert(table, rows, batch_id)
+        raise RuntimeError("made-up failure")
 
     assert not job().catch_up(deliver(0)).isEmpty()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
