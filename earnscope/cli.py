@@ -6,7 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnscope.jobs import intake, linear, method_comparison, nonlinear, preparation, study
+from earnscope.jobs import (
+    deliveries,
+    intake,
+    linear,
+    method_comparison,
+    nonlinear,
+    preparation,
+    study,
+)
+from earnscope.jobs.education_products import education_product_models
 from earnscope.jobs.support_vectors import linear_svr
 from earnscope.operators.clean import MissingColumnsError
 from earnscope.plans import named_queries
@@ -26,10 +35,11 @@ _OPTIONS = {
     "--lines": {"required": True, "help": "delivered CSV text files"},
     "--survey": {"required": True, "help": "the raw survey"},
     "--test": {"required": True, "help": "a second raw survey, prepared like the first"},
+    "--model": {"required": True, "help": "the output folder of `store-model`"},
     "--feed": {"required": True, "help": "folder in which messages arrive as Parquet files"},
     "--base": {"help": "the raw survey that `upsert` starts from and `score` learns from"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the surveys"},
-    "--prepared": {"action": "store_true", "help": "--survey is a stored feature table"},
+    "--prepared": {"action": "store_true", "help": "the surveys are stored feature tables"},
     "--full": {"action": "store_true", "help": "take all trials or sweeps, not the routine few"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
@@ -49,10 +59,13 @@ class Commands:
         "compare-imputations": ["--survey", "--format", "--full"],
         "baselines": ["--survey", "--format", "--prepared"],
         "penalised": ["--survey", "--format", "--prepared"],
+        "products": ["--survey", "--test", "--format", "--prepared"],
         "svr": ["--survey", "--format", "--prepared"],
         "tune": ["--survey", "--format", "--prepared", "--full"],
         "score": ["--survey", "--test", "--format"],
         "study": ["--survey", "--format", "--full"],
+        "store-model": ["--survey", "--format"],
+        "score-lines": ["--lines", "--model"],
         "follow": ["job", "--feed", "--base", "--format", "--every"],
     }
 
@@ -65,8 +78,7 @@ class Commands:
 
     def load(self) -> None:
         """Type delivered CSV files and put their broken lines into quarantine."""
-        text = self.spark.read.text(self.args.lines)
-        intake.load_lines(text.selectExpr("_metadata.file_name", "value AS line_text"), self.output)
+        intake.load_lines(self._lines(), self.output)
 
     def export(self) -> None:
         """Write the survey as CSV files."""
@@ -101,13 +113,17 @@ class Commands:
         """Tune and validate the lasso, the ridge and the elastic net."""
         return linear.penalised_regressions(self._table())
 
+    def products(self) -> DataFrame:
+        """Fit the least-squares models with education products and test them on a second survey."""
+        return education_product_models(self._table(), self._table("test"), self.output)
+
     def svr(self) -> DataFrame:
         """Tune and validate the linear support-vector regression."""
         return linear_svr(self._table())
 
     def tune(self) -> DataFrame:
-        """Search the settings of the forests, the boosted trees and the additive model."""
-        return nonlinear.tune_models(self._table(), self._budgets())
+        """Search the settings of the tree and additive models; resumes from finished trials."""
+        return nonlinear.tune_models(self._table(), self.output, self._budgets())
 
     def score(self) -> DataFrame:
         """Measure five linear models of the survey on a second survey."""
@@ -117,6 +133,16 @@ class Commands:
         """Run the whole study and rank its models; resumes from a finished feature table."""
         return study.run_study(self._survey(), self.output, self._budgets())
 
+    def store_model(self) -> None:
+        """Store the additive model with all that is needed to fill the gaps of new interviews."""
+        deliveries.store_scoring_model(self._survey(), self.output)
+
+    def score_lines(self) -> None:
+        """Predict an income for each interview of delivered CSV files, with a stored model."""
+        numbered = self._lines().selectExpr("monotonically_increasing_id() AS line_id", "*")
+        lines = self.output.write("lines", numbered)
+        deliveries.score_lines(lines, Output(self.spark, self.args.model), self.output)
+
     def follow(self) -> None:
         """Apply the feed's new messages to a stored result."""
         job = {
@@ -131,16 +157,21 @@ class Commands:
         else:
             job.catch_up(feed).show()
 
+    def _lines(self) -> DataFrame:
+        text = self.spark.read.text(self.args.lines)
+        return text.selectExpr("_metadata.file_name", "value AS line_text")
+
     def _survey(self, option: str = "survey") -> DataFrame:
         path = getattr(self.args, option)
         if path is None:
             raise SystemExit(f"This command needs --{option}.")
         return read_survey(self.spark, path, self.args.format)
 
-    def _table(self) -> DataFrame:
-        if self.args.prepared:
-            return preparation.read_feature_table(self.spark, self.args.survey, self.args.format)
-        return self._survey()
+    def _table(self, option: str = "survey") -> DataFrame:
+        if not self.args.prepared:
+            return self._survey(option)
+        path = getattr(self.args, option)
+        return preparation.read_feature_table(self.spark, path, self.args.format)
 
     def _budgets(self) -> dict[str, int]:
         return FULL_BUDGETS if self.args.full else QUICK_BUDGETS

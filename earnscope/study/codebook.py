@@ -126,12 +126,17 @@ def complete_except(survey: DataFrame, answer: str) -> DataFrame:
     return complete_cases(cleaned(survey), others).select(KEY, *MODEL_ANSWERS)
 
 
+def is_prepared(table: DataFrame) -> bool:
+    """Whether this is a feature table rather than a raw survey."""
+    return "row_w_na" in table.columns
+
+
 def usable(table: DataFrame, *keep: str) -> DataFrame:
     """The rows that models learn from: cleaned, complete and with a positive income.
 
     ``table`` is a raw survey or a prepared feature table, which is cleaned already.
     """
-    is_prepared = "row_w_na" in table.columns
-    require_columns(table, [KEY, *MODEL_ANSWERS, *keep, *([] if is_prepared else ["occ10"])])
-    rows = (with_income(table) if is_prepared else cleaned(table)).where(F.col(INCOME) > 0)
+    prepared = is_prepared(table)
+    require_columns(table, [KEY, *MODEL_ANSWERS, *keep, *([] if prepared else ["occ10"])])
+    rows = (with_income(table) if prepared else cleaned(table)).where(F.col(INCOME) > 0)
     return select_columns(complete_cases(rows, [*PREDICTORS, *keep]), [KEY, *MODEL_ANSWERS, *keep])
