@@ -24,7 +24,8 @@ flags AS (
         graduate: educcat = 'Graduate', juncollege: educcat = 'Junior College',
         nodeg: educcat = 'Less Than High School',
         married: maritalcat = 'Married', widowed: maritalcat = 'Widowed',
-        divorced: maritalcat IN ('Divorced', 'Separated'), unmarried: maritalcat = 'Never Married'
+        divorced: maritalcat IN ('Divorced', 'Separated'), unmarried: maritalcat = 'Never Married',
+        female: gender = 'Female'
     FROM (SELECT unnest(['all', 'with_income', 'zero_filled']) AS snapshot)
     LEFT JOIN snapshots USING (snapshot)
 )

@@ -31,7 +31,7 @@ ROWS_WITHOUT_DATA = {
     "product_coefficients": 7,
     "regression_metrics": 9,
     "row_funnel": 8,
-    "snapshot_indicator_tables": 81,
+    "snapshot_indicator_tables": 84,
     "spearman_matrix": 81,
     "train_test_shift": 11,
     "tune_nonlinear_models": 9,
