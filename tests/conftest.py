@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import functools
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,18 @@ from earnscope.sources.output import Output
 from tests.made_up_tables import write_odd_tables
 
 
+def refusing_unscalable_plans(action):
+    """Makes a DataFrame action fail if it would pair all rows or call Python row by row."""
+
+    @functools.wraps(action)
+    def checked(df, *args, **kwargs):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        return action(df, *args, **kwargs)
+
+    return checked
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -26,7 +40,13 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    # Every plan that any test runs is inspected, the library's intermediate ones included.
+    frame = type(session.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "toArrow", "checkpoint"):
+            patch.setattr(frame, name, refusing_unscalable_plans(getattr(frame, name)))
+        patch.setattr(frame, "write", property(refusing_unscalable_plans(frame.write.fget)))
+        yield session
     session.stop()
 
 
