@@ -59,10 +59,8 @@ def approx_rank_moments(df: DataFrame, design: Design, rank_error: float = 0.001
     probabilities = np.linspace(0, 1, round(1 / rank_error) + 1).tolist()
     sketches = dict(zip(numbers, values.approxQuantile(values.columns, probabilities, rank_error)))
     ranked = (
-        _SketchRank(
-            part.terms, part.sources, np.array(sketches[part])
-        ) if part in sketches else part
-        for part in design.inputs
+        _SketchRank(one.terms, one.sources, np.array(sketches[one])) if one in sketches else one
+        for one in design.inputs
     )
     return table_moments(df, Design.of(*ranked))
 

@@ -90,9 +90,9 @@ NUMERIC_PRODUCTS = Design.of(
 PRODUCT_TERMS = Design.of(NUMERIC_PRODUCTS, OCCUPATION.crossed(PRESTIGE_BAND))
 MODEL_TERMS = Design.of(PLAIN_TERMS, PRODUCT_TERMS)
 MAIN_EFFECTS = Design.of(
-    *FILLED_NUMBERS, *map(
-        _levels_but, MAIN_EFFECT_BASELINES, MAIN_EFFECT_BASELINES.values()
-    ), FEMALE
+    *FILLED_NUMBERS,
+    *(_levels_but(answer, baseline) for answer, baseline in MAIN_EFFECT_BASELINES.items()),
+    FEMALE,
 )
 OUTCOMES = {INCOME: Number(INCOME), LOG_INCOME: Number(LOG_INCOME, DERIVED[LOG_INCOME])}
 # Every term and outcome of the linear models, so that one scan fits them all.

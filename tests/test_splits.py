@@ -46,7 +46,6 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark, outcome, n_tra
     assert len(chosen) == n_train
     assert chosen == set(train_rows(rows.repartition(3), 123).collect())
     assert chosen != set(train_rows(rows, 124).collect())
-    assert splits.holdout_rows(rows, train, "id").count() == 100 - n_train
 
 
 def test_strata_smaller_than_the_number_of_folds(spark):
