@@ -27,19 +27,20 @@ from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import bootstrap_count, normal, random_index, ticket, uniform
 from earnscope.functions.terms import pick, quoted
-from earnscope.imputation.donors import draw_donors, draw_values
+from earnscope.imputation.donors import UnscoredDonors, draw_donors, draw_values
 from earnscope.models.linear import (
     Formula,
     LeastSquares,
     LinearModel,
     fit_least_squares,
     linear_sql,
+    linear_values,
 )
 from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood, with_probabilities
 from earnscope.models.penalised import Grid, largest_useful_penalty, tune_penalty
 from earnscope.models.tree_inputs import TreeInputs
 from earnscope.operators.clean import with_terms
-from earnscope.operators.design import Design, Factor, Number
+from earnscope.operators.design import Design, Factor, Number, select_sources
 from earnscope.operators.moments import Moments, group_moments, table_moments, total
 from earnscope.runtime import in_parallel
 
@@ -72,6 +73,7 @@ class Learned(NamedTuple):
 
     models: list[dict[int, LinearModel]]
     offers: DataFrame | None = None
+    unscored: UnscoredDonors | None = None
 
 
 class Imputer(ABC):
@@ -159,12 +161,17 @@ class _DonorImputer(Imputer):
         )
 
     def _copy(
-        self, wishes: DataFrame, offers: DataFrame, pools: list[int], nearest: int, n_rows: int
+        self,
+        wishes: DataFrame,
+        offers: DataFrame,
+        pools: list[int],
+        nearest: int,
+        n_rows: int,
+        unscored: UnscoredDonors | None = None,
     ) -> DataFrame:
-        match = draw_donors if self.name_donors else draw_values
         waiting = wishes.withColumn("chance", uniform("luck", "donor"))
-        n_wishes = self.task.n_recipients * self.task.imps
-        drawn = match(waiting, offers, pools, nearest, n_rows, n_wishes)
+        sides = waiting, offers, pools, nearest, n_rows, self.task.n_recipients * self.task.imps
+        drawn = draw_donors(*sides) if self.name_donors else draw_values(*sides, unscored)
         return drawn.withColumnRenamed("donor_value", "drawn")
 
 
@@ -179,13 +186,19 @@ class MeanMatching(_DonorImputer, _RegressionImputer, StorableImputer):
         moments = self._moments(own)[: 1 if own is None else task.imps]
         models = [{0: fit_least_squares(one, self.formula).model} for one in moments]
         donors = task.donors if own is None else with_own(per_imp(task.donors, task.imps), own)
-        return Learned(models, self._offer(donors, **self._pool_and_score(models)))
+        offers, design = self._offer(donors, **self._pool_and_score(models)), task.predictors
+        once = with_own(task.donors.selectExpr("*", "0 AS imp"), own)
+        unscored = UnscoredDonors(
+            select_sources(once, Design.of("imp", Number("value", task.target.sql), design)),
+            lambda pool, values: linear_values(design, models[pool - 1][0], values),
+        )
+        return Learned(models, offers, unscored if design.inputs else None)
 
     def _draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
         pools = self.imps[: len(learned.models)]
         wishes = with_terms(recipients, self._pool_and_score(learned.models))
         n_rows = self.task.n_rows * len(pools)
-        drawn = self._copy(wishes, learned.offers, pools, self.NEIGHBOURS, n_rows)
+        drawn = self._copy(wishes, learned.offers, pools, self.NEIGHBOURS, n_rows, learned.unscored)
         return drawn.withColumnRenamed("score", "predicted")
 
     def _pool_and_score(self, models: list[dict[int, LinearModel]]) -> dict[str, str]:

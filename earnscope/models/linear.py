@@ -83,6 +83,14 @@ def linear_sql(design: Design, models: Sequence[LinearModel], choice: str = "0")
     return " + ".join([pick((model.intercept for model in models), choice), *effects])
 
 
+def linear_values(design: Design, model: LinearModel, values: Sequence[np.ndarray]) -> np.ndarray:
+    """What :func:`linear_sql` gives for a batch of the design's sources, to the last bit."""
+    total = np.full(len(values[0]), model.intercept)
+    for part, column in zip(design.inputs, values, strict=True):
+        total += part.effect(model.weights(part.terms), column)
+    return total
+
+
 def predict_each(df: DataFrame, design: Design, models: Mapping[str, LinearModel]) -> DataFrame:
     """Every row once per model, with ``model`` and its ``prediction``."""
     names = f"CAST({literal(list(models))} AS array<string>)"

@@ -69,6 +69,10 @@ class Number:
         """The term times its weight in the row of ``weights`` that ``choice`` picks."""
         return f"{pick((row[0] for row in weights), choice)} * {self.sql}"
 
+    def effect(self, weights: list[float], values: np.ndarray) -> np.ndarray:
+        """A batch of values times the term's weight."""
+        return weights[0] * values
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -124,6 +128,10 @@ class Factor:
         by_code = (weight for row in weights for weight in (0.0, *row))
         return pick(by_code, f"({choice}) * {len(self.terms) + 1} + {self.sql}")
 
+    def effect(self, weights: list[float], values: np.ndarray) -> np.ndarray:
+        """The weights of the indicators that a batch of codes set."""
+        return np.array([0.0, *weights])[values]
+
 
 def product_name(first: str, second: str) -> str:
     """The name of the product of two terms."""

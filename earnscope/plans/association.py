@@ -57,12 +57,12 @@ def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_correlated(spark: SparkSession, data_dir: str, cutoff: float = 0.9) -> DataFrame:
     """Which model terms to drop so that no two have a rank correlation above the cutoff."""
     moments = correlation.rank_moments(usable(training_survey(spark, data_dir)), MODEL_TERMS, KEY)
-    verdicts = {term: (True, None, None, None) for term in MODEL_TERMS.terms}
+    outcomes = {term: (True, None, None, None) for term in MODEL_TERMS.terms}
     for step, pruned in enumerate(correlation.prune_correlated(moments, cutoff), 1):
-        verdicts[pruned.term] = (False, step, pruned.partner, pruned.strength)
+        outcomes[pruned.term] = (False, step, pruned.partner, pruned.strength)
     return local_table(
         spark,
-        [(term, *verdict) for term, verdict in verdicts.items()],
+        [(term, *outcome) for term, outcome in outcomes.items()],
         "term string, kept boolean, drop_step int, partner string, strength double",
     )
 

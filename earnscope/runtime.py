@@ -4,7 +4,7 @@ import math
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -94,6 +94,18 @@ def spread(df: DataFrame, n_rows: int, *keys: str, min_rows: int = MIN_ROWS_PER_
     return df.repartition(task_count(n_rows, min_rows), *keys).sortWithinPartitions(*keys)
 
 
+@contextmanager
+def side_jobs(
+    spark: SparkSession, at_once: int = MAX_PARALLEL_JOBS
+) -> Iterator[Callable[..., Future]]:
+    """A function that starts a call in another thread. The block waits for those under way."""
+    with ThreadPoolExecutor(at_once) as pool:
+        try:
+            yield lambda call, *args: pool.submit(inheritable_thread_target(spark)(call), *args)
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(
     spark: SparkSession,
     function: Callable[[Item], Result],
@@ -101,12 +113,9 @@ def in_parallel(
     at_once: int = MAX_PARALLEL_JOBS,
 ) -> list[Result]:
     """Apply ``function`` to every item, letting the Spark jobs it starts overlap."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    with side_jobs(spark, at_once) as start:
+        futures = [start(function, item) for item in items]
+        return [future.result() for future in futures]
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -304,3 +304,18 @@ def test_hidden_answers_are_measured_and_change_no_fill(spark, tmp_path):
             person["age"] += 100
     again = by_id(imputing.imputation_accuracy(spark, write_tables(tmp_path, survey_train=people)))
     assert again.filled.equals(found.filled) and not again.actual.equals(found.actual)
+
+
+def test_donors_scored_in_python_give_the_draws_of_those_scored_in_sql(spark):
+    rows = spark.range(3_000).selectExpr(
+        "id", "id % 17 / 7 AS x", "string(id % 3) AS kind", "x + id % 3 + id % 11 AS y"
+    )
+    predictors = Design.of("x", Factor.of("kind", "12"))
+    task = Task(Number("y"), predictors, rows.where("id < 1000"), "id", 3, 3_000, seed=1)
+    own, recipients = (per_imp(rows.where(f"id div 1000 = {part}"), 3) for part in (1, 2))
+    learned = MeanMatching(task).learn(own.withColumn("x", F.expr("x * imp")))
+    in_python, in_sql = (
+        sorted(MeanMatching(task).draw_from(one, recipients).collect())
+        for one in (learned, learned._replace(unscored=None))
+    )
+    assert learned.unscored and in_python == in_sql
