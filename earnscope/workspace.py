@@ -1,6 +1,7 @@
 """The folder that all executors share, for checkpoints and for tables that jobs write."""
 
 import atexit
+import functools
 import io
 import shutil
 import tempfile
@@ -8,7 +9,9 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable
 from contextlib import closing
+from contextvars import ContextVar
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +25,7 @@ _setup_lock = threading.RLock()
 _supplied_contexts = weakref.WeakSet()
 # The folders that this process has filled for intermediate tables; `release` removes no others.
 _own_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_operator_tables: ContextVar[list[DataFrame]] = ContextVar("operator_tables")
 
 
 def child(folder: str, *names: str) -> str:
@@ -69,8 +73,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` into the shared folder and cut its lineage."""
     shared_dir(df.sparkSession)
     stored = df.checkpoint()
-    _own_folders[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return stored
+    return _owned(stored, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
@@ -80,9 +83,7 @@ def scratch_table(df: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(df.sparkSession, "scratch")
     df.write.parquet(folder, compression="zstd")
-    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
-    _own_folders[stored] = folder
-    return stored
+    return _owned(df.sparkSession.read.schema(df.schema).parquet(folder), folder)
 
 
 def release(*tables: DataFrame) -> None:
@@ -96,6 +97,23 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(path, True)
 
 
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator return a scratch table, and release what else it stored, also on failure."""
+
+    @functools.wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        result, tables = None, []
+        scope = _operator_tables.set(tables)
+        try:
+            result = scratch_table(operator(*args, **kwargs))
+        finally:
+            _operator_tables.reset(scope)
+            release(*(table for table in tables if table is not result))
+        return _owned(result, _own_folders[result])
+
+    return run
+
+
 def free_finished_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished writes now, not at its half-hourly sweep."""
     spark._jvm.System.gc()
@@ -129,6 +147,12 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def _owned(table: DataFrame, folder: str) -> DataFrame:
+    _own_folders[table] = folder
+    _operator_tables.get([]).append(table)
+    return table
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -5,13 +5,17 @@ from pathlib import Path
 import pytest
 
 from earnscope.runtime import MAX_ROWS_PER_TASK, cached, in_parallel, task_count, use_all_cores
-from earnscope.workspace import checkpoint, release, scratch_table, shared_dir
+from earnscope.workspace import checkpoint, keeps_only_result, release, scratch_table, shared_dir
 
 
 def is_cached(df):
     return df.storageLevel.useMemory
 
 
+def shared_files(spark):
+    return set(Path(shared_dir(spark)).rglob("part-*"))
+
+
 def test_a_shared_cache_lasts_until_its_last_user_is_done(spark):
     first, second = cached(spark.range(77)), cached(spark.range(77))
     first.__enter__()
@@ -47,11 +51,20 @@ def test_side_by_side_jobs_keep_their_order_and_their_errors(spark):
 
 @pytest.mark.parametrize("store", [checkpoint, scratch_table])
 def test_releasing_deletes_intermediate_tables_and_nothing_else(spark, output, store):
-    def files():
-        return set(Path(shared_dir(spark)).rglob("part-*"))
-
-    before, result = files(), output.write("result", spark.range(5))
+    before, result = shared_files(spark), output.write("result", spark.range(5))
     stored = store(result)
-    assert stored.count() == 5 and files() > before
+    assert stored.count() == 5 and shared_files(spark) > before
     release(stored, result)
-    assert files() == before and result.count() == 5
+    assert shared_files(spark) == before and result.count() == 5
+
+
+def test_nested_operators_leave_only_the_outermost_result(spark):
+    @keeps_only_result
+    def shifted(df, times):
+        stored = checkpoint(df if times == 1 else shifted(df, times - 1))
+        return stored.selectExpr("id + 1 AS id")
+
+    before, result = shared_files(spark), shifted(spark.range(1), 3)
+    assert result.collect() == [(3,)]
+    release(result)
+    assert shared_files(spark) == before
