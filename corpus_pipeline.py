@@ -2,8 +2,13 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
 the last return documents, with their columns unchanged.
+
+Null and empty texts go in the first stage; any stage treats them, long texts, null or repeated ids
+and repeated rows as its operator documents. Extra columns pass through, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from earnscope.llm.language import drop_unidentified, fit_language_model
 from earnscope.llm.mixing import apply_mix, plan_mix, prose_share, repeating_weights
 from earnscope.llm.simhash import drop_near_duplicates
 from earnscope.llm.token_store import write_token_store
+from earnscope.runtime import build_session
 from earnscope.sources.output import Output
 from earnscope.sources.tables import read_table
 from earnscope.workspace import free_finished_shuffles, new_run_dir
@@ -55,11 +61,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn, each to the stored result of the one before."""
-    output = Output.fresh(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages in turn, each to the stored result of the one before.
+
+    The results go into ``folder``, or into a new one. Stages that an earlier run finished there are
+    not run again, so use a new folder for new data.
+    """
+    output = Output(spark, folder) if folder else Output.fresh(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = output.write(name, stage(spark, docs, sf_dir))
-        free_finished_shuffles(spark)
+        if not output.has(name):
+            output.write(name, stage(spark, docs, sf_dir))
+            free_finished_shuffles(spark)
+        docs = output.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and say what it stored."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", help="folder for the stages' results; resumes from them")
+    args = parser.parse_args()
+    stored = run(build_session(), args.data_dir, args.output).groupBy("store")
+    totals = stored.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
+    totals.show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
