@@ -10,13 +10,14 @@ from earnscope.llm.passages import PassageFinder, Resemblance
 from earnscope.llm.prefix_sums import with_prefix_sums
 from earnscope.llm.rows import ROW_OVERHEAD, id_of, map_rows, row_tag, unused_name, utf8
 from earnscope.runtime import local_table
-from earnscope.workspace import release, scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table
 
 BLOCK_BYTES = 16 * 2**20
 
 _LEAK = "doc_id bigint, tag binary, item_id bigint, first_word int, n_words int, similarity double"
 
 
+@keeps_only_result
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -40,7 +41,6 @@ def find_leaks(
     blocked = with_prefix_sums(items.distinct(), ["item_id", "text"], {"before": size}).withColumn(
         "block", F.expr(f"before div {block_bytes}")
     )
-    release(items)
     leaks = [local_table(docs.sparkSession, [], _LEAK)]
     for (block,) in sorted(blocked.select("block").distinct().collect()):
         rows = blocked.where(F.col("block") == block).select("item_id", "text").collect()

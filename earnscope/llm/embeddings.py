@@ -23,7 +23,7 @@ from earnscope.llm.components import Forest, connected_components
 from earnscope.llm.hnsw import SmallWorld
 from earnscope.llm.rows import id_of, named
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import checkpoint, scratch_table, ship_package
+from earnscope.workspace import checkpoint, release, scratch_table, ship_package
 
 MIN_SHARDS = 4
 AUDIT_ID_STEP = 100
@@ -97,10 +97,10 @@ def near_duplicate_vectors(
     found = checkpoint(_search_all_shards(distinct, search))
 
     degrees = found.select(F.inline("degrees")).groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select(F.inline("forest"))).toDF("id", "root")
+    components = connected_components(found.select(F.inline("forest")))
     outcomes = (
         distinct.join(degrees, "id", "left")
-        .join(components, "id", "left")
+        .join(components.toDF("id", "root"), "id", "left")
         .selectExpr("digest", "copies - 1 + coalesce(links, 0) links", "coalesce(root, id) root")
     )
     component = F.coalesce("root", "vec_id")
@@ -110,7 +110,9 @@ def near_duplicate_vectors(
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    return NearDuplicates(groups, found.select(F.inline("audits")))
+    result = NearDuplicates(scratch_table(groups), scratch_table(found.select(F.inline("audits"))))
+    release(rows, distinct, found, components)
+    return result
 
 
 def _search_all_shards(distinct: DataFrame, search: Search) -> DataFrame:
@@ -201,7 +203,7 @@ def _audited_beam(source: _Shard, target: _Shard, search: Search) -> tuple[int,
     aside = _normalised(noise - np.vecdot(noise, centres)[:, None] * centres)
     probes = _normalised(centres + 0.99 * math.tan(math.acos(search.min_cosine)) * aside)
     audits = [
-        (queries, (queries @ target.vectors.T >= search.min_cosine).sum(axis=1))
+        (queries, _true_link_counts(queries, target.vectors, search.min_cosine))
         for queries in (source.vectors[source.ids % AUDIT_ID_STEP == 0], probes)
     ]
 
@@ -220,6 +222,11 @@ def _audited_beam(source: _Shard, target: _Shard, search: Search) -> tuple[int,
         beam *= 2
 
 
+def _true_link_counts(queries: np.ndarray, vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    blocks = np.array_split(queries, len(queries) // AUDIT_PROBES + 1)
+    return np.concatenate([(block @ vectors.T >= min_cosine).sum(axis=1) for block in blocks])
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

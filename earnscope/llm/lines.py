@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earnscope.llm.rows import id_of, named, row_tag
 from earnscope.llm.skew import spread_join
 from earnscope.llm.spans import covered, gaps, with_spans
-from earnscope.workspace import scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table
 
 WINDOW_LINES = 3
 # The white space that is ignored at both ends of a line.
@@ -30,27 +30,7 @@ def remove_repeated_lines(
     if window_lines < 1:
         raise ValueError("A window needs a line.")
     tagged = docs.select(id_of(key), row_tag(key, text).alias("tag"), named(text).alias("text"))
-    lines = F.split("text", "\n")
-
-    numbered = F.transform(
-        lines, lambda line, i: F.struct(F.btrim(line, F.lit(_PADDING)).alias("line"), i.alias("at"))
-    )
-    filled = tagged.withColumn("filled", F.filter(numbered, lambda entry: entry.line != ""))
-    windows = scratch_table(
-        filled.select("doc_id", "tag", F.inline(_windows(F.col("filled"), window_lines)))
-    )
-
-    place = F.struct("doc_id", "tag", "start")
-    repeated = (
-        windows.groupBy("high", "low")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    later = spread_join(windows, repeated, ["high", "low"], ["tag", "start"], "inner").where(
-        place != F.col("first")
-    )
-
-    split = with_spans(tagged, later.select("tag", "start", "end")).withColumn("lines", lines)
+    split = with_spans(tagged, _later_windows(tagged, window_lines)).withColumn("lines", _lines())
     kept = F.transform(
         gaps(F.col("spans"), F.size("lines")),
         lambda gap: F.slice("lines", gap.start + 1, gap.end - gap.start),
@@ -64,6 +44,31 @@ def remove_repeated_lines(
     )
 
 
+def _lines() -> Column:
+    return F.split("text", "\n")
+
+
+@keeps_only_result
+def _later_windows(tagged: DataFrame, width: int) -> DataFrame:
+    """The ``tag`` and the lines of every window but the first of its kind."""
+
+    def numbered(line: Column, number: Column) -> Column:
+        return F.struct(F.btrim(line, F.lit(_PADDING)).alias("line"), number.alias("at"))
+
+    not_blank = F.filter(F.transform(_lines(), numbered), lambda entry: entry.line != "")
+    filled = tagged.withColumn("lines", not_blank)
+    windows = scratch_table(filled.select("doc_id", "tag", F.inline(_windows(filled.lines, width))))
+
+    place = F.struct("doc_id", "tag", "start")
+    repeated = (
+        windows.groupBy("high", "low")
+        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
+    )
+    occurrences = spread_join(windows, repeated, ["high", "low"], ["tag", "start"], "inner")
+    return occurrences.where(place != F.col("first")).select("tag", "start", "end")
+
+
 def _windows(lines: Column, width: int) -> Column:
     """Both halves of each window's hash, and the line numbers that it spans."""
     count = F.greatest(F.size(lines) - (width - 1), F.lit(0))

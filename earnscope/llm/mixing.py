@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earnscope.llm.prefix_sums import with_prefix_sums
 from earnscope.llm.rows import id_of, named, row_tag, unused_name
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import release, scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table
 
 MAX_EPOCHS = 3
 SEED = 1
@@ -46,6 +46,7 @@ def prose_share(text: Column) -> Column:
     return 1 - F.try_divide(others, F.length(text))
 
 
+@keeps_only_result
 def plan_mix(
     docs: DataFrame,
     weigh: Weigh,
@@ -91,7 +92,6 @@ def plan_mix(
     keyed = measured.withColumn("draw", -F.log(uniform) / usable_quality)
     order = [_by_name(), F.col("draw").asc_nulls_last(), "tag"]
     queued = with_prefix_sums(keyed, order, {"before": F.col("size")})
-    release(measured)
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - epochs * F.col("source_size")
@@ -145,7 +145,6 @@ def _source_targets(
     sources = with_prefix_sums(sizes, [_by_name()], amounts).withColumns(
         {"weight": F.greatest(weight, F.lit(0.0)), "most": F.col("source_size") * max_epochs}
     )
-    release(sizes)
 
     # What a unit of weight gets. It rises whenever more sources turn out to be full.
     level = 0.0

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from earnscope.llm.prefix_sums import with_prefix_sums
 from earnscope.llm.rows import id_of, row_tag, unused_name, utf8
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import release, scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table
 
 # What a record takes besides its text: an id and a length.
 RECORD_OVERHEAD = 16
 
 
+@keeps_only_result
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -51,7 +52,6 @@ def assign_shards(
     led = scratch_table(spread_join(measured, leaders, ["group"], ["tag"]))
     order = ["leader", "group", "doc_id", "tag"]
     laid_out = with_prefix_sums(led, order, {"start": F.col("size"), "position": F.lit(1)})
-    release(measured, led)
 
     # Middles are doubled to stay whole numbers.
     whole_groups = (

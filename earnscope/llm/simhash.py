@@ -12,7 +12,7 @@ from earnscope.llm.components import connected_components
 from earnscope.llm.gray_index import BLOCK_SIZE, link_close_fingerprints
 from earnscope.llm.rows import id_of, map_rows, named, unused_name, utf8
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -37,6 +37,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+@keeps_only_result
 def near_duplicate_groups(
     docs: DataFrame,
     key: str = "doc_id",

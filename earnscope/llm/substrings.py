@@ -21,7 +21,12 @@ from earnscope.llm.skew import spread_join
 from earnscope.llm.spans import covered, gaps, merge_spans, with_spans
 from earnscope.llm.suffix_index import MIN_LENGTH, WINDOWS, SuffixIndex
 from earnscope.llm.suffixes import anchors, repeated_offsets
-from earnscope.workspace import free_finished_shuffles, new_run_dir, release, scratch_table
+from earnscope.workspace import (
+    free_finished_shuffles,
+    keeps_only_result,
+    new_run_dir,
+    scratch_table,
+)
 
 BATCHES = 4
 # Pieces that are compared at once; a larger group is split first.
@@ -64,13 +69,7 @@ def cut_repeats(
     null or repeat; a repeated row is a second occurrence of its text. No rows give no rows.
     """
     tagged = docs.select(id_of(key), row_tag(key, text).alias("tag"), utf8(text).alias("bytes"))
-    matched = tagged.join(merge_spans(index.matches()), "tag").select("tag", "bytes", "spans")
-    pieces = scratch_table(
-        map_rows(matched, partial(_pieces, index.min_length, index.depth), _PIECE)
-    )
-    free_finished_shuffles(docs.sparkSession)
-    spans = scratch_table(_repeated_spans(pieces, index.min_length, index.depth, pieces_at_once))
-    release(pieces)
+    spans = _repeated_spans(tagged, index, pieces_at_once)
     free_finished_shuffles(docs.sparkSession)
 
     remaining = F.transform(
@@ -115,13 +114,19 @@ def _pieces(length: int, depth: int, rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield tag, anchor, near, far, content if seen[far, content] < 3 else None
 
 
-def _repeated_spans(pieces: DataFrame, length: int, depth: int, pieces_at_once: int) -> DataFrame:
-    """The byte ranges that the pieces' repeated windows cover.
+@keeps_only_result
+def _repeated_spans(tagged: DataFrame, index: SuffixIndex, pieces_at_once: int) -> DataFrame:
+    """The byte ranges that repeated windows cover.
 
     Pieces are grouped by their core, the bytes that all their windows contain; at first that is
     the indexed suffix. A crowded group's pieces are cut into narrower bands of offsets, whose
     cores are longer, until it falls apart or its core is one whole, and thus repeated, window.
     """
+    length, depth = index.min_length, index.depth
+    matched = tagged.join(merge_spans(index.matches()), "tag").select("tag", "bytes", "spans")
+    pieces = scratch_table(map_rows(matched, partial(_pieces, length, depth), _PIECE))
+    free_finished_shuffles(tagged.sparkSession)
+
     repeated, to_compare = [pieces.where("content is null")], []
     remaining, band = pieces.where("content is not null"), length - depth + 1
     while True:

@@ -88,7 +88,7 @@ class SuffixIndex:
             *(F.when(is_single, F.first(name)).alias(name) for name in ("tag", "start", "end"))
         )
         levels = [*self.levels, self._write_level(entries, occurrences.count())]
-        self._output.write(child("matches", str(self.batches)), self._scan(occurrences, levels))
+        self._record_matches(occurrences, levels)
         release(occurrences)
 
         superseded = []
@@ -122,8 +122,8 @@ class SuffixIndex:
 
         return map_rows(texts, suffixes, _ENTRY)
 
-    def _scan(self, occurrences: DataFrame, levels: list[Level]) -> DataFrame:
-        """The windows, new and old, whose suffix the newest level makes a repeated one."""
+    def _record_matches(self, occurrences: DataFrame, levels: list[Level]) -> None:
+        """Store the windows, new and old, whose suffix the newest level makes a repeated one."""
         *older, new = map(self._table, levels)
         known = [level.join(new.hint("merge"), "suffix", "left_semi") for level in older]
         shared = scratch_table(reduce(DataFrame.union, known, new.where(F.col("tag").isNull())))
@@ -136,7 +136,9 @@ class SuffixIndex:
             ["tag", "start"],
             "left_semi",
         )
-        return new_windows.drop("suffix").unionByName(shared.dropna().drop("suffix"))
+        windows = new_windows.drop("suffix").unionByName(shared.dropna().drop("suffix"))
+        self._output.write(child("matches", str(self.batches)), windows)
+        release(shared)
 
     def _merge(self, older: Level, newer: Level) -> Level:
         left, right = self._table(older).alias("left"), self._table(newer).alias("right")

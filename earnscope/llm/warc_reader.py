@@ -24,7 +24,7 @@ from earnscope.llm.warc_records import (
     sha1_digest,
     successor,
 )
-from earnscope.workspace import release, scratch_table
+from earnscope.workspace import keeps_only_result, release, scratch_table
 
 RANGE_BYTES = 16 * 2**20
 
@@ -83,18 +83,18 @@ def _exits(range_bytes: int, ranges: Iterator[tuple]) -> Iterator[tuple]:
             yield path, offset, target
 
 
+@keeps_only_result
 def _reachable(origins: DataFrame, exits: DataFrame, most_ranges: int) -> DataFrame:
     """The origins and the offsets that their chains reach: at most one in each range."""
     place = ["file", "offset"]
     landings = origins.union(exits.select("file", "target")).distinct()
-    reached, hops = scratch_table(origins), exits.join(landings, place, "left_semi")
+    reached, hops = origins, exits.join(landings, place, "left_semi")
     for _ in range(max(0, most_ranges - 1).bit_length()):
         stored = scratch_table(hops)
         further = reached.join(stored, place).select("file", "target")
-        reached, previous = scratch_table(reached.union(further)), reached
+        reached = scratch_table(reached.union(further))
         onward = stored.toDF("file", "target", "onward")
         hops = stored.join(onward, ["file", "target"]).selectExpr(*place, "onward as target")
-        release(previous)
     return reached
 
 

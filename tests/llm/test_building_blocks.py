@@ -1,12 +1,14 @@
-"""Prefix sums, salted joins and connected components agree with their plain versions."""
+"""Prefix sums, salted joins, connected components and the writing of files."""
 
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from earnscope.llm.components import connected_components
+from earnscope.llm.files import create_file, read_at
 from earnscope.llm.prefix_sums import with_prefix_sums
 from earnscope.llm.skew import spread_join
 from earnscope.runtime import local_table
@@ -36,3 +38,14 @@ def test_components_are_found_across_tasks(spark, many_tasks):
     found = connected_components(local_table(spark, links, "a long, b long").repartition(5), 120)
     expected = components([1_000, *nodes], links)
     assert sorted(found.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
+
+
+def test_an_attempt_that_dies_leaves_no_visible_file(tmp_path):
+    path = str(tmp_path / "shard.bin")
+    with pytest.raises(RuntimeError), create_file(path) as file:
+        file.write(b"half")
+        raise RuntimeError("made-up failure")
+    assert not list(tmp_path.glob("[!.]*"))
+    with create_file(path) as file:
+        file.write(b"whole")
+    assert read_at(path, 1, 3) == b"hol" and len(list(tmp_path.glob("[!.]*"))) == 1

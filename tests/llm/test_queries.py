@@ -1,24 +1,40 @@
 """The ready-made queries and the pipeline, on the sample corpus and on empty tables."""
 
-import inspect
 import re
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from earnscope.llm import queries
 from earnscope.llm.token_store import TokenStore
-from earnscope.sources.tables import read_table, table_path
+from earnscope.sources.tables import table_path
 from tests.llm.corpora import odd_rows, table
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-]
+TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+LEADING_COLUMNS = {
+    queries.simhash_groups: "doc_id long, fingerprint string, component_id long",
+    queries.document_languages: "doc_id long, held_out boolean, lang_pred string, score double",
+    queries.repeated_substrings: (
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    ),
+    queries.deduplicated_lines: "doc_id long, text string, n_lines long, n_removed long",
+    queries.benchmark_contamination: "doc_id long, contaminated boolean, item_ids array<long>",
+    queries.balanced_shards: (
+        "doc_id long, size long, text_crc32 long, law string, shard int, slot long, grown_shard int"
+    ),
+    queries.embedding_groups: "vec_id long, n_links long, component_id long, kept boolean",
+    queries.stored_tokens: TOKENS,
+    queries.source_mix: "doc_id long, size long, source_size long, target double, taken long",
+    queries.archived_pages: (
+        "page_id long, payload_bytes long, payload_digest string, record_type string,"
+        " refers_to long"
+    ),
+    corpus_pipeline.run: TOKENS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +58,11 @@ def empty_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("query", LEADING_COLUMNS)
+def test_empty_tables_give_the_columns_and_no_rows(spark, empty_dir, query):
+    result, expected = query(spark, empty_dir), StructType.fromDDL(LEADING_COLUMNS[query])
+    assert result.schema[: len(expected)].simpleString() == expected.simpleString()
+    assert result.collect() == []
 
 
 def test_equal_texts_share_a_fingerprint_and_a_group(spark, sample_dir, documents):
@@ -67,11 +85,10 @@ def test_exactly_the_leaking_documents_are_flagged(spark, sample_dir, leaking):
     assert leaking and {row.doc_id for row in flagged.collect()} == leaking
 
 
-def test_every_stage_takes_effect(spark, sample_dir, output, documents, leaking):
-    docs, results = read_table(spark, sample_dir, "documents"), []
-    for name, stage in corpus_pipeline.STAGES:
-        docs = output.write(name, stage(spark, docs, sample_dir))
-        results.append(docs.collect())
+def test_every_stage_takes_effect_and_runs_once(spark, sample_dir, output, documents, leaking):
+    corpus_pipeline.run(spark, sample_dir, output.folder)
+    results = [output.read(name).collect() for name, _ in corpus_pipeline.STAGES]
+    assert corpus_pipeline.run(spark, sample_dir, output.folder).collect() == results[-1]
     assert all(row.asDict() == documents[row.doc_id] for rows in results[:-1] for row in rows)
 
     identified, distinct, clean, mixed, stored = (Counter(r.doc_id for r in one) for one in results)
