@@ -7,7 +7,8 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+LONGEST_CACHED_WORD = 64
 AUDIT_EVERY = 256
 
 # A run of Latin-1 letters, and the marks that commonly close it.
@@ -25,12 +26,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest_id = max(self._tokenizer.get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
-        self._words, self._encoded = _WordIds(self._tokenizer, self.dtype), 0
+        tokenizer, self.dtype = _load(definition)
+        self._words, self._encoded = _WordIds(tokenizer, self.dtype), 0
         self.by_words = self._words.of_text(_PROBE) == self._words.of_whole(_PROBE)
 
     def encode(self, text: bytes) -> bytes:
@@ -45,9 +42,12 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The process's encoder for a ``tokenizer.json``, whose remembered words outlast a task."""
-    return Encoder(definition)
+def _load(definition: str) -> tuple[Tokenizer, np.dtype]:
+    """The tokenizer of a ``tokenizer.json``, parsed once per process, and the type of its ids."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 2**16 else "<u4")
 
 
 class _WordIds(dict[bytes, bytes]):
@@ -78,7 +78,8 @@ class _WordIds(dict[bytes, bytes]):
             # Frequent words turn up early, so the latest are the ones to forget.
             for _ in range(CACHED_WORDS // 4):
                 self.popitem()
-        self[word] = ids
+        if len(word) <= LONGEST_CACHED_WORD:
+            self[word] = ids
         return ids
 
     def _as_the_model_sees(self, letter: str) -> str:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from earnscope.llm.encoding import encoder_for
+from earnscope.llm.encoding import Encoder
 from earnscope.llm.files import create_file, open_file, read_at
 from earnscope.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from earnscope.llm.rows import BATCH_BYTES, id_of, in_chunks, map_rows, utf8
@@ -133,17 +133,17 @@ def write_token_store(
 
     A null or empty text is just the end id, and no text is truncated. A null id is a key like any
     other and sorts first. Rows that share an id are numbered by ``copy`` in the order of their
-    texts. No rows give an empty store.
+    texts. Other columns are ignored. No rows give an empty store.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    dtype = encoder_for(definition.value).dtype
+    dtype = Encoder(definition.value).dtype
     ending = np.array([end_id], dtype).tobytes()
 
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
         if (first := next(rows, None)) is None:
             return
-        encoder, shard, offset = encoder_for(definition.value), TaskContext.get().partitionId(), 0
+        encoder, shard, offset = Encoder(definition.value), TaskContext.get().partitionId(), 0
         with create_file(_shard_path(folder, shard)) as file:
             for doc_id, copies in groupby(chain([first], rows), itemgetter(0)):
                 for copy, (_, content) in enumerate(copies):
