@@ -22,10 +22,10 @@ def remove_repeated_lines(
     stays, by id and then by line, and all lines covered by a later one go, in the same document as
     well. ``spans`` holds the merged runs of removed line numbers, from 0, the end excluded.
 
-    Lines end at line feeds and are compared without the white space around them. Windows skip
-    blank lines, which go only from inside a removed window. A null text stays null, and like an
-    empty one has no lines; long texts count in full. A null id sorts first. Rows equal in id and
-    text are one document, returned once per row. No rows give no rows.
+    Lines end at line feeds and are compared without the white space around them. Windows skip blank
+    lines, which go only from inside a removed window. A null text stays null, and like an empty one
+    has no lines; long texts count in full. A null id sorts first. Rows equal in id and text are one
+    document, returned once per row. Other columns are ignored. No rows give no rows.
     """
     if window_lines < 1:
         raise ValueError("A window needs a line.")

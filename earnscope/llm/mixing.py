@@ -68,9 +68,9 @@ def plan_mix(
     target, and the sample brings it to within half a document of it.
 
     The null source is a source. A null or negative size or weight counts as 0, and null and empty
-    texts have no words. Documents whose quality is not a positive number are sampled last. Keys
-    are hashes of the row and the seed, so reruns agree; null ids need no care, and repeated rows
-    are taken one after the other. No rows give no rows.
+    texts have no words. Documents whose quality is not a positive number are sampled last. Keys are
+    hashes of the row and the seed, so reruns agree; null ids need no care, and repeated rows are
+    taken one after the other. Other columns are ignored. No rows give no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a source needs at least one epoch.")

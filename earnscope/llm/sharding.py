@@ -32,7 +32,7 @@ def assign_shards(
     because balance comes first.
 
     A null text counts as empty, and a null id sorts first. Repeated rows each get a slot. With few
-    rows or one huge text, some shards stay empty. No rows give no rows.
+    rows or one huge text, some shards stay empty. Other columns are ignored. No rows give no rows.
     """
     if n_shards < 1 or overhead < 1:
         raise ValueError("The number of shards and a record's overhead must be positive.")

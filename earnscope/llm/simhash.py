@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have the fingerprint zero and link like any other; long ones count
     in full. Repeated rows are each returned. A row without an id links nothing: it gets the
-    component of an equal fingerprint that has an id, or null. No rows give no rows.
+    component of an equal fingerprint that has an id, or null. Other columns are ignored. No rows
+    give no rows.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("A shingle needs a word, and a distance cannot be negative.")

@@ -66,7 +66,8 @@ def cut_repeats(
     spared, and strings may overlap. Cuts can split a character, so ``kept`` is binary.
 
     A null text counts as empty, and long texts count in full. Ids only label the rows and may be
-    null or repeat; a repeated row is a second occurrence of its text. No rows give no rows.
+    null or repeat; a repeated row is a second occurrence of its text. Other columns are ignored. No
+    rows give no rows.
     """
     tagged = docs.select(id_of(key), row_tag(key, text).alias("tag"), utf8(text).alias("bytes"))
     spans = _repeated_spans(tagged, index, pieces_at_once)

@@ -48,7 +48,8 @@ def write_warc(
 
     A null payload counts as empty, and a long one is stored whole. A null or empty URL becomes
     ``about:blank``, and what a URI cannot hold is percent-encoded. A null id sorts last. Rows equal
-    in all three columns get the same type of record, each. No rows give no page records.
+    in all three columns get the same type of record, each. Other columns are ignored. No rows give
+    no page records.
     """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
