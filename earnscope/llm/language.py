@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnscope.llm.rows import id_of, named, unused_name
-from earnscope.operators.summaries import collect_summaries
+from earnscope.operators.summaries import as_arrays, collect_summaries
 from earnscope.workspace import checkpoint, release, ship_package
 
 UNDETERMINED = "und"
@@ -113,19 +113,10 @@ def fit_language_model(
     number = F.array_position(F.lit(list(languages)), F.col("label")).cast("int") - 1
     share = F.lit([rows_per_language / count for _, count in counts])[number]
     n_rows = sum(min(count, rows_per_language) for _, count in counts)
-    sample = checkpoint(
-        rows.where(F.shiftrightunsigned("draw", 11) / 2**53 < share)
-        .repartition(math.ceil(n_rows / ROWS_PER_TASK), "draw")
-        .sortWithinPartitions("draw", "label", "text")
-        .select(number, "text")
-    )
-
-    def train(columns: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-        numbers, texts = columns
-        yield 0, _train_bits([_letters(text) for text in texts], code[numbers]) * len(texts)
-
-    untrained = np.zeros((2**BUCKET_BITS, code.shape[1]), np.float32)
-    classifiers = collect_summaries(sample, train, large=True).get(0, untrained) / n_rows
+    part = F.pmod("draw", F.lit(math.ceil(n_rows / ROWS_PER_TASK))).alias("part")
+    drawn = rows.where(F.shiftrightunsigned("draw", 11) / 2**53 < share)
+    sample = checkpoint(drawn.select(part, "draw", number.alias("language"), "text"))
+    classifiers = _summed_classifiers(sample, code) / n_rows
 
     def count_right_bits(columns: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         for language, content in zip(*columns):
@@ -133,7 +124,8 @@ def fit_language_model(
             yield int(language), (outputs * code[language] > 0).astype(float)
 
     right = np.ones(code.shape)
-    for language, n_right in collect_summaries(sample, count_right_bits).items():
+    by_language = collect_summaries(sample.select("language", "text"), count_right_bits)
+    for language, n_right in by_language.items():
         right[language] += n_right
     release(sample)
     return LanguageModel(languages, code, classifiers, right / right.mean(axis=1, keepdims=True))
@@ -196,6 +188,26 @@ def _outputs(classifiers: np.ndarray, letters: bytes) -> np.ndarray:
     return values @ classifiers.take(buckets, axis=0)
 
 
+def _summed_classifiers(sample: DataFrame, code: np.ndarray) -> np.ndarray:
+    """The classifiers of each part of the sample times its rows, added up bucket by bucket."""
+    bits = [f"bit_{i}" for i in range(code.shape[1])]
+
+    def train(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(name, "ascending") for name in ("draw", "language", "text")])
+        texts = [_letters(text.as_py()) for text in part["text"]]
+        weights = _train_bits(texts, code[part["language"].to_numpy()]) * len(texts)
+        used = np.flatnonzero(weights.any(axis=1))
+        return pa.table([used, *weights[used].T], names=["bucket", *bits])
+
+    ship_package(sample.sparkSession)
+    schema = ", ".join(["bucket bigint", *(f"{bit} float" for bit in bits)])
+    sums = sample.groupBy("part").applyInArrow(train, schema).groupBy("bucket").sum(*bits)
+    buckets, *columns = as_arrays(sums.toArrow().columns)
+    total = np.zeros((2**BUCKET_BITS, len(bits)), np.float32)
+    total[buckets] = np.column_stack(columns)
+    return total
+
+
 def _train_bits(texts: list[bytes], signs: np.ndarray) -> np.ndarray:
     """One logistic regression per column of ``signs``, by stochastic gradient descent.
 
