@@ -1,14 +1,17 @@
 """Groups near-duplicate embeddings through one small-world graph per shard.
 
-Every vector queries every shard. A task holds two shards and searches in both directions, so a link
-is missed only if both of its ends miss it. Before each search it audits the graph against brute
-force and doubles the beam until the recall passes. Links are verified by their cosine in double
-precision, and leave the task only as counts and as a spanning forest.
+Every vector queries every shard. Each shard is stored once with its graph, in the shared folder, so
+that disk and shuffle do not grow with the number of its partners. A task loads two shards and
+searches in both directions, so a link is missed only if both of its ends miss it. Before each
+search it audits the graph against brute force and doubles the beam until the recall passes. Links
+are verified by their cosine in double precision, and leave the task only as counts and as a
+spanning forest.
 """
 
 import math
 import pickle
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,12 +23,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earnscope.llm.components import Forest, connected_components
+from earnscope.llm.files import create_file, open_file
 from earnscope.llm.hnsw import SmallWorld
 from earnscope.llm.rows import id_of, named
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import checkpoint, release, scratch_table, ship_package
+from earnscope.workspace import (
+    OwnFolder,
+    checkpoint,
+    child,
+    release,
+    scratch_table,
+    shared_dir,
+    ship_package,
+)
 
 MIN_SHARDS = 4
+# With more pairs of shards than this, each task searches several, one after the other.
+MAX_TASKS = 100_000
 AUDIT_ID_STEP = 100
 AUDIT_PROBES = 200
 
@@ -95,7 +109,7 @@ def near_duplicate_vectors(
         .groupBy("digest", "values")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    found = checkpoint(_search_all_shards(distinct, search))
+    found = _search_all_shards(distinct, search)
 
     degrees = found.select(F.inline("degrees")).groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.inline("forest")))
@@ -117,42 +131,75 @@ def near_duplicate_vectors(
 
 
 def _search_all_shards(distinct: DataFrame, search: Search) -> DataFrame:
-    """One row of findings per pair of shards. Shards are random, so clusters spread evenly."""
+    """A checkpoint with one row of findings per pair of shards."""
+    spark = distinct.sparkSession
+    ship_package(spark)
     n_shards = max(MIN_SHARDS, math.ceil(distinct.count() / search.shard_rows))
-    found_schema = to_arrow_schema(StructType.fromDDL(_FOUND))
+    graphs = OwnFolder(spark, shared_dir(spark), "graphs")
+    with ExitStack() as cleanup:
+        cleanup.callback(graphs.delete)
+        shards = scratch_table(_store_shards(distinct, n_shards, graphs.path))
+        cleanup.callback(release, shards)
+        return checkpoint(_search_pairs(shards, n_shards, graphs.path, search))
 
-    def link(pair: pa.Table) -> pa.Table:
-        # The partner may have no vector of this length.
-        if pair["partner"][0] not in pair["shard"]:
-            return found_schema.empty_table()
-        shards = [pickle.loads(cell.as_buffer()) for cell in pair.sort_by("shard")["content"]]
-        return pa.Table.from_pylist([_link_shards(shards[0], shards[-1], search)], found_schema)
-
-    ship_package(distinct.sparkSession)
-    shard = F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")
-    low, high = F.least("shard", "partner"), F.greatest("shard", "partner").cast("bigint")
+
+def _store_shards(distinct: DataFrame, n_shards: int, folder: str) -> DataFrame:
+    """Write a file per ``shard`` and ``dimensions``. Shards are random, so clusters spread."""
+
+    def store(rows: pa.Table) -> pa.Table:
+        shard = _build_shard(rows)
+        with create_file(_shard_path(folder, shard.number, shard.vectors.shape[1])) as file:
+            file.write(pickle.dumps(shard))
+        return rows.select(["shard", "dimensions"])[:1]
+
+    number = F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int")
     return (
-        distinct.withColumns({"dimensions": F.size("values"), "shard": shard})
+        distinct.withColumns({"dimensions": F.size("values"), "shard": number})
         .repartitionById(n_shards, "shard")
         .groupBy("shard", "dimensions")
-        .applyInArrow(_build_shard, "shard int, dimensions int, content binary")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        .withColumn("pair", (high * (high + 1) / 2 + low).cast("int"))
-        .repartitionById(math.comb(n_shards + 1, 2), "pair")
-        .groupBy("pair", "dimensions")
+        .applyInArrow(store, "shard int, dimensions int")
+    )
+
+
+def _search_pairs(shards: DataFrame, n_shards: int, folder: str, search: Search) -> DataFrame:
+    """Search each stored shard with itself and all lower ones; only their numbers are shuffled."""
+    found_schema = to_arrow_schema(StructType.fromDDL(_FOUND))
+
+    def load(number: int, dimensions: int) -> _Shard:
+        with open_file(_shard_path(folder, number, dimensions)) as file:
+            return pickle.load(file)
+
+    def link(rows: pa.Table) -> pa.Table:
+        low, high, dimensions = (rows[name][0].as_py() for name in pair_columns)
+        left = load(low, dimensions)
+        right = left if low == high else load(high, dimensions)
+        return pa.Table.from_pylist([_link_shards(left, right, search)], found_schema)
+
+    pair_columns = "partner", "shard", "dimensions"
+    tasks = min(math.comb(n_shards + 1, 2), MAX_TASKS)
+    return (
+        shards.withColumn("partner", F.explode(F.sequence(F.lit(0), "shard")))
+        # The partner may have no vector of this length.
+        .join(shards.toDF("partner", "dimensions"), ["partner", "dimensions"], "left_semi")
+        .withColumn("task", F.expr(f"int((shard * (shard + 1L) div 2 + partner) % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *pair_columns)
         .applyInArrow(link, _FOUND)
     )
 
 
-def _build_shard(rows: pa.Table) -> pa.Table:
+def _shard_path(folder: str, number: int, dimensions: int) -> str:
+    return child(folder, f"{number:07d}-{dimensions}.graph")
+
+
+def _build_shard(rows: pa.Table) -> _Shard:
     rows = rows.flatten().sort_by("digest.low")
     number, dimensions = rows["shard"][0].as_py(), rows["dimensions"][0].as_py()
     values = rows["values"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
     # Scaling first keeps the squares of huge and tiny components finite.
     vectors = _normalised(values / np.abs(values).max(axis=1, keepdims=True))
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    content = pickle.dumps(_Shard(number, ids, copies, vectors, SmallWorld(vectors)))
-    return rows.select(["shard", "dimensions"])[:1].append_column("content", [[content]])
+    return _Shard(number, ids, copies, vectors, SmallWorld(vectors))
 
 
 def _link_shards(left: _Shard, right: _Shard, search: Search) -> dict[str, list]:

@@ -1,11 +1,13 @@
 """Groups of embeddings agree with brute force, and audits widen the beam."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from earnscope.llm.embeddings import Search, near_duplicate_vectors
 from earnscope.llm.hnsw import SmallWorld
+from earnscope.workspace import shared_dir
 from tests.llm.corpora import components, table
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -49,6 +51,17 @@ def test_links_and_components_match_brute_force(spark):
     assert max(row.beam for row in audits) > search.first_beam
 
 
+def test_few_tasks_search_every_pair_of_shards_and_leave_no_graph_behind(spark, monkeypatch):
+    monkeypatch.setattr("earnscope.llm.embeddings.MAX_TASKS", 4)
+    originals = np.random.default_rng(3).standard_normal((100, 32))
+    rows = enumerate(np.concatenate([originals, 3 * originals]).tolist())
+    search = Search(first_beam=200, shard_rows=40)
+    result = near_duplicate_vectors(table(spark, rows, SCHEMA), search=search)
+    assert sorted(result.groups.collect()) == [(i, 1, i % 100, i < 100) for i in range(200)]
+    assert sorted(row[:2] for row in result.audits.collect()) == list(np.ndindex(5, 5))
+    assert not list(Path(shared_dir(spark)).glob("graphs_*"))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, -inf]] * 2
