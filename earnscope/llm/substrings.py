@@ -22,10 +22,11 @@ from earnscope.llm.spans import covered, gaps, merge_spans, with_spans
 from earnscope.llm.suffix_index import MIN_LENGTH, WINDOWS, SuffixIndex
 from earnscope.llm.suffixes import anchors, repeated_offsets
 from earnscope.workspace import (
+    OwnFolder,
     free_finished_shuffles,
     keeps_only_result,
-    new_run_dir,
     scratch_table,
+    shared_dir,
 )
 
 BATCHES = 4
@@ -44,12 +45,19 @@ def remove_repeated_substrings(
     min_length: int = MIN_LENGTH,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Index all of ``docs`` in ``batches`` ranges of ids, then :func:`cut_repeats`."""
+    """Index all of ``docs`` in ``batches`` ranges of ids, then :func:`cut_repeats`.
+
+    The index is deleted afterwards; to keep one for later batches, build it yourself.
+    """
     spark = docs.sparkSession
-    index = SuffixIndex(spark, new_run_dir(spark, "suffix-index"), min_length)
-    for batch in _id_ranges(docs, key, batches):
-        index.add(batch, key, text)
-    return cut_repeats(docs, index, key, text)
+    folder = OwnFolder(spark, shared_dir(spark), "suffix_index")
+    try:
+        index = SuffixIndex(spark, folder.path, min_length)
+        for batch in _id_ranges(docs, key, batches):
+            index.add(batch, key, text)
+        return cut_repeats(docs, index, key, text)
+    finally:
+        folder.delete()
 
 
 def cut_repeats(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from earnscope.llm.substrings import cut_repeats, remove_repeated_substrings
 from earnscope.llm.suffix_index import SuffixIndex
 from earnscope.llm.suffixes import anchors, repeated_offsets
+from earnscope.workspace import shared_dir
 from tests.llm.corpora import odd_rows, prose, table
 
 
@@ -59,6 +61,7 @@ def test_repeats_go_from_exactly_400_bytes_on(spark):
     assert outcomes(remove_repeated_substrings(table(spark, rows))) == expected
     removed = {doc_id: count for doc_id, _, count, *_ in expected}
     assert [removed[doc_id] for doc_id in (1197, 1200, 1, 2)] == [0, 400, 0, 401]
+    assert not list(Path(shared_dir(spark)).glob("suffix_index_*"))
 
 
 def test_levels_merge_geometrically_and_a_reopened_index_resumes(spark, tmp_path):
