@@ -119,6 +119,12 @@ def free_finished_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly below ``folder`` that a Spark write has completed."""
     file_system, root = _locate(spark, folder)
