@@ -23,7 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,9 +32,11 @@ from earnscope.llm.files import create_file, open_file, read_at
 from earnscope.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from earnscope.llm.rows import BATCH_BYTES, id_of, in_chunks, map_rows, utf8
 from earnscope.runtime import local_table
-from earnscope.workspace import child, free_finished_shuffles
+from earnscope.workspace import child, exists, free_finished_shuffles, release, scratch_table
 
 KEYS_PER_INDEX = 500_000
+# The rows of a frequent id are cut into several shards by this many of their first bytes.
+CUT_BYTES = 64
 
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("length", "<u4")])
 _HEADER_BYTES = 8
@@ -63,7 +65,7 @@ class TokenStore:
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray:
         """One document's ids, by three small reads; ``KeyError`` if it is not stored."""
-        part = zlib.crc32(_id_text(doc_id)) % len(self.index_keys)
+        part = (zlib.crc32(_id_text(doc_id)) + copy) % len(self.index_keys)
         if n_keys := self.index_keys[part]:
             path, (hashes, prints) = _index_path(self.folder, part), _hashed([(doc_id, copy)])
             pilot = _read(path, PILOT, buckets_of(hashes, n_keys)[0], 1, _HEADER_BYTES)
@@ -80,7 +82,7 @@ class TokenStore:
         ``ids``, as little-endian 32-bit integers. Keys that are not stored give no row.
         """
         wanted = keys.select(_part(len(self.index_keys)), "doc_id", "copy")
-        by_part = wanted.repartitionByRange("part", "doc_id").sortWithinPartitions("part")
+        by_part = wanted.repartitionByRange(*wanted.columns).sortWithinPartitions("part")
         # A task reads a stretch of a shard from front to back.
         stretch = F.expr(f"offset div {BATCH_BYTES}")
         tasks = math.ceil(sum(self.shard_tokens) / BATCH_BYTES) or 1
@@ -129,13 +131,16 @@ def write_token_store(
     """Encode every text and write a store into ``folder``, which must not hold one yet.
 
     ``tokenizer_path`` is a ``tokenizer.json`` on this machine. Each range of ids that Spark sorts
-    becomes a shard, so its shuffle settings decide their size.
+    becomes a shard, so its shuffle settings decide their size. The texts of a frequent id, such
+    as null, are spread over shards and index files like any others.
 
     A null or empty text is just the end id, and no text is truncated. A null id is a key like any
     other and sorts first. Rows that share an id are numbered by ``copy`` in the order of their
     texts. Other columns are ignored. No rows give an empty store.
     """
     spark = docs.sparkSession
+    if exists(spark, child(folder, "keys")):
+        raise FileExistsError(f"{folder} already holds a token store.")
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     dtype = Encoder(definition.value).dtype
     ending = np.array([end_id], dtype).tobytes()
@@ -165,13 +170,17 @@ def write_token_store(
         return pa.table({"part": [part], "keys": [len(hashes)]})
 
     texts = docs.select(id_of(key), utf8(text).alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    map_rows(in_order, write_shard, _RECORD).write.parquet(child(folder, "keys"))
+    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, CUT_BYTES))
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
+    written = scratch_table(map_rows(in_order, write_shard, _RECORD))
     free_finished_shuffles(spark)
+    shards = _shard_summaries(written)
+    _numbered_across(shards, written).write.parquet(child(folder, "keys"))
+    release(written)
 
     records = spark.read.schema(_RECORD).parquet(child(folder, "keys"))
-    tokens = dict(records.groupBy("shard").sum("length").collect())
-    n_parts = math.ceil(records.count() / keys_per_index) or 1
+    tokens = {summary.shard: summary.tokens for summary in shards}
+    n_parts = math.ceil(sum(summary.rows for summary in shards) / keys_per_index) or 1
     parts = records.select("*", _part(n_parts)).groupBy("part")
     keys = dict(parts.applyInArrow(write_index, "part bigint, keys bigint").collect())
     manifest = (
@@ -184,6 +193,32 @@ def write_token_store(
     return TokenStore(folder, *manifest)
 
 
+def _shard_summaries(records: DataFrame) -> list[Row]:
+    """One row per shard, in order, with its sizes and the keys at both of its ends."""
+    summaries = records.groupBy("shard").agg(
+        F.sum("length").alias("tokens"),
+        F.count("*").alias("rows"),
+        F.min_by("doc_id", "offset").alias("first_id"),
+        F.max_by("doc_id", "offset").alias("last_id"),
+        F.max_by("copy", "offset").alias("last_copy"),
+    )
+    return sorted(summaries.collect())
+
+
+def _numbered_across(shards: list[Row], records: DataFrame) -> DataFrame:
+    """Make the copy numbers of an id go on where the shard before left off."""
+    carried, last_id, copies = [], None, 0
+    for summary in shards:
+        earlier = copies if summary.first_id == last_id else 0
+        carried.append((summary.shard, summary.first_id, earlier))
+        last_id = summary.last_id
+        copies = summary.last_copy + 1 + (earlier if last_id == summary.first_id else 0)
+    starts = local_table(records.sparkSession, carried, "shard int, first_id bigint, earlier int")
+    copy = F.expr("copy + if(doc_id <=> first_id, earlier, 0)")
+    joined = records.join(F.broadcast(starts), "shard")
+    return joined.withColumn("copy", copy).select(records.columns)
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return child(folder, "tokens", f"{shard:07d}.bin")
 
@@ -197,8 +232,8 @@ def _entries_at(n_keys: int) -> int:
 
 
 def _part(n_parts: int) -> Column:
-    """The index file of a key: the CRC-32 of its id's digits, which any reader can compute."""
-    return (F.crc32(F.concat_ws("", "doc_id")) % n_parts).alias("part")
+    """A key's index file, from the CRC-32 of its id's digits, which any reader can compute."""
+    return F.pmod(F.crc32(F.concat_ws("", "doc_id")) + F.col("copy"), F.lit(n_parts)).alias("part")
 
 
 def _id_text(doc_id: int | None) -> bytes:

@@ -73,3 +73,17 @@ def test_documents_come_back_from_the_files(spark, tmp_path, many_tasks):
         store.get(8)
     wanted = local_table(spark, [(8, 0), (7, 1), (14, 0)], "doc_id bigint, copy int")
     assert [row.doc_id for row in store.fetch(wanted).collect()] == [14]
+
+
+@pytest.mark.parametrize("frequent", [None, 50])
+def test_a_frequent_id_is_spread_over_shards_and_index_files(spark, tmp_path, many_tasks, frequent):
+    texts = sorted(prose(30, i) for i in range(300))
+    rows = [*((frequent, text) for text in texts), *((i, "ka") for i in range(1, 100, 2))]
+    docs, tokenizer = table(spark, rows), Tokenizer.from_file(tokenizer_path())
+    store = write_token_store(docs, str(tmp_path), tokenizer_path(), 1, keys_per_index=50)
+    assert max(store.index_keys) < 70 and max(store.shard_tokens) < sum(store.shard_tokens) / 3
+    for copy, text in enumerate(texts):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert store.get(frequent, copy).tolist() == [*ids, 1]
+    with pytest.raises(FileExistsError):
+        write_token_store(docs, str(tmp_path), tokenizer_path(), 1)
