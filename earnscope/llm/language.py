@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnscope.llm.rows import id_of, named, unused_name
+from earnscope.llm.rows import named, unused_name
 from earnscope.operators.summaries import as_arrays, collect_summaries
 from earnscope.workspace import checkpoint, release, ship_package
 
@@ -86,23 +86,24 @@ def codewords(n_languages: int) -> np.ndarray:
 
 def fit_language_model(
     labelled: DataFrame,
-    key: str = "doc_id",
     text: str = "text",
     label: str = "lang",
     rows_per_language: int = ROWS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn from about ``rows_per_language`` whole texts of each label, picked by a hash of the id.
+    """Learn from about ``rows_per_language`` distinct whole texts of each label, picked by hash.
 
     Tasks train all bits on equal shares of the sample, and their classifiers are averaged. Rows
-    without a label or without a letter teach nothing, and repeated rows count as often as they
-    occur. Without any rows to learn from, the model calls every text undetermined.
+    without a label or without a letter teach nothing. Copies of a text count once, so that no
+    group of them can swamp the sample, and ids play no part. Without any rows to learn from, the
+    model calls every text undetermined.
     """
     rows = labelled.select(
-        F.xxhash64(id_of(key), F.lit(SEED)).alias("draw"),
+        F.xxhash64(named(text), F.lit(SEED)).alias("draw"),
         named(label).cast("string").alias("label"),
         _readable(text).alias("text"),
     ).dropna()
-    counts = sorted(rows.groupBy("label").count().take(MAX_LANGUAGES + 1))
+    distinct_texts = rows.groupBy("label").agg(F.count_distinct("draw"))
+    counts = sorted(distinct_texts.take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label} has over {MAX_LANGUAGES} distinct values.")
     languages = tuple(language for language, _ in counts)
@@ -115,7 +116,7 @@ def fit_language_model(
     n_rows = sum(min(count, rows_per_language) for _, count in counts)
     part = F.pmod("draw", F.lit(math.ceil(n_rows / ROWS_PER_TASK))).alias("part")
     drawn = rows.where(F.shiftrightunsigned("draw", 11) / 2**53 < share)
-    sample = checkpoint(drawn.select(part, "draw", number.alias("language"), "text"))
+    sample = checkpoint(drawn.select(part, "draw", number.alias("language"), "text").distinct())
     classifiers = _summed_classifiers(sample, code) / n_rows
 
     def count_right_bits(columns: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:

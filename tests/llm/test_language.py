@@ -73,3 +73,11 @@ def test_one_language_or_none_can_be_learned(spark, label, expected):
     docs = table(spark, [(1, "kalo mitu", label)], SCHEMA)
     found = identify_languages(docs, fit_language_model(docs))
     assert found.select("lang_pred", "score").collect() == [expected]
+
+
+def test_neither_missing_ids_nor_masses_of_copies_change_the_model(spark):
+    rows = [(i, prose(40, i, SYLLABLES[one]), one) for i, one in enumerate(["aa", "bb"] * 60)]
+    copied = [(None, *row[1:]) for row in rows + rows[:20] * 100]
+    tables = (table(spark, one, SCHEMA) for one in (rows, copied))
+    plain, swamped = (fit_language_model(one, rows_per_language=20) for one in tables)
+    assert plain.classifiers.any() and np.array_equal(plain.classifiers, swamped.classifiers)
