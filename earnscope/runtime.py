@@ -33,6 +33,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Chained imputation checkpoints after every step; let Spark drop the superseded ones.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Checkpoints are written with this serializer, and a chain reads each many times.
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        "spark.kryoserializer.buffer.max": "1g",
+        # A sweep generates more than the 100 classes that Spark keeps, and the next needs them all.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Spark describes a plan anew after each of its stages, whether or not anybody looks.
+        "spark.sql.ui.explainMode": "simple",
         # Streams remember every message id, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
