@@ -86,6 +86,25 @@ def scratch_table(df: DataFrame) -> DataFrame:
     return _owned(df.sparkSession.read.schema(df.schema).parquet(folder), folder)
 
 
+def bucketed_table(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+    """Like :func:`scratch_table`, but joins and groupings on ``column`` leave its rows in place.
+
+    Each task writes a file per bucket that it has rows for, so it should hold few values of
+    ``column``. Unless told otherwise, there are as many buckets as shuffle partitions.
+    """
+    spark = df.sparkSession
+    wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # Spark learns of buckets only from its catalog, but needs the entry just to open the table.
+    name, folder = f"earnscope_{uuid.uuid4().hex}", new_run_dir(spark, "scratch")
+    file_system, location = _locate(spark, folder)
+    path = file_system.makeQualified(location).toString()
+    df.write.bucketBy(count, column).saveAsTable(name, "parquet", path=path, compression="zstd")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _owned(table, folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of checkpoints and scratch tables that nothing will read again.
 
