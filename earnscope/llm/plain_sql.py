@@ -86,3 +86,34 @@ SELECT page_id, payload_bytes,
     if(is_first, 'response', 'revisit') AS record_type, if(is_first, NULL, first_id) AS refers_to
 FROM payloads
 """
+
+# Every text is cut into a list of all its tokens.
+INFILLED_DOCUMENTS = """
+WITH drawn AS (
+    SELECT doc_id, whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens,
+        len(tokens) AS n,
+        [('0x' || substr(digest, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS draws
+    FROM (
+        SELECT doc_id, coalesce(text, '') AS whole, sha256(concat('1:', doc_id)) AS digest
+        FROM documents
+    )
+), parted AS (
+    SELECT doc_id, whole, n,
+        least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+        coalesce(array_to_string(tokens[1:low], ''), '') AS head,
+        coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(tokens[high + 1:n], ''), '') AS tail,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+            WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parted
+"""
