@@ -2,85 +2,114 @@
 
 import functools
 import re
-import struct
+import string
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 64
+from earnscope.llm.rows import BATCH_BYTES, in_chunks
+from earnscope.llm.word_cache import WordCache
+
+CACHED_WORDS = 800_000
+# Little enough text that the arrays over its words stay in the CPU's cache.
+BYTES_AT_ONCE = 2**19
 AUDIT_EVERY = 256
 
-# A run of Latin-1 letters, and the marks that commonly close it.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
-# Shows whether a vocabulary cares about white space or about a word's neighbours.
-_PROBE = " It's  a\tPlain, café test:\r\n\nGrößen 1234 (naïve)... 語 ok?! ".encode()
+_WHITE_SPACE = re.compile(rb"\s")
+# A run of Latin-1 letters, in UTF-8.
+_PLAIN_WORD = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# Shows whether a vocabulary cares about white space, capitals or a word's neighbours.
+_PROBE = " It's  a\tPlain, café. test:\r\n\nGrößen 1234 (naïve)... 語 ok?! The end.) ".encode()
 
 
 class Encoder:
     """Encodes whole texts without special tokens, into little-endian ids of type ``dtype``.
 
-    A corpus repeats its words, so if the vocabulary encodes each word by itself, their ids are
-    remembered. A probe decides that, and every 256th text is checked against the library's own
-    encoding of the whole. Any other vocabulary is given whole texts.
+    A corpus repeats its words. If the vocabulary encodes each word by itself, whatever its case,
+    their ids are remembered, and only new words go to the library. A probe decides that, and every
+    256th text is checked against the library's own encoding of the whole. Any other vocabulary is
+    given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        tokenizer, self.dtype = _load(definition)
-        self._words, self._encoded = _WordIds(tokenizer, self.dtype), 0
-        self.by_words = self._words.of_text(_PROBE) == self._words.of_whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text; broken bytes count as the replacement character."""
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.dtype = np.dtype("<u2" if len(self._ends_word) <= 2**16 else "<u4")
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        # Plain words skip the library's normaliser and pattern, which cost as much as its model.
+        self._spelling = [self._as_the_model_sees(chr(code)) or " " for code in range(256)]
+        self._model_only = Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = WhitespaceSplit()
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation) - set(special)
+        self._is_mark = bytes(chr(code) in marks for code in range(256))
+        self._cache, self._n_encoded = WordCache(self._encode_words, CACHED_WORDS), 0
+        self.by_words = self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text; broken bytes count as the replacement character."""
         if not self.by_words:
-            return self._words.of_whole(text)
-        ids = self._words.of_text(text)
-        self._encoded += 1
-        if self._encoded % AUDIT_EVERY == 0 and ids != self._words.of_whole(text):
-            raise RuntimeError("This vocabulary passes the probe but does not encode word by word.")
-        return ids
-
-
-@functools.lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Tokenizer, np.dtype]:
-    """The tokenizer of a ``tokenizer.json``, parsed once per process, and the type of its ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, np.dtype("<u2" if max(tokenizer.get_vocab().values()) < 2**16 else "<u4")
-
-
-class _WordIds(dict[bytes, bytes]):
-    """The packed ids of the words met so far."""
-
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
-        self._tokenizer, self._model, self._code = tokenizer, tokenizer.model, dtype.char
-        self._spelling = [self._as_the_model_sees(chr(code)) for code in range(256)]
-
-    def of_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def of_whole(self, text: bytes) -> bytes:
-        texts = [text.decode(errors="replace")]
-        (encoded,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return self._packed(encoded.ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self.of_whole(word)
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            tokens = self._model.tokenize(plain[1].translate(self._spelling))
-            ids = self._packed([token.id for token in tokens])
-        if len(self) >= CACHED_WORDS:
-            # Frequent words turn up early, so the latest are the ones to forget.
-            for _ in range(CACHED_WORDS // 4):
-                self.popitem()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+            return [self._whole(text) for text in texts]
+        encoded = self._word_by_word(texts)
+        for i in range(-self._n_encoded % AUDIT_EVERY, len(texts), AUDIT_EVERY):
+            # The library takes a hundred times a text's size, so huge texts are not audited.
+            if len(texts[i]) < BYTES_AT_ONCE and encoded[i] != self._whole(texts[i]):
+                raise RuntimeError("This vocabulary passes the probe but does not go word by word.")
+        self._n_encoded += len(texts)
+        return encoded
+
+    def encode_rows(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """Pairs of an id and a text as pairs of that id and the text's ids, batch by batch."""
+        for chunk in in_chunks(rows, [1], BATCH_BYTES):
+            keys, texts = zip(*chunk)
+            yield from zip(keys, self.encode(texts))
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        joined = b" ".join([*texts, b""])
+        text_ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64)
+        id_ends, parts, start = np.zeros_like(text_ends), [], 0
+        while start < len(joined):
+            end = _WHITE_SPACE.search(joined, min(start + BYTES_AT_ONCE, len(joined) - 1)).end()
+            text, word_starts, word_ends = _split(joined[start:end], self._is_mark)
+            offsets, ids = self._cache.look_up(text, word_starts, word_ends)
+            id_ends += offsets[np.searchsorted(word_starts, text_ends - start)]
+            parts.append(ids)
+            start = end
+        packed = b"".join(parts)
+        return [packed[low:high] for low, high in pairwise([0, *id_ends.tolist()])]
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        """Plain words go to the library many at a time, and others singly."""
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, words)), bool, len(words))
+        parts = map(self._together, batched(compress(words, is_plain.tolist()), 256))
+        encoded = pa.concat_arrays([self._singly(compress(words, (~is_plain).tolist())), *parts])
+        return encoded.take(np.argsort(np.argsort(is_plain, stable=True), stable=True))
+
+    def _together(self, words: Sequence[bytes]) -> pa.Array:
+        ids = self._ids_of(b" ".join(words).decode().translate(self._spelling), self._model_only)
+        offsets = np.flatnonzero(np.append(True, self._ends_word[ids])) * ids.itemsize
+        if len(offsets) != len(words) + 1:
+            return self._singly(words)
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _singly(self, words: Iterable[bytes]) -> pa.Array:
+        return pa.array([self._whole(word) for word in words], pa.binary())
+
+    def _whole(self, text: bytes) -> bytes:
+        return self._ids_of(text.decode(errors="replace"), self._tokenizer).tobytes()
+
+    def _ids_of(self, text: str, tokenizer: Tokenizer) -> np.ndarray:
+        (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self.dtype)
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -90,5 +119,28 @@ class _WordIds(dict[bytes, bytes]):
             letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
         return letter
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder that a Python worker keeps, with its words, from one task to the next."""
+    return Encoder(definition)
+
+
+def _split(content: bytes, marks: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """A text that ends in white space, and where its words start and end.
+
+    So that fewer words are distinct, a capital at the start of one is lowered, and after a letter
+    any byte that the table ``marks`` flags starts a new one.
+    """
+    text = np.frombuffer(content, np.uint8).copy()
+    in_word = (text != ord(" ")) & (text - ord("\t") > ord("\r") - ord("\t"))
+    ends_letter = (text | 0x20) - ord("a") < 26
+    # After this lead byte, Latin-1 has only letters and the signs for times and divided by.
+    ends_letter[1:] |= (text[:-1] == 0xC3) & (text[1:] >> 6 == 2) & (text[1:] | 0x20 != 0xB7)
+    is_mark = np.frombuffer(content.translate(marks), bool)
+    joins_next = in_word[:-1] & in_word[1:] & ~(ends_letter[:-1] & is_mark[1:])
+    starts = np.flatnonzero(in_word & ~np.append(False, joins_next))
+    capitals = starts[text[starts] - ord("A") < 26]
+    # A combining mark may compose with the small letter only, so a capital before one stays.
+    text[capitals[text[capitals + 1] < 0x80]] |= 0x20
+    return text.tobytes(), starts, np.flatnonzero(in_word[:-1] & ~joins_next) + 1

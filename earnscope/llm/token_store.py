@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from earnscope.llm.encoding import Encoder
+from earnscope.llm.encoding import Encoder, worker_encoder
 from earnscope.llm.files import create_file, open_file, read_at
 from earnscope.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from earnscope.llm.rows import BATCH_BYTES, id_of, in_chunks, map_rows, utf8
@@ -148,11 +148,12 @@ def write_token_store(
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
         if (first := next(rows, None)) is None:
             return
-        encoder, shard, offset = Encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoded = worker_encoder(definition.value).encode_rows(chain([first], rows))
+        shard, offset = TaskContext.get().partitionId(), 0
         with create_file(_shard_path(folder, shard)) as file:
-            for doc_id, copies in groupby(chain([first], rows), itemgetter(0)):
-                for copy, (_, content) in enumerate(copies):
-                    length = file.write(encoder.encode(content) + ending) // dtype.itemsize
+            for doc_id, copies in groupby(encoded, itemgetter(0)):
+                for copy, (_, ids) in enumerate(copies):
+                    length = file.write(ids + ending) // dtype.itemsize
                     yield doc_id, copy, shard, offset, length
                     offset += length
 
