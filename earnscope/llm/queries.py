@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to a whole table of a data folder.
 
-Every function takes a session and the folder, and returns one row per input row. Those that write
-files put them into a new folder inside the session's shared one.
+Every function takes a session and the folder, and all but packing return one row per input row.
+Those that write files put them into a new folder inside the session's shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from earnscope.llm import settings
 from earnscope.llm.decontamination import contamination_report, find_leaks
 from earnscope.llm.embeddings import near_duplicate_vectors
+from earnscope.llm.infilling import fill_in_middle, restored
 from earnscope.llm.language import fit_language_model, identify_languages
 from earnscope.llm.lines import remove_repeated_lines
 from earnscope.llm.mixing import plan_mix, prose_share, repeating_weights
+from earnscope.llm.packing import pack_documents, unpack_pieces
 from earnscope.llm.sharding import assign_shards
 from earnscope.llm.simhash import near_duplicate_groups
 from earnscope.llm.substrings import remove_repeated_substrings
@@ -102,3 +104,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_warc(read_table(spark, data_dir, "pages"), folder)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return read_pages(spark, folder).select(columns)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and its reverse."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs the documents into sequences of 2,048 ids, and describes each piece as it lies there."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), settings.tokenizer_path()
+    sequences = pack_documents(docs, vocabulary, settings.END_ID, pad_powers_of_two=False)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return unpack_pieces(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

@@ -33,6 +33,14 @@ LEADING_COLUMNS = {
         "page_id long, payload_bytes long, payload_digest string, record_type string,"
         " refers_to long"
     ),
+    queries.infilled_documents: (
+        "doc_id long, n long, form string, prefix_chars long, middle_chars long,"
+        " output_sha256 string, restored_sha256 string"
+    ),
+    queries.packed_pieces: (
+        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long,"
+        " offset long"
+    ),
     corpus_pipeline.run: TOKENS,
 }
 

@@ -13,6 +13,7 @@ STATEMENTS = {
     queries.repeated_substrings: plain_sql.REPEATED_SUBSTRINGS,
     queries.deduplicated_lines: plain_sql.DEDUPLICATED_LINES,
     queries.archived_pages: plain_sql.ARCHIVED_PAGES,
+    queries.infilled_documents: plain_sql.INFILLED_DOCUMENTS,
 }
 TABLES = {"documents": ("doc_id", "text"), "pages": ("page_id", "html")}
 
