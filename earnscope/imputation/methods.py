@@ -226,7 +226,7 @@ class TreeMatching(_DonorImputer):
     """Copy a random donor from the recipient's ``leaf`` of a decision tree.
 
     Imputations with donors of their own each grow their own tree, so that they stay independent.
-    Every label of the donors is a category.
+    Every label of the donors is a category, and numbers are binned at the shared donors' quantiles.
     """
 
     TREES = 1
@@ -236,6 +236,15 @@ class TreeMatching(_DonorImputer):
 
     # The trees of the last draw, by pool.
     leaves: tuple[Leaves, ...]
+    _inputs: TreeInputs | None = None
+
+    def prepare(self, own: DataFrame | None = None) -> None:
+        if self._inputs is None:
+            task = self.task
+            factors = (part for part in task.predictors.inputs if isinstance(part, Factor))
+            labels = {factor.name: task.labels.get(factor.name, factor.sql) for factor in factors}
+            inputs = TreeInputs(task.predictors.without(*labels), labels)
+            self._inputs = inputs.binned(self.BINS).with_grids(task.donors)
 
     def _draw(self, recipients: DataFrame, own: DataFrame | None) -> DataFrame:
         def sides(pool: int) -> tuple[Leaves, DataFrame, DataFrame]:
@@ -244,6 +253,7 @@ class TreeMatching(_DonorImputer):
             donors = with_own(self.task.donors, own.where(f"imp = {pool}"))
             return self._sides(recipients.where(f"imp = {pool}"), donors, pool)
 
+        self.prepare()
         pools = [1] if own is None else self.imps
         self.leaves, *parts = zip(*in_parallel(recipients.sparkSession, sides, pools))
         wishes, offers = (functools.reduce(DataFrame.union, side) for side in parts)
@@ -265,13 +275,10 @@ class TreeMatching(_DonorImputer):
         return leaves, wishes, self._offer(seats, str(pool), f"_tree * {stride} + _leaf")
 
     def _grow(self, donors: DataFrame, seed: int) -> Leaves:
-        task = self.task
-        factors = (part for part in task.predictors.inputs if isinstance(part, Factor))
-        labels = {factor.name: task.labels.get(factor.name, factor.sql) for factor in factors}
-        inputs = TreeInputs(task.predictors.without(*labels), labels)
+        task, inputs = self.task, self._inputs
         if donors.isEmpty():
             return Leaves(inputs, None)
-        inputs = inputs.learn(donors)
+        inputs = inputs.with_categories(donors) if all(inputs.grids) else inputs.learn(donors)
         if isinstance(task.target, Factor):
             estimator = RandomForestClassifier(probabilityCol="", rawPredictionCol="")
         else:
@@ -282,7 +289,7 @@ class TreeMatching(_DonorImputer):
             featureSubsetStrategy="0.5" if self.TREES > 1 else "all",
             maxDepth=self.MAX_DEPTH,
             minInstancesPerNode=self.MIN_DONORS_PER_LEAF,
-            maxBins=inputs.max_bins(self.BINS),
+            maxBins=inputs.max_bins,
             labelCol="_label",
             predictionCol="",
             leafCol="leaves",

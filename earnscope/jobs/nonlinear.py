@@ -1,18 +1,22 @@
 """The forest, boosted and additive income models, singly and in a random search."""
 
 import functools
+import itertools
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnscope.cancelling import CancelledError, JobControl
 from earnscope.functions.randomness import random_index
 from earnscope.jobs.trial_archive import TrialArchive
 from earnscope.models.additive import AdditiveDesign, AdditiveFit, fit_additive, tune_additive
 from earnscope.models.tree_inputs import TreeInputs
-from earnscope.models.trees import Ensemble, TreeTraining
+from earnscope.models.tree_nodes import node_table
+from earnscope.models.trees import BoostingSettings, Ensemble, ForestSettings, TreeTraining
 from earnscope.models.tuning import (
     Learner,
     Predictor,
@@ -22,6 +26,7 @@ from earnscope.models.tuning import (
     draw_settings,
     refit_best,
     run_trials,
+    stalled_at,
 )
 from earnscope.operators.design import Design
 from earnscope.operators.metrics import regression_metrics
@@ -33,21 +38,31 @@ from earnscope.runtime import cached, in_parallel, local_table, together
 from earnscope.sources.output import Output
 from earnscope.study import settings
 from earnscope.study.codebook import FILLED_NUMBERS, INCOME, KEY, LABEL_ANSWERS, PREDICTORS, usable
-from earnscope.study.settings import MODEL_SEED, TREE_MODELS, income_split
+from earnscope.study.settings import ALL_TREE_MODELS, LEAFWISE, MODEL_SEED, income_split
 from earnscope.study.terms import LOG_INCOME, MODEL_TERMS, OUTCOMES, PRODUCT_TERMS
 
+logger = logging.getLogger(__name__)
+
 ADDITIVE = "additive_model"
 # The exponential of a log prediction beyond this would be 0 or infinite.
 LOG_LIMIT = 700.0
 
 
+def outcome_of(model: str) -> str:
+    """What the named model is fitted to."""
+    return LOG_INCOME if model == ADDITIVE else ALL_TREE_MODELS[model].outcome
+
+
+def as_money(value: Column, outcome: str) -> Column:
+    """A prediction of ``outcome`` on the scale of incomes, without a bias correction."""
+    if outcome == INCOME:
+        return value
+    return F.exp(F.signum(value) * F.least(F.abs(value), F.lit(LOG_LIMIT)))
+
+
 def in_money(predictions: DataFrame, model: str) -> DataFrame:
-    """The model's ``prediction`` on the scale of incomes, without a bias correction."""
-    if _outcome(model) == INCOME:
-        return predictions
-    value = F.col("prediction")
-    bounded = F.signum(value) * F.least(F.abs(value), F.lit(LOG_LIMIT))
-    return predictions.withColumn("prediction", F.exp(bounded))
+    """The same for the ``prediction`` of the named model."""
+    return predictions.withColumn("prediction", as_money(F.col("prediction"), outcome_of(model)))
 
 
 def tree_training(rows: DataFrame, fold: str = "0") -> TreeTraining:
@@ -58,22 +73,40 @@ def tree_training(rows: DataFrame, fold: str = "0") -> TreeTraining:
     return TreeTraining(rows, KEY, PREDICTORS, inputs, outcomes, MODEL_SEED, fold)
 
 
-def fit_ensembles(table: DataFrame, names: Sequence[str], output: Output) -> dict[str, Ensemble]:
-    """Fit the named tree models with their default settings, and report those."""
-    spark = output.spark
+def fit_ensembles(
+    table: DataFrame, names: Sequence[str], output: Output, **changes: float
+) -> dict[str, Ensemble]:
+    """Fit the named tree models with their default settings but for ``changes``; report those."""
+    spark, chosen = output.spark, {name: _settings(name, changes) for name in names}
     used = [
         (name, setting, float(value))
         for name in names
-        for setting, value in asdict(TREE_MODELS[name].default).items()
+        for setting, value in asdict(chosen[name]).items()
     ]
     output.report(
         "settings", local_table(spark, used, "model string, setting string, value double")
     )
-    trees = tree_training(usable(table))
-    fits = in_parallel(spark, lambda one: trees.fit(TREE_MODELS[one].default, _outcome(one)), names)
+    with tree_training(usable(table)) as trees:
+        fits = in_parallel(spark, lambda name: trees.fit(chosen[name], outcome_of(name)), names)
     return dict(zip(names, fits))
 
 
+def list_nodes(table: DataFrame, names: Sequence[str], output: Output, **changes: float) -> DataFrame:
+    """Grow the named tree models leaf-wise; one row per ``model``, tree and node.
+
+    ``changes`` replace any default, such as ``max_leaves``, ``tree_input_share``, ``l1`` or ``l2``.
+    Each row repeats its model's ``settings``, as a map, and the ``base_value`` that fits start at.
+    """
+    fits = fit_ensembles(table, [LEAFWISE + name for name in names], output, **changes)
+    nodes = {}
+    for name, fit in fits.items():
+        used = itertools.chain.from_iterable(asdict(_settings(name, changes)).items())
+        base = F.lit(fit.model and fit.model.getOrDefault("base")).cast("double")
+        described = {"settings": F.create_map(*map(F.lit, used)), "base_value": base}
+        nodes[name.removeprefix(LEAFWISE)] = node_table(fit, usable(table)).withColumns(described)
+    return stack_tables(nodes, "model")
+
+
 def additive_design(rows: DataFrame) -> AdditiveDesign:
     """The linear terms, plus smooths and smooth interactions with knots learned from the rows."""
     smooths, tensors = together(
@@ -97,23 +130,48 @@ def tune_models(
     table: DataFrame, output: Output, budgets: Mapping[str, int] = settings.QUICK_BUDGETS
 ) -> DataFrame:
     """Search each model in ``budgets`` on 70% of a survey or feature table; one row per trial."""
-    rows = _with_subsets(table)
-    searches = run_searches(rows.where(IS_TRAIN), output, budgets)
-    predictions = predict_with_winners(rows.where(IS_VALIDATION), searches)
-    errors = regression_metrics(predictions, INCOME, ["model"])
-    of_best = errors.selectExpr("model", "true AS is_best", "rmse AS validation_rmse")
+    searches, errors = search_and_validate(table, output, budgets)
+    of_best = errors.withColumn("is_best", F.lit(True))
     trials = trial_table(table.sparkSession, searches)
     return trials.join(F.broadcast(of_best), ["model", "is_best"], "left").select(
         *trials.columns, "validation_rmse"
     )
 
 
+def search_and_validate(
+    table: DataFrame, output: Output, budgets: Mapping[str, int]
+) -> tuple[dict[str, Search], DataFrame]:
+    """The searches on 70% of the table, and each winner's ``validation_rmse`` on the rest."""
+    rows = _with_subsets(table)
+    searches = run_searches(rows.where(IS_TRAIN), output, budgets)
+    predictions = predict_with_winners(rows.where(IS_VALIDATION), searches)
+    errors = regression_metrics(predictions, INCOME, ["model"])
+    return searches, errors.selectExpr("model", "rmse AS validation_rmse")
+
+
 def extend_archive(
-    table: DataFrame, output: Output, budgets: Mapping[str, int] = settings.QUICK_BUDGETS
+    table: DataFrame,
+    output: Output,
+    budgets: Mapping[str, int] = settings.QUICK_BUDGETS,
+    seconds: float | None = None,
+    patience: int | None = None,
 ) -> DataFrame:
-    """Run the trials of :func:`tune_models` that ``output`` lacks; one row per trial and fold."""
+    """Run the trials of :func:`tune_models` that ``output`` lacks; one row per trial and fold.
+
+    A model's search is cancelled, with the Spark jobs that it has under way, after ``seconds`` or
+    once ``patience`` trials in a row have not lowered its error. A later run goes on from there.
+    """
+
+    def search(name: str) -> None:
+        control = JobControl(output.spark)
+        try:
+            with control.time_limit(seconds):
+                tuner.trials(name, budgets[name], control, patience)
+        except CancelledError:
+            logger.info("The search for %s was stopped short of its budget.", name)
+
     with _tuner(_with_subsets(table).where(IS_TRAIN), output) as tuner:
-        in_parallel(output.spark, lambda name: tuner.trials(name, budgets[name]), budgets)
+        in_parallel(output.spark, search, budgets, len(budgets))
     return tuner.archive.table()
 
 
@@ -154,25 +212,41 @@ def trial_table(spark: SparkSession, searches: Mapping[str, Search]) -> DataFram
 class _Tuner:
     """What all searches share: the folds of the training rows, and the archive."""
 
-    def __init__(self, train: DataFrame, output: Output) -> None:
-        self._train, self._trees = train, tree_training(train, "fold")
+    def __init__(self, train: DataFrame, trees: TreeTraining, output: Output) -> None:
+        self._train, self._trees = train, trees
         self.archive = TrialArchive(output, train, settings.SEARCH_RANGES, MODEL_SEED)
 
-    def trials(self, name: str, budget: int) -> tuple[Learner, list[Trial]]:
+    def trials(
+        self, name: str, budget: int, control: JobControl | None = None, patience: int | None = None
+    ) -> tuple[Learner, list[Trial]]:
+        control = control or JobControl(self._train.sparkSession)
+        finished = self.archive.finished(name)
+
+        def stop_if_stalled() -> None:
+            if patience and stalled_at(list(finished), patience):
+                control.cancel()
+
+        def keep(trial: Trial) -> None:
+            self.archive.keep(name, trial)
+            finished.append(trial)
+            stop_if_stalled()
+
+        stop_if_stalled()
         if name == ADDITIVE:
             learner, at_once = _additive_learner(self._train), 1
         else:
             learner = functools.partial(_fit_trees, self._trees, name)
-            at_once = TREE_MODELS[name].default.FITS_AT_ONCE
+            at_once = ALL_TREE_MODELS[name].default.FITS_AT_ONCE
         return learner, run_trials(
             learner,
             draw_settings(settings.SEARCH_RANGES[name], budget, f"{MODEL_SEED}/{name}"),
             self._train,
-            OUTCOMES[_outcome(name)].sql,
+            OUTCOMES[outcome_of(name)].sql,
             sorted(self._trees.sizes),
             at_once,
-            self.archive.finished(name),
-            functools.partial(self.archive.keep, name),
+            list(finished),
+            keep,
+            functools.partial(control.jobs, name),
         )
 
 
@@ -180,8 +254,8 @@ class _Tuner:
 def _tuner(rows: DataFrame, output: Output) -> Iterator[_Tuner]:
     with income_split(rows) as split:
         split.deal(fold=Lottery.folds(settings.CV_FOLDS))
-    with cached(split.apply(rows)) as train:
-        yield _Tuner(train, output)
+    with cached(split.apply(rows)) as train, tree_training(train, "fold") as trees:
+        yield _Tuner(train, trees, output)
 
 
 def _with_subsets(table: DataFrame) -> DataFrame:
@@ -190,12 +264,12 @@ def _with_subsets(table: DataFrame) -> DataFrame:
         return split.two_ways(settings.TRAIN_SHARE).apply(rows)
 
 
-def _outcome(model: str) -> str:
-    return LOG_INCOME if model == ADDITIVE else TREE_MODELS[model].outcome
+def _settings(name: str, changes: Settings) -> ForestSettings | BoostingSettings:
+    return replace(ALL_TREE_MODELS[name].default, **changes)
 
 
-def _fit_trees(trees: TreeTraining, name: str, picks: Settings, fold: int | None) -> Predictor:
-    return trees.fit(replace(TREE_MODELS[name].default, **picks), _outcome(name), fold).predict
+def _fit_trees(trees: TreeTraining, name: str, picks: Settings, fold: int | None) -> Ensemble:
+    return trees.fit(_settings(name, picks), outcome_of(name), fold)
 
 
 def _additive_learner(train: DataFrame) -> Learner:

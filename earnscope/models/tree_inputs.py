@@ -1,21 +1,32 @@
-"""What MLlib's trees split on: numbers, and labels that are each an unordered category."""
+"""What MLlib's trees split on: binned numbers, and labels that are each an unordered category.
 
-from collections.abc import Mapping
+MLlib has one limit for both bins and categories, so numbers are binned here, by their own
+quantiles alone. Rows are first given codes, which serve every number of bins; the features of one
+binning are then an array lookup per number.
+"""
+
+import bisect
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import Bucketizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnscope.functions.terms import bin_number, quoted
+from earnscope.functions.terms import pick, quoted
 from earnscope.operators.clean import with_terms
-from earnscope.operators.design import Design, Number, select_sources
-from earnscope.operators.quantiles import column_quantiles
+from earnscope.operators.design import Design, select_sources
+from earnscope.operators.quantiles import order_statistics, stack_numbers
+from earnscope.runtime import cached, together, use_all_cores
 
 # MLlib keeps statistics per node and category, and sets of categories in the model itself. Beyond
 # this many it cannot, and fitting fails rather than pool some labels.
 MAX_CATEGORIES = 1_000_000
+# Bin edges are chosen among this many exact quantiles.
+GRID = 256
+CODES = "_codes"
 
 
 class TooManyLabelsError(ValueError):
@@ -24,67 +35,154 @@ class TooManyLabelsError(ValueError):
 
 @dataclass(frozen=True)
 class TreeInputs:
-    """``labels`` gives the SQL of each label input; ``counts`` says how many each had in training.
+    """The SQL of the inputs, and what training taught about them.
 
-    Null is a label like any other. One that training lacked is scored as the commonest.
+    ``categories`` has each label input's hashed labels, the commonest first. Null is a label like
+    any other, and one that training lacked is scored as the commonest. ``grids`` has each number's
+    quantiles; a missing number is scored as the lowest.
     """
 
     numbers: Design
     labels: Mapping[str, str]
-    indexer: StringIndexerModel | None = None
-    counts: tuple[int, ...] = ()
+    categories: Sequence[Sequence[str]] = ()
+    grids: Sequence[Sequence[float]] = ()
+    bins: int = GRID
 
     @property
     def names(self) -> list[str]:
         """The inputs, in the order of the feature vector."""
         return [*self.numbers.terms, *self.labels]
 
+    @property
+    def counts(self) -> tuple[int, ...]:
+        """How many labels each label input had in training."""
+        return tuple(map(len, self.categories))
+
+    @property
+    def edges(self) -> list[list[float]]:
+        """Per number, the upper edges of all bins but the last. A bin includes its edge."""
+        places = [round(i * GRID / self.bins) for i in range(1, self.bins)]
+        chosen = (
+            set(grid) if len(set(grid)) <= self.bins else {grid[place] for place in places}
+            for grid in self.grids
+        )
+        return [sorted(some - set(grid[-1:])) for some, grid in zip(chosen, self.grids)]
+
+    @property
+    def max_bins(self) -> int:
+        """A limit under which MLlib merges nothing. It may set a bin aside for the value 0."""
+        return max([self.bins + 1, *self.counts])
+
     def learn(self, rows: DataFrame) -> "TreeInputs":
+        """Find the categories and the quantiles of ``rows``."""
+        labelled, gridded = together(
+            rows.sparkSession, lambda: self.with_categories(rows), lambda: self.with_grids(rows)
+        )
+        return replace(labelled, grids=gridded.grids)
+
+    def with_categories(self, rows: DataFrame) -> "TreeInputs":
         """Give every label of ``rows`` a category."""
-        if not (keys := self._keys()):
+        if not self.labels:
             return self
-        keyed = with_terms(rows, keys)
-        for name, count in zip(self.labels, keyed.agg(*map(F.approx_count_distinct, keys)).first()):
-            if count > MAX_CATEGORIES:
-                raise TooManyLabelsError(f"{name} has about {count} labels, too many for a tree.")
-        codes = [f"{key}_code" for key in keys]
-        indexer = StringIndexer(inputCols=list(keys), outputCols=codes, handleInvalid="keep")
-        model = indexer.fit(keyed)
-        return replace(self, indexer=model, counts=tuple(map(len, model.labelsArray)))
-
-    def max_bins(self, bins: int) -> int:
-        """MLlib's one limit for both the bins of numbers and the categories of labels."""
-        return max([bins, *self.counts])
-
-    def binned(self, rows: DataFrame, bins: int) -> "TreeInputs":
-        """Hold the numbers to ``bins`` quantile bins also where the labels raise MLlib's limit."""
-        if self.max_bins(bins) == bins or not self.numbers.inputs:
+        with cached(self.stacked_labels(rows).groupBy("input", "key").count()) as counted:
+            for i, count in counted.groupBy("input").count().collect():
+                if count > MAX_CATEGORIES:
+                    name = list(self.labels)[i]
+                    raise TooManyLabelsError(f"{name} has about {count} labels, too many for trees.")
+            found = sorted(counted.selectExpr("-count", "key", "input").collect())
+        inputs = range(len(self.labels))
+        return replace(self, categories=[[key for _, key, j in found if j == i] for i in inputs])
+
+    def with_grids(self, rows: DataFrame) -> "TreeInputs":
+        """Find every number's values at evenly spaced ranks in ``rows``."""
+
+        def ranks(n: int) -> list[int]:
+            return [i * (n - 1) // GRID for i in range(GRID + 1)] if n else []
+
+        if not self.numbers.inputs:
             return self
-        values, cuts = select_sources(rows, self.numbers), [i / bins for i in range(bins + 1)]
-        found, numbers = column_quantiles(values, values.columns, cuts), []
-        for number, column in zip(self.numbers.inputs, values.columns):
-            lowest, *edges, highest = map(found[column].quantile, cuts)
-            inner_edges = set(edges) - {highest} or {lowest}
-            numbers.append(Number(number.name, bin_number(number.sql, inner_edges)))
-        return replace(self, numbers=Design.of(*numbers))
-
-    def with_features(self, df: DataFrame) -> DataFrame:
-        """Add ``features``. ``VectorAssembler`` would make it sparse, which trees read slowly."""
-        keys = self._keys()
-        coded = self.indexer.transform(with_terms(df, keys)) if keys else df
-        codes = (f"if({key}_code < {n}, {key}_code, 0)" for key, n in zip(keys, self.counts))
-        values = F.expr(f"array({', '.join([*self.numbers.sources, *codes])})")
-        sizes = [0] * len(self.numbers.inputs) + list(self.counts)
+        values = select_sources(use_all_cores(rows), self.numbers)
+        # Most inputs are indicators, whose quantiles follow from two counts.
+        tallies = (f"(count({x}), count_if({x} = 0), count_if({x} = 1))" for x in values.columns)
+        grids = {
+            name: [float(rank >= zeros) for rank in ranks(n)]
+            for name, (n, zeros, ones) in zip(values.columns, values.selectExpr(*tallies).first())
+            if zeros + ones == n
+        }
+        if others := {name: name for name in values.columns if name not in grids}:
+            stacked = stack_numbers(values, others)
+            found = order_statistics(stacked, ["field"], lambda n: {one: ranks(n[one]) for one in n})
+            grids |= {name: list(map(one.at.get, ranks(one.n))) for (name,), one in found.items()}
+        return replace(self, grids=[grids[name] for name in values.columns])
+
+    def binned(self, bins: int) -> "TreeInputs":
+        """The same inputs with at most ``bins`` bins of about equal size per number."""
+        if not 2 <= bins <= GRID:
+            raise ValueError(f"A number takes from 2 to {GRID} bins, not {bins}.")
+        return replace(self, bins=bins)
+
+    def stacked_labels(self, rows: DataFrame) -> DataFrame:
+        """For every row and label ``input``, from 0, the ``label`` and its ``key``."""
+        labels = enumerate(self.labels.values())
+        cells = ", ".join(f"{i}, {_key(label)}, string({label})" for i, label in labels)
+        return rows.selectExpr(f"stack({len(self.labels)}, {cells}) AS (input, key, label)")
+
+    def with_codes(self, df: DataFrame) -> DataFrame:
+        """Add ``CODES``: each number's place among its quantiles, and each label's category."""
+        numbers = {f"_number_{i}": sql for i, sql in enumerate(self.numbers.sources)}
+        keys = {f"_label_{i}": _key(label) for i, label in enumerate(self.labels.values())}
+        coded = with_terms(df, numbers | keys)
+        if numbers:
+            coded = Bucketizer(
+                splitsArray=list(map(_splits, self.grids)),
+                inputCols=list(numbers),
+                outputCols=[f"{name}_code" for name in numbers],
+                handleInvalid="keep",
+            ).transform(coded)
+        if keys:
+            coded = StringIndexerModel.from_arrays_of_labels(
+                self.categories, list(keys), [f"{name}_code" for name in keys], "keep"
+            ).transform(coded)
+        sizes = [*(len(_splits(grid)) - 1 for grid in self.grids), *self.counts]
+        found = ", ".join(f"{name}_code" for name in numbers | keys)
+        # Written out per input, this would make a method too large for the JVM to optimise.
+        codes = f"transform(array({found}), (code, i) -> if(code < {pick(sizes, 'i')}, int(code), 0))"
+        return coded.selectExpr(*map(quoted, df.columns), f"{codes} AS {CODES}")
+
+    def features(self) -> Column:
+        """The feature vector, from ``CODES``. ``VectorAssembler`` would make it sparse and slow.
+
+        Bins count from 1. A number with two is instead the category 1 up to its edge and else 0,
+        because MLlib looks for thresholds in a sample and would miss a rare indicator.
+        """
+        values, starts, sizes = [], [], []
+        for grid, edges in zip(self.grids, self.edges, strict=True):
+            bins = [bisect.bisect_left(edges, lowest) + 1 for lowest in _splits(grid)[:-1]]
+            starts.append(len(values))
+            values += bins if len(edges) > 1 else (one % 2 for one in bins)
+            sizes.append(0 if len(edges) > 1 else 2)
+        sizes += (max(count, 2) for count in self.counts)
+        in_bins = pick(values, f"int({pick(starts, 'i')}) + code")
+        array = f"transform({CODES}, (code, i) -> if(i < {len(starts)}, {in_bins}, code))"
         attributes = {
-            "numeric": [{"idx": i} for i, size in enumerate(sizes) if size < 2],
-            "nominal": [{"idx": i, "num_vals": size} for i, size in enumerate(sizes) if size >= 2],
+            "numeric": [{"idx": i} for i, size in enumerate(sizes) if not size],
+            "nominal": [{"idx": i, "num_vals": size} for i, size in enumerate(sizes) if size],
         }
         present = {kind: listed for kind, listed in attributes.items() if listed}
         metadata = {"ml_attr": {"attrs": present, "num_attrs": len(sizes)}}
-        features = array_to_vector(values).alias("features", metadata=metadata)
-        return coded.select(*map(quoted, df.columns), features)
+        return array_to_vector(F.expr(array)).alias("features", metadata=metadata)
 
-    def _keys(self) -> dict[str, str]:
-        """Hashes stand in for the labels, which can be null or thousands of characters long."""
-        labels = enumerate(self.labels.values())
-        return {f"_label_{i}": f"hex(xxhash64({label}))" for i, label in labels}
+    def with_features(self, df: DataFrame) -> DataFrame:
+        """Add ``features``."""
+        return self.with_codes(df).select(*map(quoted, df.columns), self.features())
+
+
+def _key(label: str) -> str:
+    """Hashes stand in for the labels, which can be null or thousands of characters long."""
+    return f"hex(xxhash64({label}))"
+
+
+def _splits(grid: Sequence[float]) -> list[float]:
+    """``Bucketizer`` closes buckets on the left, so each starts just above a quantile."""
+    inner = sorted(set(grid))[:-1] or [0.0]
+    return [-math.inf, *(math.nextafter(value, math.inf) for value in inner), math.inf]

@@ -27,6 +27,8 @@ FIVE_NUMBERS = (0, *QUARTILES, 1)
 # The first histogram is logarithmic: at most 182,000 buckets cover every double.
 COARSE_BUCKETS_PER_E_FOLD = 128
 FINE_BUCKETS = 4_096
+# Where many positions are wanted, their ranges share this many buckets and take more passes.
+FINE_BUCKETS_IN_ALL = 2**18
 
 
 @dataclass
@@ -125,7 +127,8 @@ def order_statistics(
         open_ranges = F.broadcast(local_table(values.sparkSession, ranges, schema))
         unsettled = values.where(F.col(by[-1]).isin({one.group[-1] for one in spans}))
         inside = unsettled.join(open_ranges, [*by, "coarse"]).where(value.between(start, end))
-        fine = F.floor((value - start) / (end - start) * FINE_BUCKETS).alias("fine")
+        count = min(FINE_BUCKETS, max(2, FINE_BUCKETS_IN_ALL // len(spans)))
+        fine = F.floor((value - start) / (end - start) * count).alias("fine")
         histograms = _histograms(inside.groupBy("span", "coarse", fine).agg(*extent), ["span"])
         spans = [
             narrower

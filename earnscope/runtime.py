@@ -38,8 +38,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.kryoserializer.buffer.max": "1g",
         # A sweep generates more than the 100 classes that Spark keeps, and the next needs them all.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The JVM only interprets longer methods, as the scores of wide models would make them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Spark describes a plan anew after each of its stages, whether or not anybody looks.
         "spark.sql.ui.explainMode": "simple",
+        # Searches run in a pool per model, so that forests do not hold up boosting's short jobs.
+        "spark.scheduler.mode": "FAIR",
         # Streams remember every message id, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,7 +9,12 @@ from earnscope.imputation.chained import ChainedImputation, from_all_others
 from earnscope.imputation.methods import MeanMatching, MultinomialDraw
 from earnscope.models.linear import Formula
 from earnscope.models.penalised import Grid
-from earnscope.models.trees import BoostingSettings, ForestSettings
+from earnscope.models.trees import (
+    BoostingSettings,
+    ForestSettings,
+    LeafwiseBoostingSettings,
+    LeafwiseForestSettings,
+)
 from earnscope.operators.splits import Split
 from earnscope.study.codebook import (
     FILLED_ANSWERS,
@@ -155,8 +160,47 @@ TREE_MODELS = {
         },
     ),
 }
+
+
+def _leafwise(name: str, **settings: tuple[float, Sequence]) -> TreeModel:
+    """The named model with further settings, each given as its default and its range."""
+    outcome, plain, ranges = TREE_MODELS[name]
+    kind = LeafwiseForestSettings if isinstance(plain, ForestSettings) else LeafwiseBoostingSettings
+    defaults, further = (dict(zip(settings, side)) for side in zip(*settings.values()))
+    return TreeModel(outcome, kind(**vars(plain), **defaults), {**ranges, **further})
+
+
+# The same four with a leaf budget, a share of the inputs per tree and, in boosting, penalties.
+LEAFWISE = "leafwise_"
+LEAFWISE_MODELS = {
+    "leafwise_random_forest": _leafwise(
+        "random_forest",
+        max_leaves=(60, range(20, 91)),
+        tree_input_share=(0.8, steps(0.7, 0.9, 0.1)),
+    ),
+    "leafwise_random_forest_log": _leafwise(
+        "random_forest_log",
+        max_leaves=(80, range(60, 121)),
+        tree_input_share=(0.8, steps(0.8, 0.9, 0.1)),
+    ),
+    "leafwise_boosted_trees": _leafwise(
+        "boosted_trees",
+        max_leaves=(10, range(6, 11)),
+        tree_input_share=(0.6, steps(0.3, 0.6, 0.1)),
+        l1=(0.4, steps(0.35, 0.45, 0.01)),
+        l2=(0.34, steps(0.29, 0.39, 0.01)),
+    ),
+    "leafwise_boosted_trees_log": _leafwise(
+        "boosted_trees_log",
+        max_leaves=(16, range(6, 61)),
+        tree_input_share=(0.7, steps(0.1, 0.9, 0.1)),
+        l1=(0.25, steps(0.01, 0.5, 0.01)),
+        l2=(0.25, steps(0.01, 0.5, 0.01)),
+    ),
+}
+ALL_TREE_MODELS = TREE_MODELS | LEAFWISE_MODELS
 SEARCH_RANGES = {
-    **{name: model.ranges for name, model in TREE_MODELS.items()},
+    **{name: model.ranges for name, model in ALL_TREE_MODELS.items()},
     "additive_model": ADDITIVE_RANGES,
 }
 
@@ -168,4 +212,11 @@ FULL_BUDGETS = {
     "boosted_trees_log": 250,
     "additive_model": 1,
 }
-QUICK_BUDGETS = dict.fromkeys(TREE_MODELS, 2) | {"additive_model": 1}
+QUICK_TREE_BUDGETS = dict.fromkeys(TREE_MODELS, 2)
+QUICK_BUDGETS = QUICK_TREE_BUDGETS | {"additive_model": 1}
+
+
+def budgets_of(names: Sequence[str], full: bool = False) -> dict[str, int]:
+    """The trials of the named models; a leaf-wise one gets as many as its plain counterpart."""
+    budgets = FULL_BUDGETS if full else QUICK_BUDGETS
+    return {name: budgets[name.removeprefix(LEAFWISE)] for name in names}
