@@ -9,8 +9,8 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -116,19 +116,30 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """Release what this thread stores in the block, also on failure.
+
+    The block gets an empty list, to which it may add the tables that are to outlast it.
+    """
+    made, kept = [], []
+    scope = _operator_tables.set(made)
+    try:
+        yield kept
+    finally:
+        _operator_tables.reset(scope)
+        release(*(table for table in made if table not in kept))
+        _operator_tables.get([]).extend(kept)
+
+
 def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make an operator return a scratch table, and release what else it stored, also on failure."""
 
     @functools.wraps(operator)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        result, tables = None, []
-        scope = _operator_tables.set(tables)
-        try:
-            result = scratch_table(operator(*args, **kwargs))
-        finally:
-            _operator_tables.reset(scope)
-            release(*(table for table in tables if table is not result))
-        return _owned(result, _own_folders[result])
+        with temporary_tables() as kept:
+            kept.append(scratch_table(operator(*args, **kwargs)))
+        return kept[0]
 
     return run
 

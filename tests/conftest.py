@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC, so that a date taken in local time would show.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         # As on some clusters; jobs that rely on the marks have to ask for them.
@@ -70,3 +72,12 @@ def data_dir(request):
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging small partitions, so that results must be put together."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
