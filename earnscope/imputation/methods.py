@@ -27,20 +27,20 @@ from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import bootstrap_count, normal, random_index, ticket, uniform
 from earnscope.functions.terms import pick, quoted
-from earnscope.imputation.donors import UnscoredDonors, draw_donors, draw_values
+from earnscope.imputation.donor_index import DonorIndex
+from earnscope.imputation.donors import LookUp, draw_donors, draw_values
 from earnscope.models.linear import (
     Formula,
     LeastSquares,
     LinearModel,
     fit_least_squares,
     linear_sql,
-    linear_values,
 )
 from earnscope.models.multinomial import Expansion, Logit, maximise_likelihood, with_probabilities
 from earnscope.models.penalised import Grid, largest_useful_penalty, tune_penalty
 from earnscope.models.tree_inputs import TreeInputs
 from earnscope.operators.clean import with_terms
-from earnscope.operators.design import Design, Factor, Number, select_sources
+from earnscope.operators.design import Design, Factor, Number
 from earnscope.operators.moments import Moments, group_moments, table_moments, total
 from earnscope.runtime import in_parallel
 
@@ -69,11 +69,14 @@ class Task:
 
 
 class Learned(NamedTuple):
-    """Per imputation, a model for each level's code or, under 0, for a number; and any donors."""
+    """Per imputation, a model for each level's code or, under 0, for a number.
+
+    A method that copies values also has the donors that all imputations share, and their own.
+    """
 
     models: list[dict[int, LinearModel]]
-    offers: DataFrame | None = None
-    unscored: UnscoredDonors | None = None
+    shared: DataFrame | None = None
+    own: DataFrame | None = None
 
 
 class Imputer(ABC):
@@ -89,6 +92,12 @@ class Imputer(ABC):
     def prepare(self, own: DataFrame | None = None) -> None:
         """Scan the shared donors now rather than at the first draw, if the method needs to."""
 
+    def open(self) -> None:
+        """Lay the shared donors out now for many draws with ``own`` ones, if the method does."""
+
+    def close(self) -> None:
+        """Free that layout, once the results of those draws are stored."""
+
     def draw(self, recipients: DataFrame, own: DataFrame | None = None) -> DataFrame:
         """Add ``drawn``, which is null where nothing could be fitted. Every call draws anew."""
         self._draws += 1
@@ -167,40 +176,58 @@ class _DonorImputer(Imputer):
         pools: list[int],
         nearest: int,
         n_rows: int,
-        unscored: UnscoredDonors | None = None,
+        look_up: LookUp | None = None,
     ) -> DataFrame:
         waiting = wishes.withColumn("chance", uniform("luck", "donor"))
         sides = waiting, offers, pools, nearest, n_rows, self.task.n_recipients * self.task.imps
-        drawn = draw_donors(*sides) if self.name_donors else draw_values(*sides, unscored)
+        drawn = draw_donors(*sides) if self.name_donors else draw_values(*sides, look_up)
         return drawn.withColumnRenamed("donor_value", "drawn")
 
 
 class MeanMatching(_DonorImputer, _RegressionImputer, StorableImputer):
-    """Predictive mean matching: copy one of the five donors with the nearest ``predicted``."""
+    """Predictive mean matching: copy one of the five donors with the nearest ``predicted``.
+
+    Within a chain, the shared donors stay in a :class:`DonorIndex` from one draw to the next.
+    """
 
     NEIGHBOURS = 5
 
+    _index: DonorIndex | None = None
+
+    def open(self) -> None:
+        self.prepare()
+        model = fit_least_squares(self._shared, self.formula).model
+        self._index_of(self.task.donors).sort_by(model)
+
+    def close(self) -> None:
+        if self._index is not None:
+            self._index.close()
+
     def learn(self, own: DataFrame | None = None) -> Learned:
-        task = self.task
         # Without donors of their own, all imputations share one fit and one pool.
-        moments = self._moments(own)[: 1 if own is None else task.imps]
+        moments = self._moments(own)[: 1 if own is None else self.task.imps]
         models = [{0: fit_least_squares(one, self.formula).model} for one in moments]
-        donors = task.donors if own is None else with_own(per_imp(task.donors, task.imps), own)
-        offers, design = self._offer(donors, **self._pool_and_score(models)), task.predictors
-        once = with_own(task.donors.selectExpr("*", "0 AS imp"), own)
-        unscored = UnscoredDonors(
-            select_sources(once, Design.of("imp", Number("value", task.target.sql), design)),
-            lambda pool, values: linear_values(design, models[pool - 1][0], values),
-        )
-        return Learned(models, offers, unscored if design.inputs else None)
+        return Learned(models, self.task.donors, own)
 
     def _draw_from(self, learned: Learned, recipients: DataFrame) -> DataFrame:
-        pools = self.imps[: len(learned.models)]
-        wishes = with_terms(recipients, self._pool_and_score(learned.models))
-        n_rows = self.task.n_rows * len(pools)
-        drawn = self._copy(wishes, learned.offers, pools, self.NEIGHBOURS, n_rows, learned.unscored)
+        models = {pool: one[0] for pool, one in zip(self.imps, learned.models)}
+        donors, look_up = learned.shared, None
+        if learned.own is not None and self.name_donors:
+            donors = with_own(per_imp(learned.shared, self.task.imps), learned.own)
+        elif learned.own is not None:
+            donors = learned.own
+            look_up = functools.partial(self._index_of(learned.shared).near, models)
+        scoring, n_rows = self._pool_and_score(learned.models), self.task.n_rows * len(models)
+        sides = with_terms(recipients, scoring), self._offer(donors, **scoring)
+        drawn = self._copy(*sides, list(models), self.NEIGHBOURS, n_rows, look_up)
         return drawn.withColumnRenamed("score", "predicted")
 
+    def _index_of(self, shared: DataFrame) -> DonorIndex:
+        if self._index is None:
+            task = self.task
+            self._index = DonorIndex(shared, task.predictors, task.target.sql, task.key, task.n_rows)
+        return self._index
+
     def _pool_and_score(self, models: list[dict[int, LinearModel]]) -> dict[str, str]:
         pool = "imp" if len(models) > 1 else "1"
         score = linear_sql(self.task.predictors, [one[0] for one in models], f"{pool} - 1")

@@ -1,5 +1,6 @@
 """Each imputation method, and their chains."""
 
+from contextlib import closing
 from dataclasses import replace
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from earnscope.imputation.methods import (
     Task,
     TreeMatching,
     per_imp,
+    with_own,
 )
 from earnscope.operators.design import Design, Factor, Number
 from earnscope.plans import imputing
@@ -294,6 +296,9 @@ def test_hidden_answers_are_measured_and_change_no_fill(spark, tmp_path):
             errors = (cells.filled != actual).mean(), (left.mode()[0] != actual).mean()
         else:
             errors = rmse(cells.filled.astype(int), actual), rmse(left.mean(), actual)
+            complete, _, terms = single_gap(tmp_path, field)
+            deviation = Regression(terms.loc[complete.index], complete[field]).sigma
+            assert 0.9 <= errors[0] / deviation <= 1.2
             actual = actual.astype(int).astype(str)
         assert (cells.actual == actual).all()
         assert_allclose(cells[["error", "baseline_error"]], [errors] * len(cells))
@@ -314,8 +319,10 @@ def test_donors_scored_in_python_give_the_draws_of_those_scored_in_sql(spark):
     task = Task(Number("y"), predictors, rows.where("id < 1000"), "id", 3, 3_000, seed=1)
     own, recipients = (per_imp(rows.where(f"id div 1000 = {part}"), 3) for part in (1, 2))
     learned = MeanMatching(task).learn(own.withColumn("x", F.expr("x * imp")))
-    in_python, in_sql = (
-        sorted(MeanMatching(task).draw_from(one, recipients).collect())
-        for one in (learned, learned._replace(unscored=None))
-    )
-    assert learned.unscored and in_python == in_sql
+    # Passed as each imputation's own, the shared donors are scored in SQL too.
+    everyone = with_own(per_imp(learned.shared, 3), learned.own)
+    draws = []
+    for one in (learned, learned._replace(shared=learned.shared.limit(0), own=everyone)):
+        with closing(MeanMatching(task)) as imputer:
+            draws.append(sorted(imputer.draw_from(one, recipients).collect()))
+    assert len(draws[0]) == 3_000 and draws[0] == draws[1]
