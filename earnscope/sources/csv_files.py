@@ -4,12 +4,14 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from earnscope.functions.csv_text import MISSING_TEXT
 from earnscope.functions.terms import quoted
 from earnscope.operators.clean import nan_to_null, with_terms
-from earnscope.workspace import MARK_FINISHED
+from earnscope.sources.csv_records import csv_records
+from earnscope.workspace import MARK_FINISHED, keeps_only_result
 
 _NAMELESS_FIRST_COLUMN = "_c0"
 _DIALECT = {
@@ -23,6 +25,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_EMPTY_AS_NULL = "nullif({}, '')"
+# `from_csv` would end a record at U+FFFF, so that travels behind another noncharacter.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -35,25 +40,49 @@ def read_csv(
 ) -> DataFrame:
     """Read files with a declared schema. Empty text, and text that does not fit its type, is null.
 
-    Because values may hold line breaks, each file is read by one task. For very large files that
-    have none, pass ``multiLine=False`` so that Spark can split them.
+    Because values may hold line breaks, each file is read by one task. That suits the many files
+    of :func:`write_csv`; for a few large ones there is :func:`read_csv_in_ranges`.
     """
     table = spark.read.csv(path, schema, **{**_DIALECT, "multiLine": True, **options})
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return with_terms(table, {name: f"nullif({quoted(name)}, '')" for name in texts})
+    return _with_texts(table, _EMPTY_AS_NULL)
+
+
+@keeps_only_result
+def read_csv_in_ranges(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of :func:`read_csv`, with many tasks for each file, as a stored table.
+
+    A quote that nothing closes is an error; see :mod:`earnscope.sources.csv_records`.
+    """
+    record = F.col("record")
+    for character, escape in _ESCAPES.items():
+        record = F.replace(record, F.lit(character), F.lit(escape))
+    fields = schema if isinstance(schema, str) else schema.toDDL()
+    row = F.from_csv(record, fields, {name: str(value) for name, value in _DIALECT.items()})
+    # As a generator, the parser runs once per record and not once per column.
+    table = csv_records(spark, path).select(F.inline(F.array(row)))
+    for character, escape in reversed(_ESCAPES.items()):
+        table = _with_texts(table, f"replace({{}}, '{escape}', '{character}')")
+    return _with_texts(table, _EMPTY_AS_NULL)
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, declared: StructType, **options: str | bool | None
+    spark: SparkSession, path: str, declared: StructType, in_ranges: bool = False
 ) -> DataFrame:
     """Read the columns that the header names, typed as declared and otherwise as text.
 
-    Lines may end in any way. A nameless first column holds row numbers and takes the name of the
-    first declared one.
+    Lines may end with or without a carriage return. A nameless first column holds row numbers and
+    takes the name of the first declared one.
     """
-    options = {"lineSep": None, **options}
     schema = StructType()
-    for found in spark.read.csv(path, **{**_DIALECT, **options}).columns:
+    for found in spark.read.csv(path, **{**_DIALECT, "lineSep": None}).columns:
         name = declared.names[0] if found == _NAMELESS_FIRST_COLUMN else found
         schema.add(name, declared[name].dataType if name in declared.names else StringType())
-    return read_csv(spark, path, schema, **options)
+    if in_ranges:
+        return read_csv_in_ranges(spark, path, schema)
+    return read_csv(spark, path, schema, lineSep=None)
+
+
+def _with_texts(table: DataFrame, sql: str) -> DataFrame:
+    """Put every text column into the braces of some SQL."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    return with_terms(table, {name: sql.format(quoted(name)) for name in texts})

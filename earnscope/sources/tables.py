@@ -7,7 +7,9 @@ from earnscope.sources.csv_files import read_csv_by_name
 from earnscope.study.codebook import SURVEY_SCHEMA, raw_survey
 from earnscope.workspace import child
 
-FILE_FORMATS = ("parquet", "csv")
+# CSV files that are each read by one task, and those that many tasks share.
+CSV, LARGE_CSV = CSV_FORMATS = ("csv", "large-csv")
+FILE_FORMATS = ("parquet", *CSV_FORMATS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +34,7 @@ def second_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_survey(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A raw survey from a Parquet table or from CSV files; a missing answer column is an error."""
-    if file_format == "csv":
-        return raw_survey(read_csv_by_name(spark, path, StructType.fromDDL(SURVEY_SCHEMA)))
-    return raw_survey(spark.read.format(file_format).load(path))
+    if file_format not in CSV_FORMATS:
+        return raw_survey(spark.read.format(file_format).load(path))
+    declared = StructType.fromDDL(SURVEY_SCHEMA)
+    return raw_survey(read_csv_by_name(spark, path, declared, file_format == LARGE_CSV))

@@ -31,12 +31,13 @@ def test_csv_files_keep_every_value(spark, output):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_survey_is_read_by_the_names_in_its_header(spark, tmp_path, ending):
+@pytest.mark.parametrize("file_format", ["csv", "large-csv"])
+def test_a_survey_is_read_by_the_names_in_its_header(spark, tmp_path, ending, file_format):
     # One made-up interview, with its columns reversed and a nameless row number in front.
     header = ",".join(f'"{name}"' for name in ["", *reversed(ANSWERS), "note"])
     record = '"7","Married",NA,"Male","x, ""y""",2,40,"",10,NA,1e+05,1974,"ignored"'
     (tmp_path / "survey.csv").write_text(f"{header}{ending}{record}{ending}", newline="")
-    found = read_survey(spark, str(tmp_path), "csv").collect()
+    found = read_survey(spark, str(tmp_path), file_format).collect()
     assert found == [(7, 1974, 1e5, None, 10, None, 40, 2, 'x, "y"', "Male", None, "Married")]
 
 
