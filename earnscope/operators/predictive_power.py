@@ -1,26 +1,33 @@
 """Predictive power scores: how well each column alone predicts each other column.
 
-The model is a decision tree on one feature, grown until every label, or every quantile bin of a
-number, has a leaf of its own. Such a tree is a GROUP BY, and its fit without one fold is the total
-less that fold, so all pairs and folds are cross-validated by a few aggregations.
+The model is a decision tree on one feature. Every label has a leaf of its own, and a number is cut
+where :mod:`earnscope.operators.cuts` finds it best, anew for each target and fold. All cuts of a
+number together part it into pieces. Rows are summed up once per piece and fold, and every tree's
+leaves follow from those sums, so all pairs and folds are cross-validated by a few aggregations.
 """
 
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnscope.functions.randomness import random_index
-from earnscope.functions.terms import bin_number, literal, quoted
-from earnscope.operators.clean import numeric_columns
+from earnscope.functions.terms import literal, quoted
+from earnscope.operators.clean import numeric_columns, select_columns, with_terms
+from earnscope.operators.cuts import grow_trees
 from earnscope.operators.joins import measured_join
-from earnscope.operators.quantiles import column_quantiles
 from earnscope.runtime import local_table, use_all_cores
-from earnscope.workspace import checkpoint
+from earnscope.workspace import checkpoint, keeps_only_result
 
+_TREE = ["feature", "target", "fold"]
 
+
+@keeps_only_result
 def predictive_power_scores(
-    df: DataFrame, columns: Sequence[str], key: str, seed: int, folds: int = 4, bins: int = 32
+    df: DataFrame, columns: Sequence[str], key: str, seed: int, folds: int = 4, max_depth: int = 8
 ) -> DataFrame:
     """Rows (feature, target, baseline_error, model_error, score) for all ordered pairs.
 
@@ -29,22 +36,27 @@ def predictive_power_scores(
     share of the baseline's error that the tree removes. No cell of ``columns`` may be null.
     """
     spark = df.sparkSession
-    numbers = numeric_columns(df.select(*columns))
-    labels = [column for column in columns if column not in numbers]
-    leaves = _leaves(df, numbers, labels, bins)
     # Features and targets go by their index in `columns` until the end, which keeps keys small.
-    answers = [f"{quoted(column)} AS answer_{i}" for i, column in enumerate(columns)]
-    rows = use_all_cores(df).selectExpr(
-        f"{quoted(key)} AS key",
-        *answers,
-        f"{random_index(folds, key, seed, 'fold')} AS fold",
-        f"posexplode(array({', '.join(leaves[column] for column in columns)})) AS (feature, leaf)",
-    )
+    answers = [f"answer_{i}" for i in range(len(columns))]
+    numbers = [columns.index(name) for name in numeric_columns(select_columns(df, columns))]
+    labels = [i for i in range(len(columns)) if i not in numbers]
+    fold = random_index(folds, key, seed, "fold")
+    rows = df.selectExpr(quoted(key), fold, *map(quoted, columns)).toDF("key", "fold", *answers)
+
+    cuts = grow_trees(rows, answers, [f"fold != {i}" for i in range(folds)], max_depth)
+    edges = {i: sorted({cut for tree in cuts if tree[0] == i for cut in cuts[tree]}) for i in numbers}
+    last_pieces = [
+        (*tree, [edges[tree[0]].index(cut) for cut in cuts.get(tree, [])])
+        for tree in itertools.product(numbers, range(len(columns)), range(folds))
+    ]
+    trees = local_table(spark, last_pieces, "feature int, target int, fold int, cuts array<bigint>")
+    rows = _with_pieces(use_all_cores(rows), edges, labels)
+
     errors = local_table(spark, [], "feature int, target int, baseline double, model double")
     if numbers:
-        errors = errors.union(_numeric_errors(rows, list(map(columns.index, numbers))))
+        errors = errors.union(_numeric_errors(rows, trees, numbers, folds))
     if labels:
-        errors = errors.union(_label_errors(rows, list(map(columns.index, labels)), folds))
+        errors = errors.union(_label_errors(rows, trees, labels, folds))
     return errors.where("feature != target").selectExpr(
         f"get({literal(columns)}, feature) AS feature",
         f"get({literal(columns)}, target) AS target",
@@ -54,60 +66,95 @@ def predictive_power_scores(
     )
 
 
-def _leaves(
-    df: DataFrame, numbers: Sequence[str], labels: Sequence[str], bins: int
-) -> Mapping[str, str]:
-    """SQL for the leaf that a row reaches in each feature's tree."""
-    cuts = [i / bins for i in range(1, bins)]
-    found = column_quantiles(df, numbers, cuts) if numbers else {}
-    leaves = {column: f"xxhash64({quoted(column)})" for column in labels}
-    for column, one in found.items():
-        leaves[column] = bin_number(quoted(column), {one.quantile(p) for p in cuts if one.n})
-    return leaves
+def _with_pieces(
+    rows: DataFrame, edges: Mapping[int, Sequence[float]], labels: Sequence[int]
+) -> DataFrame:
+    """Every row once per ``feature``, with its ``piece``: a label, or a span up to an edge."""
+    pieces = dict.fromkeys(edges, "0L") | {i: f"xxhash64(answer_{i})" for i in labels}
+    for i in filter(edges.get, edges):
+        # Buckets are closed on the left, so each starts just above an edge.
+        splits = [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges[i]), math.inf]
+        binning = Bucketizer(splits=splits, inputCol=f"answer_{i}", outputCol=f"piece_{i}")
+        rows, pieces[i] = binning.transform(rows), f"bigint(piece_{i})"
+    in_order = ", ".join(pieces[i] for i in sorted(pieces))
+    return rows.selectExpr("*", f"posexplode(array({in_order})) AS (feature, piece)")
+
+
+def _with_leaves(pieces: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the ``leaf`` that holds a piece in the tree of its feature, target and fold."""
+    leaf = "if(cuts IS NULL, piece, size(filter(cuts, cut -> cut < piece)))"
+    return with_terms(pieces.join(F.broadcast(trees), _TREE, "left"), {"leaf": leaf}).drop("cuts")
 
 
-def _numeric_errors(rows: DataFrame, targets: Sequence[int]) -> DataFrame:
-    cell, totals = ["feature", "leaf", "fold"], ["n", *(f"total_{i}" for i in targets)]
+def _numeric_errors(
+    rows: DataFrame, trees: DataFrame, targets: Sequence[int], folds: int
+) -> DataFrame:
+    cell, totals = ["feature", "piece", "fold"], ["n", *(f"total_{i}" for i in targets)]
     sums = (F.expr(f"sum(double(answer_{i})) AS total_{i}") for i in targets)
     cells = checkpoint(rows.groupBy(*cell).agg(F.count("*").alias("n"), *sums))
 
-    def mean(i: int, over: WindowSpec, own_share: int) -> Column:
-        total, n = (F.sum(one).over(over) - own_share * F.col(one) for one in (f"total_{i}", "n"))
+    def mean(i: int, own_share: int) -> Column:
+        total, n = (
+            F.sum(name).over(Window.partitionBy("feature")) - own_share * F.col(name)
+            for name in (f"total_{i}", "n")
+        )
         return F.try_divide(total, n)
 
     # One row per feature and fold. It predicts for the leaves that the other folds lack.
-    tree, leaf = Window.partitionBy("feature"), Window.partitionBy("feature", "leaf")
     roots = cells.groupBy("feature", "fold").agg(*(F.sum(name).alias(name) for name in totals))
     roots = roots.select(
         "feature",
         "fold",
-        *(mean(i, tree, 0).alias(f"mean_{i}") for i in targets),
-        *(mean(i, tree, 1).alias(f"root_{i}") for i in targets),
+        *(mean(i, 0).alias(f"mean_{i}") for i in targets),
+        *(mean(i, 1).alias(f"root_{i}") for i in targets),
+    )
+
+    by_target = ", ".join(f"{i}, total_{i}" for i in targets)
+    in_every_tree = cells.selectExpr(
+        "feature", "piece", "fold AS own", "n", f"stack({len(targets)}, {by_target}) AS (target, total)"
+    ).withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    learned = (
+        F.sum(F.expr(f"if(own = fold, 0, {name})")).over(Window.partitionBy(*_TREE, "leaf"))
+        for name in ("total", "n")
+    )
+    fits = (
+        _with_leaves(in_every_tree, trees)
+        .withColumn("fit", F.try_divide(*learned))
+        .where("own = fold")
+        .groupBy(*cell)
+        .agg(*(F.expr(f"max(if(target = {i}, fit, NULL)) AS leaf_{i}") for i in targets))
+        .join(F.broadcast(roots), ["feature", "fold"])
+        .selectExpr(
+            *cell,
+            *(f"mean_{i}" for i in targets),
+            *(f"coalesce(leaf_{i}, root_{i}, mean_{i}) AS fit_{i}" for i in targets),
+        )
     )
-    predictions, errors = [], []
-    for i in targets:
-        fit = F.coalesce(mean(i, leaf, 1), f"root_{i}", f"mean_{i}")
-        predictions += [f"mean_{i}", fit.alias(f"fit_{i}")]
-        errors.append(f"{i}, avg(abs(answer_{i} - mean_{i})), avg(abs(answer_{i} - fit_{i}))")
-    fits = cells.join(F.broadcast(roots), ["feature", "fold"]).select(*cell, *predictions)
     scored = measured_join(rows, fits, cell, "key", cells.count() * 16 * len(fits.columns))
+    errors = (
+        f"{i}, avg(abs(answer_{i} - mean_{i})), avg(abs(answer_{i} - fit_{i}))" for i in targets
+    )
     return scored.groupBy("feature").agg(F.expr(f"stack({len(targets)}, {', '.join(errors)})"))
 
 
-def _label_errors(rows: DataFrame, targets: Sequence[int], folds: int) -> DataFrame:
+def _label_errors(
+    rows: DataFrame, trees: DataFrame, targets: Sequence[int], folds: int
+) -> DataFrame:
     pair = ["feature", "target"]
     labels = ", ".join(f"{i}, answer_{i}" for i in targets)
     per_fold = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(folds)))
     counts = checkpoint(
         rows.selectExpr("*", f"stack({len(targets)}, {labels}) AS (target, value)")
-        .groupBy(*pair, "leaf", "value")
+        .groupBy(*pair, "piece", "value")
         .agg(F.count("*").alias("n"), per_fold.alias("per_fold"))
     )
     # The label with the most rows outside a fold wins the leaf; ties go to the first.
     ballot = F.struct((F.col("held_out") - F.col("n")).alias("against"), "value", "held_out")
     predicted = (
-        counts.select("*", F.posexplode("per_fold").alias("fold", "held_out"))
-        .groupBy(*pair, "leaf", "fold")
+        _with_leaves(counts.select("*", F.posexplode("per_fold").alias("fold", "held_out")), trees)
+        .groupBy(*_TREE, "leaf", "value")
+        .agg(F.sum("n").alias("n"), F.sum("held_out").alias("held_out"))
+        .groupBy(*_TREE, "leaf")
         .agg(F.min(ballot).alias("winner"), F.sum("held_out").alias("predicted"))
         .selectExpr(*pair, "winner.value", "0L AS actual", "predicted", "winner.held_out AS hits")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnscope.functions.terms import product
 from earnscope.models.inference import coefficient_table, sequential_anova
 from earnscope.models.linear import Formula, LeastSquares, fit_least_squares
-from earnscope.operators import correlation, gaps
+from earnscope.operators import correlation, cuts, gaps
 from earnscope.operators.clean import with_terms
 from earnscope.operators.design import Design, Number
 from earnscope.operators.moments import table_moments
@@ -91,6 +91,11 @@ def predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictive_power_scores(rows, MODEL_ANSWERS, KEY, MODEL_SEED)
 
 
+def best_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut in each numeric answer that best separates each other answer."""
+    return cuts.best_cuts(usable(training_survey(spark, data_dir)), MODEL_ANSWERS)
+
+
 def _product_model(survey: DataFrame) -> LeastSquares:
     effects = ("prestg10", "age", "childs")
     products = (

@@ -12,6 +12,7 @@ ROWS_WITHOUT_DATA = {
     "adjusted_gap": 2,
     "anova_sequential": 7,
     "approx_spearman": 53,
+    "best_cuts": 32,
     "coefficient_table": 138,
     "compare_imputation_methods": 75,
     "correlation_pairs": 1_431,
