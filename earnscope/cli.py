@@ -13,21 +13,38 @@ from earnscope.jobs import (
     method_comparison,
     nonlinear,
     preparation,
+    stored_trees,
     study,
 )
 from earnscope.jobs.education_products import education_product_models
 from earnscope.jobs.support_vectors import linear_svr
+from earnscope.models.formulas import FormulaError, formula_coefficients
 from earnscope.operators.clean import MissingColumnsError
 from earnscope.plans import named_queries
 from earnscope.runtime import build_session
+from earnscope.sources.csv_records import UnbalancedQuotesError
 from earnscope.sources.output import Output
 from earnscope.sources.tables import FILE_FORMATS, read_survey
 from earnscope.streaming import jobs as streams
 from earnscope.streaming.feed import read_feed
-from earnscope.study.settings import FULL_BUDGETS, QUICK_BUDGETS
+from earnscope.study.settings import ALL_TREE_MODELS, FULL_BUDGETS, TREE_MODELS, budgets_of
 
 RESULT = "result"
 
+# Faults of the input, which a message explains better than a traceback.
+_INPUT_ERRORS = (
+    FormulaError,
+    MissingColumnsError,
+    UnbalancedQuotesError,
+    stored_trees.IncompleteStoreError,
+)
+
+
+def _setting(text: str) -> tuple[str, float]:
+    name, _, value = text.partition("=")
+    return name, int(value) if value.isdigit() else float(value)
+
+
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "see `list`"},
     "job": {"choices": ["upsert", "missing-rates", "score", "income-gap"]},
@@ -35,14 +52,21 @@ _OPTIONS = {
     "--lines": {"required": True, "help": "delivered CSV text files"},
     "--survey": {"required": True, "help": "the raw survey"},
     "--test": {"required": True, "help": "a second raw survey, prepared like the first"},
-    "--model": {"required": True, "help": "the output folder of `store-model`"},
+    "--model": {"required": True, "help": "the output folder of `store-model` or `store-trees`"},
+    "--table": {"required": True, "help": "any Parquet table"},
+    "--formula": {"required": True, "nargs": "+", "help": "such as 'pay ~ . + gender * age'"},
     "--feed": {"required": True, "help": "folder in which messages arrive as Parquet files"},
     "--base": {"help": "the raw survey that `upsert` starts from and `score` learns from"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the surveys"},
     "--prepared": {"action": "store_true", "help": "the surveys are stored feature tables"},
     "--full": {"action": "store_true", "help": "take all trials or sweeps, not the routine few"},
+    "--models": {"nargs": "+", "choices": list(ALL_TREE_MODELS), "default": list(TREE_MODELS)},
+    "--set": {"nargs": "+", "type": _setting, "default": [], "help": "such as max_leaves=8 l2=0.3"},
+    "--seconds": {"type": float, "help": "cancel the search after this time"},
+    "--patience": {"type": int, "help": "cancel a model's search after this many idle trials"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
+_LIMITS = ("--seconds", "--patience")
 
 
 class Commands:
@@ -62,10 +86,15 @@ class Commands:
         "products": ["--survey", "--test", "--format", "--prepared"],
         "svr": ["--survey", "--format", "--prepared"],
         "tune": ["--survey", "--format", "--prepared", "--full"],
+        "search": ["--survey", "--format", "--prepared", "--models", "--full", *_LIMITS],
+        "grow": ["--survey", "--format", "--prepared", "--models", "--set"],
+        "formula": ["--table", "--formula"],
         "score": ["--survey", "--test", "--format"],
         "study": ["--survey", "--format", "--full"],
         "store-model": ["--survey", "--format"],
         "score-lines": ["--lines", "--model"],
+        "store-trees": ["--survey", "--format", "--prepared", "--models", "--full"],
+        "score-trees": ["--survey", "--format", "--model"],
         "follow": ["job", "--feed", "--base", "--format", "--every"],
     }
 
@@ -125,6 +154,20 @@ class Commands:
         """Search the settings of the tree and additive models; resumes from finished trials."""
         return nonlinear.tune_models(self._table(), self.output, self._budgets())
 
+    def search(self) -> DataFrame:
+        """Run the tree models' trials that are not stored yet, until a limit stops them."""
+        budgets, limits = self._budgets(), (self.args.seconds, self.args.patience)
+        return nonlinear.extend_archive(self._table(), self.output, budgets, *limits)
+
+    def grow(self) -> DataFrame:
+        """Grow tree models with a leaf budget, and boosted ones with penalties; list every node."""
+        changes = dict(self.args.set)
+        return nonlinear.list_nodes(self._table(), self.args.models, self.output, **changes)
+
+    def formula(self) -> DataFrame:
+        """Fit least-squares models that are stated as formulas, and list their coefficients."""
+        return formula_coefficients(self.spark.read.parquet(self.args.table), self.args.formula)
+
     def score(self) -> DataFrame:
         """Measure five linear models of the survey on a second survey."""
         return study.score_second_survey(self._survey(), self._survey("test"), self.output)
@@ -143,6 +186,15 @@ class Commands:
         lines = self.output.write("lines", numbered)
         deliveries.score_lines(lines, Output(self.spark, self.args.model), self.output)
 
+    def store_trees(self) -> DataFrame:
+        """Tune tree models and store each winner with its encoding; resumes from finished trials."""
+        return stored_trees.store_tuned_trees(self._table(), self.output, self._budgets())
+
+    def score_trees(self) -> None:
+        """Predict everyone's income with each stored tree model, without fitting anything."""
+        store = Output(self.spark, self.args.model)
+        stored_trees.score_with_stored_trees(self._survey(), store, self.output)
+
     def follow(self) -> None:
         """Apply the feed's new messages to a stored result."""
         job = {
@@ -174,7 +226,7 @@ class Commands:
         return preparation.read_feature_table(self.spark, path, self.args.format)
 
     def _budgets(self) -> dict[str, int]:
-        return FULL_BUDGETS if self.args.full else QUICK_BUDGETS
+        return budgets_of(getattr(self.args, "models", FULL_BUDGETS), self.args.full)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -189,7 +241,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     commands = Commands(spark or build_session(), args)
     try:
         result = args.run(commands)
-    except MissingColumnsError as error:
+    except _INPUT_ERRORS as error:
         raise SystemExit(str(error)) from error
     if result is not None:
         commands.output.write(RESULT, result).show()

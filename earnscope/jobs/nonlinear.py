@@ -91,13 +91,16 @@ def fit_ensembles(
     return dict(zip(names, fits))
 
 
-def list_nodes(table: DataFrame, names: Sequence[str], output: Output, **changes: float) -> DataFrame:
+def list_nodes(
+    table: DataFrame, names: Sequence[str], output: Output, **changes: float
+) -> DataFrame:
     """Grow the named tree models leaf-wise; one row per ``model``, tree and node.
 
     ``changes`` replace any default, such as ``max_leaves``, ``tree_input_share``, ``l1`` or ``l2``.
     Each row repeats its model's ``settings``, as a map, and the ``base_value`` that fits start at.
     """
-    fits = fit_ensembles(table, [LEAFWISE + name for name in names], output, **changes)
+    leafwise = [LEAFWISE + name.removeprefix(LEAFWISE) for name in names]
+    fits = fit_ensembles(table, leafwise, output, **changes)
     nodes = {}
     for name, fit in fits.items():
         used = itertools.chain.from_iterable(asdict(_settings(name, changes)).items())

@@ -68,6 +68,12 @@ LEAST_SQUARES = {
     "ols_main": Formula(INCOME, MAIN_EFFECTS.terms),
     "ols_log": Formula(LOG_INCOME, MODEL_TERMS.terms),
 }
+# All answers but one; all with the products of the numbers; and how the gap varies among people.
+FORMULAS = (
+    "realrinc ~ . - maritalcat",
+    "realrinc ~ . + prestg10*age + prestg10*childs + age*childs",
+    "realrinc ~ gender*educcat + gender*age",
+)
 
 PENALISED_FORMULA = LEAST_SQUARES["ols_log"]
 PENALTY_GRIDS = {
