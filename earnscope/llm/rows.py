@@ -1,5 +1,6 @@
 """Telling rows apart, and handing them to Python in pieces of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -15,6 +16,10 @@ ROWS_AT_ONCE = 256
 BATCH_BYTES = 4 * 2**20
 # What Python spends on a row apart from its texts and bytes.
 ROW_OVERHEAD = 200
+# How much of a long text is turned into words at a time.
+PIECE_BYTES = 2**18
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def named(name: str) -> Column:
@@ -64,6 +69,15 @@ def in_chunks(rows: Iterable[Sequence], columns: Sequence[int], n_bytes: int) ->
         yield chunk
 
 
+def pieces_of(text: bytes) -> Iterator[bytes]:
+    """The whole text, cut at the first ASCII white space after every ``PIECE_BYTES``."""
+    start = 0
+    while cut := _WHITE_SPACE.search(text, start + PIECE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def map_rows(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups near-duplicate documents by the SimHash of their word shingles (Charikar, 2002)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from earnscope.llm.components import connected_components
 from earnscope.llm.gray_index import BLOCK_SIZE, link_close_fingerprints
-from earnscope.llm.rows import id_of, map_rows, named, unused_name, utf8
+from earnscope.llm.rows import id_of, map_rows, named, pieces_of, unused_name, utf8
 from earnscope.llm.skew import spread_join
 from earnscope.workspace import keeps_only_result, scratch_table
 
@@ -26,15 +26,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are runs without ASCII white space, with A-Z lower-cased. A text with too few words for a
     shingle is one shingle, and a text without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        n_shingles += len(hashes)
+        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * votes > n_shingles).view(np.int64)[0])
 
 
 @keeps_only_result
@@ -96,3 +95,14 @@ def drop_near_duplicates(
         .drop(helper)
         .union(docs.where(named(key).isNull()))
     )
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, piece by piece, so that memory does not grow with the text."""
+    words, is_short = [], True
+    for piece in pieces_of(text):
+        words = words[max(0, len(words) - width + 1) :] + piece.lower().split()
+        is_short &= len(words) < width
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+    if words and is_short:
+        yield [b" ".join(words)]
