@@ -34,8 +34,8 @@ def find_leaks(
     so it may have any size and the corpus is never shuffled.
 
     Texts and items that are null or have no words match nothing, and long texts are searched in
-    full. Ids only label the rows and may be null or repeat. Other columns are ignored. An empty
-    table gives no rows.
+    full, a piece at a time. Of passages that tie, the earliest is reported. Ids only label the rows
+    and may be null or repeat. Other columns are ignored. An empty table gives no rows.
     """
     items = scratch_table(benchmark.select(id_of("item_id", "item_id"), utf8("text").alias("text")))
     size = F.length("text") + ROW_OVERHEAD

@@ -3,42 +3,41 @@
 Every window of the text that is as long as some item gets a SimHash, from running sums of its
 shingles' votes. Items of that length within a Hamming radius are candidates, and the exact weighted
 Jaccard similarity of the shingles decides. A shingle weighs as much as its words have characters,
-so runs of short, common words count for little.
+so runs of short, common words count for little. In scripts without spaces, such as Chinese, every
+letter counts as a word.
 
 A window is not fingerprinted if too little of its weight lies in shingles that any item has. That
 share bounds its similarity to every item, so skipping it changes no result.
 """
 
-import re
-import unicodedata
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 from earnscope.llm.hamming import HammingIndex
+from earnscope.llm.rows import pieces_of
+from earnscope.llm.words import Words, folded, mixed
 
 WINDOWS_AT_ONCE = 8_192
 
-_WORD = re.compile(r"[^\W_]+")
-# 2^64 divided by the golden ratio, for multiplicative hashing.
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Resemblance:
     """When a window counts as an item.
 
-    An exact passage has the item's own fingerprint. At a similarity of 0.8 about 10 of the 64 bits
-    differ, and 97% of such passages lie within the default radius.
+    An exact passage has the item's own fingerprint. One changed, added or missing word leaves an
+    item of 20 words a similarity of about 0.7, at which some 12 of the 64 bits differ. An item of
+    fewer than ``min_words`` turns up by chance, so it counts only in a text at most twice as long.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
+    shingle_words: int = 3
+    min_similarity: float = 0.6
     radius: int = 15
+    min_words: int = 8
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0:
@@ -54,11 +53,6 @@ class Passage(NamedTuple):
     similarity: float
 
 
-def words_of(text: bytes) -> list[str]:
-    """The runs of letters and digits, without differences of case or of Unicode form."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold())
-
-
 def weighted_similarity(left: Sequence[str], right: Sequence[str], width: int) -> float:
     """The weighted Jaccard similarity of two word lists' shingles, repeats counted."""
     a, b = (Counter(zip(*(words[skip:] for skip in range(width)))) for words in (left, right))
@@ -73,17 +67,42 @@ class PassageFinder:
     """An index of items. One with fewer words than a shingle is a single, shorter shingle."""
 
     def __init__(self, items: Iterable[tuple[int | None, bytes]], rule: Resemblance) -> None:
-        ids_by_width: dict[int, dict] = defaultdict(lambda: defaultdict(set))
+        ids_by_kind: dict[tuple, dict] = defaultdict(lambda: defaultdict(set))
+        self._longest = 0
         for item_id, text in items:
-            if words := words_of(text):
-                ids_by_width[min(len(words), rule.shingle_words)][" ".join(words)].add(item_id)
-        self._indexes = [_WindowIndex(ids, width, rule) for width, ids in ids_by_width.items()]
+            if words := Words.of(folded(text)).between():
+                most = 2 * len(words) if len(words) < rule.min_words else math.inf
+                ids_by_kind[min(len(words), rule.shingle_words), most][" ".join(words)].add(item_id)
+                self._longest = max(self._longest, len(words))
+        # Each index, with the most words that a text may have for it to apply.
+        self._indexes = {
+            _WindowIndex(ids, width, rule): most for (width, most), ids in ids_by_kind.items()
+        }
 
     def find(self, text: bytes) -> Iterator[Passage]:
         """Each item's best passage in the whole text; the earliest, if several tie."""
-        words = words_of(text)
-        for index in self._indexes:
-            yield from index.find(words)
+        best: dict[tuple[_WindowIndex, int], tuple[float, int, int]] = {}
+        n_words = 0
+        for offset, words in self._overlapping(text):
+            n_words = offset + len(words.starts)
+            for index in (index for index, most in self._indexes.items() if n_words <= most):
+                for item, similarity, start, length in index.find(words):
+                    found = similarity, -offset - start, length
+                    best[index, item] = max(best.get((index, item), ()), found)
+        for (index, item), (similarity, earliness, length) in best.items():
+            for item_id in index.ids[item] if n_words <= self._indexes[index] else ():
+                yield Passage(item_id, -earliness, length, similarity)
+
+    def _overlapping(self, text: bytes) -> Iterator[tuple[int, Words]]:
+        """Pieces of which one holds each window, and how many words come before them."""
+        offset, words = 0, None
+        for piece in map(folded, pieces_of(text)):
+            if words is not None:
+                if done := max(0, len(words.starts) - self._longest):
+                    yield offset, words
+                offset, piece = offset + done, " ".join(words.between(done)) + piece
+            words = Words.of(piece)
+        yield offset, words
 
 
 class _WindowIndex:
@@ -91,29 +110,26 @@ class _WindowIndex:
 
     def __init__(self, ids_by_text: dict[str, set], width: int, rule: Resemblance) -> None:
         self._width, self._rule = width, rule
-        self._texts, self._ids = list(ids_by_text), list(ids_by_text.values())
-        shingled = [_shingles(text.split(), width) for text in self._texts]
+        self._texts, self.ids = list(ids_by_text), list(ids_by_text.values())
+        shingled = [_shingles(Words.of(text), width) for text in self._texts]
         self._sizes, classes = np.unique([len(item[0]) for item in shingled], return_inverse=True)
         fingerprints = np.concatenate([_signs(_running_votes(*item)[-1:]) for item in shingled])
         self._fingerprints = HammingIndex(fingerprints, classes, rule.radius)
 
         hashes = np.concatenate([hashes for hashes, _ in shingled])
-        bits = max(16, len(hashes).bit_length() + 4)
+        bits = max(20, len(hashes).bit_length() + 4)
         self._shift, self._known = np.uint64(64 - bits), np.zeros(2**bits, bool)
         self._known[hashes >> self._shift] = True
         lightest = min(weights.sum() for _, weights in shingled)
         self._least_shared = int(rule.min_similarity * lightest)
 
-    def find(self, words: list[str]) -> Iterator[Passage]:
-        best: dict[int, tuple[float, int, int]] = {}
+    def find(self, words: Words) -> Iterator[tuple[int, float, int, int]]:
+        """Items with the similarity, first word and number of words of each window like them."""
         for item, start, end in self._candidates(*_shingles(words, self._width)):
-            window = words[start : end + self._width - 1]
+            window = words.between(start, end + self._width - 1)
             similarity = weighted_similarity(window, self._texts[item].split(), self._width)
             if similarity >= self._rule.min_similarity:
-                best[item] = max(best.get(item, ()), (similarity, -start, len(window)))
-        for item, (similarity, earliness, n_words) in best.items():
-            for item_id in self._ids[item]:
-                yield Passage(item_id, -earliness, n_words, similarity)
+                yield item, similarity, start, len(window)
 
     def _candidates(self, hashes: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
         """Items, each with a window within the radius. A text shorter than an item is one."""
@@ -150,16 +166,13 @@ class _WindowIndex:
         return classes, starts[places]
 
 
-def _shingles(words: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the weight of every shingle, in order."""
-    count = max(0, len(words) - width + 1)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    count = max(0, len(words.starts) - width + 1)
     hashes, weights = np.zeros(count, np.uint64), np.zeros(count, np.int64)
     for skip in range(width):
-        hashes = (hashes ^ word_hashes[skip : skip + count]) * _HASH_FACTOR
-        hashes ^= hashes >> 32
-        weights += lengths[skip : skip + count]
+        hashes = mixed(hashes ^ words.hashes[skip : skip + count])
+        weights += words.lengths[skip : skip + count]
     return hashes, weights
 
 

@@ -47,7 +47,8 @@ def test_the_blocks_miss_no_fingerprint_within_the_radius(radius):
 
 
 def test_edited_passages_match_a_comparison_of_every_window():
-    exhaustive, usual, recalled = finder(radius=64), finder(), []
+    strict = {"shingle_words": 5, "min_similarity": 0.8}
+    exhaustive, usual, recalled = finder(radius=64, **strict), finder(**strict), []
     for item_id, item, words in edited_items():
         text, best = " ".join(words).encode(), best_similarity(item, words)
         expected = [(item_id, best)] if best >= 0.8 else []
@@ -56,6 +57,38 @@ def test_edited_passages_match_a_comparison_of_every_window():
     assert len(recalled) > 100 and np.mean(recalled) >= 0.97
 
 
+@pytest.mark.parametrize(("added", "removed"), [(["changed"], 1), (["added"], 0), ([], 1)])
+def test_nine_in_ten_items_are_found_with_any_one_word_edited(added, removed):
+    usual, recalled = finder(), []
+    for item_id, text in ITEMS:
+        words = text.split()
+        for at in range(0, len(words), len(words) // 8):
+            edited = [prose(9, at), *words[:at], *added, *words[at + removed :], prose(9, str(at))]
+            recalled.append([one.item_id for one in usual.find(" ".join(edited).encode())] == [item_id])
+    assert np.mean(recalled) >= 0.9
+    assert not any(usual.find(prose(20_000, "clean").encode()))
+
+
+def test_items_are_found_in_scripts_without_spaces():
+    # Questions made up for the test, in Chinese and Japanese.
+    items = ["一列火车每小时行驶60公里，三小时能走多远？", "次の文の空欄に入る言葉を選びなさい"]
+    unspaced = PassageFinder(enumerate(map(str.encode, items)), Resemblance())
+    assert list(unspaced.find(f"老师今天问我们{items[0]}大家都答对了".encode())) == [(0, 7, 19, 1.0)]
+    assert list(unspaced.find(f"問題は{items[1]}でした".encode())) == [(1, 3, 17, 1.0)]
+    assert not any(unspaced.find("老师今天坐一列火车去了北京，三小时就到了".encode()))
+
+
+def test_a_short_item_counts_only_where_it_is_half_the_text():
+    short = PassageFinder([(1, b"the"), (2, b"Who won the cup?")], Resemblance())
+    texts = [b"The.", b"over the hill", b"So who won the cup this year?", b"who won the cup " * 3]
+    assert [[one.item_id for one in short.find(text)] for text in texts] == [[1], [], [2], []]
+
+
+def test_the_earliest_of_tied_passages_is_reported():
+    text = f"{prose(5, 1)} {ITEMS[2][1]} {prose(9_000, 2)} {ITEMS[2][1]}"
+    assert list(finder().find(text.encode())) == [(2, 5, 20, 1.0)]
+
+
 def test_a_text_shorter_than_the_item_and_a_passage_at_any_place_are_found():
     usual, words = finder(), prose(17_000, "around").split()
     assert [found.item_id for found in usual.find(ITEMS[20][1].rsplit(" ", 3)[0].encode())] == [20]
