@@ -3,7 +3,8 @@
 Every language gets a codeword, and one logistic classifier over hashed byte n-grams predicts each
 bit (Dietterich and Bakiri, 1995). A text goes to the codeword with the least loss, where each bit's
 loss is weighted by how well its classifier knows that language (Escalera, Pujol and Radeva, 2010).
-A few wrong bits are thus outvoted, and a close second codeword marks the text as ambiguous.
+A few wrong bits are thus outvoted. A text is ambiguous if a second codeword is nearly as good, as in
+a mix of two languages, or if the classifiers never saw much of it, as in another script.
 """
 
 import math
@@ -16,13 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnscope.llm.rows import named, unused_name
+from earnscope.llm.rows import PIECE_BYTES, named, pieces_of, unused_name
 from earnscope.operators.summaries import as_arrays, collect_summaries
 from earnscope.workspace import checkpoint, release, ship_package
 
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 4_000
 MIN_MARGIN = 0.2
+# In one language's text, all other codewords are about equally bad. The second best has to fall
+# behind by this share of what the worst does.
+MIN_RELATIVE_LEAD = 0.3
+# With fewer bytes than this, that share is mostly noise.
+BYTES_TO_TELL_A_MIX = 200
+# The share of a text's n-grams that may be new to the classifiers.
+MAX_UNSEEN = 0.35
+# One text in so many trains nothing, and rates the bits on some excerpts of a word or two.
+SET_ASIDE_ONE_IN, EXCERPTS, EXCERPT_BYTES = 8, 8, 12
 # A column with more distinct labels than this does not hold languages.
 MAX_LANGUAGES = 2_000
 ROWS_PER_TASK = 2_000
@@ -58,19 +68,27 @@ class LanguageModel:
     classifiers: np.ndarray
     loss_weights: np.ndarray
 
-    def decode(self, outputs: np.ndarray, min_margin: float = MIN_MARGIN) -> Guess:
+    def decode(
+        self, outputs: np.ndarray, min_margin: float = MIN_MARGIN, may_be_mixed: bool = False
+    ) -> Guess:
         """Choose a language from the classifiers' log-odds for each bit."""
         losses = (self.loss_weights * np.logaddexp(0, -self.codewords * outputs)).sum(axis=1)
-        odds = np.exp(losses.min() - losses)
-        second, best = np.sort(np.append(odds / odds.sum(), 0))[-2:].tolist()
-        margin = best - second
-        return Guess(self.languages[losses.argmin()], best, margin, margin < min_margin)
+        least, *others = sorted(losses.tolist())
+        leads = [loss - least for loss in others] or [math.inf]
+        best = 1 / (1 + sum(math.exp(-lead) for lead in leads))
+        margin = best * (1 - math.exp(-leads[0]))
+        is_mixed = may_be_mixed and leads[0] < MIN_RELATIVE_LEAD * leads[-1]
+        return Guess(self.languages[losses.argmin()], best, margin, margin < min_margin or is_mixed)
 
     def guess(self, text: bytes | None, min_margin: float = MIN_MARGIN) -> Guess:
         """The language of a whole text; undetermined without a text or without languages."""
         if text is None or not self.languages:
             return Guess(UNDETERMINED, 0.0, 0.0, True)
-        return self.decode(_outputs(self.classifiers, _letters(text)), min_margin)
+        buckets, values = _features(letters := _letters(text))
+        weights = self.classifiers.take(buckets, axis=0)
+        found = self.decode(values @ weights, min_margin, len(letters) >= BYTES_TO_TELL_A_MIX)
+        unseen = values[weights[:, 0] == 0]
+        return found._replace(ambiguous=True) if unseen @ unseen > MAX_UNSEEN else found
 
 
 def codewords(n_languages: int) -> np.ndarray:
@@ -92,8 +110,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from about ``rows_per_language`` distinct whole texts of each label, picked by hash.
 
-    Tasks train all bits on equal shares of the sample, and their classifiers are averaged. Rows
-    without a label or without a letter teach nothing. Copies of a text count once, so that no
+    Tasks train all bits on equal shares of the sample, and their classifiers are averaged. A bit's
+    weight for a language is how often it is right on short excerpts of texts that were set aside.
+
+    Rows without a label or without a letter teach nothing. Copies of a text count once, so that no
     group of them can swamp the sample, and ids play no part. Without any rows to learn from, the
     model calls every text undetermined.
     """
@@ -117,15 +137,22 @@ def fit_language_model(
     part = F.pmod("draw", F.lit(math.ceil(n_rows / ROWS_PER_TASK))).alias("part")
     drawn = rows.where(F.shiftrightunsigned("draw", 11) / 2**53 < share)
     sample = checkpoint(drawn.select(part, "draw", number.alias("language"), "text").distinct())
-    classifiers = _summed_classifiers(sample, code) / n_rows
+    # A language with hardly any texts cannot spare one.
+    can_spare = F.lit([count >= 2 * SET_ASIDE_ONE_IN for _, count in counts])[F.col("language")]
+    is_set_aside = can_spare & (F.pmod(F.xxhash64("draw"), F.lit(SET_ASIDE_ONE_IN)) == 0)
+    training = sample.where(~is_set_aside)
+    classifiers = _summed_classifiers(training, code) / max(1, training.count())
 
     def count_right_bits(columns: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         for language, content in zip(*columns):
-            outputs = _outputs(classifiers, _letters(content))
-            yield int(language), (outputs * code[language] > 0).astype(float)
+            letters = _letters(content)
+            starts = (i * len(letters) // EXCERPTS for i in range(EXCERPTS))
+            outputs = [_outputs(classifiers, letters[i : i + EXCERPT_BYTES]) for i in starts]
+            yield int(language), (outputs * code[language] > 0).sum(axis=0)
 
     right = np.ones(code.shape)
-    by_language = collect_summaries(sample.select("language", "text"), count_right_bits)
+    set_aside = sample.where(is_set_aside).select("language", "text")
+    by_language = collect_summaries(set_aside, count_right_bits)
     for language, n_right in by_language.items():
         right[language] += n_right
     release(sample)
@@ -137,9 +164,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``margin`` and ``ambiguous`` to every row, without a shuffle.
 
-    Only the text decides, and all of it. ``ambiguous`` marks a lead below ``min_margin``; a tie
-    goes to the language that sorts first. A text that is null or has no letter is ``und`` and
-    ambiguous, with the score 0. Columns that already have these names are replaced.
+    Only the text decides, and all of it, a piece at a time. ``ambiguous`` marks a lead below
+    ``min_margin``, a mix of languages and an unknown script; a tie goes to the language that sorts
+    first. A text that is null or has no letter is ``und`` and ambiguous, with the score 0. Repeated
+    rows are each returned. Columns that already have these names are replaced. No rows give no rows.
     """
     helper = unused_name(docs, "guess")
     guessed = docs.withColumn(helper, _guess(docs, model, text, min_margin))
@@ -172,16 +200,25 @@ def _readable(text: str) -> Column:
 
 def _letters(text: bytes) -> bytes:
     """The case-folded words, set off by single spaces."""
-    folded = text.decode(errors="replace").casefold().encode()
-    return b" ".join([b"", *folded.translate(_LETTERS_ONLY).split()])
+    folded = (piece.decode(errors="replace").casefold().encode() for piece in pieces_of(text))
+    return b"".join(b" ".join([b"", *piece.translate(_LETTERS_ONLY).split()]) for piece in folded)
 
 
 def _features(letters: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the 1- to 4-grams and the square roots of their shares, a vector of length 1."""
     four_grams = np.ndarray(len(letters), "<u4", letters + b"   ", strides=1)
-    hashes = (four_grams & _NGRAM_MASKS) * _HASH_FACTOR >> (32 - BUCKET_BITS)
-    buckets, counts = np.unique(hashes, return_counts=True)
-    return buckets, np.sqrt(counts / max(1, hashes.size), dtype=np.float32)
+    # Sorting is faster for a short text, and counting takes no more memory for a long one.
+    if len(letters) <= PIECE_BYTES:
+        buckets, counts = np.unique(_buckets(four_grams), return_counts=True)
+    else:
+        pieces = np.array_split(four_grams, len(letters) // PIECE_BYTES)
+        counts = sum(np.bincount(_buckets(piece), minlength=2**BUCKET_BITS) for piece in pieces)
+        buckets, counts = np.flatnonzero(counts), counts[counts > 0]
+    return buckets, np.sqrt(counts / max(1, counts.sum()), dtype=np.float32)
+
+
+def _buckets(four_grams: np.ndarray) -> np.ndarray:
+    return ((four_grams & _NGRAM_MASKS) * _HASH_FACTOR >> (32 - BUCKET_BITS)).ravel()
 
 
 def _outputs(classifiers: np.ndarray, letters: bytes) -> np.ndarray:

@@ -1,5 +1,10 @@
 """Language identification is accurate on unseen texts and says when it is unsure."""
 
+import math
+import re
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -49,6 +54,45 @@ def test_decoding_outvotes_a_wrong_bit_and_discounts_unreliable_ones():
     assert LanguageModel(tuple("abcd"), code, np.empty(0), weights).decode(between).lang_pred == "b"
 
 
+def plain_guess(model, text):
+    letters = "".join(f" {word}" for word in re.findall(r"[^\W\d_]+", text.casefold())).encode()
+    grams = [(letters + b"   ")[i : i + n] for i in range(len(letters)) for n in (1, 2, 3, 4)]
+    buckets = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 15 for gram in grams)
+    outputs = sum(math.sqrt(n / len(grams)) * model.classifiers[one] for one, n in buckets.items())
+    odds = {
+        language: math.prod((1 + np.exp(-bits * outputs)) ** -weights)
+        for language, bits, weights in zip(model.languages, model.codewords, model.loss_weights)
+    }
+    second, best = np.sort(list(odds.values()))[-2:] / sum(odds.values())
+    return max(odds, key=odds.get), pytest.approx(best, 1e-4), pytest.approx(best - second, abs=1e-4)
+
+
+def test_guesses_equal_a_plain_count_of_n_grams(spark, model):
+    rows = [(i, f"{prose(1 + i % 9, i, ' '.join(SYLLABLES.values())).title()}, 12!") for i in range(40)]
+    found = identify_languages(table(spark, rows), model).orderBy("doc_id")
+    expected = [plain_guess(model, text) for _, text in rows]
+    assert found.select("lang_pred", "score", "margin").collect() == expected
+
+
+def test_bits_that_fail_on_texts_set_aside_weigh_less_and_that_changes_decisions(spark):
+    # The first two languages differ in one syllable only.
+    syllables = {**SYLLABLES, "bb": SYLLABLES["aa"].replace("mi", "me")}
+    rows = [(i, prose(40, i, syllables[one]), one) for i, one in enumerate([*syllables] * 100)]
+    fitted = fit_language_model(table(spark, rows, SCHEMA))
+    weights, parts_them = fitted.loss_weights[0], fitted.codewords[0] != fitted.codewords[1]
+    assert weights[parts_them].max() < 0.95 * weights[~parts_them].min()
+    even = replace(fitted, loss_weights=np.ones(fitted.codewords.shape))
+    texts = [prose(1, i, " ".join(syllables.values())).encode() for i in range(2_000)]
+    assert any(fitted.guess(text).lang_pred != even.guess(text).lang_pred for text in texts)
+
+
+def test_unseen_scripts_and_most_mixed_texts_are_ambiguous(model):
+    assert model.guess("这是为测试编写的一句话".encode()).ambiguous
+    halves = {one: prose(300, one, SYLLABLES[one]).encode()[:600] for one in SYLLABLES}
+    flagged = {(a, b): model.guess(halves[a] + b" " + halves[b]).ambiguous for a in halves for b in halves}
+    assert sum(flagged.values()) >= 8 and not any(flagged[one, one] for one in halves)
+
+
 def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
     rows = [(i, prose(12, i, SYLLABLES[one]).upper(), one) for one in SYLLABLES for i in (901, 902)]
     ending_decides = prose(300, 1, SYLLABLES["aa"]) + " " + prose(60_000, 2, SYLLABLES["cc"])
