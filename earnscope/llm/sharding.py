@@ -20,6 +20,7 @@ def assign_shards(
     text: str = "text",
     group: Column | None = None,
     overhead: int = RECORD_OVERHEAD,
+    whole_groups: bool = False,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` and ``tag``.
 
@@ -27,9 +28,9 @@ def assign_shards(
     parts. A row goes where its middle lies, so no shard is further from the mean than the largest
     row is long. Slots count a shard's rows from 0.
 
-    Rows with an equal ``group`` follow the first of them. They also stay in one shard if together
-    they are no longer than the largest row; a longer group is cut like any other run of rows,
-    because balance comes first.
+    Rows with an equal ``group`` follow the first of them, so only a group that lies on a cut is
+    parted. With ``whole_groups`` none is: each goes where its own middle lies, and shards can be as
+    far from the mean as the largest group is long.
 
     A null text counts as empty, and a null id sorts first. Repeated rows each get a slot. With few
     rows or one huge text, some shards stay empty. Other columns are ignored. No rows give no rows.
@@ -46,7 +47,7 @@ def assign_shards(
             F.xxhash64(tag if group is None else group).alias("group"),
         )
     )
-    total, largest = measured.agg(F.sum("size"), F.max("size")).first()
+    (total,) = measured.agg(F.sum("size")).first()
 
     leaders = measured.groupBy("group").agg(F.min("doc_id").alias("leader"))
     led = scratch_table(spread_join(measured, leaders, ["group"], ["tag"]))
@@ -54,17 +55,13 @@ def assign_shards(
     laid_out = with_prefix_sums(led, order, {"start": F.col("size"), "position": F.lit(1)})
 
     # Middles are doubled to stay whole numbers.
-    whole_groups = (
-        laid_out.groupBy("group")
-        .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.count("*").alias("rows"))
-        .where((F.col("rows") > 1) & (F.col("size") <= F.lit(largest)))
-        .select("group", F.expr("2 * start + size").alias("middle"))
-    )
-    middle = "cast(coalesce(middle, 2 * start + size) as decimal(20))"
-    shard = F.expr(f"{middle} * {n_shards} div {2 * (total or 1)}").cast("int")
-    cut = scratch_table(
-        spread_join(laid_out, whole_groups, ["group"], ["tag"]).withColumn("shard", shard)
-    )
+    if whole_groups:
+        middles = laid_out.groupBy("group").agg(F.expr("2 * min(start) + sum(size) AS middle"))
+        centred = scratch_table(spread_join(laid_out, middles, ["group"], ["position"]))
+    else:
+        centred = laid_out.withColumn("middle", F.expr("2 * start + size"))
+    shard = F.expr(f"cast(middle as decimal(20)) * {n_shards} div {2 * (total or 1)}")
+    cut = centred.withColumn("shard", shard.cast("int"))
     # One row per shard.
     firsts = F.broadcast(cut.groupBy("shard").agg(F.min("position").alias("first")))
     slot = (F.col("position") - F.col("first")).alias("slot")

@@ -1,9 +1,10 @@
 """Shards are contiguous and balanced, and can be written."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from earnscope.llm.sharding import assign_shards, write_shards
@@ -34,12 +35,32 @@ def test_shards_cut_the_ids_where_the_bytes_say(spark, many_tasks, tmp_path):
         assert written["doc_id"].to_pylist() == [row.doc_id for row in rows if row.shard == shard]
 
 
-def test_small_groups_stay_whole_and_a_hot_one_is_cut(spark):
-    texts = {i: "hot " * 20 if i % 3 == 0 else prose(5, i % 200) for i in range(600)}
-    texts[600] = prose(60, "largest")
-    rows = in_shard_order(assign_shards(table(spark, texts.items()), 9, group=F.col("text")), 9)
-    shards_per_text = Counter(text for text, _ in {(texts[row.doc_id], row.shard) for row in rows})
-    assert shards_per_text.pop("hot " * 20) > 2 and set(shards_per_text.values()) == {1}
+@pytest.mark.parametrize("whole_groups", [False, True])
+@pytest.mark.parametrize("longest", [5, 900])
+def test_shards_equal_a_sequential_cut_however_long_one_text_is(spark, many_tasks, whole_groups, longest):
+    texts = {i: "hot " * 20 if i % 3 == 0 else prose(5, i % 50) for i in range(600)}
+    texts[600] = prose(longest, "last")
+    groups = defaultdict(list)
+    for doc_id, text in texts.items():
+        groups[text].append(doc_id)
+    total, start, expected = sum(len(text) + 16 for text in texts.values()), 0, []
+    for text, members in groups.items():
+        for run in [members] if whole_groups else [[doc_id] for doc_id in members]:
+            size = len(run) * (len(text) + 16)
+            expected += [(doc_id, int((start + size / 2) * 9 / total)) for doc_id in run]
+            start += size
+
+    docs = table(spark, texts.items())
+    found = assign_shards(docs, 9, group=F.col("text"), whole_groups=whole_groups)
+    assert found.orderBy("shard", "slot").select("doc_id", "shard").collect() == expected
+
+
+def test_repeated_rows_are_written_and_a_shard_column_is_replaced(spark, tmp_path):
+    docs = table(spark, odd_rows()).withColumn("shard", F.lit("extra"))
+    write_shards(docs, assign_shards(docs, 3), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert Counter(row[:2] for row in written) == Counter(odd_rows())
+    assert {row.shard for row in written} == {0, 1, 2}
 
 
 def test_every_odd_row_gets_a_slot(spark):
