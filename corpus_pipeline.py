@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from earnscope.llm import settings
 from earnscope.llm.decontamination import drop_contaminated, find_leaks
 from earnscope.llm.language import drop_unidentified, fit_language_model
-from earnscope.llm.mixing import apply_mix, plan_mix, prose_share, repeating_weights
+from earnscope.llm.mixing import apply_mix, plan_mix, prose_weight, repeating_weights
 from earnscope.llm.simhash import drop_near_duplicates
 from earnscope.llm.token_store import write_token_store
 from earnscope.runtime import build_session
@@ -41,7 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights; a document occurs as often as the mix takes it."""
-    plan = plan_mix(docs, repeating_weights(settings.SOURCE_WEIGHTS), prose_share(F.col("text")))
+    plan = plan_mix(docs, repeating_weights(settings.SOURCE_WEIGHTS), prose_weight(F.col("text")))
     return apply_mix(docs, plan)
 
 

@@ -88,9 +88,9 @@ def near_duplicate_vectors(
     with each other and are indexed once. The work grows with the rows times the shards.
 
     A vector links with nothing if it is null, empty or zero, or has a null or non-finite component.
-    Vectors of different lengths do not link. A row without an id links with nothing, has no
-    component and is kept. Repeated rows are equal vectors, each returned. Other columns are
-    ignored. No rows give no rows.
+    A cosine exactly at the threshold links, and vectors of different lengths do not. A row without
+    an id links with nothing, has no component and is kept. Repeated rows are equal vectors, each
+    returned. Other columns are ignored. No rows give no rows.
     """
     values = F.col("values")
     usable = (

@@ -5,19 +5,28 @@ document draws an exponential key, divided by its quality, and a source's docume
 order of their keys until its budget is spent.
 """
 
+import math
+import string
 from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnscope.llm.prefix_sums import with_prefix_sums
-from earnscope.llm.rows import id_of, named, row_tag, unused_name
+from earnscope.llm.rows import id_of, named, pieces_of, row_tag, unused_name
 from earnscope.llm.skew import spread_join
-from earnscope.workspace import keeps_only_result, scratch_table
+from earnscope.workspace import keeps_only_result, scratch_table, ship_package
 
 MAX_EPOCHS = 3
 SEED = 1
+# A text's weight halves with each such share of its characters that are neither letters nor white
+# space, and with each such step by which Herdan's measure of its vocabulary lies below 1.
+SYMBOLS_PER_HALVING, SAMENESS_PER_HALVING = 0.04, 0.05
+
+# ASCII letters and white space, and all that is not ASCII.
+_PROSE_BYTES = (string.ascii_letters + string.whitespace).encode() + bytes(range(128, 256))
 
 # Gives a source's weight from its name and its rank, from 0, by code point with null last.
 Weigh = Callable[[Column, Column], Column]
@@ -40,10 +49,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def prose_share(text: Column) -> Column:
-    """A plain measure of quality: the share of characters that are letters or white space."""
-    others = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", ""))
-    return 1 - F.try_divide(others, F.length(text))
+def prose_weight(text: Column) -> Column:
+    """A quality weight up to 1, which falls with a text's symbols and with its repeated words.
+
+    Herdan's measure, the log of the distinct words over the log of all, hardly depends on length.
+    It is taken piece by piece, so that a long text needs no set of all its words.
+    """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array([_prose_weight(one.as_py() or b"") for one in texts], pa.float64())
+
+    return weigh(text.cast("binary"))
 
 
 @keeps_only_result
@@ -68,9 +86,10 @@ def plan_mix(
     target, and the sample brings it to within half a document of it.
 
     The null source is a source. A null or negative size or weight counts as 0, and null and empty
-    texts have no words. Documents whose quality is not a positive number are sampled last. Keys are
-    hashes of the row and the seed, so reruns agree; null ids need no care, and repeated rows are
-    taken one after the other. Other columns are ignored. No rows give no rows.
+    texts have no words. A long text counts in full and is taken whole or not at all. Documents whose
+    quality is not a positive number are sampled last. Keys are hashes of the row and the seed, so
+    reruns agree; null ids need no care, and repeated rows, whose keys tie, are taken one after the
+    other. Other columns are ignored. No rows give no rows.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a source needs at least one epoch.")
@@ -131,6 +150,17 @@ def apply_mix(
     )
 
 
+def _prose_weight(text: bytes) -> float:
+    if not text:
+        return 0.0
+    halvings = len(text.translate(None, _PROSE_BYTES)) / SYMBOLS_PER_HALVING
+    for piece in pieces_of(text):
+        words = piece.split()
+        variety = math.log1p(len(set(words))) / math.log1p(len(words)) if words else 0
+        halvings += len(piece) * (1 - variety) / SAMENESS_PER_HALVING
+    return 0.5 ** (halvings / len(text))
+
+
 def _by_name() -> Column:
     return F.col("source.name").asc_nulls_last()
 

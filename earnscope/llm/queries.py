@@ -13,7 +13,7 @@ from earnscope.llm.embeddings import near_duplicate_vectors
 from earnscope.llm.infilling import fill_in_middle, restored
 from earnscope.llm.language import fit_language_model, identify_languages
 from earnscope.llm.lines import remove_repeated_lines
-from earnscope.llm.mixing import plan_mix, prose_share, repeating_weights
+from earnscope.llm.mixing import plan_mix, prose_weight, repeating_weights
 from earnscope.llm.packing import pack_documents, unpack_pieces
 from earnscope.llm.sharding import assign_shards
 from earnscope.llm.simhash import near_duplicate_groups
@@ -21,7 +21,7 @@ from earnscope.llm.substrings import remove_repeated_substrings
 from earnscope.llm.token_store import write_token_store
 from earnscope.llm.warc import read_pages, write_warc
 from earnscope.sources.tables import read_table
-from earnscope.workspace import new_run_dir
+from earnscope.workspace import new_run_dir, release
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +40,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes or more, and a digest of what is left."""
+    """What each document loses to repeats of 400 bytes or more, and what is left of it.
+
+    The digest is that of the exact bytes. In ``text``, a character that a cut has split is U+FFFD.
+    """
     return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -80,8 +86,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's number of links at a cosine of 0.95, its group, and whether it is kept."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings")).groups
+    """Each vector's number of links at a cosine of 0.95, its group, and whether it is kept.
+
+    Every row repeats the ``lowest_recall`` that an audit of the searches measured.
+    """
+    groups, audits = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    (lowest,) = audits.agg(F.min("recall")).first()
+    release(audits)
+    return groups.withColumn("lowest_recall", F.lit(lowest).cast("double"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +106,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document."""
     docs = read_table(spark, data_dir, "documents")
-    plan = plan_mix(docs, repeating_weights(settings.SOURCE_WEIGHTS), prose_share(F.col("text")))
+    plan = plan_mix(docs, repeating_weights(settings.SOURCE_WEIGHTS), prose_weight(F.col("text")))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -73,3 +73,9 @@ def test_odd_vectors_link_with_nothing(spark):
         (31, 3, 30, False): 1,
         (32, 3, 30, False): 2,
     }
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-12, -1.0, -1.0, -1.0]]
+    found = near_duplicate_vectors(table(spark, enumerate(vectors), SCHEMA), search=Search(0.5))
+    assert [row.n_links for row in sorted(found.groups.collect())] == [1, 1, 0]

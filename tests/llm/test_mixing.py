@@ -1,11 +1,13 @@
 """The mix meets its targets, with whole epochs first and better documents more often."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from earnscope.llm.mixing import apply_mix, named_weights, plan_mix, prose_share, repeating_weights
+from earnscope.llm.mixing import apply_mix, named_weights, plan_mix, prose_weight, repeating_weights
 from tests.llm.corpora import odd_rows, prose, table
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -37,10 +39,37 @@ def test_quality_raises_the_odds_and_layout_changes_nothing(spark):
     assert set(taken) == {0, 1} and 2.5 < taken[1] / taken[0] < 5.5
 
 
+def test_the_mix_equals_a_sequential_sample_from_the_same_keys(spark, many_tasks):
+    docs = table(spark, [(i, prose(1 + i % 40, i), "abbccc"[i % 6]) for i in range(600)], SCHEMA)
+    rows = plan_mix(docs, repeating_weights([4, 4, 3]), 1 + F.col("doc_id") % 7, seed=5).collect()
+
+    def key(row):
+        bits = xxh64_intdigest((5).to_bytes(4, "little"), xxh64_intdigest(row.tag, 42))
+        return -math.log(bits / 2**64) / (1 + row.doc_id % 7)
+
+    for source, weight in {"a": 4, "b": 4, "c": 3}.items():
+        left, copies = sum(row.size for row in rows) * weight / 11, Counter()
+        for row in 3 * sorted((row for row in rows if row.source == source), key=key):
+            copies[row.doc_id] += row.size / 2 < left
+            left -= row.size
+        assert {row.doc_id: row.copies for row in rows if row.source == source} == dict(copies)
+
+
+def test_poor_texts_are_sampled_far_less_often(spark):
+    def text(i):
+        # Junk made up for the test: words between symbols, and one word over and over.
+        return [prose(99, i), prose(99, i), prose(99, i).replace(" ", "$$ "), f"w{i} " * 99][i % 4]
+
+    docs = table(spark, [(i, text(i), "a") for i in range(800)], SCHEMA)
+    plan = plan_mix(docs, named_weights({"a": 1}), prose_weight(F.col("text")), budget_share=0.2)
+    taken = Counter(row.doc_id % 4 for row in plan.where("copies > 0").collect())
+    assert taken.total() == 160 and max(taken[2], taken[3]) < taken[0] / 8
+
+
 def test_odd_rows_are_repeated_as_planned(spark):
     rows = [(doc_id, text, "long" if doc_id == 9005 else None) for doc_id, text in odd_rows()]
     docs = table(spark, [*rows, (1, "", "empty")], SCHEMA)
-    plan = plan_mix(docs, repeating_weights([5, 2, 1]), prose_share(F.col("text")))
+    plan = plan_mix(docs, repeating_weights([5, 2, 1]), prose_weight(F.col("text")))
     planned, mixed = plan.collect(), apply_mix(docs, plan)
     assert Counter((row.doc_id, row.size) for row in planned) == Counter(
         (doc_id, len((text or "").split())) for doc_id, text, *_ in docs.collect()

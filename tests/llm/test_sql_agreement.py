@@ -36,6 +36,7 @@ def test_query_agrees_with_its_sql(spark, corpus_dir, query):
         for name in TABLES:
             connection.read_parquet(table_path(corpus_dir, name)).create_view(name)
         result = connection.sql(STATEMENTS[query])
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
-    actual = query(spark, corpus_dir).toArrow().to_pylist()
+        columns = result.columns
+        expected = [dict(zip(columns, row)) for row in result.fetchall()]
+    actual = query(spark, corpus_dir).select(columns).toArrow().to_pylist()
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
