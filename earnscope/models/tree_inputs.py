@@ -88,7 +88,7 @@ class TreeInputs:
             for i, count in counted.groupBy("input").count().collect():
                 if count > MAX_CATEGORIES:
                     name = list(self.labels)[i]
-                    raise TooManyLabelsError(f"{name} has about {count} labels, too many for trees.")
+                    raise TooManyLabelsError(f"{name} has about {count} labels; trees hold fewer.")
             found = sorted(counted.selectExpr("-count", "key", "input").collect())
         inputs = range(len(self.labels))
         return replace(self, categories=[[key for _, key, j in found if j == i] for i in inputs])
@@ -111,7 +111,7 @@ class TreeInputs:
         }
         if others := {name: name for name in values.columns if name not in grids}:
             stacked = stack_numbers(values, others)
-            found = order_statistics(stacked, ["field"], lambda n: {one: ranks(n[one]) for one in n})
+            found = order_statistics(stacked, ["field"], lambda n: {x: ranks(n[x]) for x in n})
             grids |= {name: list(map(one.at.get, ranks(one.n))) for (name,), one in found.items()}
         return replace(self, grids=[grids[name] for name in values.columns])
 
@@ -146,7 +146,8 @@ class TreeInputs:
         sizes = [*(len(_splits(grid)) - 1 for grid in self.grids), *self.counts]
         found = ", ".join(f"{name}_code" for name in numbers | keys)
         # Written out per input, this would make a method too large for the JVM to optimise.
-        codes = f"transform(array({found}), (code, i) -> if(code < {pick(sizes, 'i')}, int(code), 0))"
+        if_known = f"if(code < {pick(sizes, 'i')}, int(code), 0)"
+        codes = f"transform(array({found}), (code, i) -> {if_known})"
         return coded.selectExpr(*map(quoted, df.columns), f"{codes} AS {CODES}")
 
     def features(self) -> Column:
