@@ -8,7 +8,7 @@ from collections import deque
 
 import numpy as np
 
-_MEMORY = 20
+MEMORY = 20
 _SUFFICIENT_DECREASE = 1e-4
 
 
@@ -16,6 +16,11 @@ class ConvergenceError(RuntimeError):
     """A solver ran out of steps; no result is better than an unfinished one taken for final."""
 
 
+def dot(first: np.ndarray, second: np.ndarray) -> float:
+    """The inner product, without the threads that BLAS would wake for long vectors."""
+    return np.einsum("i,i", first, second)
+
+
 class Descent:
     """Minimises a smooth convex function that is never negative.
 
@@ -23,25 +28,25 @@ class Descent:
     less than ``tolerance`` of the value. ``point`` is the best point so far.
     """
 
-    def __init__(self, start: np.ndarray, tolerance: float) -> None:
+    def __init__(self, start: np.ndarray, tolerance: float, memory: int = MEMORY) -> None:
         self.point = self.trial = start
         self.value = math.inf
         self.converged = False
         self._tolerance = tolerance
         self._gradient = np.zeros_like(start)
-        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
+        self._history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=memory)
 
     def report(self, value: float, gradient: np.ndarray) -> bool:
         """Take the value and gradient at ``trial``; say whether the point moved there."""
         step = self.trial - self.point
-        slope = step @ self._gradient
+        slope = dot(step, self._gradient)
         if not value <= self.value + _SUFFICIENT_DECREASE * slope:
             parabola_minimum = -slope / (2 * (value - self.value - slope))
             self.trial = self.point + step * min(max(0.1, parabola_minimum), 0.5)
             self.converged = -slope <= self._tolerance**2 * self.value
             return False
         change = gradient - self._gradient
-        if (curvature := step @ change) > 0:
+        if (curvature := dot(step, change)) > 0:
             self._history.append((step, change, curvature))
         gained = self.value - value
         self.point, self.value, self._gradient = self.trial, value, gradient
@@ -49,18 +54,18 @@ class Descent:
         if step.any() and curvature <= 0:
             direction = 2 * step
         self.trial = self.point + direction
-        promised = -direction @ gradient / 2
+        promised = -dot(direction, gradient) / 2
         self.converged = not promised or max(promised, gained / 10) <= self._tolerance * value
         return True
 
     def _direction(self) -> np.ndarray:
         direction, factors = -self._gradient, []
         for step, change, curvature in reversed(self._history):
-            factors.append(step @ direction / curvature)
+            factors.append(dot(step, direction) / curvature)
             direction = direction - factors[-1] * change
         if self._history:
             _, change, curvature = self._history[-1]
-            direction = direction * (curvature / (change @ change))
+            direction = direction * (curvature / dot(change, change))
         for step, change, curvature in self._history:
-            direction = direction + (factors.pop() - change @ direction / curvature) * step
+            direction = direction + (factors.pop() - dot(change, direction) / curvature) * step
         return direction

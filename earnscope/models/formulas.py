@@ -66,7 +66,8 @@ class Effect:
                 names.append([field])
         terms = tuple(":".join(reversed(one)) for one in itertools.product(*reversed(names)))
         numbers = [quoted(field) for field in fields if field not in levels]
-        return cls(Factor(":".join(fields), f"coalesce({code}, 0)", terms), product(*numbers or "1"))
+        cells = Factor(":".join(fields), f"coalesce({code}, 0)", terms)
+        return cls(cells, product("1", *numbers))
 
     @property
     def terms(self) -> tuple[str, ...]:
@@ -154,7 +155,8 @@ class FormulaRegressionModel(StoredStage, Model):
                 Interaction(inputCols=[f"_flags_{i}", f"_scale_{i}"], outputCol=f"_effect_{i}"),
             ]
         parts = [stage.getOutputCol() for stage in stages[1::2]]
-        pipeline = Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol="features")])
+        stages.append(VectorAssembler(inputCols=parts, outputCol="features"))
+        pipeline = Pipeline(stages=stages)
         named = [{"idx": i, "name": term} for i, term in enumerate(design.terms)]
         metadata = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}
         features = F.col("features").alias("features", metadata=metadata)

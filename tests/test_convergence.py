@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from earnscope.imputation.methods import MultinomialDraw, Task
-from earnscope.models import multinomial, penalised, svm
+from earnscope.models import dual, multinomial, penalised, svm
 from earnscope.models.descent import ConvergenceError
 from earnscope.models.linear import Formula
 from earnscope.operators.design import Design, Factor
@@ -23,6 +23,18 @@ def test_the_support_vector_solver(rows, monkeypatch):
         svm.tune_svm(rows, Design.of("x"), "y", svm.Tube(), [1.0])
 
 
+def test_a_corner_that_cannot_be_rounded_finely_enough(rows, monkeypatch):
+    monkeypatch.setattr(svm, "CORNER_WIDTHS", (2.0, 1.0))
+    with pytest.raises(ConvergenceError, match="corner"):
+        svm.tune_svm(rows, Design.of("x"), "y", svm.Tube(), [1.0])
+
+
+def test_the_dual_solver(rows, monkeypatch):
+    monkeypatch.setattr(dual, "MAX_SCANS", 1)
+    with pytest.raises(ConvergenceError):
+        dual.DualRegression(Design.of("x"), "y", cost=1.0, epsilon=0.5).fit(rows)
+
+
 def test_the_multinomial_solver(rows, monkeypatch):
     monkeypatch.setattr(multinomial, "MAX_SCANS", 2)
     task = Task(Factor.of("kind", "ab"), Design.of("x"), rows, "id", 1, 200, seed=1)
