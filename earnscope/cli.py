@@ -187,7 +187,7 @@ class Commands:
         deliveries.score_lines(lines, Output(self.spark, self.args.model), self.output)
 
     def store_trees(self) -> DataFrame:
-        """Tune tree models and store each winner with its encoding; resumes from finished trials."""
+        """Tune tree models and store each winner with its encoding; resumes from stored trials."""
         return stored_trees.store_tuned_trees(self._table(), self.output, self._budgets())
 
     def score_trees(self) -> None:

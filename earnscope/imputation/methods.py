@@ -225,7 +225,8 @@ class MeanMatching(_DonorImputer, _RegressionImputer, StorableImputer):
     def _index_of(self, shared: DataFrame) -> DonorIndex:
         if self._index is None:
             task = self.task
-            self._index = DonorIndex(shared, task.predictors, task.target.sql, task.key, task.n_rows)
+            value = task.target.sql
+            self._index = DonorIndex(shared, task.predictors, value, task.key, task.n_rows)
         return self._index
 
     def _pool_and_score(self, models: list[dict[int, LinearModel]]) -> dict[str, str]:

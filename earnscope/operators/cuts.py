@@ -92,7 +92,7 @@ def grow_trees(
 
 
 def _cells(df: DataFrame, columns: Sequence[str], samples: Sequence[str]) -> DataFrame:
-    """Per tree, ``value`` and ``label``: the ``n`` rows, and their ``amount`` and its ``square``."""
+    """Per tree, ``value`` and ``label``: the ``n`` rows, their ``amount`` and its ``square``."""
     numbers = numeric_columns(select_columns(df, columns))
     means = (f"avg(double({quoted(name)}))" for name in numbers)
     varies = (f"min({quoted(name)}) < max({quoted(name)})" for name in columns)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType
 
 from earnscope.functions.terms import quoted
 from earnscope.runtime import local_table
-from earnscope.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 500_000
@@ -71,12 +70,12 @@ def measured_join(
 def look_up_values(
     df: DataFrame, lookup: DataFrame, outputs: Mapping[str, str], key: str
 ) -> DataFrame:
-    """Translate columns through a table of (field, value, figure), such as ranks or codes.
+    """Translate columns through a stored table of (field, value, figure), such as ranks or codes.
 
     ``outputs`` maps each column to the name of the new one that holds its figure. The largest parts
     of the table are joined first, so that figures which are broadcast pass through no shuffle.
     """
-    lookup, columns = checkpoint(lookup), [*df.columns, *outputs.values()]
+    columns = [*df.columns, *outputs.values()]
     value_type = lookup.schema["value"].dataType
     row_bytes = 32 + (F.octet_length("value") if isinstance(value_type, StringType) else F.lit(0))
     sizes = Counter(dict(lookup.groupBy("field").agg(F.sum(row_bytes)).collect()))

@@ -44,7 +44,7 @@ def predictive_power_scores(
     rows = df.selectExpr(quoted(key), fold, *map(quoted, columns)).toDF("key", "fold", *answers)
 
     cuts = grow_trees(rows, answers, [f"fold != {i}" for i in range(folds)], max_depth)
-    edges = {i: sorted({cut for tree in cuts if tree[0] == i for cut in cuts[tree]}) for i in numbers}
+    edges = {i: sorted({x for tree in cuts if tree[0] == i for x in cuts[tree]}) for i in numbers}
     last_pieces = [
         (*tree, [edges[tree[0]].index(cut) for cut in cuts.get(tree, [])])
         for tree in itertools.product(numbers, range(len(columns)), range(folds))
@@ -111,7 +111,8 @@ def _numeric_errors(
 
     by_target = ", ".join(f"{i}, total_{i}" for i in targets)
     in_every_tree = cells.selectExpr(
-        "feature", "piece", "fold AS own", "n", f"stack({len(targets)}, {by_target}) AS (target, total)"
+        *("feature", "piece", "fold AS own", "n"),
+        f"stack({len(targets)}, {by_target}) AS (target, total)",
     ).withColumn("fold", F.explode(F.lit(list(range(folds)))))
     learned = (
         F.sum(F.expr(f"if(own = fold, 0, {name})")).over(Window.partitionBy(*_TREE, "leaf"))

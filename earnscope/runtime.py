@@ -1,6 +1,8 @@
 """Sessions, caching, task sizing and side-by-side Spark jobs."""
 
+import contextvars
 import math
+import re
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -21,6 +23,7 @@ MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_PARALLEL_JOBS = 8
 
+_EXCHANGE_NODE = re.compile(r"^[ :+-]*\w*Exchange ", re.MULTILINE)
 _cache_lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
 
@@ -90,7 +93,7 @@ def use_all_cores(df: DataFrame) -> DataFrame:
 
     So is a plan with a shuffle, which Spark sizes itself and counting its partitions would run.
     """
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+    if _EXCHANGE_NODE.search(df._jdf.queryExecution().executedPlan().toString()):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
@@ -110,9 +113,14 @@ def side_jobs(
     spark: SparkSession, at_once: int = MAX_PARALLEL_JOBS
 ) -> Iterator[Callable[..., Future]]:
     """A function that starts a call in another thread. The block waits for those under way."""
+
+    def start(call: Callable, *args: object) -> Future:
+        in_session = inheritable_thread_target(spark)(call)
+        return pool.submit(contextvars.copy_context().run, in_session, *args)
+
     with ThreadPoolExecutor(at_once) as pool:
         try:
-            yield lambda call, *args: pool.submit(inheritable_thread_target(spark)(call), *args)
+            yield start
         finally:
             pool.shutdown(cancel_futures=True)
 

@@ -118,7 +118,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def temporary_tables() -> Iterator[list[DataFrame]]:
-    """Release what this thread stores in the block, also on failure.
+    """Release what the block and its side jobs store, also on failure.
 
     The block gets an empty list, to which it may add the tables that are to outlast it.
     """

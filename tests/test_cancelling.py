@@ -39,7 +39,8 @@ def test_a_search_stalls_by_its_trials_in_order():
 
 def test_a_stopped_search_resumes_and_reaches_its_full_budget(spark, odd_dir, output, monkeypatch):
     # All trials tie, so the second already brings no gain.
-    monkeypatch.setitem(settings.SEARCH_RANGES, "random_forest_log", {"trees": [2], "max_depth": [1]})
+    stumps = {"trees": [2], "max_depth": [1]}
+    monkeypatch.setitem(settings.SEARCH_RANGES, "random_forest_log", stumps)
     monkeypatch.setitem(settings.FULL_BUDGETS, "random_forest_log", 4)
     options = ["--survey", f"{odd_dir}/survey_train.parquet", "--output", output.folder]
     for limit in (["--patience", "1"], []):

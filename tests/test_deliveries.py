@@ -1,5 +1,7 @@
 """Delivered lines are filled and scored from what was stored, and from nothing else."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -9,6 +11,7 @@ from earnscope.jobs import deliveries
 from earnscope.runtime import local_table
 from earnscope.sources.output import Output
 from earnscope.study.codebook import ANSWERS, FILLED_ANSWERS, PREDICTORS
+from earnscope.workspace import shared_dir
 from tests.made_up_tables import survey, write_tables
 from tests.support import by_id, predicted_income, rmse, table, usable_rows
 
@@ -33,8 +36,10 @@ def folder(spark, tmp_path_factory):
     write_tables(folder, survey_train=training, survey_test=PEOPLE)
     (folder / "lines.csv").write_text("\n".join([*map(as_line, PEOPLE), "not,a,record"]))
     model, lines = f"{folder}/model", f"{folder}/lines.csv"
+    checkpoints = set(Path(shared_dir(spark)).glob("*/rdd-*"))
     main(["store-model", "--survey", f"{folder}/survey_train.parquet", "--output", model], spark)
     main(["score-lines", "--lines", lines, "--model", model, "--output", f"{folder}/out"], spark)
+    assert set(Path(shared_dir(spark)).glob("*/rdd-*")) == checkpoints
     return folder
 
 

@@ -73,14 +73,16 @@ def test_a_saved_model_scores_another_table_with_the_levels_it_learned(spark, st
     Pipeline(stages=[FormulaRegression(formula="y ~ a * x")]).fit(staff).save(str(tmp_path / "m"))
     rows = [("\U0001f527", 2.0), ("a new label", 2.0), (None, 1.0), ("b", float("nan"))]
     others = local_table(spark, rows, "a string, x double")
-    found = [row.prediction for row in PipelineModel.load(f"{tmp_path}/m").transform(others).collect()]
+    scored = PipelineModel.load(f"{tmp_path}/m").transform(others)
+    found = [row.prediction for row in scored.collect()]
     assert found == [pytest.approx(18), pytest.approx(8), None, None]
 
 
 def test_feature_vectors_are_sparse_and_name_their_terms(staff):
     model = FormulaRegression(formula="y ~ a * b * x").fit(staff)
     scored = model.with_features(model.transform(staff))
-    names = [one["name"] for one in scored.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]]
+    attributes = scored.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]
+    names = [one["name"] for one in attributes]
     rows, fit = scored.collect(), model.summary.model
     assert len(names) == 17 and list(rows[1].features.indices) == [
         names.index(name) for name in ("a=ﬁ", "x", "a=ﬁ:x")
