@@ -146,7 +146,7 @@ class _Search:
         return cls(folder, sorted(row.shard for row in written), width, n_stripes, n_blocks)
 
     def best(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """The first ``k`` candidates, with their ``rank``, in each band from ``low`` to ``high``."""
+        """The first ``k`` candidates, by ``rank``, in each band from ``low`` to ``high``."""
 
         def walk(table: pa.Table) -> pa.Table:
             n_bands = pc.max(pc.list_value_length(table["low"])).as_py()

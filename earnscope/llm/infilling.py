@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnscope.llm.rows import id_of, utf8
+from earnscope.llm.rows import end_to_end, id_of, utf8
 from earnscope.llm.text_units import Unit, UnitIndex
 from earnscope.workspace import ship_package
 
@@ -69,7 +69,7 @@ def fill_in_middle(
 
     @F.arrow_udf("n bigint, low int, high int")
     def find_cuts(texts: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
-        index = UnitIndex(*_end_to_end(texts), unit)
+        index = UnitIndex(*end_to_end(texts), unit)
         borders = np.sort([first.to_numpy(), second.to_numpy()] % (index.counts + 1), axis=0)
         cuts = (index.bytes_of_first(border).astype(np.int32) for border in borders)
         return pa.StructArray.from_arrays([index.counts, *cuts], ["n", "low", "high"])
@@ -126,11 +126,3 @@ def restored(output: Column, form: Column, sentinels: Sentinels = Sentinels()) -
 
     parts = map(part_after, (sentinels.prefix, sentinels.middle, sentinels.suffix))
     return F.when(form == "plain", output).otherwise(F.concat(*parts))
-
-
-def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts where Arrow holds them, and each text's offset in those."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

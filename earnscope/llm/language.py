@@ -3,7 +3,7 @@
 Every language gets a codeword, and one logistic classifier over hashed byte n-grams predicts each
 bit (Dietterich and Bakiri, 1995). A text goes to the codeword with the least loss, where each bit's
 loss is weighted by how well its classifier knows that language (Escalera, Pujol and Radeva, 2010).
-A few wrong bits are thus outvoted. A text is ambiguous if a second codeword is nearly as good, as in
+A few wrong bits are thus outvoted. A text is ambiguous if a second codeword comes close, as in
 a mix of two languages, or if the classifiers never saw much of it, as in another script.
 """
 
@@ -167,7 +167,7 @@ def identify_languages(
     Only the text decides, and all of it, a piece at a time. ``ambiguous`` marks a lead below
     ``min_margin``, a mix of languages and an unknown script; a tie goes to the language that sorts
     first. A text that is null or has no letter is ``und`` and ambiguous, with the score 0. Repeated
-    rows are each returned. Columns that already have these names are replaced. No rows give no rows.
+    rows are each returned. Columns that have these names are replaced. No rows give no rows.
     """
     helper = unused_name(docs, "guess")
     guessed = docs.withColumn(helper, _guess(docs, model, text, min_margin))

@@ -86,7 +86,7 @@ def plan_mix(
     target, and the sample brings it to within half a document of it.
 
     The null source is a source. A null or negative size or weight counts as 0, and null and empty
-    texts have no words. A long text counts in full and is taken whole or not at all. Documents whose
+    texts have no words. A long text counts in full and is taken whole or not at all. Rows whose
     quality is not a positive number are sampled last. Keys are hashes of the row and the seed, so
     reruns agree; null ids need no care, and repeated rows, whose keys tie, are taken one after the
     other. Other columns are ignored. No rows give no rows.

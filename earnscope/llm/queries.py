@@ -13,7 +13,7 @@ from earnscope.llm.embeddings import near_duplicate_vectors
 from earnscope.llm.infilling import fill_in_middle, restored
 from earnscope.llm.language import fit_language_model, identify_languages
 from earnscope.llm.lines import remove_repeated_lines
-from earnscope.llm.mixing import plan_mix, prose_weight, repeating_weights
+from earnscope.llm.mixing import plan_mix, prose_weight, repeating_weights, word_count
 from earnscope.llm.packing import pack_documents, unpack_pieces
 from earnscope.llm.sharding import assign_shards
 from earnscope.llm.simhash import near_duplicate_groups
@@ -43,14 +43,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeats of 400 bytes or more, and what is left of it.
 
     The digest is that of the exact bytes. In ``text``, a character that a cut has split is U+FFFD.
+    ``has_repeated_passage`` marks a repeat of over 50 words, also one that is too short to be cut.
     """
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    is_passage = F.exists("repeats", lambda one: word_count(one.bytes) > settings.PASSAGE_WORDS)
+    return remove_repeated_substrings(docs, report_length=settings.PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.col("n_removed") > 0).alias("has_repeats"),
+        is_passage.alias("has_repeated_passage"),
         "spans",
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
@@ -132,7 +135,7 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packs the documents into sequences of 2,048 ids, and describes each piece as it lies there."""
+    """Packs the documents into sequences of 2,048 ids, and describes each piece in its place."""
     docs, vocabulary = read_table(spark, data_dir, "documents"), settings.tokenizer_path()
     sequences = pack_documents(docs, vocabulary, settings.END_ID, pad_powers_of_two=False)
     checksum = F.crc32("ids").alias("ids_crc32")

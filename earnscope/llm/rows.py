@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,14 @@ def pieces_of(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
+def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts where Arrow holds them, and each text's offset in those."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def map_rows(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
 ) -> DataFrame:

@@ -4,6 +4,9 @@ import os
 from pathlib import Path
 
 SHARDS = 40
+# A repeated passage of over this many words is flagged even where it is too short to be cut. Such a
+# passage of prose has some 300 bytes or more, so repeats are looked for from a little below that.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 240
 # Dealt in turn to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"

@@ -1,28 +1,27 @@
 """Cuts out every long passage that occurs more than once in the corpus (Lee et al., 2022).
 
 A :class:`~earnscope.llm.suffix_index.SuffixIndex` narrows the corpus to the windows whose suffixes
-tie. Only those are read again, as pieces: the bytes of consecutive windows with one anchor. Pieces
-with equal suffixes meet in a task, which sorts them to their full length and compares them byte by
-byte, so the result is exact.
+tie. Only those are read again, as :mod:`~earnscope.llm.pieces`. Pieces with equal suffixes meet in
+a task, which sorts them to their full length and compares them byte by byte, so the result is
+exact. The texts themselves are shuffled once.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnscope.llm import pieces
 from earnscope.llm.rows import id_of, map_rows, named, row_tag, utf8
-from earnscope.llm.skew import spread_join
 from earnscope.llm.spans import covered, gaps, merge_spans, with_spans
 from earnscope.llm.suffix_index import MIN_LENGTH, WINDOWS, SuffixIndex
-from earnscope.llm.suffixes import anchors, repeated_offsets
+from earnscope.operators.joins import measured_join
 from earnscope.workspace import (
     OwnFolder,
+    bucketed_table,
     free_finished_shuffles,
     keeps_only_result,
     scratch_table,
@@ -30,12 +29,8 @@ from earnscope.workspace import (
 )
 
 BATCHES = 4
-# Pieces that are compared at once; a larger group is split first.
-PIECES_AT_ONCE = 20_000
-
-# A piece holds the windows that start from `near` to `far` bytes before its anchor. Its content is
-# null if it is already known to be repeated.
-_PIECE = "tag binary, anchor int, near int, far int, content binary"
+# A group above a partition's share of the pieces is split, unless it has no more than these.
+PIECES_WORTH_SPLITTING = 500
 
 
 def remove_repeated_substrings(
@@ -44,18 +39,20 @@ def remove_repeated_substrings(
     text: str = "text",
     min_length: int = MIN_LENGTH,
     batches: int = BATCHES,
+    report_length: int | None = None,
 ) -> DataFrame:
     """Index all of ``docs`` in ``batches`` ranges of ids, then :func:`cut_repeats`.
 
-    The index is deleted afterwards; to keep one for later batches, build it yourself.
+    Repeats from a shorter ``report_length`` on are reported, but not cut. The index is deleted
+    afterwards; to keep one for later batches, build it yourself.
     """
     spark = docs.sparkSession
     folder = OwnFolder(spark, shared_dir(spark), "suffix_index")
     try:
-        index = SuffixIndex(spark, folder.path, min_length)
+        index = SuffixIndex(spark, folder.path, min(report_length or min_length, min_length))
         for batch in _id_ranges(docs, key, batches):
             index.add(batch, key, text)
-        return cut_repeats(docs, index, key, text)
+        return cut_repeats(docs, index, key, text, min_length=min_length)
     finally:
         folder.delete()
 
@@ -65,32 +62,48 @@ def cut_repeats(
     index: SuffixIndex,
     key: str = "doc_id",
     text: str = "text",
-    pieces_at_once: int = PIECES_AT_ONCE,
+    pieces_at_once: int = pieces.PIECES_AT_ONCE,
+    min_length: int | None = None,
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``n_bytes``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
+    """Every row's ``doc_id``, ``n_bytes``, ``n_removed``, ``spans``, ``kept`` and ``repeats``.
 
-    ``docs`` are the rows of all batches of ``index``. A byte goes if it lies in a string of the
-    index's length that also starts anywhere else, in the same document too; no occurrence is
-    spared, and strings may overlap. Cuts can split a character, so ``kept`` is binary.
+    ``docs`` are the rows of all batches of ``index``. A byte goes if it lies in a string of
+    ``min_length`` that also starts anywhere else, in the same document too; no occurrence is
+    spared, and strings may overlap. Cuts can split a character, so what is ``kept`` is binary.
+    ``spans`` are the removed ranges, and ``repeats`` those that the index's own length would
+    remove, which is the least and the default ``min_length``.
 
     A null text counts as empty, and long texts count in full. Ids only label the rows and may be
     null or repeat; a repeated row is a second occurrence of its text. Other columns are ignored. No
     rows give no rows.
     """
+    lengths = sorted({index.min_length, min_length or index.min_length})
+    if lengths[0] < index.min_length:
+        raise ValueError(f"The index misses repeats of fewer than {index.min_length} bytes.")
+    spark = docs.sparkSession
     tagged = docs.select(id_of(key), row_tag(key, text).alias("tag"), utf8(text).alias("bytes"))
-    spans = _repeated_spans(tagged, index, pieces_at_once)
-    free_finished_shuffles(docs.sparkSession)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = bucketed_table(tagged.repartition(n_partitions, "tag"), "tag", n_partitions)
+    found = _repeated_spans(texts, index, lengths, pieces_at_once, n_partitions)
+    free_finished_shuffles(spark)
 
+    reported, removed = (found.where(F.col("length") == lengths[i]) for i in (0, -1))
+    marked = with_spans(with_spans(texts, reported).withColumnRenamed("spans", "repeats"), removed)
     remaining = F.transform(
         gaps(F.col("spans"), F.length("bytes")),
         lambda gap: F.substring("bytes", gap.start + 1, gap.end - gap.start).cast("string"),
     )
-    return with_spans(tagged, spans).select(
+
+    def with_text(span: Column) -> Column:
+        return span.withField("bytes", F.substring("bytes", span.start + 1, span.end - span.start))
+
+    return marked.select(
         "doc_id",
         F.length("bytes").cast("bigint").alias("n_bytes"),
         covered(F.col("spans")).alias("n_removed"),
         "spans",
         F.array_join(remaining, "").cast("binary").alias("kept"),
+        F.transform("repeats", with_text).alias("repeats"),
     )
 
 
@@ -109,94 +122,55 @@ def _id_ranges(docs: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
     yield docs.where(ids > edges[-1])
 
 
-def _pieces(length: int, depth: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Two equal pieces prove each other repeated, so a task sends no content for further ones."""
-    seen: Counter[tuple[int, bytes]] = Counter()
-    for tag, text, spans in rows:
-        for span in spans:
-            for anchor, start, end in anchors(text, length, depth, span["start"], span["end"]):
-                if len(seen) > PIECES_AT_ONCE:
-                    seen.clear()
-                near, far = anchor - (end - 1), anchor - start
-                content = text[start : end - 1 + length]
-                seen[far, content] += 1
-                yield tag, anchor, near, far, content if seen[far, content] < 3 else None
-
-
 @keeps_only_result
-def _repeated_spans(tagged: DataFrame, index: SuffixIndex, pieces_at_once: int) -> DataFrame:
-    """The byte ranges that repeated windows cover.
+def _repeated_spans(
+    texts: DataFrame, index: SuffixIndex, lengths: Sequence[int], at_once: int, n_partitions: int
+) -> DataFrame:
+    """The byte ranges that repeated windows of each ``length`` cover.
 
     Pieces are grouped by their core, the bytes that all their windows contain; at first that is
     the indexed suffix. A crowded group's pieces are cut into narrower bands of offsets, whose
     cores are longer, until it falls apart or its core is one whole, and thus repeated, window.
     """
-    length, depth = index.min_length, index.depth
-    matched = tagged.join(merge_spans(index.matches()), "tag").select("tag", "bytes", "spans")
-    pieces = scratch_table(map_rows(matched, partial(_pieces, length, depth), _PIECE))
-    free_finished_shuffles(tagged.sparkSession)
+    matched = texts.join(merge_spans(index.matches()), "tag").select("tag", "bytes", "spans")
+    read = partial(pieces.in_spans, lengths, index.depth)
+    stored = scratch_table(map_rows(matched, read, pieces.COLUMNS))
+    free_finished_shuffles(texts.sparkSession)
 
-    repeated, to_compare = [pieces.where("content is null")], []
-    remaining, band = pieces.where("content is not null"), length - depth + 1
+    most = min(at_once, max(PIECES_WORTH_SPLITTING, stored.count() // n_partitions))
+    repeated, to_compare, band = [], [], lengths[0] - index.depth + 1
     while True:
-        cored = remaining.withColumn("core", _core(length, band))
-        counts = cored.groupBy("core").count()
-        crowded = scratch_table(counts.where(F.col("count") > pieces_at_once))
-        if crowded.isEmpty():
+        repeated.append(stored.where("content IS NULL"))
+        cored = stored.where("content IS NOT NULL").withColumn("core", _core(band))
+        crowded = scratch_table(cored.groupBy("core").count().where(F.col("count") > most))
+        if not (n_crowded := crowded.count()):
             to_compare.append(cored)
             break
-        marked = scratch_table(spread_join(cored, crowded, ["core"], ["tag", "anchor"]))
-        to_compare.append(marked.where("count is null").select(cored.columns))
-        remaining = marked.where("count is not null").select(pieces.columns)
+        marked = measured_join(cored, crowded, ["core"], "tag", n_crowded * 2 * lengths[-1])
+        to_compare.append(marked.where("count IS NULL").select(cored.columns))
+        in_crowds = marked.where("count IS NOT NULL").select(stored.columns)
         if band == 1:
-            repeated.append(remaining)
+            repeated.append(in_crowds)
             break
         band = math.ceil(band / 4)
-        remaining = _in_bands(remaining, length, band)
+        stored = scratch_table(map_rows(in_crowds, partial(pieces.in_bands, band), pieces.COLUMNS))
 
     grouped = (
         reduce(DataFrame.union, to_compare)
-        .select(F.xxhash64("core").alias("group"), "tag", "anchor", "far", "content")
+        .select(F.xxhash64("core").alias("group"), *stored.columns)
         .repartition("group")
         .sortWithinPartitions("group")
     )
-    known = reduce(DataFrame.union, repeated).selectExpr(
-        "tag", "anchor - far", f"anchor - near + {length}"
+    known = (
+        reduce(DataFrame.union, repeated)
+        .selectExpr("*", "anchor - far AS start", "explode(lengths) AS length")
+        .selectExpr("tag", "start", "least(anchor - near + length, start + size)", "length")
     )
-    return map_rows(grouped, partial(_compare, length), WINDOWS).union(known)
+    return map_rows(grouped, pieces.repeated_spans, f"{WINDOWS}, length int").union(known)
 
 
-def _core(length: int, band: int) -> Column:
+def _core(band: int) -> Column:
     """The piece's band of offsets, and the bytes that lie in every window of that band."""
     nearest = F.col("near") - F.col("near") % band
-    shared = F.substring("content", F.col("far") - nearest + 1, length - band + 1)
+    shared = F.substring("content", F.col("far") - nearest + 1, F.col("lengths")[0] - band + 1)
     return F.struct(nearest.alias("band"), shared.alias("bytes"))
-
-
-def _in_bands(pieces: DataFrame, length: int, band: int) -> DataFrame:
-    """The same windows, in pieces whose offsets do not cross a multiple of ``band``."""
-    nearest = F.sequence(F.col("near") - F.col("near") % band, "far", F.lit(band))
-    near, far = F.greatest("near", "nearest"), F.least("far", F.col("nearest") + band - 1)
-    content = F.substring("content", F.col("far") - far + 1, far - near + length)
-    banded = pieces.withColumn("nearest", F.explode(nearest))
-    return banded.withColumns({"near": near, "far": far, "content": content}).drop("nearest")
-
-
-def _compare(length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for pieces in _whole_groups(rows):
-        _, tags, positions, fars, contents = zip(*pieces)
-        before = [content[:far] for far, content in zip(fars, contents)]
-        after = [content[far:] for far, content in zip(fars, contents)]
-        for piece, near, far in repeated_offsets(before, after, length):
-            yield tags[piece], positions[piece] - far, positions[piece] - near + length
-
-
-def _whole_groups(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    pieces: list[tuple] = []
-    for _, group in groupby(rows, itemgetter(0)):
-        pieces += group
-        if len(pieces) >= PIECES_AT_ONCE // 2:
-            yield pieces
-            pieces = []
-    if pieces:
-        yield pieces

@@ -5,22 +5,23 @@ levels for suffixes that they share, and then joins them; levels of about equal
 there are only logarithmically many and each suffix is rewritten as rarely (Bentley and Saxe, 1980).
 
 The arrays are sparse, see :mod:`earnscope.llm.suffixes`, and sorted to a fixed depth. Each is a
-bucketed, sorted table with one row per distinct suffix: scanning it needs no shuffle, and a passage
-that millions of documents share takes one row. The windows whose suffixes tie are kept as matches,
-which :mod:`earnscope.llm.substrings` compares at their full length.
+bucketed, sorted table, so scanning it needs no shuffle. A passage that millions of documents share
+enters it once per million suffixes. The windows whose suffixes tie are kept as matches, which
+:mod:`earnscope.llm.substrings` compares at their full length.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnscope.functions.terms import literal
-from earnscope.llm.rows import map_rows, row_tag, utf8
-from earnscope.llm.skew import spread_join
-from earnscope.llm.suffixes import GRAM_BYTES, anchors
+from earnscope.llm.rows import end_to_end, row_tag, utf8
+from earnscope.llm.suffixes import GRAM_BYTES, anchors_of_many
 from earnscope.runtime import local_table
 from earnscope.sources.output import Output
 from earnscope.workspace import (
@@ -30,17 +31,19 @@ from earnscope.workspace import (
     free_finished_shuffles,
     release,
     scratch_table,
+    ship_package,
 )
 
 MIN_LENGTH = 400
-SORT_DEPTH = 48
+SORT_DEPTH = 32
 SUFFIXES_PER_BUCKET = 250_000
+SUFFIXES_AT_ONCE = 1_000_000
 # The largest power of two that Spark accepts; beyond it buckets grow, and their sorts spill.
 MAX_BUCKETS = 2**16
 
 WINDOWS = "tag binary, start int, end int"
-# A suffix that occurs once has the windows which it anchors; any other has nulls.
-_ENTRY = f"suffix binary, {WINDOWS}"
+# Of equal suffixes, the first stands for all; the windows of a repeated one are matches already.
+_ENTRY = f"suffix binary, {WINDOWS}, is_repeated boolean, is_first boolean"
 _STATE = "min_length int, depth int, name string, buckets int, suffixes bigint"
 
 
@@ -82,16 +85,18 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> None:
         """Index a batch, and record what it shares with itself and with all earlier batches."""
-        occurrences = scratch_table(self._suffixes_of(docs.select(row_tag(key, text), utf8(text))))
-        is_single = F.count("*") == 1
-        entries = occurrences.groupBy("suffix").agg(
-            *(F.when(is_single, F.first(name)).alias(name) for name in ("tag", "start", "end"))
-        )
-        levels = [*self.levels, self._write_level(entries, occurrences.count())]
-        self._record_matches(occurrences, levels)
+        ship_package(self._spark)
+        texts = docs.select(row_tag(key, text), utf8(text))
+        entries = partial(_entries, self.min_length, self.depth)
+        occurrences = scratch_table(texts.mapInArrow(entries, _ENTRY))
+        new = self._write_level(occurrences, occurrences.count())
+        matches = [occurrences.where("NOT is_first"), self._table(new).where("is_repeated")]
+        matches += (self._merge_scan(older, new) for older in self.levels)
+        windows = reduce(DataFrame.union, (one.select("tag", "start", "end") for one in matches))
+        self._output.write(child("matches", str(self.batches)), windows)
         release(occurrences)
 
-        superseded = []
+        levels, superseded = [*self.levels, new], []
         while len(levels) > 1 and levels[-2].suffixes <= 1.5 * levels[-1].suffixes:
             superseded += levels[-2:]
             levels[-2:] = [self._merge(*levels[-2:])]
@@ -112,54 +117,32 @@ class SuffixIndex:
         paths = [self._output.path("matches", str(batch)) for batch in range(self.batches)]
         return self._spark.read.schema(WINDOWS).parquet(*paths)
 
-    def _suffixes_of(self, texts: DataFrame) -> DataFrame:
-        length, depth = self.min_length, self.depth
-
-        def suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for tag, text in rows:
-                for anchor, start, end in anchors(text, length, depth):
-                    yield text[anchor : anchor + depth], tag, start, end
-
-        return map_rows(texts, suffixes, _ENTRY)
-
-    def _record_matches(self, occurrences: DataFrame, levels: list[Level]) -> None:
-        """Store the windows, new and old, whose suffix the newest level makes a repeated one."""
-        *older, new = map(self._table, levels)
-        known = [level.join(new.hint("merge"), "suffix", "left_semi") for level in older]
-        shared = scratch_table(reduce(DataFrame.union, known, new.where(F.col("tag").isNull())))
-        # A collision of these hashes only adds a match that the full comparison then rejects.
-        hashed = F.xxhash64("suffix").alias("suffix")
-        new_windows = spread_join(
-            occurrences.withColumn("suffix", hashed),
-            shared.select(hashed).distinct(),
-            ["suffix"],
-            ["tag", "start"],
-            "left_semi",
+    def _merge_scan(self, older: Level, new: Level) -> DataFrame:
+        """The entries of both levels whose suffix only the other level makes a repeated one."""
+        entry = F.struct("tag", "start", "end", "is_repeated")
+        left, right = (
+            self._table(level).where("is_first").select("suffix", entry.alias(name))
+            for level, name in ((older, "older"), (new, "new"))
         )
-        windows = new_windows.drop("suffix").unionByName(shared.dropna().drop("suffix"))
-        self._output.write(child("matches", str(self.batches)), windows)
-        release(shared)
+        shared = left.join(right.hint("merge"), "suffix")
+        return shared.select(F.inline(F.array("older", "new"))).where("NOT is_repeated")
 
     def _merge(self, older: Level, newer: Level) -> Level:
-        left, right = self._table(older).alias("left"), self._table(newer).alias("right")
-        is_single = left.suffix.isNull() | right.suffix.isNull()
-        entries = left.join(right.hint("merge"), left.suffix == right.suffix, "full").select(
-            F.coalesce(left.suffix, right.suffix).alias("suffix"),
-            *(
-                F.when(is_single, F.coalesce(left[name], right[name])).alias(name)
-                for name in ("tag", "start", "end")
-            ),
-        )
+        entries = self._table(older).union(self._table(newer))
         return self._write_level(entries, older.suffixes + newer.suffixes)
 
-    def _write_level(self, entries: DataFrame, at_most: int) -> Level:
-        buckets = min(MAX_BUCKETS, 2 ** (at_most // SUFFIXES_PER_BUCKET).bit_length())
+    def _write_level(self, entries: DataFrame, n_suffixes: int) -> Level:
+        buckets = min(MAX_BUCKETS, 2 ** (n_suffixes // SUFFIXES_PER_BUCKET).bit_length())
         folder = OwnFolder(self._spark, self._output.path("levels"), "suffixes")
         name, path = folder.name, folder.path
         self._written[name] = folder
-        writer = entries.repartition(buckets, "suffix").write.bucketBy(buckets, "suffix")
-        writer.sortBy("suffix").saveAsTable(name, "parquet", path=path, compression="zstd")
-        return Level(name, buckets, self._spark.table(name).count())
+        equals = Window.partitionBy("suffix").orderBy("suffix")
+        is_first, is_last = (step("start").over(equals).isNull() for step in (F.lag, F.lead))
+        flags = {"is_first": is_first, "is_repeated": F.col("is_repeated") | ~(is_first & is_last)}
+        ranked = entries.where("is_first").repartition(buckets, "suffix").withColumns(flags)
+        writer = ranked.write.bucketBy(buckets, "suffix").sortBy("suffix")
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        return Level(name, buckets, n_suffixes)
 
     def _table(self, level: Level) -> DataFrame:
         """The level's rows. Spark learns of buckets only through an entry in its catalog."""
@@ -169,3 +152,33 @@ class SuffixIndex:
             f" LOCATION {literal(self._output.path('levels', level.name))}"
         )
         return self._spark.table(level.name)
+
+
+def _entries(
+    length: int, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The suffixes of some (tag, text), flagged among the many that a task holds at once."""
+    held = []
+    for tags, texts in (batch.columns for batch in batches):
+        rows, suffixes, *ranges = anchors_of_many(*end_to_end(texts), length, depth)
+        fixed = pa.Array.from_buffers(pa.binary(depth), len(rows), [None, pa.py_buffer(suffixes)])
+        columns = [fixed.cast(pa.binary()), tags.take(rows), *np.int32(ranges)]
+        held.append(pa.record_batch(columns, ["suffix", "tag", "start", "end"]))
+        if sum(map(len, held)) >= SUFFIXES_AT_ONCE:
+            yield from _flagged(held)
+            held = []
+    if any(map(len, held)):
+        yield from _flagged(held)
+
+
+def _flagged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches)
+    # Codes count the distinct suffixes in the order in which they turn up.
+    codes = table["suffix"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    flags = {"is_repeated": np.bincount(codes)[codes] > 1, "is_first": is_first}
+    # A periodic text has a suffix every few bytes, so further ones join their windows.
+    starts, ends = table["start"].to_numpy(), table["end"].to_numpy()
+    apart = is_first[:-1] | is_first[1:] | (ends[:-1] != starts[1:])
+    joined = pa.table(dict(zip(table.column_names, table)) | flags).filter(np.append(True, apart))
+    return joined.set_column(3, "end", [ends[np.append(apart, True)]]).to_batches()

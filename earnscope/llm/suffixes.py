@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 GRAM_BYTES = 8
-WINDOWS_AT_ONCE = 2**16
+# Few enough that their hashes stay in the CPU's cache.
+WINDOWS_AT_ONCE = 15_000
 
 # 2^64 divided by the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -24,21 +25,23 @@ def anchors(
 ) -> Iterator[tuple[int, int, int]]:
     """Each anchor of the windows from ``start`` to ``end``, and the range of windows it serves."""
     end = len(text) - length + 1 if end is None else end
-    reach = length - depth + 1
-    for first in range(start, end, WINDOWS_AT_ONCE):
-        count = min(WINDOWS_AT_ONCE, end - first)
-        grams = np.ndarray(count + reach - 1, "<u8", text, first, strides=1)
-        # The position in the low half makes ties go to the leftmost gram.
-        least = ~grams * _HASH_FACTOR & ~_POSITION_BITS | np.arange(len(grams), dtype=np.uint64)
-        width = 1
-        while width < reach:
-            step = min(width, reach - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        changes = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-        positions = (least[changes] & _POSITION_BITS).tolist()
-        for position, low, high in zip(positions, changes, [*changes[1:], count]):
-            yield first + position, first + low, first + high
+    for found in _anchor_arrays(text, length - depth + 1, start, end):
+        yield from zip(*(column.tolist() for column in found))
+
+
+def anchors_of_many(
+    content: np.ndarray, offsets: np.ndarray, length: int, depth: int
+) -> tuple[np.ndarray, ...]:
+    """For texts that lie end to end: each anchor's text, its suffix, and its range of windows."""
+    found = _anchor_arrays(content, length - depth + 1, 0, len(content) - length + 1)
+    positions, starts, ends = np.hstack([np.empty((3, 0), int), *found])
+    # Windows that reach into another text are dropped, and the others never saw one.
+    texts = np.searchsorted(offsets, positions, "right") - 1
+    starts = np.maximum(starts - offsets[texts], 0)
+    ends = np.minimum(ends, offsets[texts + 1] - length + 1) - offsets[texts]
+    kept = starts < ends
+    suffixes = content[positions[kept, None] + np.arange(depth)]
+    return texts[kept], suffixes, starts[kept], ends[kept]
 
 
 def repeated_offsets(
@@ -70,6 +73,24 @@ def repeated_offsets(
     return zip(rows[::2].tolist(), edges[::2].tolist(), (edges[1::2] - 1).tolist())
 
 
+def _anchor_arrays(
+    text: bytes | np.ndarray, reach: int, start: int, end: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for first in range(start, end, WINDOWS_AT_ONCE):
+        count = min(WINDOWS_AT_ONCE, end - first)
+        grams = np.ndarray(count + reach - 1, "<u8", text, first, strides=1)
+        # The position in the low half makes ties go to the leftmost gram.
+        least = ~grams * _HASH_FACTOR & ~_POSITION_BITS | np.arange(len(grams), dtype=np.uint64)
+        width = 1
+        while width < reach:
+            step = min(width, reach - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        changes = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [count]])
+        positions = (least[changes[:-1]] & _POSITION_BITS).view(np.int64)
+        yield first + positions, first + changes[:-1], first + changes[1:]
+
+
 def _sorted_with_common_prefixes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each text's rank, and the bytes shared across each gap of the order, both ends included."""
     lengths = np.fromiter(map(len, texts), np.intp)

@@ -64,7 +64,8 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
 @functools.cache
 def _kinds() -> np.ndarray:
     """For every code point, whether it is a letter or digit, and of which kind of script."""
-    kinds = np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")).view(np.uint8)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    kinds = np.strings.isalnum(characters).view(np.uint8)
     for first, last in UNSPACED_BLOCKS.values():
         kinds[first : last + 1] *= _UNSPACED
     return kinds

@@ -64,7 +64,8 @@ def test_nine_in_ten_items_are_found_with_any_one_word_edited(added, removed):
         words = text.split()
         for at in range(0, len(words), len(words) // 8):
             edited = [prose(9, at), *words[:at], *added, *words[at + removed :], prose(9, str(at))]
-            recalled.append([one.item_id for one in usual.find(" ".join(edited).encode())] == [item_id])
+            found = usual.find(" ".join(edited).encode())
+            recalled.append([one.item_id for one in found] == [item_id])
     assert np.mean(recalled) >= 0.9
     assert not any(usual.find(prose(20_000, "clean").encode()))
 

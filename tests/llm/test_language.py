@@ -64,11 +64,12 @@ def plain_guess(model, text):
         for language, bits, weights in zip(model.languages, model.codewords, model.loss_weights)
     }
     second, best = np.sort(list(odds.values()))[-2:] / sum(odds.values())
-    return max(odds, key=odds.get), pytest.approx(best, 1e-4), pytest.approx(best - second, abs=1e-4)
+    return max(odds, key=odds.get), *(pytest.approx(x, abs=1e-4) for x in (best, best - second))
 
 
 def test_guesses_equal_a_plain_count_of_n_grams(spark, model):
-    rows = [(i, f"{prose(1 + i % 9, i, ' '.join(SYLLABLES.values())).title()}, 12!") for i in range(40)]
+    syllables = " ".join(SYLLABLES.values())
+    rows = [(i, f"{prose(1 + i % 9, i, syllables).title()}, 12!") for i in range(40)]
     found = identify_languages(table(spark, rows), model).orderBy("doc_id")
     expected = [plain_guess(model, text) for _, text in rows]
     assert found.select("lang_pred", "score", "margin").collect() == expected
@@ -89,7 +90,8 @@ def test_bits_that_fail_on_texts_set_aside_weigh_less_and_that_changes_decisions
 def test_unseen_scripts_and_most_mixed_texts_are_ambiguous(model):
     assert model.guess("这是为测试编写的一句话".encode()).ambiguous
     halves = {one: prose(300, one, SYLLABLES[one]).encode()[:600] for one in SYLLABLES}
-    flagged = {(a, b): model.guess(halves[a] + b" " + halves[b]).ambiguous for a in halves for b in halves}
+    joined = {(a, b): halves[a] + b" " + halves[b] for a in halves for b in halves}
+    flagged = {pair: model.guess(text).ambiguous for pair, text in joined.items()}
     assert sum(flagged.values()) >= 8 and not any(flagged[one, one] for one in halves)
 
 

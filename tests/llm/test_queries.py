@@ -12,7 +12,7 @@ import corpus_pipeline
 from earnscope.llm import queries
 from earnscope.llm.token_store import TokenStore
 from earnscope.sources.tables import table_path
-from tests.llm.corpora import odd_rows, table
+from tests.llm.corpora import odd_rows, prose, table
 
 TOKENS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 LEADING_COLUMNS = {
@@ -93,6 +93,15 @@ def test_exactly_the_leaking_documents_are_flagged(spark, sample_dir, leaking):
     assert leaking and {row.doc_id for row in flagged.collect()} == leaking
 
 
+def test_a_passage_of_over_fifty_words_is_flagged_although_it_is_not_cut(spark, tmp_path):
+    passages = {n: " ".join(f"w{n + i:04}" for i in range(0, 99 * n, 99)) for n in (45, 55, 80)}
+    rows = [(n + i, f"{prose(40, n + i)}\n{passages[n]}") for n in passages for i in (0, 1)]
+    table(spark, rows).write.parquet(table_path(tmp_path, "documents"))
+    found = queries.repeated_substrings(spark, str(tmp_path)).where("doc_id % 5 = 0")
+    outcomes = found.orderBy("doc_id").select("has_repeated_passage", "n_spans").collect()
+    assert outcomes == [(False, 0), (True, 0), (True, 1)]
+
+
 def test_every_stage_takes_effect_and_runs_once(spark, sample_dir, output, documents, leaking):
     corpus_pipeline.run(spark, sample_dir, output.folder)
     results = [output.read(name).collect() for name, _ in corpus_pipeline.STAGES]

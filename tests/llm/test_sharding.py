@@ -37,7 +37,9 @@ def test_shards_cut_the_ids_where_the_bytes_say(spark, many_tasks, tmp_path):
 
 @pytest.mark.parametrize("whole_groups", [False, True])
 @pytest.mark.parametrize("longest", [5, 900])
-def test_shards_equal_a_sequential_cut_however_long_one_text_is(spark, many_tasks, whole_groups, longest):
+def test_shards_equal_a_sequential_cut_however_long_one_text_is(
+    spark, many_tasks, whole_groups, longest
+):
     texts = {i: "hot " * 20 if i % 3 == 0 else prose(5, i % 50) for i in range(600)}
     texts[600] = prose(longest, "last")
     groups = defaultdict(list)

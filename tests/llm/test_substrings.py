@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from earnscope.llm.substrings import cut_repeats, remove_repeated_substrings
 from earnscope.llm.suffix_index import SuffixIndex
-from earnscope.llm.suffixes import anchors, repeated_offsets
+from earnscope.llm.suffixes import anchors, anchors_of_many, repeated_offsets
 from earnscope.workspace import shared_dir
 from tests.llm.corpora import odd_rows, prose, table
 
@@ -39,6 +39,10 @@ def test_comparing_around_anchors_finds_exactly_the_repeated_windows(texts):
     pieces = [(n, *piece) for n, text in enumerate(texts) for piece in anchors(text, 16, 8)]
     windows = {(n, i): t[i : i + 16] for n, t in enumerate(texts) for i in range(len(t) - 15)}
     assert [(n, i) for n, _, start, end in pieces for i in range(start, end)] == list(windows)
+    content, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    together = zip(*anchors_of_many(content, offsets, 16, 8))
+    one_by_one = [(n, texts[n][anchor : anchor + 8], *served) for n, anchor, *served in pieces]
+    assert [(n, bytes(suffix), *served) for n, suffix, *served in together] == one_by_one
     if pieces:
         before = [texts[n][start:anchor] for n, anchor, start, _ in pieces]
         after = [texts[n][anchor : end + 15] for n, anchor, _, end in pieces]
@@ -90,3 +94,17 @@ def test_splitting_crowded_groups_changes_nothing(spark, tmp_path, many_tasks):
     docs, index = table(spark, rows), SuffixIndex(spark, str(tmp_path), 40, 16)
     index.add(docs)
     assert outcomes(cut_repeats(docs, index, pieces_at_once=6)) == Counter(brute_force(rows, 40))
+
+
+@pytest.mark.parametrize("pieces_at_once", [3, 20_000])
+def test_shorter_repeats_are_reported_and_only_long_ones_cut(spark, tmp_path, pieces_at_once):
+    draw, passages = random.Random(2), [prose(30, n)[:n] for n in (22, 24, 39, 40, 41, 70)]
+    parts = [*passages, *"abcdefgh", "x" * 30]
+    rows = [(i, "".join(draw.choices(parts, k=i % 7)) + prose(i % 3, i)) for i in range(150)]
+    docs, index = table(spark, rows), SuffixIndex(spark, str(tmp_path), 24, 12)
+    index.add(docs)
+    cut = cut_repeats(docs, index, pieces_at_once=pieces_at_once, min_length=40)
+    assert outcomes(cut) == Counter(brute_force(rows, 40))
+    reported = {row.doc_id: [len(one.bytes) for one in row.repeats] for row in cut.collect()}
+    for doc_id, _, n_covered, n_runs, _ in brute_force(rows, 24):
+        assert (sum(reported[doc_id]), len(reported[doc_id])) == (n_covered, n_runs)
