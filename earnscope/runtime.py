@@ -45,6 +45,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.codegen.hugeMethodLimit": "8000",
         # Spark describes a plan anew after each of its stages, whether or not anybody looks.
         "spark.sql.ui.explainMode": "simple",
+        # PySpark would tell the JVM where in the source each column expression was made.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # With one session, its own class loader only slows the compiling of generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Batch jobs gain more from a collector's throughput than from short pauses.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         # Searches run in a pool per model, so that forests do not hold up boosting's short jobs.
         "spark.scheduler.mode": "FAIR",
         # Streams remember every message id, which belongs on disk rather than on the heap.

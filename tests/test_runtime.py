@@ -46,7 +46,7 @@ def test_a_table_with_enough_partitions_is_not_shuffled(spark):
 def test_a_column_name_does_not_pass_for_a_shuffle(spark):
     df = spark.range(0, 10, 1, 1).toDF("Exchange rate")
     assert use_all_cores(df).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert use_all_cores(grouped := df.distinct()) is grouped
+    assert use_all_cores(shuffled := df.repartition(2)) is shuffled
 
 
 def test_side_by_side_jobs_keep_their_order_and_their_errors(spark):
