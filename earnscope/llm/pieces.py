@@ -80,7 +80,7 @@ def repeated_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
             equals[(piece := Piece(*row[1:])).windows].append(piece)
         for copies in equals.values():
             for piece in copies if len(copies) > 1 else ():
-                yield from (piece.span(length, piece.near, piece.far) for length in piece.lengths)
+                yield piece.span(piece.lengths[-1], piece.near, piece.far)
         if len(equals) > 1:
             rivals += (copies[0] for copies in equals.values())
         if len(rivals) >= PIECES_AT_ONCE // 2:

@@ -50,8 +50,9 @@ def remove_repeated_substrings(
     folder = OwnFolder(spark, shared_dir(spark), "suffix_index")
     try:
         index = SuffixIndex(spark, folder.path, min(report_length or min_length, min_length))
-        for batch in _id_ranges(docs, key, batches):
-            index.add(batch, key, text)
+        ranges = list(_id_ranges(docs, key, batches))
+        for batch in ranges:
+            index.add(batch, key, text, merge=batch is not ranges[-1])
         return cut_repeats(docs, index, key, text, min_length=min_length)
     finally:
         folder.delete()
@@ -87,8 +88,8 @@ def cut_repeats(
     found = _repeated_spans(texts, index, lengths, pieces_at_once, n_partitions)
     free_finished_shuffles(spark)
 
-    reported, removed = (found.where(F.col("length") == lengths[i]) for i in (0, -1))
-    marked = with_spans(with_spans(texts, reported).withColumnRenamed("spans", "repeats"), removed)
+    reported = with_spans(texts, found).withColumnRenamed("spans", "repeats")
+    marked = with_spans(reported, found.where(F.col("length") == lengths[-1]))
     remaining = F.transform(
         gaps(F.col("spans"), F.length("bytes")),
         lambda gap: F.substring("bytes", gap.start + 1, gap.end - gap.start).cast("string"),
@@ -126,7 +127,7 @@ def _id_ranges(docs: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
 def _repeated_spans(
     texts: DataFrame, index: SuffixIndex, lengths: Sequence[int], at_once: int, n_partitions: int
 ) -> DataFrame:
-    """The byte ranges that repeated windows of each ``length`` cover.
+    """The byte ranges that repeated windows of a ``length`` cover, and so of any shorter one.
 
     Pieces are grouped by their core, the bytes that all their windows contain; at first that is
     the indexed suffix. A crowded group's pieces are cut into narrower bands of offsets, whose
@@ -163,7 +164,7 @@ def _repeated_spans(
     )
     known = (
         reduce(DataFrame.union, repeated)
-        .selectExpr("*", "anchor - far AS start", "explode(lengths) AS length")
+        .selectExpr("*", "anchor - far AS start", "array_max(lengths) AS length")
         .selectExpr("tag", "start", "least(anchor - near + length, start + size)", "length")
     )
     return map_rows(grouped, pieces.repeated_spans, f"{WINDOWS}, length int").union(known)

@@ -83,8 +83,13 @@ class SuffixIndex:
                 self.levels.append(Level(row.name, row.buckets, row.suffixes))
             self.levels.sort(key=lambda level: -level.suffixes)
 
-    def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> None:
-        """Index a batch, and record what it shares with itself and with all earlier batches."""
+    def add(
+        self, docs: DataFrame, key: str = "doc_id", text: str = "text", merge: bool = True
+    ) -> None:
+        """Index a batch, and record what it shares with itself and with all earlier batches.
+
+        Merging levels only serves later batches, so the last one can do without.
+        """
         ship_package(self._spark)
         texts = docs.select(row_tag(key, text), utf8(text))
         entries = partial(_entries, self.min_length, self.depth)
@@ -97,7 +102,7 @@ class SuffixIndex:
         release(occurrences)
 
         levels, superseded = [*self.levels, new], []
-        while len(levels) > 1 and levels[-2].suffixes <= 1.5 * levels[-1].suffixes:
+        while merge and len(levels) > 1 and levels[-2].suffixes <= 1.5 * levels[-1].suffixes:
             superseded += levels[-2:]
             levels[-2:] = [self._merge(*levels[-2:])]
 

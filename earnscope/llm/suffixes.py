@@ -4,7 +4,8 @@ Every window of ``length`` bytes has an anchor, the start of its 8-gram with the
 those that leave ``depth`` bytes inside the window (Schleimer et al., "Winnowing", 2003). The anchor
 depends on the window's content alone, so equal windows have equal suffixes at equal offsets, and an
 array of the anchors' suffixes misses no repeat. Neighbouring windows mostly share their anchor,
-which leaves about two suffixes per ``length - depth`` bytes.
+which leaves about two suffixes per ``length - depth`` bytes. A gram that recurs within its suffix
+is chosen last, because in a periodic run the anchor would move on with every period.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,8 @@ WINDOWS_AT_ONCE = 15_000
 
 # 2^64 divided by the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Every period up to 10 bytes divides one of these.
+_SHIFTS = (14, 18, 20, 24)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -25,7 +28,7 @@ def anchors(
 ) -> Iterator[tuple[int, int, int]]:
     """Each anchor of the windows from ``start`` to ``end``, and the range of windows it serves."""
     end = len(text) - length + 1 if end is None else end
-    for found in _anchor_arrays(text, length - depth + 1, start, end):
+    for found in _anchor_arrays(text, length, depth, start, end):
         yield from zip(*(column.tolist() for column in found))
 
 
@@ -33,7 +36,7 @@ def anchors_of_many(
     content: np.ndarray, offsets: np.ndarray, length: int, depth: int
 ) -> tuple[np.ndarray, ...]:
     """For texts that lie end to end: each anchor's text, its suffix, and its range of windows."""
-    found = _anchor_arrays(content, length - depth + 1, 0, len(content) - length + 1)
+    found = _anchor_arrays(content, length, depth, 0, len(content) - length + 1)
     positions, starts, ends = np.hstack([np.empty((3, 0), int), *found])
     # Windows that reach into another text are dropped, and the others never saw one.
     texts = np.searchsorted(offsets, positions, "right") - 1
@@ -74,13 +77,19 @@ def repeated_offsets(
 
 
 def _anchor_arrays(
-    text: bytes | np.ndarray, reach: int, start: int, end: int
+    text: bytes | np.ndarray, length: int, depth: int, start: int, end: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    reach, shifts = length - depth + 1, [i for i in _SHIFTS if i <= depth - GRAM_BYTES]
     for first in range(start, end, WINDOWS_AT_ONCE):
         count = min(WINDOWS_AT_ONCE, end - first)
-        grams = np.ndarray(count + reach - 1, "<u8", text, first, strides=1)
+        n = count + reach - 1
+        hashes = ~np.ndarray(n + depth - GRAM_BYTES, "<u8", text, first, strides=1) * _HASH_FACTOR
         # The position in the low half makes ties go to the leftmost gram.
-        least = ~grams * _HASH_FACTOR & ~_POSITION_BITS | np.arange(len(grams), dtype=np.uint64)
+        least = hashes[:n] >> 1 & ~_POSITION_BITS | np.arange(n, dtype=np.uint64)
+        recurs = np.zeros(n, bool)
+        for shift in shifts:
+            recurs |= hashes[:n] == hashes[shift : shift + n]
+        least[recurs] |= 2**63
         width = 1
         while width < reach:
             step = min(width, reach - width)
