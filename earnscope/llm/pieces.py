@@ -1,86 +1,74 @@
 """Pieces of text around an anchor, which tasks cut out, narrow down and compare.
 
-A piece holds consecutive windows with one anchor, in one or more lengths. A longer window takes the
-anchor of the shortest one at its start, so equal windows of any length meet at equal anchors.
+A piece holds the windows that start from ``near`` to ``far`` bytes before its ``anchor`` and fit
+into its ``size``, in a ``short`` and a ``long`` length, which may be equal. A long window takes the
+anchor of the short one at its start, so equal windows of either length meet at equal anchors. The
+``content`` is null if the windows are known to be repeated.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
+import pyarrow as pa
+
+from earnscope.llm.rows import BATCH_BYTES, end_to_end, in_chunks
 from earnscope.llm.suffixes import anchors, repeated_offsets
 
 PIECES_AT_ONCE = 20_000
 
-COLUMNS = "tag binary, anchor int, near int, far int, lengths array<int>, size int, content binary"
-
-
-class Piece(NamedTuple):
-    """The windows that start from ``near`` to ``far`` bytes before ``anchor`` and fit in ``size``.
-
-    ``content`` is None if they are known to be repeated.
-    """
-
-    tag: bytes
-    anchor: int
-    near: int
-    far: int
-    lengths: Sequence[int]
-    size: int
-    content: bytes | None
+COLUMNS = "tag binary, anchor int, near int, far int, short int, long int, size int, content binary"
 
-    @property
-    def windows(self) -> tuple:
-        """What two pieces share only if all their windows are equal."""
-        return self.near, self.far, self.content, *self.lengths
+# Those columns. Two pieces have equal windows if they agree in all but the first two.
+Piece = tuple[bytes, int, int, int, int, int, int, bytes | None]
 
-    def span(self, length: int, near: int, far: int) -> tuple[bytes, int, int, int]:
-        """The tag, start and end of some of the windows of a length, and that length."""
-        end = min(self.anchor - near + length, self.anchor - self.far + self.size)
-        return self.tag, self.anchor - far, end, length
 
-
-def in_spans(lengths: Sequence[int], depth: int, rows: Iterator[tuple]) -> Iterator[Piece]:
+def in_spans(short: int, long: int, depth: int, rows: Iterator[tuple]) -> Iterator[Piece]:
     """The pieces of the windows that start in the spans of some (tag, text, spans)."""
+    stretches = (
+        (tag, first, end - 1 + short - first, text[first : end - 1 + long])
+        for tag, text, spans in rows
+        for first, end in map(itemgetter("start", "end"), spans)
+    )
 
     def cut() -> Iterator[Piece]:
-        for tag, text, spans in rows:
-            for span in spans:
-                for anchor, start, end in anchors(text, lengths[0], depth, **span):
-                    content = text[start : end - 1 + lengths[-1]]
-                    fitting = [length for length in lengths if length <= len(content)]
-                    offsets = anchor - (end - 1), anchor - start
-                    yield Piece(tag, anchor, *offsets, fitting, len(content), content)
+        for chunk in in_chunks(stretches, [3], BATCH_BYTES):
+            covered = end_to_end(pa.array([text[:size] for _, _, size, text in chunk]))
+            for i, anchor, start, end in zip(*anchors(*covered, short, depth).tolist()):
+                tag, first, _, text = chunk[i]
+                size = len(content := text[start : end - 1 + long])
+                near, far = anchor - (end - 1), anchor - start
+                longest = short if size < long else long
+                yield tag, first + anchor, near, far, short, longest, size, content
 
     return _known_runs_joined(_without_known_contents(cut()))
 
 
-def in_bands(band: int, rows: Iterator[tuple]) -> Iterator[Piece]:
+def in_bands(band: int, pieces: Iterator[Piece]) -> Iterator[Piece]:
     """The same windows, in pieces of one length whose offsets cross no multiple of ``band``."""
 
     def cut() -> Iterator[Piece]:
-        for tag, anchor, near, far, lengths, _, content in rows:
+        for tag, anchor, near, far, short, long, _, content in pieces:
             for nearest in range(near - near % band, far + 1, band):
                 low, high = max(near, nearest), min(far, nearest + band - 1)
-                for length in lengths:
+                for length in {short, long}:
                     if len(part := content[far - high : far - low + length]) >= length:
-                        yield Piece(tag, anchor, low, high, [length], len(part), part)
+                        yield tag, anchor, low, high, length, length, len(part), part
 
     return _without_known_contents(cut())
 
 
 def repeated_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The spans of all windows that equal another, from pieces that follow their sorted group."""
+    """(tag, start, end, length) of all windows that equal another; rows are a group and a piece."""
     rivals: list[Piece] = []
     for _, group in groupby(rows, itemgetter(0)):
         equals = defaultdict(list)
         for row in group:
-            equals[(piece := Piece(*row[1:])).windows].append(piece)
-        for copies in equals.values():
+            equals[row[3:]].append(row[1:])
+        for (near, far, _, long, _, _), copies in equals.items():
             for piece in copies if len(copies) > 1 else ():
-                yield piece.span(piece.lengths[-1], piece.near, piece.far)
+                yield _span(piece, near, far, long)
         if len(equals) > 1:
             rivals += (copies[0] for copies in equals.values())
         if len(rivals) >= PIECES_AT_ONCE // 2:
@@ -90,12 +78,20 @@ def repeated_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _compared(pieces: Sequence[Piece]) -> Iterator[tuple]:
-    for length in {length for piece in pieces for length in piece.lengths}:
-        own = [piece for piece in pieces if length in piece.lengths]
-        before = [piece.content[: piece.far] for piece in own]
-        after = [piece.content[piece.far : piece.far - piece.near + length] for piece in own]
+    by_length = defaultdict(list)
+    for piece in pieces:
+        _, _, near, far, short, long, _, content = piece
+        for length in {short, long}:
+            by_length[length].append((piece, content[:far], content[far : far - near + length]))
+    for length, parted in by_length.items():
+        own, before, after = zip(*parted)
         for i, near, far in repeated_offsets(before, after, length):
-            yield own[i].span(length, near, far)
+            yield _span(own[i], near, far, length)
+
+
+def _span(piece: Piece, near: int, far: int, length: int) -> tuple:
+    tag, anchor, _, furthest, _, _, size, _ = piece
+    return tag, anchor - far, anchor + min(length - near, size - furthest), length
 
 
 def _without_known_contents(pieces: Iterable[Piece]) -> Iterator[Piece]:
@@ -104,25 +100,25 @@ def _without_known_contents(pieces: Iterable[Piece]) -> Iterator[Piece]:
     for piece in pieces:
         if len(seen) > PIECES_AT_ONCE:
             seen.clear()
-        windows = piece.windows
-        seen[windows] = count = seen.get(windows, 0) + 1
-        yield piece if count < 3 else piece._replace(content=None)
+        if (count := seen.get(windows := piece[2:], 0)) < 2:
+            seen[windows] = count + 1
+            yield piece
+        else:
+            yield *piece[:-1], None
 
 
 def _known_runs_joined(pieces: Iterable[Piece]) -> Iterator[Piece]:
     """A periodic text has a piece every few bytes, nearly all of them known to be repeated."""
-    last = None
+    held, continuation, first = None, None, 0
     for piece in pieces:
-        if (
-            last is not None
-            and last.content is piece.content is None
-            and last.anchor - last.near + 1 == piece.anchor - piece.far
-            and (last.tag, last.lengths) == (piece.tag, piece.lengths)
-        ):
-            more = last.far - last.near + 1
-            piece = piece._replace(far=piece.far + more, size=piece.size + more)
-        elif last is not None:
-            yield last
-        last = piece
-    if last is not None:
-        yield last
+        tag, anchor, near, far, short, long, size, content = piece
+        if content is None and (tag, anchor - far, long) == continuation:
+            more = anchor - far - first
+            held = tag, anchor, near, far + more, short, long, size + more, None
+        else:
+            if held:
+                yield held
+            held, first = piece, anchor - far
+        continuation = (tag, anchor - near + 1, long) if content is None else None
+    if held:
+        yield held

@@ -13,7 +13,7 @@ from earnscope.llm.embeddings import near_duplicate_vectors
 from earnscope.llm.infilling import fill_in_middle, restored
 from earnscope.llm.language import fit_language_model, identify_languages
 from earnscope.llm.lines import remove_repeated_lines
-from earnscope.llm.mixing import plan_mix, prose_weight, repeating_weights, word_count
+from earnscope.llm.mixing import plan_mix, prose_weight, repeating_weights
 from earnscope.llm.packing import pack_documents, unpack_pieces
 from earnscope.llm.sharding import assign_shards
 from earnscope.llm.simhash import near_duplicate_groups
@@ -46,7 +46,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``has_repeated_passage`` marks a repeat of over 50 words, also one that is too short to be cut.
     """
     docs = read_table(spark, data_dir, "documents")
-    is_passage = F.exists("repeats", lambda one: word_count(one.bytes) > settings.PASSAGE_WORDS)
+    enough_words = rf"\A\s*+(?:\S++\s++){{{settings.PASSAGE_WORDS}}}\S"
+    is_passage = F.exists("repeats", lambda one: one.bytes.cast("string").rlike(enough_words))
     return remove_repeated_substrings(docs, report_length=settings.PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",

@@ -134,7 +134,7 @@ def _repeated_spans(
     cores are longer, until it falls apart or its core is one whole, and thus repeated, window.
     """
     matched = texts.join(merge_spans(index.matches()), "tag").select("tag", "bytes", "spans")
-    read = partial(pieces.in_spans, lengths, index.depth)
+    read = partial(pieces.in_spans, lengths[0], lengths[-1], index.depth)
     stored = scratch_table(map_rows(matched, read, pieces.COLUMNS))
     free_finished_shuffles(texts.sparkSession)
 
@@ -162,10 +162,8 @@ def _repeated_spans(
         .repartition("group")
         .sortWithinPartitions("group")
     )
-    known = (
-        reduce(DataFrame.union, repeated)
-        .selectExpr("*", "anchor - far AS start", "array_max(lengths) AS length")
-        .selectExpr("tag", "start", "least(anchor - near + length, start + size)", "length")
+    known = reduce(DataFrame.union, repeated).selectExpr(
+        "tag", "anchor - far", "anchor + least(long - near, size - far)", "long"
     )
     return map_rows(grouped, pieces.repeated_spans, f"{WINDOWS}, length int").union(known)
 
@@ -173,5 +171,5 @@ def _repeated_spans(
 def _core(band: int) -> Column:
     """The piece's band of offsets, and the bytes that lie in every window of that band."""
     nearest = F.col("near") - F.col("near") % band
-    shared = F.substring("content", F.col("far") - nearest + 1, F.col("lengths")[0] - band + 1)
+    shared = F.substring("content", F.col("far") - nearest + 1, F.col("short") - band + 1)
     return F.struct(nearest.alias("band"), shared.alias("bytes"))

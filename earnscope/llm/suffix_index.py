@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from earnscope.functions.terms import literal
 from earnscope.llm.rows import end_to_end, row_tag, utf8
-from earnscope.llm.suffixes import GRAM_BYTES, anchors_of_many
+from earnscope.llm.suffixes import GRAM_BYTES, anchors
 from earnscope.runtime import local_table
 from earnscope.sources.output import Output
 from earnscope.workspace import (
@@ -165,7 +165,9 @@ def _entries(
     """The suffixes of some (tag, text), flagged among the many that a task holds at once."""
     held = []
     for tags, texts in (batch.columns for batch in batches):
-        rows, suffixes, *ranges = anchors_of_many(*end_to_end(texts), length, depth)
+        content, offsets = end_to_end(texts)
+        rows, places, *ranges = anchors(content, offsets, length, depth)
+        suffixes = content[(offsets[rows] + places)[:, None] + np.arange(depth)]
         fixed = pa.Array.from_buffers(pa.binary(depth), len(rows), [None, pa.py_buffer(suffixes)])
         columns = [fixed.cast(pa.binary()), tags.take(rows), *np.int32(ranges)]
         held.append(pa.record_batch(columns, ["suffix", "tag", "start", "end"]))

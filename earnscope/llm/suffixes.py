@@ -23,28 +23,18 @@ _SHIFTS = (14, 18, 20, 24)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
-def anchors(
-    text: bytes, length: int, depth: int, start: int = 0, end: int | None = None
-) -> Iterator[tuple[int, int, int]]:
-    """Each anchor of the windows from ``start`` to ``end``, and the range of windows it serves."""
-    end = len(text) - length + 1 if end is None else end
-    for found in _anchor_arrays(text, length, depth, start, end):
-        yield from zip(*(column.tolist() for column in found))
-
+def anchors(content: np.ndarray, offsets: np.ndarray, length: int, depth: int) -> np.ndarray:
+    """The anchors of texts that lie end to end, as the columns of a matrix.
 
-def anchors_of_many(
-    content: np.ndarray, offsets: np.ndarray, length: int, depth: int
-) -> tuple[np.ndarray, ...]:
-    """For texts that lie end to end: each anchor's text, its suffix, and its range of windows."""
-    found = _anchor_arrays(content, length, depth, 0, len(content) - length + 1)
+    Each has its text's number, its place there, and the start and end of the windows it serves.
+    """
+    found = _anchor_arrays(content, length, depth)
     positions, starts, ends = np.hstack([np.empty((3, 0), int), *found])
     # Windows that reach into another text are dropped, and the others never saw one.
     texts = np.searchsorted(offsets, positions, "right") - 1
     starts = np.maximum(starts - offsets[texts], 0)
     ends = np.minimum(ends, offsets[texts + 1] - length + 1) - offsets[texts]
-    kept = starts < ends
-    suffixes = content[positions[kept, None] + np.arange(depth)]
-    return texts[kept], suffixes, starts[kept], ends[kept]
+    return np.array([texts, positions - offsets[texts], starts, ends])[:, starts < ends]
 
 
 def repeated_offsets(
@@ -76,11 +66,10 @@ def repeated_offsets(
     return zip(rows[::2].tolist(), edges[::2].tolist(), (edges[1::2] - 1).tolist())
 
 
-def _anchor_arrays(
-    text: bytes | np.ndarray, length: int, depth: int, start: int, end: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _anchor_arrays(text: np.ndarray, length: int, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    end = len(text) - length + 1
     reach, shifts = length - depth + 1, [i for i in _SHIFTS if i <= depth - GRAM_BYTES]
-    for first in range(start, end, WINDOWS_AT_ONCE):
+    for first in range(0, end, WINDOWS_AT_ONCE):
         count = min(WINDOWS_AT_ONCE, end - first)
         n = count + reach - 1
         hashes = ~np.ndarray(n + depth - GRAM_BYTES, "<u8", text, first, strides=1) * _HASH_FACTOR

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from earnscope.llm.substrings import cut_repeats, remove_repeated_substrings
 from earnscope.llm.suffix_index import SuffixIndex
-from earnscope.llm.suffixes import anchors, anchors_of_many, repeated_offsets
+from earnscope.llm.suffixes import anchors, repeated_offsets
 from earnscope.workspace import shared_dir
 from tests.llm.corpora import odd_rows, prose, table
 
@@ -36,13 +36,10 @@ def outcomes(cut):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([b"\0" * 9, b"abcde", b"ab", b"\0"])).map(b"".join)))
 def test_comparing_around_anchors_finds_exactly_the_repeated_windows(texts):
-    pieces = [(n, *piece) for n, text in enumerate(texts) for piece in anchors(text, 16, 8)]
+    content, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    pieces = anchors(content, offsets, 16, 8).T.tolist()
     windows = {(n, i): t[i : i + 16] for n, t in enumerate(texts) for i in range(len(t) - 15)}
     assert [(n, i) for n, _, start, end in pieces for i in range(start, end)] == list(windows)
-    content, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-    together = zip(*anchors_of_many(content, offsets, 16, 8))
-    one_by_one = [(n, texts[n][anchor : anchor + 8], *served) for n, anchor, *served in pieces]
-    assert [(n, bytes(suffix), *served) for n, suffix, *served in together] == one_by_one
     if pieces:
         before = [texts[n][start:anchor] for n, anchor, start, _ in pieces]
         after = [texts[n][anchor : end + 15] for n, anchor, _, end in pieces]
