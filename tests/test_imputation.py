@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,7 @@ from earnscope.imputation.methods import (
     per_imp,
     with_own,
 )
+from earnscope.imputation.neighbours import regrouped
 from earnscope.operators.design import Design, Factor, Number
 from earnscope.plans import imputing
 from earnscope.sources.tables import training_survey
@@ -326,3 +328,9 @@ def test_donors_scored_in_python_give_the_draws_of_those_scored_in_sql(spark):
         with closing(MeanMatching(task)) as imputer:
             draws.append(sorted(imputer.draw_from(one, recipients).collect()))
     assert len(draws[0]) == 3_000 and draws[0] == draws[1]
+
+
+def test_a_large_task_packs_its_donors_in_small_blocks():
+    batch = pa.record_batch({"score": np.arange(10_000.0)})
+    sizes = [block.num_rows for block in regrouped(iter([batch] * 101))]
+    assert sum(sizes) == 1_010_000 and max(sizes) <= 250_000
