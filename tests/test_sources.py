@@ -91,3 +91,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="folder all executors share"):
         workspace.shared_dir(spark)
+
+
+def test_a_large_task_writes_several_csv_files(spark, output, monkeypatch):
+    monkeypatch.setattr("earnscope.sources.csv_files.MAX_CELLS_PER_FILE", 80, raising=False)
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", r"concat('a\n', id) AS text")
+    output.write_csv("rows", rows)
+    files = list(Path(output.path("rows")).glob("*.csv"))
+    assert len(files) == 3 and all(one.read_text().startswith("id,text\n") for one in files)
+    assert sorted(read_csv(spark, output.path("rows"), rows.schema).collect()) == rows.collect()
