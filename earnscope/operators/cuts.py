@@ -2,7 +2,8 @@
 
 Every distinct value is a candidate; nothing is binned or sampled. Rows are summed up once per
 value, and a cut's gain follows from prefix sums over those sums. They are taken in ranges of the
-values side by side, so no task sees all values of a column.
+values side by side, so no task sees all values of a column. The rows are sorted into those ranges
+once; every level of the trees reads the ranges in place and exchanges only their totals.
 
 A label counts as one indicator per label, whose squared errors add up to the Gini impurity. Numbers
 and labels thus share one formula: with L and N a label's sums below the cut and in all, it needs
@@ -10,28 +11,45 @@ only the sums over all labels of L * L and L * N, which change by one term per s
 """
 
 import itertools
+import math
+import pickle
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnscope.functions.terms import literal, quoted
 from earnscope.operators.clean import numeric_columns, select_columns
 from earnscope.operators.joins import measured_join
+from earnscope.operators.summaries import as_arrays, rows_by_group
 from earnscope.runtime import local_table, use_all_cores
-from earnscope.workspace import checkpoint, keeps_only_result, temporary_tables
+from earnscope.workspace import checkpoint, keeps_only_result, ship_package, temporary_tables
 
 # Gains that agree in this many decimals tie, and less impurity than this share is rounding.
 GAIN_DECIMALS, PURITY_TOLERANCE = 12, 1e-13
+# A task sorts about this many values, and makes a range of every so many Arrow batches.
+VALUES_PER_TASK, BATCHES_PER_RANGE = 500_000, 10
 
 # A tree's feature and target, as indexes of the columns, and the number of its sample of the rows.
 TreeKey = tuple[int, int, int]
+# Per tree, its sorted cuts and which of the nodes between them, from 0, may still be split.
+_OpenNodes = Mapping[TreeKey, tuple[Sequence[float], Sequence[int]]]
 
 _TREE = ["feature", "target", "sample"]
 _NODE = [*_TREE, "node"]
+_RANGE = ["feature", "target", "range"]
 _OFFSET_BYTES = 128
 
+_NODE_COLUMNS = "feature bigint, target bigint, sample bigint, node bigint"
+_RANGE_COLUMNS = "feature bigint, target bigint, range bigint, cells binary"
+_SUM_COLUMNS = "range bigint, lowest double, label bigint, n bigint, amount double, square double"
+_CUT_COLUMNS = "cut double, n_low bigint, n_high bigint, gain double"
+
 
 @keeps_only_result
 def best_cuts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,7 +65,7 @@ def best_cuts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for (i, feature), (j, target) in itertools.permutations(enumerate(columns), 2)
         if feature in numbers
     ]
-    roots = _best_per_node(_cells(df, columns, ["true"]).withColumn("node", F.lit(0)))
+    roots = _best_per_node(_ranges(df, columns, ["true"]), _roots(len(columns), 1))
     return (
         local_table(df.sparkSession, pairs, "feature int, target int, x string, y string")
         .join(roots, ["feature", "target"], "left")
@@ -65,127 +83,222 @@ def grow_trees(
     """
     cuts: dict[TreeKey, list[float]] = defaultdict(list)
     with temporary_tables():
-        cells = _cells(df, columns, samples)
-        in_open_nodes = cells.withColumn("node", F.lit(0))
+        ranges, growing = _ranges(df, columns, samples), _roots(len(columns), len(samples))
         for _ in range(max_depth):
             with temporary_tables():
-                best = _best_per_node(in_open_nodes).withColumn("n", F.expr("n_low + n_high"))
+                best = _best_per_node(ranges, growing).withColumn("n", F.expr("n_low + n_high"))
                 found = best.where("gain > 2 * ln(n) / n").select(*_TREE, "cut").collect()
             if not found:
                 break
             newest = defaultdict(list)
             for *tree, cut in found:
                 newest[tuple(tree)].append(cut)
-            growing = []
+            growing = {}
             for tree, added in newest.items():
                 cuts[tree] = sorted(cuts[tree] + added)
                 children = [cuts[tree].index(cut) + side for cut in added for side in (0, 1)]
-                growing.append((*tree, cuts[tree], children))
-            schema = "feature int, target int, sample int, cuts array<double>, open array<int>"
-            in_open_nodes = (
-                cells.join(F.broadcast(local_table(df.sparkSession, growing, schema)), _TREE)
-                .withColumn("node", F.expr("size(filter(cuts, cut -> cut < value))"))
-                .where("array_contains(open, node)")
-                .drop("cuts", "open")
-            )
+                growing[tree] = cuts[tree], children
     return dict(cuts)
 
 
-def _cells(df: DataFrame, columns: Sequence[str], samples: Sequence[str]) -> DataFrame:
-    """Per tree, ``value`` and ``label``: the ``n`` rows, their ``amount`` and its ``square``."""
+class _Cells(NamedTuple):
+    """Per ``value`` and label, in that order: the ``n`` rows, their ``amount`` and its ``square``.
+
+    A label is its ``code`` among the hashes in ``labels``. Stored sums have a row for each sample.
+    """
+
+    labels: np.ndarray
+    value: np.ndarray
+    code: np.ndarray
+    n: np.ndarray
+    amount: np.ndarray
+    square: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, target: np.ndarray, counts: np.ndarray) -> "_Cells":
+        """From sorted values, their numbers or hashed labels, and their count in each sample."""
+        is_number = target.dtype.kind == "f"
+        labels, codes = np.unique_inverse(np.zeros(len(target), int) if is_number else target)
+        is_new = np.append(True, values[1:] != values[:-1])
+        keys, cells = np.unique_inverse((np.cumsum(is_new) - 1) * len(labels) + codes)
+        places, codes = np.divmod(keys, len(labels))
+
+        def summed(amounts: np.ndarray) -> np.ndarray:
+            return np.array([np.bincount(cells, one) for one in amounts])
+
+        n = _narrowed(summed(counts))
+        sums = (summed(counts * target), summed(counts * target**2)) if is_number else (n, n)
+        return cls(labels, values[is_new][places], _narrowed(codes), n, *sums)
+
+    def in_nodes(
+        self, feature: int, target: int, growing: _OpenNodes
+    ) -> Iterator[tuple[dict[str, int], "_Cells"]]:
+        """Every open node of the pair's trees that has rows here, with the cells of its sample."""
+        for tree in (tree for tree in growing if tree[:2] == (feature, target)):
+            (cuts, nodes), sample = growing[tree], tree[2]
+            bounds = [0, *np.searchsorted(self.value, cuts, "right"), len(self.value)]
+            for node in nodes:
+                start, end = bounds[node : node + 2]
+                own = start + np.flatnonzero(self.n[sample, start:end])
+                sums = (x[sample, own].astype(float) for x in (self.n, self.amount, self.square))
+                if len(own):
+                    cells = _Cells(self.labels, self.value[own], self.code[own], *sums)
+                    yield dict(zip(_NODE, (*tree, node))), cells
+
+    def totals(self) -> Iterator[dict[str, float]]:
+        """The sums of each label that occurs in a node's cells."""
+        sums = (np.bincount(self.code, x).tolist() for x in (self.n, self.amount, self.square))
+        for label, n, amount, square in zip(self.labels.tolist(), *sums):
+            if n:
+                yield {"label": label, "n": int(n), "amount": amount, "square": square}
+
+    def best_cut(self, offsets: Mapping[str, np.ndarray]) -> dict[str, float] | None:
+        """The best cut among a node's cells, given their rows of :func:`_range_offsets`."""
+        # A value whose rows go on in the next range is a candidate only there.
+        ends = np.flatnonzero(self.value < np.append(self.value[1:], offsets["following"][0]))
+        if not len(ends):
+            return None
+        before, whole = np.zeros((2, len(self.labels)))
+        codes = np.searchsorted(self.labels, offsets["label"])
+        before[codes], whole[codes] = offsets["before"], offsets["whole"]
+        totals = np.bincount(self.code, self.amount, len(self.labels))
+        by_label, up_to = np.argsort(self.code, kind="stable"), np.empty(len(self.code))
+        up_to[by_label] = np.cumsum(self.amount[by_label])
+        up_to += (before - (np.cumsum(totals) - totals))[self.code]
+        n_low, ll_low, ln_low = (
+            offsets[f"{name}_before"][0] + np.cumsum(step)[ends]
+            for name, step in _steps(self.n, self.amount, up_to, whole[self.code]).items()
+        )
+        n_all, nn, impurity = (offsets[name][0] for name in ("n_all", "nn", "impurity"))
+        removed = ll_low / n_low + (nn - 2 * ln_low + ll_low) / (n_all - n_low) - nn / n_all
+        gains = np.clip(removed / impurity, 0, 1)
+        best = gains.round(GAIN_DECIMALS).argmax()
+        cut, n = self.value[ends[best]], int(n_low[best])
+        return {"cut": cut, "n_low": n, "n_high": int(n_all) - n, "gain": gains[best]}
+
+
+def _roots(n_columns: int, n_samples: int) -> _OpenNodes:
+    trees = itertools.product(range(n_columns), range(n_columns), range(n_samples))
+    return dict.fromkeys(trees, ([], [0]))
+
+
+def _ranges(df: DataFrame, columns: Sequence[str], samples: Sequence[str]) -> DataFrame:
+    """The pickled ``cells`` of each feature, target and ``range``, whose numbers rise by value."""
     numbers = numeric_columns(select_columns(df, columns))
     means = (f"avg(double({quoted(name)}))" for name in numbers)
     varies = (f"min({quoted(name)}) < max({quoted(name)})" for name in columns)
-    means, varies = df.selectExpr(*(f"array({', '.join(sql)})" for sql in (means, varies))).first()
-
-    def target(name: str) -> str:
-        if name not in numbers:
-            return f"xxhash64({quoted(name)}), 1D"
-        return f"0L, double({quoted(name)}) - {literal(means[numbers.index(name)] or 0.0)}"
-
-    varying = [(i, name) for i, name in enumerate(columns) if varies[i]]
-    features = [f"{i}, double({quoted(name)})" for i, name in varying if name in numbers]
-    targets = [f"{i}, {target(name)}" for i, name in varying]
-    if not features:
-        df, features, targets = df.limit(0), ["0, 0D"], ["0, 0L, 0D"]
-    sums = (
-        f"struct(count_if(seen[{i}]) AS n, sum(if(seen[{i}], amount, 0)) AS amount,"
-        f" sum(if(seen[{i}], amount * amount, 0)) AS square)"
-        for i in range(len(samples))
+    figures = (f"array({', '.join(sql)})" for sql in (means, varies))
+    n_rows, means, varies = df.selectExpr("count(*)", *figures).first()
+    targets = [i for i in range(len(columns)) if varies[i]]
+    centres = {i: means[numbers.index(columns[i])] for i in targets if columns[i] in numbers}
+    if not centres:
+        return local_table(df.sparkSession, [], _RANGE_COLUMNS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, some in enumerate(itertools.batched(batches, BATCHES_PER_RANGE), first):
+            features, values, counts, *others = as_arrays(pa.Table.from_batches(some).columns)
+            counts = counts * np.array(others[len(targets) :])
+            for feature, own in rows_by_group(features):
+                for target, column in zip(targets, others):
+                    if target != feature:
+                        centred = column[own] - centres.get(target, 0)
+                        cells = pickle.dumps(_Cells.of(values[own], centred, counts[:, own]))
+                        row = [[feature], [target], [number], [cells]]
+                        yield pa.record_batch(row, [*_RANGE, "cells"])
+
+    answers = (
+        f"{'double' if i in centres else 'xxhash64'}({quoted(columns[i])}) AS answer_{i}"
+        for i in targets
     )
+    seen = (f"({sql}) IS TRUE AS seen_{i}" for i, sql in enumerate(samples))
+    rows = use_all_cores(df).selectExpr(*answers, *seen)
+    stacked = f"stack({len(centres)}, {', '.join(f'{i}, answer_{i}' for i in centres)})"
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_rows * len(centres) / VALUES_PER_TASK))
+    ship_package(df.sparkSession)
     # Range bounds are sampled; the checkpoint makes every reader see the same ones.
-    stored = checkpoint(
-        use_all_cores(df)
-        .selectExpr("*", f"stack({len(features)}, {', '.join(features)}) AS (_feature, _value)")
-        .selectExpr(
-            "_feature AS feature",
-            "_value AS value",
-            f"array({', '.join(samples)}) AS seen",
-            f"stack({len(targets)}, {', '.join(targets)}) AS (target, label, amount)",
-        )
-        .where("feature != target")
-        .groupBy("feature", "target", "value", "label")
-        .agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-        .repartitionByRange("feature", "target", "value")
-        .withColumn("range", F.spark_partition_id())
-    )
-    return (
-        stored.selectExpr("*", "posexplode(sums) AS (sample, own)")
-        .select(*_TREE, "value", "label", "range", "own.*")
-        .where("n > 0")
+    return checkpoint(
+        rows.groupBy(*rows.columns)
+        .count()
+        # Equal rows are counted, and the other rows of a frequent value are dealt over many tasks.
+        .withColumn("lot", F.xxhash64(*rows.columns))
+        .selectExpr("*", f"{stacked} AS (feature, value)")
+        .repartitionByRange(tasks, "feature", "value", "lot")
+        .select("feature", "value", "count", *rows.columns)
+        .sortWithinPartitions("value")
+        .mapInArrow(pack, _RANGE_COLUMNS)
     )
 
 
-def _best_per_node(cells: DataFrame) -> DataFrame:
-    """The ``cut``, ``n_low``, ``n_high`` and ``gain`` of every node that can be split."""
-    offsets = checkpoint(_range_offsets(cells))
-    placed = measured_join(
-        cells, offsets, [*_NODE, "range", "label"], "value", offsets.count() * _OFFSET_BYTES
-    )
-    # Equal values share a frame, so a sum up to a value holds all of its labels.
-    in_range = Window.partitionBy(*_NODE, "range").orderBy("value")
-    of_label = Window.partitionBy(*_NODE, "range", "label").orderBy("value")
-    removed = "ll_low / n_low + (nn - 2 * ln_low + ll_low) / n_high - nn / n_all"
-    candidates = (
-        placed.repartition(*_NODE, "range")
-        .withColumn("up_to", F.col("before") + F.sum("amount").over(of_label))
-        .withColumns(
-            {
-                f"{name}_low": F.col(f"{name}_before") + F.sum(step).over(in_range)
-                for name, step in _steps().items()
-            }
-        )
-        .withColumn("n_high", F.expr("n_all - n_low"))
-        .where("n_high > 0 AND impurity IS NOT NULL")
-        .withColumn("gain", F.expr(f"least(greatest(({removed}) / impurity, 0), 1)"))
-    )
-    ranked = f"struct(-round(gain, {GAIN_DECIMALS}), value AS cut, n_low, n_high, gain)"
-    best = candidates.groupBy(*_NODE).agg(F.expr(f"min({ranked}) AS best"))
+def _best_per_node(ranges: DataFrame, growing: _OpenNodes) -> DataFrame:
+    """The ``cut``, ``n_low``, ``n_high`` and ``gain`` of every open node that can be split."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nodes, number in zip(_nodes_by_range(batch, growing), batch["range"].to_pylist()):
+                sums = [
+                    {**node, "range": number, "lowest": cells.value[0], **of_label}
+                    for node, cells in nodes
+                    for of_label in cells.totals()
+                ]
+                if sums:
+                    yield pa.RecordBatch.from_pylist(sums)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for nodes, listed in zip(_nodes_by_range(batch, growing), batch["offsets"]):
+                known = dict(zip(listed.values.type.names, as_arrays(listed.values.flatten())))
+                for node, cells in nodes:
+                    own = (known["sample"] == node["sample"]) & (known["node"] == node["node"])
+                    if own.any() and (cut := cells.best_cut({x: known[x][own] for x in known})):
+                        found.append(node | cut)
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    ship_package(ranges.sparkSession)
+    offsets = _range_offsets(ranges.mapInArrow(add_up, f"{_NODE_COLUMNS}, {_SUM_COLUMNS}"))
+    offsets = checkpoint(offsets.where("impurity IS NOT NULL"))
+    entry = F.struct(*offsets.drop(*_RANGE).columns)
+    by_range = offsets.groupBy(*_RANGE).agg(F.collect_list(entry).alias("offsets"))
+    placed = measured_join(ranges, by_range, _RANGE, "range", offsets.count() * _OFFSET_BYTES)
+    cuts = placed.dropna(subset="offsets").mapInArrow(search, f"{_NODE_COLUMNS}, {_CUT_COLUMNS}")
+    ranked = f"struct(-round(gain, {GAIN_DECIMALS}), cut, n_low, n_high, gain)"
+    best = cuts.groupBy(*_NODE).agg(F.expr(f"min({ranked}) AS best"))
     return best.select(*_NODE, "best.cut", "best.n_low", "best.n_high", "best.gain")
 
 
-def _range_offsets(cells: DataFrame) -> DataFrame:
-    """Per node, range and label, what the earlier ranges add up to, and the node's totals."""
+def _nodes_by_range(ranges: pa.RecordBatch, growing: _OpenNodes) -> Iterator[Iterator]:
+    for feature, target, cells in zip(ranges["feature"], ranges["target"], ranges["cells"]):
+        yield pickle.loads(cells.as_buffer()).in_nodes(feature.as_py(), target.as_py(), growing)
+
+
+def _range_offsets(sums: DataFrame) -> DataFrame:
+    """Per node, range and label, what the earlier ranges add up to, and the node's totals.
+
+    ``following`` is the node's lowest value in the later ranges.
+    """
     of_label, of_node = Window.partitionBy(*_NODE, "label"), Window.partitionBy(*_NODE)
-    labels = (
-        cells.groupBy(*_NODE, "range", "label")
-        .agg(*(F.sum(name).alias(name) for name in ("n", "amount", "square")))
-        .withColumn("up_to", F.sum("amount").over(of_label.orderBy("range")))
-        .withColumn("whole", F.sum("amount").over(of_label))
+    amounts = {"up_to": of_label.orderBy("range"), "whole": of_label}
+    labels = checkpoint(
+        sums.withColumns({name: F.sum("amount").over(rows) for name, rows in amounts.items()})
     )
-    steps = _steps() | {"square": F.col("square")}
+    steps = _steps(*map(F.col, ("n", "amount", "up_to", "whole")))
+    totals = (F.sum(step).alias(name) for name, step in steps.items())
     n_all, nn, square = (F.sum(name).over(of_node) for name in ("n", "ln", "square"))
     impurity = square - nn / n_all
     ranges = (
         labels.groupBy(*_NODE, "range")
-        .agg(*(F.sum(step).alias(name) for name, step in steps.items()))
+        .agg(*totals, F.sum("square").alias("square"), F.min("lowest").alias("lowest"))
         .select(
             *_NODE,
             "range",
             *(
                 (F.sum(name).over(of_node.orderBy("range")) - F.col(name)).alias(f"{name}_before")
-                for name in _steps()
+                for name in steps
             ),
+            F.lead("lowest").over(of_node.orderBy("range")).alias("following"),
             n_all.alias("n_all"),
             nn.alias("nn"),
             F.when(impurity > PURITY_TOLERANCE * square, impurity).alias("impurity"),
@@ -195,10 +308,10 @@ def _range_offsets(cells: DataFrame) -> DataFrame:
     return per_label.join(ranges, [*_NODE, "range"])
 
 
-def _steps() -> dict[str, Column]:
+def _steps[T: (Column, np.ndarray)](n: T, amount: T, up_to: T, whole: T) -> dict[str, T]:
     """What a cell adds to the rows, to L * L and to L * N, when it raises its label's L `up_to`."""
-    return {
-        "n": F.col("n"),
-        "ll": F.expr("amount * (2 * up_to - amount)"),
-        "ln": F.expr("amount * whole"),
-    }
+    return {"n": n, "ll": amount * (2 * up_to - amount), "ln": amount * whole}
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))
