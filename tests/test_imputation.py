@@ -24,6 +24,7 @@ from earnscope.imputation.methods import (
     with_own,
 )
 from earnscope.imputation.neighbours import regrouped
+from earnscope.models.tree_inputs import TreeInputs
 from earnscope.operators.design import Design, Factor, Number
 from earnscope.plans import imputing
 from earnscope.sources.tables import training_survey
@@ -334,3 +335,23 @@ def test_a_large_task_packs_its_donors_in_small_blocks():
     batch = pa.record_batch({"score": np.arange(10_000.0)})
     sizes = [block.num_rows for block in regrouped(iter([batch] * 101))]
     assert sum(sizes) == 1_010_000 and max(sizes) <= 250_000
+
+
+def test_a_forest_encodes_each_donor_once(spark, monkeypatch):
+    n_encoded, encode = spark.sparkContext.accumulator(0), TreeInputs.with_features
+
+    @F.arrow_udf("double")
+    def counted(ids: pa.Array, values: pa.Array) -> pa.Array:
+        n_encoded.add(int((ids.to_numpy() < 500).sum()))
+        return values
+
+    def counting(inputs, df):
+        return encode(inputs, df.withColumn("x", counted("id", "x")))
+
+    monkeypatch.setattr(TreeInputs, "with_features", counting)
+    rows = spark.range(0, 600, 1, 2).selectExpr("id", "sin(id) AS x", "id % 50 + 100 * x AS y")
+    task = Task(Number("y"), Design.of("x"), rows.where("id < 500"), "id", 2, 600, seed=1)
+    with closing(ForestMatching(task, name_donors=True)) as imputer:
+        found = imputer.draw(per_imp(rows.where("id >= 500"), 2)).toPandas()
+    assert len(found) == 200 and n_encoded.value == 500 and found.donor_id.notna().all()
+    assert_allclose(found.drawn, found.donor_id % 50 + 100 * np.sin(found.donor_id))
