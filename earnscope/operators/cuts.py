@@ -27,7 +27,7 @@ from earnscope.functions.terms import literal, quoted
 from earnscope.operators.clean import numeric_columns, select_columns
 from earnscope.operators.joins import measured_join
 from earnscope.operators.summaries import as_arrays, rows_by_group
-from earnscope.runtime import local_table, use_all_cores
+from earnscope.runtime import local_table
 from earnscope.workspace import checkpoint, keeps_only_result, ship_package, temporary_tables
 
 # Gains that agree in this many decimals tie, and less impurity than this share is rounding.
@@ -212,17 +212,19 @@ def _ranges(df: DataFrame, columns: Sequence[str], samples: Sequence[str]) -> Da
         for i in targets
     )
     seen = (f"({sql}) IS TRUE AS seen_{i}" for i, sql in enumerate(samples))
-    rows = use_all_cores(df).selectExpr(*answers, *seen)
+    rows = df.selectExpr(*answers, *seen)
     stacked = f"stack({len(centres)}, {', '.join(f'{i}, answer_{i}' for i in centres)})"
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(n_rows * len(centres) / VALUES_PER_TASK))
+    # Equal rows of a partition are counted, and the other rows of a frequent value are dealt over
+    # many tasks. Counting holds a task's distinct rows, so its tasks follow the rows too.
+    lots = rows.withColumn("lot", F.xxhash64(*rows.columns, F.spark_partition_id()))
     ship_package(df.sparkSession)
     # Range bounds are sampled; the checkpoint makes every reader see the same ones.
     return checkpoint(
-        rows.groupBy(*rows.columns)
+        lots.repartition(tasks, "lot")
+        .groupBy(*lots.columns)
         .count()
-        # Equal rows are counted, and the other rows of a frequent value are dealt over many tasks.
-        .withColumn("lot", F.xxhash64(*rows.columns))
         .selectExpr("*", f"{stacked} AS (feature, value)")
         .repartitionByRange(tasks, "feature", "value", "lot")
         .select("feature", "value", "count", *rows.columns)
